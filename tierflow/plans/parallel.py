@@ -1,0 +1,20 @@
+"""Submitting independent Spark jobs side by side, so that one's last tasks do not leave the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 6
+
+
+def in_parallel(actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of ``actions`` in order. They inherit the caller's job group, so cancelling it stops them."""
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inherit(action)) for action in actions]
+        return [future.result() for future in futures]
