@@ -33,7 +33,7 @@ def bucket_of(value: Column, boundaries: Column) -> Column:
         further = passed + F.call_function("shiftleft", F.lit(1), bit)
         return F.when(F.get(boundaries, further - 1) <= value, further).otherwise(passed)
 
-    top_bit = or_zero(F.log2(F.array_size(boundaries) + 0.5).cast("int"))
+    top_bit = F.log2(F.greatest(F.array_size(boundaries), F.lit(1)) + 0.5).cast("int")
     return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance)
 
 

@@ -1,4 +1,4 @@
-"""Judging API responses by their ``status`` and ``body`` columns."""
+"""Reading API responses by their ``status`` and ``body`` columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -4,7 +4,7 @@ These lists grow with the calendar or the schema, never with the number of rows.
 clearly if that stops being true; it never cuts a list short.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -38,10 +38,16 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def local_lookup(spark: SparkSession, rows: Collection[Sequence], schema: StructType) -> DataFrame:
+    """A :func:`local_frame` to join with, marked for broadcast as long as it is within the bound."""
+    lookup = local_frame(spark, rows, schema)
+    return F.broadcast(lookup) if len(rows) <= MAX_LOCAL_ROWS else lookup
+
+
 def with_number(rows: DataFrame, name: str, key: str, numbers: Mapping[object, int]) -> DataFrame:
     """The rows whose ``key`` is in ``numbers``, with that key's number as a new column ``name``."""
     schema = StructType([StructField(key, rows.schema[key].dataType), StructField(name, LongType())])
-    return rows.join(local_frame(rows.sparkSession, numbers.items(), schema), key)
+    return rows.join(local_lookup(rows.sparkSession, numbers.items(), schema), key)
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, column: str, bound: int = MAX_FILTER_VALUES) -> DataFrame:

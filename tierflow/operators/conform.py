@@ -1,6 +1,6 @@
 """Fitting rows and JSON records to a table's schema, and widening that schema."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +16,24 @@ Steps = tuple[str | None, ...]
 ELEMENT = None
 
 
-def schema_paths(data_type: DataType, steps: Steps = ()) -> Iterator[tuple[Steps, DataType]]:
-    """Every place below the root of a schema, containers included, with its type."""
+def schema_paths(
+    data_type: DataType, steps_to: Callable[[StructField], Steps] = keys_of, steps: Steps = ()
+) -> Iterator[tuple[Steps, DataType]]:
+    """Every place below the root of a schema, containers included, with its type; by default by its JSON keys."""
     if steps:
         yield steps, data_type
     if isinstance(data_type, ArrayType):
-        yield from schema_paths(data_type.elementType, (*steps, ELEMENT))
+        yield from schema_paths(data_type.elementType, steps_to, (*steps, ELEMENT))
     elif isinstance(data_type, StructType):
         for field in data_type:
-            yield from schema_paths(field.dataType, (*steps, *keys_of(field)))
+            yield from schema_paths(field.dataType, steps_to, (*steps, *steps_to(field)))
 
 
 def leaf_types(schema: StructType) -> dict[str, str]:
-    """The type name of every scalar in a schema, by its dotted path."""
+    """The type name of every scalar in a schema, by the dotted path of its field names."""
     return {
         dotted(steps): data_type.simpleString()
-        for steps, data_type in schema_paths(schema)
+        for steps, data_type in schema_paths(schema, lambda field: (field.name,))
         if not isinstance(data_type, (ArrayType, StructType))
     }
 
@@ -69,7 +71,7 @@ def add_new_fields(stored: DataType, incoming: DataType) -> DataType:
     return StructType([*widened, *offered.values()])
 
 
-def judge_records(records: DataFrame, schema: StructType) -> DataFrame:
+def check_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Add a ``verdict`` on whether each JSON ``record`` fits ``schema``, and the ``path`` that decided it.
 
     A ``type_conflict`` goes before an ``extra_field``, and among equals the first path by code point. Absent
@@ -77,8 +79,8 @@ def judge_records(records: DataFrame, schema: StructType) -> DataFrame:
     """
     fault = F.col("_fault")
     verdict = F.when(fault.isNull(), "accepted").when(fault["extra"], "extra_field").otherwise("type_conflict")
-    judged = records.withColumn("_fault", _first_fault(F.col("record"), schema, ()))
-    return judged.withColumns({"verdict": verdict, "path": fault["path"]}).drop("_fault")
+    checked = records.withColumn("_fault", _first_fault(F.col("record"), schema, ()))
+    return checked.withColumns({"verdict": verdict, "path": fault["path"]}).drop("_fault")
 
 
 def _fault(path: Column, *, extra: bool) -> Column:

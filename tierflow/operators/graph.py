@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators.skew import join_lookup
+from tierflow.operators.skew import join_lookup, measure_bytes
 from tierflow.sources.scratch import materialize, materialize_counting
 
 
@@ -61,8 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first, second = edges.columns
     links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("lower"))
     links = materialize(links.where(F.col("node") != F.col("lower")), "components")
+    size_bound = measure_bytes(links)
     while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "components")), "components")
+        links = materialize(_small_star(_large_star(links, size_bound), size_bound), "components")
     return links.withColumnRenamed("lower", "component")
 
 
@@ -70,16 +71,16 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("lower").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, size_bound: int) -> DataFrame:
     """Move the lower end of each link on to that node's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "lower")
-    moved = join_lookup(links, onward, ["lower"])
+    moved = join_lookup(links, onward, ["lower"], lookup_bytes=size_bound)
     return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, size_bound: int) -> DataFrame:
     """Tie each node, and all of its lower neighbours, to the lowest of them."""
-    paired = join_lookup(links, _lowest_neighbours(links), ["node"], "inner")
+    paired = join_lookup(links, _lowest_neighbours(links), ["node"], "inner", lookup_bytes=size_bound)
     upper = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
     return paired.select(upper.alias("node"), F.col("lowest").alias("lower")).distinct()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.operators.skew import join_lookup, spread_of
+from tierflow.operators.skew import join_lookup, measure_bytes, spread_of
 from tierflow.sources.scratch import materialize
 
 SMALL_BASKET = 64
@@ -32,13 +32,22 @@ def count_pairs(baskets: DataFrame, min_together: int, small_basket: int = SMALL
     biggest_first = F.row_number().over(Window.partitionBy("product").orderBy(F.desc("size"), "basket_id"))
     biggest = members.withColumn("place", biggest_first).where(F.col("place") < min_together)
     aside = materialize(biggest.groupBy("product").agg(F.collect_list("basket_id").alias("aside")), "aside")
-    left = members.join(aside.select("product", F.explode("aside").alias("basket_id")), ["basket_id", "product"], "left_anti")
+    left = members.join(aside.withColumn("basket_id", F.explode("aside")), ["basket_id", "product"], "left_anti")
 
     candidates = materialize(_count(small_pairs.union(_pairs_by_tile(left, small_basket))), "candidate-pairs")
     counted = candidates.union(_count(_shared_among_aside(candidates, aside, members)))
     return counted.groupBy(*PAIR).agg(F.sum("together").alias("together")).where(F.col("together") >= min_together)
 
 
+def look_up_both(pairs: DataFrame, per_product: DataFrame) -> DataFrame:
+    """Add the second column of ``per_product`` for each side of the pairs, with ``_a`` and ``_b`` after its name."""
+    size, (_, name) = measure_bytes(per_product), per_product.columns
+    for side in ("a", "b"):
+        key = f"product_{side}"
+        pairs = join_lookup(pairs, per_product.toDF(key, f"{name}_{side}"), [key], lookup_bytes=size)
+    return pairs
+
+
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*PAIR).agg(F.count("*").alias("together"))
 
@@ -54,17 +63,16 @@ def _pairs_by_tile(members: DataFrame, tile_size: int) -> DataFrame:
     cut = members.groupBy("basket_id", tiles.alias("tiles"), F.pmod(F.xxhash64("product"), tiles).alias("tile"))
     tiled = cut.agg(F.collect_list("product").alias("products"))
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    lower = tiled.select("basket_id", F.col("tile").alias("row"), other.alias("column"), F.col("products").alias("lower"))
-    upper = tiled.select("basket_id", other.alias("row"), F.col("tile").alias("column"), F.col("products").alias("upper"))
     cell = ["basket_id", "row", "column"]
-    return _pairs_between(lower.repartition(spread_of(members), *cell).join(upper.hint("merge"), cell), "lower", "upper")
+    lower = tiled.select("basket_id", "tile", other, "products").toDF(*cell, "lower")
+    upper = tiled.select("basket_id", other, "tile", "products").toDF(*cell, "upper")
+    cells = lower.repartition(spread_of(members), *cell).join(upper.hint("merge"), cell)
+    return _pairs_between(cells, "lower", "upper")
 
 
 def _shared_among_aside(candidates: DataFrame, aside: DataFrame, members: DataFrame) -> DataFrame:
     """One row per candidate pair and basket that holds both products although one of them set it aside."""
-    probes = candidates.select(*PAIR)
-    for side in ("a", "b"):
-        probes = join_lookup(probes, aside.toDF(f"product_{side}", f"aside_{side}"), [f"product_{side}"])
+    probes = look_up_both(candidates.select(*PAIR), aside)
     aside_a, aside_b = (F.coalesce(name, F.array()) for name in ("aside_a", "aside_b"))
     unknown = F.when(F.array_contains(aside_a, F.col("basket_id")), F.col("product_b")).otherwise(F.col("product_a"))
     probes = probes.withColumn("basket_id", F.explode(F.array_union(aside_a, aside_b)))

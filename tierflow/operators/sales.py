@@ -47,7 +47,8 @@ def net_amount() -> Column:
 
 def sold_lines(orders: DataFrame) -> DataFrame:
     """One row per sale in a current order, with the order's ids, ``order_day`` and ``ingest_date``."""
-    slim = orders.select("id", "row_id", "userId", "ingest_date", order_day(F.col("date")).alias("order_day"), "products")
+    dated = orders.withColumn("order_day", order_day(F.col("date")))
+    slim = dated.select("id", "row_id", "userId", "ingest_date", "order_day", "products")
     items = explode_items(current_orders(slim).withColumnsRenamed(ORDER_NAMES), "products")
     return extract_fields(items.where(is_sold(F.col("item"))), "item", ITEM_NAMES).drop("row_id", "products", "item")
 

@@ -1,21 +1,26 @@
 """Joins and windows that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType
 
 from tierflow.functions.columns import bucket_of, named, or_zero, total
+from tierflow.operators.bounded import collect_bounded
+from tierflow.session import shuffle_partitions
 
 HOT_KEY_ROWS = 50_000
 BROADCAST_BYTES = 32 * 2**20
 MAX_SPREAD = 1024
 
+_SAMPLE_PER_BLOCK = 50
+
 
 def spread_of(rows: DataFrame) -> int:
     """Into how many parts a hot key is split: a few per shuffle partition."""
-    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SPREAD)
+    return min(4 * shuffle_partitions(rows.sparkSession), MAX_SPREAD)
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Column | str, *more: Column) -> DataFrame:
@@ -27,16 +32,34 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Column | str,
     return rows.groupBy(*keys).agg(*winner, *more)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> Column | None:
-    """A test for the keys that are too large for one task, or None if there is no such key.
+@dataclass(frozen=True)
+class HotKeys:
+    """A ``test`` that is true for the rows of hot keys, and the ``row_count`` of all those keys together."""
+
+    test: Column
+    row_count: int
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> HotKeys | None:
+    """The keys that are too large for one task, or None if there is no such key.
 
     Only the ``spread_of(rows)`` largest keys can be hot: any other holds a smaller share of the rows than an
     even shuffle partition does.
     """
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > hot_rows)
-    largest = sizes.orderBy(F.desc("count")).take(spread_of(rows))
-    return key_hash.isin([row.key_hash for row in largest]) if largest else None
+    sizes = rows.groupBy(key_hash).count().where(F.col("count") > hot_rows)
+    largest = dict(sizes.orderBy(F.desc("count")).take(spread_of(rows)))
+    return HotKeys(key_hash.isin(list(largest)), sum(largest.values())) if largest else None
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """About how much memory ``rows`` take as a hash table: a word per field, plus all variable-length data."""
+    fixed = (NumericType, DateType, BooleanType)
+    varying = [named(field.name) for field in rows.schema if not isinstance(field.dataType, fixed)]
+    size = F.lit(8 * (len(rows.columns) + 2))
+    if varying:
+        size += F.octet_length(F.struct(*varying).cast("string"))
+    return rows.agg(total(size)).first()[0]
 
 
 def join_lookup(
@@ -45,21 +68,23 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "left",
     *,
+    lookup_bytes: int | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
     hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
-    The lookup is measured, and broadcast if it is small. Otherwise both sides are shuffled, with each hot
-    key's rows dealt over many tasks and its lookup rows copied to all of them. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``; the keys must have the same types on both sides.
+    The lookup is measured, unless the caller has done so and passes ``lookup_bytes``, and broadcast if it is
+    small. Otherwise both sides are shuffled, with each hot key's rows dealt over many tasks and its lookup rows
+    copied to all of them. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the keys must have the
+    same types on both sides.
     """
-    if _measure_bytes(lookup) <= broadcast_bytes:
+    if (measure_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    is_hot = find_hot_keys(rows, keys, hot_rows)
-    if is_hot is None:
+    hot = find_hot_keys(rows, keys, hot_rows)
+    if hot is None:
         return rows.join(lookup.hint("merge"), list(keys), how)
-    parts = F.when(is_hot, spread_of(rows)).otherwise(1)
+    parts = F.when(hot.test, spread_of(rows)).otherwise(1)
     dealt = rows.withColumn("_salt", F.spark_partition_id() % parts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -70,16 +95,19 @@ def hot_key_blocks(
 ) -> Column | None:
     """A ``block`` for :func:`scan_in_order` that cuts only hot keys, or None if no key is hot.
 
-    Cuts lie at the quantiles of the last ``order`` column, which must be numeric and should be unique. They
-    affect balance but never results, so ``rows`` may be any cheap stand-in with a similar distribution.
+    The cuts are the quantiles of a sample of fixed size. They affect balance but never results, so ``rows`` may
+    be any cheap stand-in with a similar distribution.
     """
-    is_hot = find_hot_keys(rows, keys, hot_rows)
-    if is_hot is None:
+    hot = find_hot_keys(rows, keys, hot_rows)
+    if hot is None:
         return None
-    *leading, last = order
     parts = spread_of(rows)
-    cuts = rows.where(is_hot).approxQuantile(last, [part / parts for part in range(1, parts)], 0.25 / parts)
-    return F.when(is_hot, F.struct(*leading, bucket_of(F.col(last), F.lit(sorted(set(cuts)))).alias("bucket")))
+    places = rows.where(hot.test).select(*order).dropna()
+    fraction = min(1.0, _SAMPLE_PER_BLOCK * parts / hot.row_count)
+    sample = sorted(collect_bounded(places.sample(fraction, seed=0), "sampled rows"))
+    cuts = [sample[len(sample) * part // parts] for part in range(1, parts) if sample]
+    boundaries = F.arrays_zip(*(F.lit([cut[name] for cut in cuts]) for name in order))
+    return F.when(hot.test, bucket_of(F.struct(*order), boundaries.cast(ArrayType(places.schema.toNullable()))))
 
 
 def scan_in_order(
@@ -147,13 +175,3 @@ def scan_in_order(
         .withColumns(corrections)
         .drop("_block", "_opens", "_closes", "_carry")
     )
-
-
-def _measure_bytes(rows: DataFrame) -> int:
-    """About how much memory ``rows`` take as a hash table: a word per field, plus all variable-length data."""
-    fixed = (NumericType, DateType, BooleanType)
-    varying = [named(field.name) for field in rows.schema if not isinstance(field.dataType, fixed)]
-    size = F.lit(8 * (len(rows.columns) + 2))
-    if varying:
-        size += F.octet_length(F.struct(*varying).cast("string"))
-    return rows.agg(total(size)).first()[0]

@@ -95,13 +95,16 @@ def load_bronze(
     By default every run date among the responses is loaded. Unusable responses are skipped and mistyped values
     stored as null; the report counts both, and the landing zone keeps the originals. With ``strict`` either
     fails the job instead, before anything is committed.
+
+    A day with nothing but unusable responses gets no load: an outage must not replace what is stored for the day,
+    nor count as the day being done.
     """
     if run_dates is not None:
         responses = responses.where(F.col("run_date").isin(list(run_dates)))
     landing = land_responses(with_problem(distinct_responses(responses, feed.name)), landing_zone)
     _report(bronze, "unusable responses", landing.problems, strict)
 
-    days = landing.run_dates if run_dates is None else sorted(set(run_dates))
+    days = sorted(landing.run_dates if run_dates is None else set(run_dates) - landing.failed_dates)
     staged, mistyped = stage_records(landing.usable, feed, bronze, days, mode)
     _report(bronze, "mistyped values", mistyped, strict)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tierflow.functions.json_values import kind_of, member, members, read_columns
 from tierflow.functions.responses import body_values
-from tierflow.operators.conform import judge_records
+from tierflow.operators.conform import check_records
 from tierflow.operators.nested import stamp_ingest_date
 from tierflow.operators.records import (
     RECORD_KEY,
@@ -62,7 +62,7 @@ def load_conforming_records(
     """
     records = stamp_ingest_date(explode_records_with_text(answered_responses(responses, feed)), F.col("run_date"))
     fits = F.col("verdict") == "accepted"
-    judged = judge_records(records, schema).select(
+    checked = check_records(records, schema).select(
         *RECORD_KEY,
         "ingest_date",
         "verdict",
@@ -70,8 +70,8 @@ def load_conforming_records(
         F.when(fits, F.struct(*read_columns(F.col("record"), schema))).alias("typed"),
         F.when(~fits, F.col("json")).alias("json"),
     )
-    with cached(judged):
-        good = accepted.stage(accepted.regroup(judged.where(fits).select(*RECORD_KEY, "typed.*", "ingest_date")))
-        bad = refused.stage(refused.regroup(judged.where(~fits).drop("typed")))
+    with cached(checked):
+        good = accepted.stage(accepted.regroup(checked.where(fits).select(*RECORD_KEY, "typed.*", "ingest_date")))
+        bad = refused.stage(refused.regroup(checked.where(~fits).drop("typed")))
     accepted.log.commit([*good, *bad])
     return LoadReport(good, {"records": LoadReport(bad).row_count})

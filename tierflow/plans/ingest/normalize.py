@@ -4,12 +4,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tierflow.functions.json_paths import dotted
-from tierflow.functions.json_values import SCALAR_TYPES, elements, kind_of, keys_of, member, read_as
+from tierflow.functions.json_values import SCALAR_TYPES, elements, keys_of, kind_of, member, read_as
 from tierflow.operators.bounded import distinct_values, local_frame
 from tierflow.operators.conform import ELEMENT, Steps
 from tierflow.operators.inference import SCALAR_KINDS, Shape, observe_shapes, widen_columns
@@ -18,11 +18,13 @@ from tierflow.operators.records import RECORD_KEY, answered_responses, explode_r
 from tierflow.plans.parallel import in_parallel
 from tierflow.schemas import struct_of
 from tierflow.sources.scratch import materialize
-from tierflow.sources.tables import Lake, Table
+from tierflow.sources.tables import BOOKKEEPING, Lake, Table
 
 # ``row_key`` identifies a row, and ``parent_key`` and ``position`` say where in its parent it stood. An element
 # that is a scalar rather than an object is stored as ``value``.
-_OWN_COLUMNS = ("row_key", "parent_key", "position", "value", "_load_id", "write_id")
+_OWN_COLUMNS = ("row_key", "parent_key", "position", "value", *BOOKKEEPING.names)
+
+_Part = tuple[str, str | None, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -61,20 +63,22 @@ def normalize_feeds(responses: DataFrame, lake: Lake) -> list[LinkedTable]:
 def summarize_links(spark: SparkSession, linked: list[LinkedTable]) -> DataFrame:
     """Per table with rows: their number, how many parent rows have children in it, and the most under one."""
     layout = struct_of(table_name=StringType(), parent_table=StringType(), parent_key=StringType())
-    links = (
-        link.table.read().select(F.lit(link.table.name), F.lit(link.parent), "parent_key" if link.parent else F.lit(None))
-        for link in linked
-    )
-    families = reduce(DataFrame.union, links, local_frame(spark, [], layout)).groupBy(*layout.names).count()
+
+    def parent_keys(link: LinkedTable) -> DataFrame:
+        key = F.col("parent_key") if link.parent else F.lit(None)
+        return link.table.read().select(F.lit(link.table.name), F.lit(link.parent), key)
+
+    keys = reduce(DataFrame.union, map(parent_keys, linked), local_frame(spark, [], layout))
+    families = keys.groupBy(*layout.names).count()
     is_child = F.col("parent_table").isNotNull()
     return families.groupBy("table_name", "parent_table").agg(
         F.sum("count").alias("row_count"),
         F.when(is_child, F.count("*")).alias("parent_count"),
-        F.when(is_child, F.max("count")).cast(LongType()).alias("max_children"),
+        F.when(is_child, F.max("count")).alias("max_children"),
     )
 
 
-def _split(rows: DataFrame, shape: Shape, steps: Steps, parent: str | None) -> Iterator[tuple]:
+def _split(rows: DataFrame, shape: Shape, steps: Steps, parent: str | None) -> Iterator[_Part]:
     """The name, parent name and rows of the table at ``steps``, then of every table below it."""
     name = dotted(steps)
     yield name, parent, rows.select(*rows.drop("record").columns, *_scalar_columns(shape))
@@ -87,7 +91,7 @@ def _split(rows: DataFrame, shape: Shape, steps: Steps, parent: str | None) -> I
             yield from _split(children, seen.at(ELEMENT), (*steps, *keys, ELEMENT), name)
 
 
-def _scalar_columns(shape: Shape) -> Iterator:
+def _scalar_columns(shape: Shape) -> Iterator[Column]:
     """A column for each scalar in or at ``record``. One whose values are of mixed kinds is kept as text."""
     fields = widen_columns(StructType(), shape, _OWN_COLUMNS, SCALAR_KINDS)
     for name, keys in [("value", ()), *((field.name, keys_of(field)) for field in fields)]:

@@ -1,20 +1,20 @@
 """Publishing silver, unchanged, to a warehouse. Only production writes there."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tierflow.operators.bounded import collect_bounded, distinct_values
 from tierflow.schemas import ORDER_LINE, SILVER_ORDERS, struct_of
 from tierflow.sources.load_log import (
     Load,
     LoadLog,
     LoadReport,
     commit_time,
-    new_load_id,
+    new_ids_for,
     schema_fields,
     without_superseded,
 )
@@ -68,45 +68,24 @@ def publish_pending(
 ) -> LoadReport:
     """Publish the silver loads that the warehouse lacks, exactly once, and log a gold load for each.
 
-    The warehouse and the log cannot be committed together, so every line is marked with its silver
-    ``load_id``. After a stop between the two, the lines that did arrive are found by that mark and only the
-    rest is sent.
+    The warehouse and the log cannot be committed together. So the attempt is logged first, and every line is
+    marked with its silver ``load_id``. Only after an attempt that never finished is the warehouse read at all:
+    the lines that did arrive are found by their mark, and the rest is sent.
     """
-    if not may_publish(warehouse.name, environment):
+    if not may_publish(warehouse.name, environment) or not (pending := log.pending(silver.name, warehouse.name)):
         return LoadReport()
-    pending = log.pending(silver.name, warehouse.name)
-    if not pending:
-        return LoadReport()
-    gold_ids = {silver_id: new_load_id() for silver_id in dict.fromkeys(load.load_id for load in pending)}
-
-    def arrived() -> DataFrame:
-        return warehouse.read(log.spark, MARKED_LINE).where(F.col("load_id").isin(list(gold_ids)))
 
-    warehouse.create(log.spark, MARKED_LINE)
+    attempts = f"{warehouse.name}_attempts"
     lines = silver.read_loads(pending).select(MARKED_LINE.names)
-    if begun := distinct_values(arrived(), "load_id", "loads"):
-        was_begun = F.col("load_id").isin(begun)
-        lines = lines.where(~was_begun).union(lines.where(was_begun).exceptAll(arrived()))
-    warehouse.append(lines)
+    if unfinished := {load.source_load_id for load in log.loads(attempts)} & {load.load_id for load in pending}:
+        warehouse.create(log.spark, MARKED_LINE)
+        was_begun = F.col("load_id").isin(unfinished)
+        arrived = warehouse.read(log.spark, MARKED_LINE).where(was_begun)
+        lines = lines.where(~was_begun).union(lines.where(was_begun).exceptAll(arrived))
 
-    counted = collect_bounded(arrived().groupBy("load_id", "ingest_date").count(), "loads")
-    counts = {(load.load_id, load.ingest_date): 0 for load in pending}
-    counts.update({(silver_id, day): count for silver_id, day, count in counted})
-    shared = {"committed_at": commit_time(), **schema_fields(MARKED_LINE)}
-    return log.commit(
-        [
-            Load(
-                gold_ids[silver_id],
-                warehouse.name,
-                partition=day and str(day),
-                ingest_date=day,
-                source_load_id=silver_id,
-                row_count=count,
-                **shared,
-            )
-            for (silver_id, day), count in counts.items()
-        ]
-    )
+    log.commit(_loads_reading(pending, attempts))
+    warehouse.append(lines)
+    return log.commit(_loads_reading(pending, warehouse.name))
 
 
 def read_published(warehouse: Warehouse, log: LoadLog, silver_name: str = SILVER_ORDERS) -> DataFrame:
@@ -119,3 +98,21 @@ def read_published(warehouse: Warehouse, log: LoadLog, silver_name: str = SILVER
     mark = F.concat_ws("/", "load_id", "ingest_date")
     lines = warehouse.read(log.spark, MARKED_LINE)
     return lines.where(mark.isin([f"{load.load_id}/{load.ingest_date}" for load in current])).drop("load_id")
+
+
+def _loads_reading(sources: Sequence[Load], table_name: str) -> list[Load]:
+    """One load of ``table_name`` for each of the ``sources``, with the same days and row counts."""
+    ids, now = new_ids_for(sources), commit_time()
+    return [
+        Load(
+            ids[source.load_id],
+            table_name,
+            source.partition,
+            source.ingest_date,
+            source_load_id=source.load_id,
+            committed_at=now,
+            row_count=source.row_count,
+            **schema_fields(MARKED_LINE),
+        )
+        for source in sources
+    ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tierflow.operators.bounded import with_number
 from tierflow.operators.versions import REPLACE
-from tierflow.sources.load_log import Load, LoadLog, new_load_id
+from tierflow.sources.load_log import Load, LoadLog, new_ids_for
 from tierflow.sources.tables import ExternalTable, Table
 
 
@@ -15,20 +15,18 @@ def stage_pending(
 ) -> list[Load]:
     """Stage one load of ``target``, with the same days and mode, per load of ``source`` that is due.
 
-    Only those loads' files are read, in a single Spark job. ``transform`` must keep the column ``load_id``.
+    Only those loads' files are read, in a single Spark job. ``transform`` must keep the column ``_load_id``.
     """
     due = loads_due(target.log, source.name, target.name)
     if not due:
         return []
-    ids = {source_id: new_load_id() for source_id in dict.fromkeys(load.load_id for load in due)}
+    ids = new_ids_for(due)
     planned = [
         Load(ids[load.load_id], target.name, load.partition, mode=load.mode, source_load_id=load.load_id)
         for load in due
     ]
-    rows = source.read_loads(due)
-    if transform is not None:
-        rows = transform(rows)
-    return target.stage_loads(with_number(rows, "_load_id", "load_id", ids).drop("load_id"), planned)
+    rows = with_number(source.read_loads(due), "_load_id", "load_id", ids).drop("load_id")
+    return target.stage_loads(transform(rows) if transform else rows, planned)
 
 
 def loads_due(log: LoadLog, source: str, target: str) -> list[Load]:

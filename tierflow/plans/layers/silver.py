@@ -59,7 +59,7 @@ def load_pending(
     bronze: Table | ExternalTable, silver: Table, *, unit_price: float = UNIT_PRICE, strict: bool = False
 ) -> LoadReport:
     """Add the lines of the bronze loads that silver has not read yet. Running it again finds nothing to do."""
-    lines = _LineBuilder(unit_price, keep=["load_id"])
+    lines = _LineBuilder(unit_price, keep=["_load_id"])
     staged = stage_pending(bronze, silver, lines.build)
     report = lines.report(silver, staged, strict) if staged else LoadReport()
     silver.log.commit(report.loads)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.graph import connected_components
-from tierflow.operators.pairs import PAIR, count_pairs
+from tierflow.operators.pairs import PAIR, count_pairs, look_up_both
 from tierflow.operators.sales import order_baskets
 from tierflow.operators.skew import join_lookup
+from tierflow.session import shuffle_partitions
 from tierflow.sources.scratch import materialize, materialize_counting
 
 MIN_TOGETHER = 3
@@ -35,7 +36,7 @@ def frequent_baskets(orders: DataFrame, min_baskets: int = 10, min_share: Fracti
     needed = max(min_baskets, math.ceil(basket_count * min_share))
     # The miner takes a share and turns it back into a count; half a basket less keeps that exact.
     support = min(1.0, (needed - 0.5) / max(basket_count, 1))
-    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(orders.sparkSession)
     sets = FPGrowth(itemsCol="products", minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
     return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
@@ -81,9 +82,7 @@ def baskets_per_product(baskets: DataFrame) -> DataFrame:
 
 def pairs_with_counts(baskets: DataFrame, products: DataFrame, min_together: int) -> DataFrame:
     """The frequent pairs of stored ``baskets``, with each side's count from :func:`baskets_per_product`."""
-    pairs = count_pairs(baskets, min_together)
-    for side in ("a", "b"):
-        pairs = join_lookup(pairs, products.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"], "inner")
+    pairs = look_up_both(count_pairs(baskets, min_together), products)
     return pairs.select(*PAIR, "together", "baskets_a", "baskets_b")
 
 

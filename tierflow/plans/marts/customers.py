@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.orders import amount_of, week_start
 from tierflow.operators.bounded import collect_bounded
 from tierflow.operators.lines import ORDER_NAMES
-from tierflow.operators.sales import is_dated_sale, order_facts
+from tierflow.operators.sales import delivery_facts, is_dated_sale, order_facts
 from tierflow.operators.skew import HOT_KEY_ROWS, hot_key_blocks, scan_in_order
 from tierflow.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def customer_order_sequence(orders: DataFrame, hot_rows: int = HOT_KEY_ROWS) ->
     """Each customer's orders numbered in time, with the days since the one before and the spending so far."""
     in_time = ["order_day", "order_id"]
     sales = order_facts(orders).where(is_dated_sale() & F.col("customer_id").isNotNull())
-    stand_in = orders.select(*ORDER_NAMES).withColumnsRenamed(ORDER_NAMES).dropna()
+    stand_in = delivery_facts(orders).withColumnsRenamed(ORDER_NAMES).where(F.col("customer_id").isNotNull())
     numbered = scan_in_order(
         sales,
         ["customer_id"],

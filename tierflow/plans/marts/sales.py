@@ -93,7 +93,7 @@ def category_rollup(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
     # An order can span categories but has one month. Distinct orders are therefore settled per category, while
     # each order's lines still lie together, and can then simply be added up over the months.
-    lines = sold_lines(orders).select("order_id", F.trunc("order_day", "month").alias("month"), "product_id", "quantity")
+    lines = sold_lines(orders).withColumn("month", F.trunc("order_day", "month"))
     return (
         join_lookup(lines, categories, ["product_id"])
         .withColumn("category", itself_and_all(F.col("category")))

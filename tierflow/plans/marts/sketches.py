@@ -95,7 +95,8 @@ def build_id_filter(orders: DataFrame, id_filter: Table) -> LoadReport:
     ids = orders.select("id").dropna()
     blocks = 1 + ids.agg(F.approx_count_distinct("id")).first()[0] // _IDS_PER_BLOCK
     words = (F.bit_or(bits).alias(word) for word, bits in _id_bits().items())
-    return id_filter.overwrite(ids.groupBy(_id_block(blocks)).agg(*words).withColumn("blocks", F.lit(blocks).cast("bigint")))
+    filled = ids.groupBy(_id_block(blocks)).agg(*words)
+    return id_filter.overwrite(filled.withColumn("blocks", F.lit(blocks).cast("bigint")))
 
 
 def screen_ids(rows: DataFrame, id_filter: Table) -> DataFrame:

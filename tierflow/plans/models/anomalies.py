@@ -69,11 +69,12 @@ def order_anomaly_scores(orders: DataFrame, review_share: float = REVIEW_SHARE)
 def _features() -> dict[str, Column]:
     """What is looked at, under the names given as reasons. A null is never surprising."""
     goods = F.greatest(amount_of(sold_units(F.col("products"))), F.lit(1.0))
+    incomplete = count_where("products", lambda item: item["productId"].isNull() | item["quantity"].isNull())
     return {
         "line_count": or_zero(F.array_size("products")),
         "largest_quantity": F.array_max("products.quantity"),
         "smallest_quantity": F.array_min("products.quantity"),
-        "incomplete_lines": count_where("products", lambda item: item["productId"].isNull() | item["quantity"].isNull()),
+        "incomplete_lines": incomplete,
         "shipping_fee": F.col("shipping_fee"),
         "discount_percent": F.col("discount") / goods * 100,
         "days_late": F.datediff("ingest_date", order_day(F.col("date"))),

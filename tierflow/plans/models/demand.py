@@ -1,7 +1,7 @@
 """Next week's demand for every product."""
 
 from datetime import date
-from itertools import product
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,16 @@ from tierflow.functions.columns import total, weighted_sum
 from tierflow.operators.sales import sold_lines
 from tierflow.sources.scratch import materialize
 
-HISTORY_WEEKS = 12
 # A line counts for at most this many units when the usual level is estimated, as bulk orders rarely repeat.
 USUAL_QUANTITY = 5
 
 # The candidate models: how much less each older week counts, and what multiple of the level is forecast.
 _DECAYS = (0.5, 0.75, 0.9, 1.0)
-_FACTORS = (1.0, 0.9, 1.1, 0.8, 1.25, 0.7, 1.5, 0.5)
+_FACTORS = [0.5, 0.7, 0.8, 0.9, 1.0, 1.1, 1.25, 1.5]
+
+# Weeks are counted back from the one to forecast, which is week 0.
+_PAST_WEEKS = range(1, 13)
+_TRIAL_WEEKS = (1, 2)
 
 
 def demand_forecast(orders: DataFrame, week: date) -> DataFrame:
@@ -26,41 +29,61 @@ def demand_forecast(orders: DataFrame, week: date) -> DataFrame:
     and multiple that would have forecast the last two weeks with the least absolute error; all candidates are
     tried in one pass. ``actual_units`` shows what really sold, as far as ``orders`` knows.
     """
-    weeks_ago = F.col("weeks_ago")
-    past = range(1, HISTORY_WEEKS + 1)
-    products = (
+    products = materialize(_weekly_units(orders, week), "weekly-demand")
+    weeks = _recorded_weeks(products)
+    decay, factor = _best_model(products, weeks)
+    return products.select(
+        "product_id",
+        F.col("units_1").alias("last_week_units"),
+        F.col("units_0").alias("actual_units"),
+        (_level(weeks, 0, decay) * factor).alias("forecast_units"),
+    )
+
+
+def _weekly_units(orders: DataFrame, week: date) -> DataFrame:
+    """Per product sold before ``week``: its ``units_N`` and its ``usual_N`` units N weeks before that."""
+
+    def in_week(ago: int, units: Column) -> Column:
+        return total(F.when(F.col("weeks_ago") == ago, units))
+
+    quantity = F.col("quantity")
+    return (
         sold_lines(orders)
         .withColumn("weeks_ago", F.ceil(F.datediff(F.lit(week), "order_day") / 7))
         .groupBy("product_id")
         .agg(
-            F.max(weeks_ago).alias("oldest"),
-            *(total(F.when(weeks_ago == ago, F.col("quantity"))).alias(f"units_{ago}") for ago in range(3)),
-            *(total(F.when(weeks_ago == ago, F.least("quantity", F.lit(USUAL_QUANTITY)))).alias(f"usual_{ago}") for ago in past),
+            F.max("weeks_ago").alias("oldest"),
+            *(in_week(ago, quantity).alias(f"units_{ago}") for ago in (0, *_TRIAL_WEEKS)),
+            *(in_week(ago, F.least(quantity, F.lit(USUAL_QUANTITY))).alias(f"usual_{ago}") for ago in _PAST_WEEKS),
         )
         .where(F.col("oldest") > 0)
     )
-    products = materialize(products, "weekly-demand")
 
-    # Weeks before the shop's records really begin hold only a few stragglers and would drag every level down.
-    volumes = products.agg(*(total(f"usual_{ago}") for ago in past)).first()
-    weeks = [ago for ago, volume in zip(past, volumes, strict=True) if volume > sum(volumes) / len(volumes) / 2]
 
-    candidates = list(product(_DECAYS, _FACTORS))
-    trials = [(decay, ago) for decay in _DECAYS for ago in (1, 2)]
-    levels = products.select("*", *(_level(weeks, ago, decay).alias(f"level_{n}") for n, (decay, ago) in enumerate(trials)))
+def _recorded_weeks(products: DataFrame) -> list[int]:
+    """The past weeks to learn from. Those before the records really begin hold only stragglers."""
+    volumes = products.agg(*(total(f"usual_{ago}") for ago in _PAST_WEEKS)).first()
+    return [ago for ago, volume in zip(_PAST_WEEKS, volumes, strict=True) if volume > fmean(volumes) / 2]
 
-    def error(decay: float, factor: float) -> Column:
-        misses = (F.abs(F.col(f"level_{trials.index((decay, ago))}") * factor - F.col(f"units_{ago}")) for ago in (1, 2))
-        return total(sum(misses))
 
-    errors = levels.agg(*(error(*candidate) for candidate in candidates)).first()
-    decay, factor = candidates[errors.index(min(errors))]
-    return products.select(
-        "product_id",
-        F.col("units_1").alias("last_week_units"),
-        F.col("units_0").alias("actual_units"),
-        (_level(weeks, 0, decay) * factor).alias("forecast_units"),
+def _best_model(products: DataFrame, weeks: list[int]) -> tuple[float, float]:
+    """The decay and multiple with the least error in the trial weeks."""
+    trials = F.array(
+        *(
+            F.struct(F.lit(decay), _level(weeks, ago, decay), F.col(f"units_{ago}").cast("double"))
+            for decay in _DECAYS
+            for ago in _TRIAL_WEEKS
+        )
+    )
+    best = (
+        products.select(F.inline(trials).alias("decay", "level", "units"))
+        .withColumn("factor", F.explode(F.lit(_FACTORS)))
+        .groupBy("decay", "factor")
+        .agg(F.sum(F.abs(F.col("level") * F.col("factor") - F.col("units"))).alias("error"))
+        .orderBy("error", F.abs(F.col("factor") - 1), "decay")
+        .first()
     )
+    return (best.decay, best.factor) if best else (1.0, 1.0)
 
 
 def _level(weeks: list[int], ago: int, decay: float) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.operators.sales import order_baskets
@@ -27,15 +27,14 @@ def recommend_products(orders: DataFrame, before: date, offers: int = 10) -> Dat
     baskets, basket_count = materialize_counting(training, "baskets", F.lit(True))
     products = baskets_per_product(baskets)
     purchases = baskets.select("customer_id", F.explode("products").alias("product_id")).dropna()
-    purchases = materialize(purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")), "purchases")
+    purchases = materialize(purchases.groupBy("customer_id", "product_id").count(), "purchases")
 
     by_rules = join_lookup(purchases, _association_rules(baskets, products), ["product_id"], "inner").select(
-        "customer_id", F.col("also").alias("product_id"), (F.col("times") * F.col("confidence")).alias("score")
+        "customer_id", F.col("also").alias("product_id"), (F.col("count") * F.col("confidence")).alias("score")
     )
     # Whoever bought n products finds enough new ones among the n + offers most popular.
-    places = purchases.groupBy("customer_id").count().select(
-        "customer_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("count") + offers)).alias("popularity")
-    )
+    enough = F.sequence(F.lit(1).cast("bigint"), F.col("count") + offers)
+    places = purchases.groupBy("customer_id").count().select("customer_id", F.explode(enough).alias("popularity"))
     by_popularity = join_lookup(places, _by_popularity(products), ["popularity"], "inner").select(
         "customer_id", "product_id", F.try_divide("baskets", F.lit(basket_count)).alias("score")
     )
@@ -54,10 +53,11 @@ def recommend_products(orders: DataFrame, before: date, offers: int = 10) -> Dat
 
 
 def _association_rules(baskets: DataFrame, products: DataFrame) -> DataFrame:
-    def rule(given: str, also: str):
-        confidence = F.col("together") / (F.col(f"baskets_{given}") + CAUTION_BASKETS)
+    def rule(given: str, also: str) -> Column:
         return F.struct(
-            F.col(f"product_{given}").alias("product_id"), F.col(f"product_{also}").alias("also"), confidence.alias("confidence")
+            F.col(f"product_{given}").alias("product_id"),
+            F.col(f"product_{also}").alias("also"),
+            (F.col("together") / (F.col(f"baskets_{given}") + CAUTION_BASKETS)).alias("confidence"),
         )
 
     rules = pairs_with_counts(baskets, products, MIN_SUPPORT).select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))

@@ -43,7 +43,8 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     weights = [centre.sum() for centre in model.clusterCenters()]
     lightest_first = sorted(range(len(weights)), key=weights.__getitem__)
     segment = F.array_position(F.lit(lightest_first), F.col("prediction")) - 1
-    return model.transform(customers.select("*", features)).select(*customers.columns, segment.cast("int").alias("segment"))
+    assigned = model.transform(customers.select("*", features))
+    return assigned.select(*customers.columns, segment.cast("int").alias("segment"))
 
 
 def _standardized_logs(customers: DataFrame) -> Column:

@@ -27,9 +27,7 @@ def reconcile_layers(log: DataFrame, orders: DataFrame) -> DataFrame:
     silver = built_on(bronze, SILVER_ORDERS)
     origins = bronze.union(silver).union(built_on(silver, GOLD_ORDERS))
     lines = count_where("products", lambda item: quantity_fits(item["quantity"]))
-    sizes = orders.select(F.col("load_id").alias("origin"), lines.alias("lines")).groupBy("origin").agg(
-        F.sum("lines").alias("lines")
-    )
+    sizes = orders.groupBy(F.col("load_id").alias("origin")).agg(F.sum(lines).alias("lines"))
 
     layers = {BRONZE_ORDERS: "bronze_lines", SILVER_ORDERS: "silver_lines", GOLD_ORDERS: "gold_lines"}
     live_lines = F.when(F.col("superseded_at").isNull(), F.col("lines"))
@@ -44,9 +42,10 @@ def reconcile_layers(log: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def volume_anomalies(orders: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
-    """Judge each calendar day's distinct orders against the median of the ``baseline_days`` before it."""
+    """Compare each calendar day's distinct orders with the median of the ``baseline_days`` before it."""
     day, count, baseline = F.col("ingest_date"), F.col("order_count"), F.col("baseline")
-    calendar = orders.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias("ingest_date"))
+    span = orders.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("ingest_date"))
     counts = orders.groupBy(day).agg(F.count_distinct("id").alias("order_count"))
 
     # Each day offers its count to itself and to the days whose baseline it is part of.

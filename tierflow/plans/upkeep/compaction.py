@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tierflow.functions.columns import file_position_hash
-from tierflow.operators.bounded import collect_bounded, local_frame
+from tierflow.operators.bounded import collect_bounded, local_frame, local_lookup
 from tierflow.schemas import struct_of
 from tierflow.sources.load_log import LoadReport
 from tierflow.sources.tables import Table
@@ -44,7 +44,7 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> LoadRe
         return LoadReport()
 
     first_tasks = accumulate(needed.values(), initial=0)
-    tasks = local_frame(table.spark, zip(needed, first_tasks, needed.values()), _TASKS)
+    tasks = local_lookup(table.spark, list(zip(needed, first_tasks, needed.values())), _TASKS)
     loads = [load for load in table.live_loads() if load.partition in needed and load.write_id]
     task = (F.col("_first_task") + F.pmod("_spread", "_tasks")).cast("int")
     rows = (

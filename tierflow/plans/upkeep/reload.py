@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
-from tierflow.operators.bounded import local_frame
+from tierflow.functions.columns import named
+from tierflow.operators.bounded import local_lookup
 from tierflow.operators.versions import Version
 from tierflow.schemas import struct_of
 from tierflow.sources.load_log import Load, LoadReport
@@ -24,13 +26,14 @@ def apply_batches(table: Table, batches: Sequence[Load], rows: DataFrame) -> Loa
     This also takes over a table from another tool, with its ids and commit times.
     """
     applied = {load.load_id for load in table.all_loads()}
-    new = [batch for batch in batches if batch.load_id not in applied]
+    new = list({batch.load_id: batch for batch in batches if batch.load_id not in applied}.values())
     if not new:
         return LoadReport()
-    days = local_frame(table.spark, ((batch.load_id, batch.ingest_date) for batch in new), _BATCH_DAY)
+    days = local_lookup(table.spark, [(batch.load_id, batch.ingest_date) for batch in new], _BATCH_DAY)
     dated = ExternalTable(table.name, rows).read_loads(new).drop("ingest_date").join(days, "load_id")
+    assigned = dated.select(*map(named, rows.columns), F.col("load_id").alias("_load_id"))
     planned = [replace(batch, partition=str(batch.ingest_date)) for batch in new]
-    return table.log.commit(table.stage_loads(table.regroup(dated.withColumnRenamed("load_id", "_load_id")), planned))
+    return table.log.commit(table.stage_loads(table.regroup(assigned), planned))
 
 
 def restore_table(table: Table, version: Version) -> LoadReport:

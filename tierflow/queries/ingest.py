@@ -14,7 +14,7 @@ from tierflow.plans.ingest.bronze import ORDERS, PRODUCTS, Feed, load_bronze
 from tierflow.plans.ingest.fixed_schema import load_conforming_records, load_text_records
 from tierflow.plans.ingest.normalize import normalize_feeds, summarize_links
 from tierflow.queries import sql
-from tierflow.queries.workspace import new_lake, read_orders, read_orders_by_day, read_requests, read_responses
+from tierflow.queries.workspace import new_lake, read_orders_by_day, read_requests, read_responses
 from tierflow.schemas import BRONZE_ORDERS, BRONZE_POSTS, BRONZE_PRODUCTS, ORDER_RECORD, STORED_POST
 from tierflow.sources.files import read_dataset
 from tierflow.sources.http import RecordedTransport
@@ -201,7 +201,7 @@ FROM records LEFT JOIN faults USING (response_id, position) WHERE feed = 'orders
 def detect_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date, the order fields that bronze lacks or types differently."""
     orders = answered_responses(read_responses(spark, data_dir), "orders")
-    return inference.detect_new_fields(orders, read_orders(spark, data_dir).schema)
+    return inference.detect_new_fields(orders, read_dataset(spark, data_dir, BRONZE_ORDERS).schema)
 
 
 NEW_FIELDS_SQL = f"""{sql.WITH_NODES},

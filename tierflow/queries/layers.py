@@ -129,7 +129,8 @@ def incremental_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_table(lake_with_history(spark, data_dir))
     written = load_pending(ExternalTable(BRONZE_ORDERS, read_orders_by_day(spark, data_dir)), silver).loads
 
-    pending = distinct_values(pending_loads(read_log(spark, data_dir), BRONZE_ORDERS, SILVER_ORDERS), "load_id", "loads")
+    backlog = pending_loads(read_log(spark, data_dir), BRONZE_ORDERS, SILVER_ORDERS)
+    pending = set(distinct_values(backlog, "load_id", "loads"))
     sources = {load.load_id: load.source_load_id for load in written if load.source_load_id in pending}
     return with_number(silver.read_loads(written), "source_load_id", "load_id", sources).drop("load_id")
 
@@ -181,7 +182,11 @@ def backfill_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         silver.read()
         .groupBy("ingest_date")
-        .agg(F.count("*").alias("line_count"), total("quantity").alias("units"), total("total_amount").alias("total_amount"))
+        .agg(
+            F.count("*").alias("line_count"),
+            total("quantity").alias("units"),
+            total("total_amount").alias("total_amount"),
+        )
     )
 
 

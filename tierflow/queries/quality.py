@@ -127,7 +127,7 @@ GROUP BY ingest_date
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each calendar day's orders, judged against the two weeks before it."""
+    """Each calendar day's orders, compared with the two weeks before it."""
     return loads.volume_anomalies(read_orders(spark, data_dir))
 
 

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.functions.orders import product_count
 from tierflow.operators import lines, nested, records
 from tierflow.operators.lines import ITEM_NAMES, ORDER_NAMES
+from tierflow.operators.versions import rows_as_of
 from tierflow.plans.layers import gold
 from tierflow.queries import sql
 from tierflow.queries.ingest import order_record_columns
 from tierflow.queries.workspace import folder_warehouse, new_lake, read_log, read_orders, read_responses
-from tierflow.functions.orders import product_count
-from tierflow.operators.versions import rows_as_of
 from tierflow.schemas import BRONZE_ORDERS, BRONZE_POSTS, ORDER_RECORD, STORED_POST
 from tierflow.sources import catalog
 from tierflow.sources.files import read_dataset, unique_name
@@ -80,7 +80,8 @@ FROM bronze_orders WHERE load_id IN (SELECT load_id FROM {sql.live_loads(BRONZE_
 
 def select_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-level columns that silver keeps, under silver's names."""
-    return nested.select_rename(read_orders(spark, data_dir), ORDER_NAMES, ["date", "ingest_date", "shipping_fee", "discount"])
+    unchanged = ["date", "ingest_date", "shipping_fee", "discount"]
+    return nested.select_rename(read_orders(spark, data_dir), ORDER_NAMES, unchanged)
 
 
 RENAMED_ORDERS_SQL = """
@@ -102,6 +103,21 @@ FROM bronze_orders
 """
 
 
+def explode_items_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's items with their line numbers, also showing the orders without any, which silver drops."""
+    return lines.list_positions(read_orders(spark, data_dir))
+
+
+ORDER_POSITIONS_SQL = """
+SELECT row_id, place::INTEGER AS line_number, id AS order_id, userId AS customer_id, item.productId AS product_id,
+       item.quantity, if(item IS NULL, 'null_item', 'item') AS line_kind
+FROM (SELECT *, unnest(products) AS item, generate_subscripts(products, 1) AS place FROM bronze_orders)
+UNION ALL
+SELECT row_id, 0, id, userId, NULL, NULL, if(products IS NULL, 'no_array', 'empty_array')
+FROM bronze_orders WHERE coalesce(len(products), 0) = 0
+"""
+
+
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product and quantity lifted out of every element of each order's products."""
     items = nested.explode_items(read_orders(spark, data_dir), "products")

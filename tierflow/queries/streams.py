@@ -43,7 +43,8 @@ def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop unchanged redeliveries from the order stream, and read what got through."""
     lake = new_lake(spark)
     play(partial(orders.start_deduplication, lake=lake), _orders(spark, data_dir))
-    return orders.deliveries_table(lake).read().select("id", "userId", "date", product_count(), "shipping_fee", "discount")
+    deliveries = orders.deliveries_table(lake).read()
+    return deliveries.select("id", "userId", "date", product_count(), "shipping_fee", "discount")
 
 
 DISTINCT_DELIVERIES_SQL = f"""

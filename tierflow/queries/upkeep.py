@@ -31,7 +31,6 @@ from tierflow.queries.workspace import (
 from tierflow.schemas import BRONZE_ORDERS, BRONZE_POSTS, GOLD_ORDERS, ORDER_LINE, SILVER_ORDERS, struct_of
 from tierflow.sources.files import read_dataset
 from tierflow.sources.load_log import Load
-from tierflow.sources.scratch import materialize
 from tierflow.sources.tables import Table
 
 RESTORE_POINT = EXPIRY_CUTOFF = datetime(2025, 3, 15)
@@ -45,8 +44,7 @@ def idempotent_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     first_runs = {batch.ingest_date: batch for batch in reversed(batches)}
     for submitted in (list(first_runs.values()), batches, batches[-1:]):
         apply_batches(bronze, submitted, orders)
-    rows = bronze.read_loads(bronze.live_loads())
-    return rows.select("row_id", "id", "userId", "date", product_count(), "load_id", "ingest_date")
+    return bronze.read().select("row_id", "id", "userId", "date", product_count(), "load_id", "ingest_date")
 
 
 RELOADED_ORDERS_SQL = f"""
@@ -92,9 +90,8 @@ def deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     current = lake.table("current_orders", partition_by=None)
     without_id = lake.table("orders_without_id", partition_by=None)
     current_orders.deduplicate_orders(read_orders(spark, data_dir), current, without_id)
-    return current.read().select(
-        "id", "row_id", "userId", "date", product_count(), "shipping_fee", "discount", "ingest_date", "copies", "first_ingest_date"
-    )
+    winner = ["row_id", "userId", "date", product_count(), "shipping_fee", "discount", "ingest_date"]
+    return current.read().select("id", *winner, "copies", "first_ingest_date")
 
 
 CURRENT_ORDERS_SQL = f"""
@@ -142,9 +139,8 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every successive state of each order, and read the history back."""
     versions = new_lake(spark).table("order_versions", partition_by=None)
     versions.overwrite(order_versions(read_orders(spark, data_dir)))
-    return versions.read().select(
-        "id", "version", "from_row_id", "from_load_id", "to_load_id", "is_current", "copies", "date", product_count(), "discount"
-    )
+    span = ["from_row_id", "from_load_id", "to_load_id", "is_current", "copies"]
+    return versions.read().select("id", "version", *span, "date", product_count(), "discount")
 
 
 ORDER_VERSIONS_SQL = f"""
@@ -170,7 +166,7 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     files["files_after"] = partition_files(bronze)
 
     days = (
-        bronze.read_loads(bronze.live_loads())
+        bronze.read()
         .groupBy("ingest_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -224,7 +220,7 @@ FROM stored FULL JOIN logged USING (load_id)
 def _stage_as_stored(bronze: Table, orders: DataFrame) -> list[Load]:
     """Write ``orders`` under their own load days and load ids, without committing them."""
     loads = [Load(load_id, bronze.name) for load_id in distinct_values(orders, "load_id", "loads")]
-    return bronze.stage_loads(bronze.regroup(orders.withColumnRenamed("load_id", "_load_id")), loads)
+    return bronze.stage_loads(bronze.regroup(orders.withColumn("_load_id", F.col("load_id"))), loads)
 
 
 def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +233,9 @@ def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         (SILVER_ORDERS, order_lines(orders), "customer_id"),
         (GOLD_ORDERS, order_lines(orders), "customer_id"),
     ]
-    layout = struct_of(table_name=StringType(), ingest_date=DateType(), rows_before=LongType(), customers_erased=LongType())
+    layout = struct_of(
+        table_name=StringType(), ingest_date=DateType(), rows_before=LongType(), customers_erased=LongType()
+    )
 
     def store_and_erase(name: str, rows: DataFrame, customer_column: str) -> DataFrame:
         table = lake.table(name)

@@ -1,11 +1,10 @@
 """The inputs of the queries, and the private tables they work on so that the inputs are never written to."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tierflow.operators.versions import loads_of
 from tierflow.plans.layers.silver import build_silver, silver_table
-from tierflow.schemas import BRONZE_ORDERS, GOLD_ORDERS, STORED_ORDER
+from tierflow.schemas import BRONZE_ORDERS, GOLD_ORDERS, REQUEST, RESPONSE, STORED_ORDER
 from tierflow.sources.files import dataset_path, read_dataset
 from tierflow.sources.load_log import Load, collect_loads, read_log_files
 from tierflow.sources.scratch import scratch_folder
@@ -14,7 +13,7 @@ from tierflow.sources.warehouse import Warehouse
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, BRONZE_ORDERS)
+    return read_dataset(spark, data_dir, BRONZE_ORDERS, STORED_ORDER)
 
 
 def read_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,11 +22,11 @@ def read_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "api_responses")
+    return read_dataset(spark, data_dir, "api_responses", RESPONSE)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "api_requests")
+    return read_dataset(spark, data_dir, "api_requests", REQUEST)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +50,7 @@ def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def bronze_table(lake: Lake) -> Table:
-    """A table for the input's orders. Their ``load_id`` becomes the table's own record of each row's load."""
-    return lake.table(BRONZE_ORDERS, StructType([field for field in STORED_ORDER if field.name != "load_id"]))
+    return lake.table(BRONZE_ORDERS, STORED_ORDER)
 
 
 def stored_silver(spark: SparkSession, data_dir: str, lake: Lake) -> Table:

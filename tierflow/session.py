@@ -1,10 +1,12 @@
 """Sessions and their settings. The library works with whatever session it is given."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, sized for small data: for tests and for trying jobs out."""
@@ -12,7 +14,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
+        SHUFFLE_PARTITIONS: "8" if cores == "*" else str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -21,13 +23,36 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
-    """Fill in performance settings for the length of a block. Whatever the session sets itself goes first."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def settings_applied(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Fill in performance settings for the length of a block. Whatever the session sets itself goes first."""
+    return settings_applied(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session on the same cluster with the settings of ``spark``, but for the given ones."""
+    sibling = spark.newSession()
+    changed_since_start = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    for key, value in (*changed_since_start, *settings.items()):
+        # Settings outside Spark's own, such as those of file systems, are never listed as modifiable.
+        if sibling.conf.isModifiable(key) or not key.startswith("spark."):
+            sibling.conf.set(key, value)
+    return sibling
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -4,7 +4,13 @@ from collections.abc import Iterable
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tierflow.errors import TierflowError
+
+_WILDCARDS = "*?[]{}\\"
 
 
 def unique_name() -> str:
@@ -16,9 +22,9 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``name`` from a folder of Parquet datasets."""
-    return spark.read.parquet(dataset_path(data_dir, name))
+def read_dataset(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """The input table ``name`` from a folder of Parquet datasets, with its own schema unless one is declared."""
+    return spark.read.load(dataset_path(data_dir, name), "parquet", schema)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,10 +34,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def glob(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The paths below ``root`` that match ``pattern``, relative to ``root``."""
+    if set(root) & set(_WILDCARDS):
+        raise TierflowError(f"Spark would read {root} as a pattern; choose a folder without any of {_WILDCARDS}")
     file_system, target = _resolve(spark, f"{root}/{pattern}")
-    depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in file_system.globStatus(target) or ())
-    return ["/".join(path.split("/")[-depth:]) for path in found]
+    if not (statuses := file_system.globStatus(target)):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    full_root = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+    # All paths are fetched in one call, as "{first,second}", since each on its own would take two.
+    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return listed.removeprefix(f"{{{full_root}/").removesuffix("}").split(f",{full_root}/")
 
 
 def write_whole(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
@@ -65,6 +77,10 @@ class OwnFolders:
         return sorted(unwanted - own)
 
 
-def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    target = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target

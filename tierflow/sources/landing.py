@@ -13,10 +13,14 @@ from tierflow.sources.files import unique_name
 
 @dataclass(frozen=True)
 class Landing:
-    """The ``usable`` responses of one landing, its ``run_dates``, and how many responses had each problem."""
+    """One landing's ``usable`` responses and their ``run_dates``, and how many others had each problem.
+
+    ``failed_dates`` are the run dates on which every response had one.
+    """
 
     usable: DataFrame
-    run_dates: list[date]
+    run_dates: set[date]
+    failed_dates: set[date]
     problems: Counter
 
 
@@ -35,4 +39,6 @@ def land_responses(responses: DataFrame, landing_zone: str) -> Landing:
     for _, problem, count in tally:
         if problem is not None:
             problems[problem] += count
-    return Landing(landed.where(F.col("problem").isNull()), sorted({row.run_date for row in tally}), problems)
+    run_dates = {row.run_date for row in tally if row.problem is None}
+    failed_dates = {row.run_date for row in tally} - run_dates
+    return Landing(landed.where(F.col("problem").isNull()), run_dates, failed_dates, problems)

@@ -91,6 +91,8 @@ class LoadReport:
         return sum(load.row_count or 0 for load in self.loads)
 
     def __str__(self) -> str:
+        if not self.loads:
+            return "nothing committed"
         return f"version {self.version}, {self.row_count} rows, refused {dict(self.refused) or 'nothing'}"
 
 
@@ -218,3 +220,8 @@ class _LoadIds:
 
 
 new_load_id = _LoadIds()
+
+
+def new_ids_for(sources: Iterable[Load]) -> dict[int, int]:
+    """A new load id for each load id among ``sources``, rising in the order in which they are given."""
+    return {source_id: new_load_id() for source_id in dict.fromkeys(load.load_id for load in sources)}

@@ -103,13 +103,14 @@ class Table:
         filled = [load for load in loads if load.row_count]
         if expired := sorted({load.load_id for load in filled if load.write_id is None}):
             raise VersionError(f"the data of these loads of {self.name} has expired: {expired}")
-        rows = self._read_folders({self.folder(load.partition, load.write_id) for load in filled}, schema)
-        if all(load.write_id.endswith(f"-{load.load_id}") for load in filled):
-            return rows
+        places = {(load.partition, load.write_id) for load in filled}
+        rows = self._read_folders((self.folder(*place) for place in places), schema)
+
         # A compacted folder holds several loads, and an earlier version has only some of them.
-        wanted = [f"{load.partition or ''}/{load.load_id}" for load in filled]
-        partition = F.coalesce(self.partition_value(), F.lit(""))
-        return rows.where(F.concat_ws("/", partition, "_load_id").isin(wanted))
+        neighbours = {load for load in self.all_loads() if (load.partition, load.write_id) in places}
+        if not (unwanted := set(map(_mark, neighbours)) - set(map(_mark, filled))):
+            return rows
+        return rows.where(~F.concat_ws("/", "_load_id", self.partition_value()).isin(unwanted))
 
     def scan_storage(self) -> DataFrame:
         """Every stored row with the bookkeeping columns, also those of superseded and failed loads."""
@@ -180,7 +181,7 @@ class Table:
         prefix = f"{unique_name()}-"
         marked = rows.withColumn("write_id", F.concat(F.lit(prefix), folder_key.cast("string")))
         layout = [self.partition_by, "write_id"] if self.partition_by else ["write_id"]
-        with default_settings(self.spark, _PARTITIONED_WRITE if self.partition_by else {}):
+        with default_settings(rows.sparkSession, _PARTITIONED_WRITE if self.partition_by else {}):
             marked.write.mode("append").partitionBy(*layout).parquet(self.path)
 
         folders = self._find_folders(f"{prefix}*")
@@ -259,6 +260,10 @@ def _as_text(partitions: Iterable) -> set[str | None]:
     return {None if value is None else str(value) for value in partitions}
 
 
+def _mark(load: Load) -> str:
+    return str(load.load_id) if load.partition is None else f"{load.load_id}/{load.partition}"
+
+
 def _placed(load: Load, written: dict) -> Load:
     write_id, row_count = written.get((load.load_id, load.partition), (None, 0))
     return replace(load, write_id=write_id, row_count=row_count)

@@ -1,5 +1,7 @@
 """Tables that follow the stream of bronze orders."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +36,8 @@ def start_deduplication(orders: DataFrame, lake: Lake, *, every: str | None = No
     """
     table = deliveries_table(lake)
     # Adding zero turns -0.0 into 0.0; the two are equal but would print differently.
-    content = ((F.col(name) + 0).alias(name) if name in ("shipping_fee", "discount") else name for name in ORDER_CONTENT)
+    money = {name: (F.col(name) + 0).alias(name) for name in ("shipping_fee", "discount")}
+    content = (money.get(name, name) for name in ORDER_CONTENT)
     identity = F.struct("id", F.when(F.col("id").isNull(), F.col("row_id")).alias("row_id"), *content)
     digested = orders.withColumn("digest", F.unhex(F.sha2(F.to_json(identity), 256)))
     new = first_arrivals(digested, ["digest"]).drop("digest")
@@ -52,8 +55,8 @@ def start_open_orders(orders: DataFrame, lake: Lake, *, every: str | None = None
     def still_open(newer: DataFrame) -> DataFrame:
         return newer.where(F.array_size("products") > 0).select(STORED_ORDER.names)
 
-    identified = orders.where(F.col("id").isNotNull())
-    return start_logged(identified, lake, keyed.table.name, lambda batch: keyed.stage_merge(batch, still_open), every=every)
+    stage_batch = partial(keyed.stage_merge, to_rows=still_open)
+    return start_logged(orders.where(F.col("id").isNotNull()), lake, keyed.table.name, stage_batch, every=every)
 
 
 def start_daily_revenue(orders: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:

@@ -1,53 +1,64 @@
-"""Playing a stored table to a streaming job, for backfills and for trying a job out on known data."""
+"""Playing a stored table to a streaming job, for trying a job out on known data."""
 
+from __future__ import annotations
+
+import math
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tierflow.session import SHUFFLE_PARTITIONS, shuffle_partitions, sibling_session
 from tierflow.sources.scratch import scratch_folder
 from tierflow.streaming.runner import read_folder
 
 DELIVERIES = 3
+ROWS_PER_STATE_STORE = 15_000
 
 
 class Replay:
-    """A ``stream`` that receives the given ``deliveries`` one at a time, through a landing folder of its own."""
+    """A landing ``folder`` that receives the ``waiting`` deliveries one at a time."""
 
     def __init__(self, deliveries: Sequence[DataFrame], schema: StructType) -> None:
-        self._spark = deliveries[0].sparkSession
-        self._folder = scratch_folder(self._spark, "landing")
-        self._schema = schema
+        self.spark = deliveries[0].sparkSession
+        self.folder = scratch_folder(self.spark, "landing")
+        self.schema = schema
         self.waiting = list(deliveries)
 
     @classmethod
-    def in_order(cls, rows: DataFrame, schema: StructType, by: str, deliveries: int = DELIVERIES) -> "Replay":
-        """All ``rows``, in about equal deliveries that follow the non-null number ``by``."""
+    def in_order(cls, rows: DataFrame, schema: StructType, by: str, deliveries: int = DELIVERIES) -> Replay:
+        """All ``rows``, in about equal deliveries that follow the non-null integer ``by``."""
         cuts = rows.approxQuantile(by, [part / deliveries for part in range(1, deliveries)], 0.01)
-        passed = [F.lit(True), *(F.col(by) > int(cut) for cut in cuts), F.lit(False)]
+        passed = [F.lit(True), *(F.col(by) > cut for cut in cuts), F.lit(False)]
         return cls([rows.where(start & ~end) for start, end in pairwise(passed)], schema)
 
     @classmethod
-    def shuffled(cls, rows: DataFrame, schema: StructType, deliveries: int = DELIVERIES, seed: int = 0) -> "Replay":
+    def shuffled(cls, rows: DataFrame, schema: StructType, deliveries: int = DELIVERIES, seed: int = 0) -> Replay:
         """All ``rows``, dealt to the deliveries at random, so that many are late and copies arrive apart."""
         return cls(rows.randomSplit([1.0] * deliveries, seed), schema)
 
-    @property
-    def stream(self) -> DataFrame:
-        return read_folder(self._spark, self._folder, self._schema)
-
-    def deliver(self) -> None:
-        """Land the next delivery, if one is left."""
-        if self.waiting:
-            self.waiting.pop(0).write.mode("append").parquet(self._folder)
+    def deliver(self) -> int:
+        """Land the next delivery, if one is left, and count its rows."""
+        if not self.waiting:
+            return 0
+        landed = Observation()
+        self.waiting.pop(0).observe(landed, F.count("*").alias("rows")).write.mode("append").parquet(self.folder)
+        return landed.get["rows"]
 
 
 def play(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
-    """Land each delivery in turn and ``start`` the job on the streams anew, so that it resumes from its progress."""
-    while any(replay.waiting for replay in replays):
-        for replay in replays:
-            replay.deliver()
-        start(*(replay.stream for replay in replays)).awaitTermination()
+    """Land each delivery in turn and ``start`` the job on the streams anew, so that it resumes from its progress.
+
+    Spark cannot adapt the number of state stores to the data, so a small replay is given few of them.
+    """
+    spark = replays[0].spark
+    while True:
+        row_count = sum(replay.deliver() for replay in replays)
+        stores = min(shuffle_partitions(spark), max(1, math.ceil(row_count / ROWS_PER_STATE_STORE)))
+        session = sibling_session(spark, {SHUFFLE_PARTITIONS: stores})
+        start(*(read_folder(session, replay.folder, replay.schema) for replay in replays)).awaitTermination()
+        if not any(replay.waiting for replay in replays):
+            return
