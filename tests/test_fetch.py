@@ -37,7 +37,7 @@ def fake_server(call_folder: Path):
 def test_pages_are_fetched_on_executors_retried_and_landed_once(spark, lake, tmp_path):
     pages = [f"https://shop.example/{name}" for name in ("fine", "flaky", "gone", "silent", "html")]
     wanted = requests(spark, *({"url": url} for url in [*pages, "", None]))
-    fetched = fetch_json(wanted, HttpTransport(timeout=5, tasks=2, opener=fake_server(tmp_path)), lake.path("landing"))
+    fetched = fetch_json(wanted, HttpTransport(timeout=5, tasks=2, opener=fake_server(tmp_path)), lake.landing_zone)
     calls = sorted(tmp_path.glob("*-*"))
 
     assert rows(fetched.outcomes) == bag(
@@ -50,7 +50,7 @@ def test_pages_are_fetched_on_executors_retried_and_landed_once(spark, lake, tmp
         (7, 0, "missing_url", None, None),
     )
     bronze = lake.table("bronze_orders")
-    load_bronze(fetched.responses, ORDERS, bronze, lake.path("landing"))
+    load_bronze(fetched.responses, ORDERS, bronze, lake.landing_zone)
     assert values(bronze.read(), "note") == ["é", "é"]
     assert [call.read_text() for call in calls] == ["5"] * 12
     assert sorted(tmp_path.glob("*-*")) == calls
@@ -60,7 +60,7 @@ def test_pages_are_fetched_on_executors_retried_and_landed_once(spark, lake, tmp
 def test_strict_mode_fails(spark, lake, change, complaint):
     recorded = RecordedTransport(responses(spark, {}))
     with pytest.raises(RefusedDataError, match=complaint):
-        fetch_json(requests(spark, {}, change), recorded, lake.path("landing"), retries=0, strict=True)
+        fetch_json(requests(spark, {}, change), recorded, lake.landing_zone, retries=0, strict=True)
 
 
 def test_a_body_that_trickles_forever_times_out():

@@ -23,7 +23,7 @@ def bronze(lake):
 @pytest.fixture
 def load(spark, lake, bronze):
     def load_pages(*pages, feed=ORDERS, **options):
-        return load_bronze(responses(spark, *pages), feed, bronze, lake.path("landing"), **options)
+        return load_bronze(responses(spark, *pages), feed, bronze, lake.landing_zone, **options)
 
     return load_pages
 
@@ -35,7 +35,7 @@ def test_a_load_stores_undeclared_fields_and_reports_what_it_could_not_use(spark
     assert rows(bronze.read(), "id", "`coupon.code`", "discount", "ingest_date") == bag((1, "X", None, DAY_1))
     assert report.refused == {"http_error": 1, "invalid_json": 1, "mistyped discount": 1}
     assert (report.version, report.row_count) == (bronze.version(), 1)
-    landed = spark.read.option("recursiveFileLookup", True).parquet(lake.path("landing"))
+    landed = spark.read.option("recursiveFileLookup", True).parquet(lake.landing_zone)
     assert values(landed, "body") == sorted([good["body"], "[]", "[{"])
 
 
@@ -83,7 +83,7 @@ def test_the_record_array_of_an_envelope_is_a_parameter(bronze, load):
 def test_a_text_response_loads_whole_or_not_at_all(spark, lake):
     posts = lake.table("bronze_posts", STORED_POST)
     pages = [page({"userId": 7, "title": ""}, {"id": "x"}), page({"id": 1}, {"id": 2.0}), page({"id": 1}, None)]
-    report = load_text_records(responses(spark, *pages), "orders", posts, lake.path("landing"))
+    report = load_text_records(responses(spark, *pages), "orders", posts, lake.landing_zone)
     assert rows(posts.read()) == bag(("7", None, "", None, DAY_1), (None, "x", None, None, DAY_1))
     assert report.refused == {"schema_mismatch": 2}
 

@@ -1,4 +1,4 @@
-"""Streams that stop after committing a batch but before Spark has saved its progress."""
+"""Streams, above all those that stop after committing a batch but before Spark has saved its progress."""
 
 from datetime import timedelta
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import DAY_1, DAY_2, NOON, bag, item, orders, page, requests, responses, rows, values
 from tierflow.plans.layers.gold import MARKED_LINE
-from tierflow.plans.layers.silver import silver_table
+from tierflow.plans.layers.silver import load_pending, silver_table
 from tierflow.queries.workspace import folder_warehouse
 from tierflow.schemas import REQUEST, RESPONSE, STORED_ORDER
 from tierflow.sources.load_log import LoadLog
@@ -17,6 +17,7 @@ from tierflow.sources.tables import Lake
 from tierflow.streaming import feeds, layers
 from tierflow.streaming import orders as order_streams
 from tierflow.streaming.replay import Replay, play
+from tierflow.streaming.runner import read_folder
 
 
 class DyingLog(LoadLog):
@@ -103,3 +104,22 @@ def test_a_response_may_arrive_before_its_request(spark, lake):
     assert rows(
         outcomes, "request_id", "calls", "answered_at", "overdue"
     ) == bag((1, 1, None, True), (2, 1, deadline, False))
+
+
+def test_a_polling_stream_works_off_a_backlog_in_bounded_batches(spark, lake):
+    backlog = Replay([responses(spark, page({"id": n, "products": [item()]}, response_id=n)) for n in (1, 2)], RESPONSE)
+    while backlog.waiting:
+        backlog.deliver()
+    silver = silver_table(lake)
+    query = layers.start_bronze(
+        read_folder(spark, backlog.folder, RESPONSE, batch_bytes=1),
+        lake,
+        after_batch=partial(load_pending, layers.feed_table(lake), silver),
+        every="100 milliseconds",
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [load.row_count for load in silver.all_loads()] == [1, 1]
+    assert values(silver.read(), "order_id") == ["1", "2"]

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, DAY_2, DAY_3, NOON, bag, data_files, frame, rows, values
 from tierflow.errors import SchemaError, TierflowError, VersionError
@@ -99,6 +100,21 @@ def test_new_fields_need_evolve_and_leave_old_files_alone(spark, lake):
     assert rows(changes, "path", "change") == bag(("note", "added"), ("items[].b", "added"))
 
 
+def test_a_table_is_opened_with_the_partitioning_it_was_written_with(spark, lake):
+    lake.table("numbers", partition_by="n").append(numbers(spark, (1, DAY_1)))
+    with pytest.raises(SchemaError, match="partitioned by n"):
+        lake.table("numbers").append(numbers(spark, (2, DAY_1)))
+    assert rows(lake.existing_table("numbers").read()) == bag((1, DAY_1))
+
+
+def test_a_large_day_is_written_by_several_tasks_and_small_ones_by_one(spark, lake):
+    day = F.when(F.col("id") % 100 == 0, DAY_2).otherwise(DAY_1)
+    table = lake.table("numbers")
+    table.append(table.regroup(spark.range(600_000).select(F.xxhash64("id").alias("n"), day.alias("ingest_date"))))
+    assert len(data_files(table, DAY_1)) > 1
+    assert len(data_files(table, DAY_2)) == 1
+
+
 def test_a_row_without_a_partition_value_is_not_committed(spark, lake):
     with pytest.raises(SchemaError):
         lake.table("numbers").append(numbers(spark, (1, None)))

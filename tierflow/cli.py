@@ -55,7 +55,7 @@ def bronze(spark: SparkSession, arguments: Arguments) -> None:
         _responses(lake, feed, arguments),
         feed,
         table,
-        lake.path("landing"),
+        lake.landing_zone,
         run_dates=arguments.run_date,
         mode=REPLACE if arguments.replace else APPEND,
         strict=arguments.strict,
@@ -223,7 +223,6 @@ def _warehouse_options(parser: argparse.ArgumentParser) -> None:
 def _table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("table")
     parser.add_argument("--location", help="folder of the table, if not under the root")
-    parser.add_argument("--partition-by", default="ingest_date", help="empty for a table without partitions")
 
 
 def _price_option(parser: argparse.ArgumentParser) -> None:
@@ -273,7 +272,7 @@ def _responses(lake: Lake, feed: Feed, arguments: Arguments) -> DataFrame:
         pages = ((new_load_id(), feed.name, run_date, page, url, now) for page, url in enumerate(arguments.url, 1))
         requests = local_frame(lake.spark, pages, REQUEST)
     transport = HttpTransport(arguments.timeout)
-    return fetch_json(requests, transport, lake.path("landing"), pause_seconds=1, strict=arguments.strict).responses
+    return fetch_json(requests, transport, lake.landing_zone, pause_seconds=1, strict=arguments.strict).responses
 
 
 def _bronze_and_silver(spark: SparkSession, arguments: Arguments) -> tuple[Table, Table]:
@@ -282,8 +281,7 @@ def _bronze_and_silver(spark: SparkSession, arguments: Arguments) -> tuple[Table
 
 
 def _table(spark: SparkSession, arguments: Arguments) -> Table:
-    lake = Lake(spark, arguments.root)
-    return lake.table(arguments.table, partition_by=arguments.partition_by or None, location=arguments.location)
+    return Lake(spark, arguments.root).existing_table(arguments.table, arguments.location)
 
 
 def _warehouse(arguments: Arguments) -> Warehouse | None:

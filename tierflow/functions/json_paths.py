@@ -8,7 +8,8 @@ import json
 import sys
 from collections import Counter
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -40,10 +41,15 @@ def tally_paths(body: Column, *, as_steps: bool = False) -> Column:
     ``as_steps`` they are JSON arrays instead, where null stands for "element": ``["products",null,"quantity"]``.
     """
 
+    def label(steps: tuple, step: str | None, kind: str) -> tuple[bytes, str]:
+        path = json.dumps([*steps, step], ensure_ascii=False) if as_steps else dotted((*steps, step))
+        # Half a surrogate pair is legal in JSON but not in UTF-8; it becomes "?", as it does in Spark's parser.
+        return path.encode(errors="replace"), kind
+
     @F.arrow_udf(_TALLY_TYPE)
     def tally(bodies: pa.Array) -> pa.Array:
-        spell = cache(partial(json.dumps, ensure_ascii=False) if as_steps else dotted)
-        return pa.array([_tally(text, spell) for text in bodies.to_pylist()], _TALLY_ARROW_TYPE)
+        cached_label = cache(label)
+        return pa.array([_tally(text, cached_label) for text in bodies.to_pylist()], _TALLY_ARROW_TYPE)
 
     return tally(body)
 
@@ -53,25 +59,26 @@ def dotted(steps: tuple[str | None, ...]) -> str:
     return "".join("[]" if step is None else f".{step}" for step in steps).removeprefix(".")
 
 
-def _tally(body: str | None, spell: Callable[[tuple], str]) -> list[tuple]:
-    values, records = Counter(), Counter()
+def _tally(body: str | None, label: Callable[[tuple, str | None, str], tuple]) -> list[tuple]:
+    values, records = [], []
     for record in _records(body):
         found = []
-        pending = [((key,), value) for key, value in record.items()]
-        while pending:
-            steps, value = pending.pop()
-            kind = _KINDS[type(value)]
-            if kind == "object":
-                pending += [((*steps, key), child) for key, child in value.items()]
-            elif kind == "array":
-                pending += [((*steps, None), child) for child in value]
-            elif kind == "bigint" and not -(2**63) <= value < 2**63:
-                kind = "double"
-            found.append((spell(steps), kind))
-        values.update(found)
-        records.update(set(found))
-    # Half a surrogate pair is legal in JSON but not in UTF-8; it becomes "?", as it does in Spark's parser.
-    return [(path.encode(errors="replace"), kind, n, records[path, kind]) for (path, kind), n in values.items()]
+        containers = [((), record.items())]
+        while containers:
+            steps, children = containers.pop()
+            for step, value in children:
+                kind = _KINDS[type(value)]
+                if kind == "object":
+                    containers.append(((*steps, step), value.items()))
+                elif kind == "array":
+                    containers.append(((*steps, step), zip(repeat(None), value)))
+                elif kind == "bigint" and not -(2**63) <= value < 2**63:
+                    kind = "double"
+                found.append(label(steps, step, kind))
+        values += found
+        records += set(found)
+    record_counts = Counter(records)
+    return [(*place, count, record_counts[place]) for place, count in Counter(values).items()]
 
 
 def _records(body: str | None) -> list[dict]:

@@ -88,6 +88,9 @@ def members(value: Column) -> Column:
 
 def member(value: Column, *keys: str) -> Column:
     """The value that ``keys`` lead to through nested objects. Keys match exactly and may hold any text."""
+    if all(key.isascii() and key.isidentifier() for key in keys):
+        return F.try_variant_get(value, ".".join(["$", *keys]), "variant")
+    # A variant path cannot spell every key, but a struct can have a field of any name.
     shape: DataType = VariantType()
     for key in reversed(keys):
         shape = StructType([StructField(key, shape)])
@@ -99,7 +102,13 @@ def member(value: Column, *keys: str) -> Column:
 
 def kind_of(value: Column) -> Column:
     """The kind of a JSON value; null if it is absent."""
-    return F.when(is_array(value), "array").when(is_object(value), "object").otherwise(_scalar_kind(value))
+    scalar_kind = translate(_variant_type(value), _KIND_OF_VARIANT_TYPE)
+    return F.when(is_array(value), "array").when(is_object(value), "object").otherwise(scalar_kind)
+
+
+def is_scalar_of(value: Column, *kinds: str) -> Column:
+    """Whether a JSON value is a scalar of one of the ``kinds``; null if it is absent."""
+    return _variant_type(value).isin([name for name, kind in _KIND_OF_VARIANT_TYPE.items() if kind in kinds])
 
 
 def type_kind(data_type: DataType) -> str:
@@ -139,8 +148,8 @@ def read_columns(record: Column, schema: StructType) -> list[Column]:
     return [read_as(member(record, *keys_of(field)), field.dataType).alias(field.name) for field in schema]
 
 
-def _scalar_kind(value: Column) -> Column:
-    return translate(F.substring_index(F.schema_of_variant(value), "(", 1), _KIND_OF_VARIANT_TYPE)
+def _variant_type(value: Column) -> Column:
+    return F.substring_index(F.schema_of_variant(value), "(", 1)
 
 
 def _with_variant_leaves(data_type: DataType, name_of: Callable[[StructField], str]) -> DataType:
@@ -161,4 +170,4 @@ def _typed_leaves(value: Column, data_type: DataType) -> Column:
         return F.when(value.isNotNull(), F.struct(*fields))
     if data_type not in SCALAR_TYPES.values():
         raise SchemaError(f"JSON has no {data_type.simpleString()} values; use one of {sorted(SCALAR_TYPES)}")
-    return F.when(_scalar_kind(value).isin(*fitting_kinds(data_type)), value.try_cast(data_type))
+    return F.when(is_scalar_of(value, *fitting_kinds(data_type)), value.try_cast(data_type))

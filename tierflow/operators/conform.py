@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from tierflow.errors import SchemaError
 from tierflow.functions.columns import once
 from tierflow.functions.json_paths import dotted
-from tierflow.functions.json_values import elements, fitting_kinds, has_value, keys_of, kind_of, members
+from tierflow.functions.json_values import elements, fitting_kinds, has_value, is_scalar_of, keys_of, members
 
 # A place in a nested value: the keys that lead to it, with ELEMENT for each array on the way.
 Steps = tuple[str | None, ...]
@@ -105,4 +105,4 @@ def _first_fault(value: Column, data_type: DataType, steps: Steps) -> Column:
         return once(elements(value), in_array)
     if isinstance(data_type, StructType):
         return once(members(value), in_object)
-    return F.when(~kind_of(value).isin(*fitting_kinds(data_type)), conflict)
+    return F.when(~is_scalar_of(value, *fitting_kinds(data_type)), conflict)

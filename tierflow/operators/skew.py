@@ -102,12 +102,14 @@ def hot_key_blocks(
     if hot is None:
         return None
     parts = spread_of(rows)
-    places = rows.where(hot.test).select(*order).dropna()
+    places = rows.where(hot.test).select(*order)
     fraction = min(1.0, _SAMPLE_PER_BLOCK * parts / hot.row_count)
-    sample = sorted(collect_bounded(places.sample(fraction, seed=0), "sampled rows"))
+    sample = sorted(row for row in collect_bounded(places.sample(fraction, seed=0), "sampled rows") if None not in row)
     cuts = [sample[len(sample) * part // parts] for part in range(1, parts) if sample]
-    boundaries = F.arrays_zip(*(F.lit([cut[name] for cut in cuts]) for name in order))
-    return F.when(hot.test, bucket_of(F.struct(*order), boundaries.cast(ArrayType(places.schema.toNullable()))))
+    boundaries = F.array(*(F.struct(*map(F.lit, cut)) for cut in cuts))
+    bucket = bucket_of(F.struct(*order), boundaries.cast(ArrayType(places.schema.toNullable())))
+    # Once Spark knows that a bucket is never null, it can filter for split rows without searching for theirs.
+    return F.when(hot.test, or_zero(bucket))
 
 
 def scan_in_order(

@@ -1,9 +1,10 @@
 """Which loads count: the rules that turn a load log into table versions.
 
 Loads take effect in the order of their commit time, then their id. A ``replace`` load supersedes all earlier
-loads of its table and day; any other load adds to them. Loads that nothing supersedes are *live*.
+loads of its table and ``partition``, usually a load day; any other load adds to them. Loads that nothing
+supersedes are *live*.
 
-The log has a row per load and day, so it grows with the calendar and not with the data.
+The log has a row per load and partition, so it grows with the calendar and not with the data.
 """
 
 from datetime import UTC, datetime
@@ -47,16 +48,16 @@ def loads_of(log: DataFrame, table_name: str, as_of: Version = None) -> DataFram
     return loads.where((F.col("committed_at") < moment) | tied)
 
 
-def with_superseded_at(log: DataFrame, unit: str = "ingest_date") -> DataFrame:
-    """Add ``superseded_at``: when the next ``replace`` of the same table and ``unit`` came; null if live."""
-    newest_first = Window.partitionBy("table_name", unit).orderBy(commit_order().desc())
+def with_superseded_at(log: DataFrame) -> DataFrame:
+    """Add ``superseded_at``: when the next ``replace`` of the same table and partition came; null if live."""
+    newest_first = Window.partitionBy("table_name", "partition").orderBy(commit_order().desc())
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     replaced_at = F.when(F.col("mode") == REPLACE, F.col("committed_at"))
     return log.withColumn("superseded_at", F.min(replaced_at).over(later))
 
 
 def live_loads(log: DataFrame, table_name: str, as_of: Version = None) -> DataFrame:
-    """The loads that make up a date-partitioned table at version ``as_of``."""
+    """The loads that make up a table at version ``as_of``."""
     loads = with_superseded_at(loads_of(log, table_name, as_of))
     return loads.where(F.col("superseded_at").isNull()).drop("superseded_at")
 

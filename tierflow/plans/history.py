@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tierflow.functions.columns import once, or_zero
-from tierflow.functions.json_values import allow_repeated_keys, kind_of, members, parse_document
+from tierflow.functions.json_values import allow_repeated_keys, is_scalar_of, members, parse_document
 from tierflow.functions.orders import ORDER_CONTENT
 from tierflow.operators.bounded import collect_bounded, distinct_values, keep_listed, local_frame
 from tierflow.operators.graph import follow_chains
@@ -43,8 +43,8 @@ def load_history(log: DataFrame, table_name: str, rows: DataFrame | None = None)
     if rows is not None:
         loads = loads.drop("row_count").join(rows_per_load(rows), "load_id", "left")
 
-    day = Window.partitionBy("ingest_date").orderBy(commit_order())
-    since_replace = Window.partitionBy("ingest_date", "replaces_so_far").orderBy(commit_order())
+    day = Window.partitionBy("partition").orderBy(commit_order())
+    since_replace = Window.partitionBy("partition", "replaces_so_far").orderBy(commit_order())
     table = Window.partitionBy("table_name").orderBy(commit_order())
     return (
         loads.withColumn("added_rows", or_zero("row_count"))
@@ -69,7 +69,7 @@ def schema_history(log: DataFrame) -> DataFrame:
     allow_repeated_keys(log.sparkSession)
 
     def as_types(fields: Column) -> Column:
-        all_text = F.forall(F.map_values(fields), lambda value: kind_of(value) == "string")
+        all_text = F.forall(F.map_values(fields), lambda value: is_scalar_of(value, "string"))
         return F.when(all_text, fields.cast("map<string, string>"))
 
     types = once(members(parse_document(F.col("schema_json"))), as_types)

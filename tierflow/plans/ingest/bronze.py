@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 
 # Where a row came from. No field of a record can take the place of these columns.
 _ORIGIN = struct_of(response_id=LongType(), position=IntegerType(), ingest_date=DateType())
-_RESERVED = (*_ORIGIN.names, *BOOKKEEPING.names, "row_id", "load_id")
+_RESERVED = (*_ORIGIN.names, *BOOKKEEPING.names, "row_id", "load_id", "_metadata")
 
 
 @dataclass(frozen=True)

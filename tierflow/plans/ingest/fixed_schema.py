@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierflow.functions.json_values import kind_of, member, members, read_columns
+from tierflow.functions.json_values import is_scalar_of, member, members, read_columns
 from tierflow.functions.responses import body_values
 from tierflow.operators.conform import check_records
 from tierflow.operators.nested import stamp_ingest_date
@@ -37,7 +37,7 @@ def load_text_records(responses: DataFrame, feed: str, table: Table, landing_zon
     names = [name for name in table.read().columns if name != "ingest_date"]
 
     def field_fits(field: Column) -> Column:
-        return field["key"].isin(names) & kind_of(field["value"]).isin(*_KINDS_STORED_AS_TEXT)
+        return field["key"].isin(names) & is_scalar_of(field["value"], *_KINDS_STORED_AS_TEXT)
 
     def record_fits(record: Column) -> Column:
         return F.coalesce(F.forall(F.map_entries(members(record)), field_fits), F.lit(False))

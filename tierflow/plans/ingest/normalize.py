@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tierflow.functions.json_paths import dotted
-from tierflow.functions.json_values import SCALAR_TYPES, elements, keys_of, kind_of, member, read_as
+from tierflow.functions.json_values import SCALAR_TYPES, elements, is_scalar_of, keys_of, member, read_as
 from tierflow.operators.bounded import distinct_values, local_frame
 from tierflow.operators.conform import ELEMENT, Steps
 from tierflow.operators.inference import SCALAR_KINDS, Shape, observe_shapes, widen_columns
@@ -100,4 +100,4 @@ def _scalar_columns(shape: Shape) -> Iterator[Column]:
         if len(kinds) == 1 or kinds == {"bigint", "double"}:
             yield read_as(value, SCALAR_TYPES[shape.at(*keys).usual_kind(SCALAR_KINDS)]).alias(name)
         elif kinds:
-            yield F.when(kind_of(value).isin(*SCALAR_KINDS), value.cast("string")).alias(name)
+            yield F.when(is_scalar_of(value, *SCALAR_KINDS), value.cast("string")).alias(name)

@@ -67,7 +67,7 @@ def run_days(
         days = set(run_dates) - done
         if not days and bronze.version() is not None:
             return LoadReport()
-        return load_bronze(responses, ORDERS, bronze, lake.path("landing"), run_dates=days, mode=REPLACE, strict=strict)
+        return load_bronze(responses, ORDERS, bronze, lake.landing_zone, run_dates=days, mode=REPLACE, strict=strict)
 
     def to_silver() -> LoadReport:
         return load_pending(bronze, silver, unit_price=unit_price, strict=strict)

@@ -48,6 +48,7 @@ def order_anomaly_scores(orders: DataFrame, review_share: float = REVIEW_SHARE)
     scored = binned.withColumns(surprises).select(
         *ORDER_NAMES.values(), (-score).alias("usualness"), strongest["name"].alias("reason"), F.lit(0).alias("shop")
     )
+    scored = materialize(scored, "order-scores")
     oddest_first = ["usualness", "order_id"]
     ranked = scan_in_order(
         scored,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierflow.operators.sales import order_baskets
 from tierflow.operators.skew import hot_key_blocks, join_lookup, scan_in_order
 from tierflow.plans.marts.baskets import baskets_per_product, pairs_with_counts
+from tierflow.session import shuffle_partitions
 from tierflow.sources.scratch import materialize, materialize_counting
 
 # A rule "who buys A also buys B" needs this many baskets with both, and this share of A's baskets.
@@ -29,7 +30,9 @@ def recommend_products(orders: DataFrame, before: date, offers: int = 10) -> Dat
     purchases = baskets.select("customer_id", F.explode("products").alias("product_id")).dropna()
     purchases = materialize(purchases.groupBy("customer_id", "product_id").count(), "purchases")
 
-    by_rules = join_lookup(purchases, _association_rules(baskets, products), ["product_id"], "inner").select(
+    # Each purchase fans out into its rules, so this step needs more tasks than the size of its input suggests.
+    spread = purchases.repartition(shuffle_partitions(orders.sparkSession), "customer_id", "product_id")
+    by_rules = join_lookup(spread, _association_rules(baskets, products), ["product_id"], "inner").select(
         "customer_id", F.col("also").alias("product_id"), (F.col("count") * F.col("confidence")).alias("score")
     )
     # Whoever bought n products finds enough new ones among the n + offers most popular.

@@ -33,7 +33,7 @@ def reconcile_layers(log: DataFrame, orders: DataFrame) -> DataFrame:
     live_lines = F.when(F.col("superseded_at").isNull(), F.col("lines"))
     balanced = (F.col("bronze_lines") == F.col("silver_lines")) & (F.col("silver_lines") == F.col("gold_lines"))
     return (
-        with_superseded_at(log.where(F.col("table_name").isin(*layers)))
+        with_superseded_at(log.where(F.col("table_name").isin(*layers) & F.col("ingest_date").isNotNull()))
         .join(origins.join(sizes, "origin"), "load_id", "left")
         .groupBy("ingest_date")
         .agg(*(total(F.when(F.col("table_name") == name, live_lines)).alias(layer) for name, layer in layers.items()))

@@ -31,8 +31,12 @@ def broken_rules() -> Column:
         "missing_product": count_where("products", lambda item: item["productId"].isNull()),
         "bad_quantity": count_where("products", lambda item: ~is_sale_quantity(item["quantity"])),
     }
-    checks = (F.struct(F.lit(rule).alias("rule"), n.cast("int").alias("offences")) for rule, n in offences.items())
-    return F.filter(F.array(*checks), lambda check: check["offences"] > 0)
+
+    def if_broken(rule: str, count: Column) -> Column:
+        entry = F.struct(F.lit(rule).alias("rule"), count.alias("offences"))
+        return F.when(count > 0, F.array(entry)).otherwise(F.array())
+
+    return F.concat(*(if_broken(rule, count.cast("int")) for rule, count in offences.items()))
 
 
 def validate_orders(orders: DataFrame, clean: Table, quarantine: Table) -> LoadReport:

@@ -17,7 +17,7 @@ from tierflow.plans.parallel import in_parallel
 from tierflow.schemas import ORDER_RECORD, struct_of
 from tierflow.sources.load_log import LoadReport
 from tierflow.sources.merging import KeyedTable, stage_upsert
-from tierflow.sources.scratch import cached
+from tierflow.sources.scratch import cached, materialize
 from tierflow.sources.tables import Lake, Table
 
 # Orders deliveries from oldest to newest. Stored rows have only the last field, so any fetched record beats them.
@@ -99,17 +99,18 @@ def order_versions(orders: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame
     deliveries = orders.where(F.col("id").isNotNull()).select(
         "id", "row_id", "load_id", F.struct(*ORDER_CONTENT).alias("state")
     )
-    scan = partial(
-        scan_in_order, keys=["id"], order=["row_id"], block=hot_key_blocks(deliveries, ["id"], ["row_id"], hot_rows)
-    )
+    block = hot_key_blocks(deliveries, ["id"], ["row_id"], hot_rows)
+    scan = partial(scan_in_order, keys=["id"], order=["row_id"], block=block)
     numbered = scan(
         deliveries,
         running={"delivery": F.lit(1)},
         totals={"deliveries": F.lit(1)},
         previous={"state_before": F.col("state")},
     )
+    changes = numbered.where(~F.col("state").eqNullSafe(F.col("state_before"))).drop("state_before")
+    # Without hot orders both scans share one shuffle. With them, a scan reads its input twice.
     versions = scan(
-        numbered.where(~F.col("state").eqNullSafe(F.col("state_before"))).drop("state_before"),
+        changes if block is None else materialize(changes, "order-changes"),
         running={"version": F.lit(1)},
         following={"to_load_id": F.col("load_id"), "next_delivery": F.col("delivery")},
     )

@@ -2,12 +2,13 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.bounded import collect_bounded
-from tierflow.operators.skew import join_lookup
+from tierflow.operators.skew import join_lookup, measure_bytes
 from tierflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -33,9 +34,10 @@ def erase_customers(table: Table, customer_column: str, requests: DataFrame) ->
     stored = table.scan_storage()
     customer_id = F.col("customer_id").cast(stored.schema[customer_column].dataType).alias(customer_column)
     leavers = requests.select(customer_id).dropna().distinct()
+    join_leavers = partial(join_lookup, lookup=leavers, keys=[customer_column], lookup_bytes=measure_bytes(leavers))
 
     found = (
-        join_lookup(stored, leavers, [customer_column], "left_semi")
+        join_leavers(stored, how="left_semi")
         .groupBy(table.partition_value())
         .agg(F.count_distinct(customer_column), F.collect_set("write_id"))
     )
@@ -44,7 +46,7 @@ def erase_customers(table: Table, customer_column: str, requests: DataFrame) ->
 
     loads = [load for load in table.all_loads() if (load.partition, load.write_id) in tainted]
     if loads:
-        kept = join_lookup(table.scan(loads), leavers, [customer_column], "left_anti")
+        kept = join_leavers(table.scan(loads), how="left_anti")
         table.log.commit(table.stage_move(table.regroup(kept), loads))
 
     left = table.own_folders.remove(table.folder(*place) for place in tainted)

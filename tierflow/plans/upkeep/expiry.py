@@ -33,7 +33,7 @@ def expire_versions(table: Table, cutoff: datetime) -> ExpiryReport:
     The log is changed before any file, so a stop in between loses nothing. Only folders written by this run are
     deleted here. Older ones are reported, each time until they are gone, for the storage's owner to remove.
     """
-    history = with_superseded_at(loads_of(table.log.read(), table.name), unit="partition")
+    history = with_superseded_at(loads_of(table.log.read(), table.name))
     expired = collect_loads(history.where(F.col("superseded_at") <= utc_time(cutoff)))
     table.log.commit([replace(load, write_id=None, revision=load.revision + 1) for load in expired if load.write_id])
 

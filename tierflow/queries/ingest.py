@@ -28,7 +28,7 @@ def order_record_columns() -> list[Column | str]:
 def fetch_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every requested page, with the recorded responses answering, and show how each request ended."""
     transport = RecordedTransport(read_responses(spark, data_dir))
-    return fetch.fetch_json(read_requests(spark, data_dir), transport, new_lake(spark).path("landing")).outcomes
+    return fetch.fetch_json(read_requests(spark, data_dir), transport, new_lake(spark).landing_zone).outcomes
 
 
 FETCH_OUTCOMES_SQL = """
@@ -53,7 +53,7 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all order responses into a new bronze table and read its main columns back."""
     lake = new_lake(spark)
     bronze = lake.table(BRONZE_ORDERS)
-    load_bronze(read_responses(spark, data_dir), ORDERS, bronze, lake.path("landing"))
+    load_bronze(read_responses(spark, data_dir), ORDERS, bronze, lake.landing_zone)
     return bronze.read().select(
         *order_record_columns(),
         named("buyer.name").alias("buyer_name"),
@@ -75,7 +75,7 @@ def bronze_flat_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     posts = lake.table(BRONZE_POSTS, STORED_POST)
     posts.append(posts.regroup(read_dataset(spark, data_dir, BRONZE_POSTS)))
-    load_text_records(read_responses(spark, data_dir), "posts", posts, lake.path("landing"))
+    load_text_records(read_responses(spark, data_dir), "posts", posts, lake.landing_zone)
     return posts.read()
 
 
@@ -96,7 +96,7 @@ def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the products feed, whose records arrive inside an envelope, and read its main columns back."""
     lake = new_lake(spark)
     products = lake.table(BRONZE_PRODUCTS)
-    load_bronze(read_responses(spark, data_dir), PRODUCTS, products, lake.path("landing"))
+    load_bronze(read_responses(spark, data_dir), PRODUCTS, products, lake.landing_zone)
     return products.read().select(
         *RECORD_KEY,
         "page",
@@ -224,7 +224,7 @@ def evolve_append(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     bronze = lake.table(BRONZE_ORDERS)
     bronze.append(read_orders_by_day(spark, data_dir))
-    load_bronze(read_responses(spark, data_dir), Feed("orders"), bronze, lake.path("landing"))
+    load_bronze(read_responses(spark, data_dir), Feed("orders"), bronze, lake.landing_zone)
 
     schema = bronze.schema()
     buyer_name, coupon_code = (

@@ -110,7 +110,7 @@ def import_relational_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lake = new_lake(spark)
     bronze, silver = lake.table(BRONZE_ORDERS), silver_table(lake)
-    import_orders(nest_orders(orders, lines), bronze, lake.path("landing"), IMPORT_DAY)
+    import_orders(nest_orders(orders, lines), bronze, lake.landing_zone, IMPORT_DAY)
     load_pending(bronze, silver)
     return silver.read()
 

@@ -62,7 +62,7 @@ def stored_silver(spark: SparkSession, data_dir: str, lake: Lake) -> Table:
 
 def folder_warehouse(lake: Lake, file_format: str = "parquet") -> Warehouse:
     """A folder that takes the place of an external warehouse table."""
-    return Warehouse(file_format, {"path": f"{lake.path('warehouse')}/{GOLD_ORDERS}"})
+    return Warehouse(file_format, {"path": f"{lake.root}/warehouse/{GOLD_ORDERS}"})
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:

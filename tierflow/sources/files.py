@@ -27,6 +27,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     return spark.read.load(dataset_path(data_dir, name), "parquet", schema)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` are computed from, as far as Spark knows it without running a job."""
+    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _resolve(spark, path)
     return file_system.exists(target)

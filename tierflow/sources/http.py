@@ -109,9 +109,8 @@ class RecordedTransport:
 
     def __call__(self, calls: DataFrame) -> DataFrame:
         call = ["request_id", "attempt"]
-        asked = self.responses.join(calls, call, "left_semi")
-        answers = asked.groupBy(*call).agg(*(F.min_by(name, "response_id").alias(name) for name in ANSWER.names))
-        return calls.join(answers, call, "left")
+        first_answer = (F.min_by(name, "response_id").alias(name) for name in ANSWER.names)
+        return calls.join(self.responses.groupBy(*call).agg(*first_answer), call, "left")
 
 
 def _decode(content: bytes, charset: str) -> str:

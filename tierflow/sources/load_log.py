@@ -35,6 +35,7 @@ logger = logging.getLogger(__name__)
 LOG_SCHEMA = struct_of(
     load_id=LongType(),
     table_name=StringType(),
+    partition_by=StringType(),
     partition=StringType(),
     ingest_date=DateType(),
     mode=StringType(),
@@ -53,9 +54,9 @@ LOG_SCHEMA = struct_of(
 class Load:
     """One row of the log: what one load did to one partition of one table.
 
-    ``partition`` is the partition value as text, and ``ingest_date`` repeats it for tables laid out by load
-    day. ``write_id`` names the folder holding the rows. ``schema_json`` maps field paths to type names for
-    people and reports; ``spark_schema`` is the same schema for readers. ``batch_tag`` names the streaming
+    ``partition`` is the value of the column ``partition_by`` as text, and ``ingest_date`` repeats it for tables
+    laid out by load day. ``write_id`` names the folder holding the rows. ``schema_json`` maps field paths to type
+    names for people and reports; ``spark_schema`` is the same schema for readers. ``batch_tag`` names the streaming
     batch that made the load. Maintenance that moves a load's rows logs it again with a higher ``revision``.
     """
 
@@ -67,6 +68,7 @@ class Load:
     source_load_id: int | None = None
     committed_at: datetime | None = None
     row_count: int | None = None
+    partition_by: str | None = None
     write_id: str | None = None
     schema_json: str | None = None
     spark_schema: str | None = None

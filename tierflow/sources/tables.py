@@ -27,19 +27,21 @@ from tierflow.operators.conform import add_new_fields, conform_schema
 from tierflow.operators.versions import APPEND, REPLACE, Version
 from tierflow.schemas import struct_of
 from tierflow.session import default_settings
-from tierflow.sources.files import OwnFolders, glob, unique_name
+from tierflow.sources.files import OwnFolders, glob, input_bytes, unique_name
 from tierflow.sources.load_log import Load, LoadLog, LoadReport, commit_time, new_load_id, schema_fields
 
 # Stored beside a table's own columns: the load that brought each row, and the folder that it lies in.
 BOOKKEEPING = struct_of(_load_id=LongType(), write_id=StringType())
 
-# A partitioned write pays for every file it opens, so even a small one is worth spreading over all cores.
-_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+_SMALLEST_TASK_BYTES, _USUAL_TASK_BYTES = 2 * 2**20, 64 * 2**20
 # Spark would otherwise start a task for every folder that it lists.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# For each load id and partition that got rows: the ``write_id`` of their folder, and their number.
+_Written = dict[tuple[int, str | None], tuple[str, int]]
+
 
 class Table:
     """The table ``name`` at ``path``. Its first load creates it, with ``schema`` if one is declared."""
@@ -62,7 +64,10 @@ class Table:
 
     def live_loads(self, as_of: Version = None) -> list[Load]:
         """The loads that make up version ``as_of``, oldest first."""
-        return self.log.live(self.name, as_of)
+        live = self.log.live(self.name, as_of)
+        if other := {load.partition_by for load in live if load.write_id} - {self.partition_by}:
+            raise SchemaError(f"{self.name} is partitioned by {other.pop()}, not by {self.partition_by}")
+        return live
 
     def all_loads(self) -> list[Load]:
         """Every load ever committed, oldest first."""
@@ -143,30 +148,24 @@ class Table:
 
         A planned load is logged even without rows. Rows outside a load's planned partitions are appended.
         """
-        live = self.live_loads()
-        schema = (schema or self._schema_after(live) or rows.drop("_load_id").schema).toNullable()
+        stored_schema = self.schema()
+        schema = (schema or stored_schema or rows.drop("_load_id").schema).toNullable()
         written = self._write(conform_schema(rows, struct_of(*schema, _load_id=LongType())), F.col("_load_id"))
+        now = commit_time(after=max((load.committed_at for load in self.live_loads()), default=None))
+        own_schema = schema_fields(schema)
 
-        by_id = {load.load_id: load for load in planned}
-        entries = {key: replace(by_id[key[0]], partition=key[1], mode=APPEND) for key in written}
-        filled = {load_id for load_id, _ in written}
-        for load in planned:
-            if load.partition is not None or load.mode == REPLACE or load.load_id not in filled:
-                entries[load.load_id, load.partition] = load
-
-        now = commit_time(after=live[-1].committed_at if live else None)
-        described = schema_fields(schema)
-        by_day = self.partition_by == "ingest_date"
-        return [
-            replace(
+        def describe(load: Load) -> Load:
+            is_day = self.partition_by == "ingest_date" and load.partition is not None
+            return replace(
                 _placed(load, written),
                 table_name=self.name,
-                ingest_date=date.fromisoformat(load.partition) if by_day and load.partition else None,
+                partition_by=self.partition_by,
+                ingest_date=date.fromisoformat(load.partition) if is_day else None,
                 committed_at=load.committed_at or now,
-                **({} if load.spark_schema else described),
+                **({} if load.spark_schema else own_schema),
             )
-            for load in entries.values()
-        ]
+
+        return [describe(load) for load in _per_partition(planned, written)]
 
     def stage_move(self, rows: DataFrame, loads: Sequence[Load], *, merge: bool = False) -> list[Load]:
         """Write scanned ``rows`` as the new content of committed ``loads``, which keep their place in history.
@@ -176,12 +175,12 @@ class Table:
         written = self._write(rows, F.lit("merged") if merge else F.col("_load_id"))
         return [replace(_placed(load, written), revision=load.revision + 1) for load in loads]
 
-    def _write(self, rows: DataFrame, folder_key: Column) -> dict[tuple[int, str | None], tuple[str, int]]:
-        """Write new folders, then count what reached them: ``(write_id, rows)`` per load and partition."""
+    def _write(self, rows: DataFrame, folder_key: Column) -> _Written:
+        """Write new folders, then count from their files what reached them."""
         prefix = f"{unique_name()}-"
         marked = rows.withColumn("write_id", F.concat(F.lit(prefix), folder_key.cast("string")))
         layout = [self.partition_by, "write_id"] if self.partition_by else ["write_id"]
-        with default_settings(rows.sparkSession, _PARTITIONED_WRITE if self.partition_by else {}):
+        with default_settings(rows.sparkSession, _task_sizes(rows) if self.partition_by else {}):
             marked.write.mode("append").partitionBy(*layout).parquet(self.path)
 
         folders = self._find_folders(f"{prefix}*")
@@ -229,19 +228,14 @@ class ExternalTable:
 
 
 class Lake:
-    """The tables under one ``root`` and the load log that they share."""
+    """The tables under one ``root``, with their load log, a ``landing_zone`` and their streams' ``checkpoints``."""
 
     def __init__(self, spark: SparkSession, root: str, log: LoadLog | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = log or LoadLog(spark, self.path("load_log"))
-
-    def path(self, name: str) -> str:
-        """The folder for ``name``. Names come from data too, so unusual ones are made safe for a path."""
-        if not _PLAIN_NAME.fullmatch(name) or len(name) > 100:
-            readable = re.sub(r"[^A-Za-z0-9]+", "_", name)[:100].strip("_")
-            name = f"{readable or 'table'}-{hashlib.sha256(name.encode()).hexdigest()[:12]}"
-        return f"{self.root}/{name}"
+        self.log = log or LoadLog(spark, f"{self.root}/load_log")
+        self.landing_zone = f"{self.root}/landing"
+        self.checkpoints = f"{self.root}/checkpoints"
 
     def table(
         self,
@@ -252,7 +246,33 @@ class Lake:
         location: str | None = None,
     ) -> Table:
         """The table ``name``, in the lake's own folder unless a ``location`` is given."""
-        return Table(self.log, name, location or self.path(name), schema, partition_by)
+        return Table(self.log, name, location or f"{self.root}/tables/{_folder_name(name)}", schema, partition_by)
+
+    def existing_table(self, name: str, location: str | None = None) -> Table:
+        """The table ``name``, partitioned as the log says it is."""
+        if not (loads := self.log.loads(name)):
+            raise VersionError(f"{name} has never been loaded")
+        return self.table(name, partition_by=loads[-1].partition_by, location=location)
+
+
+def _folder_name(table_name: str) -> str:
+    """Table names can come from data, so unusual ones are made safe for a path."""
+    if _PLAIN_NAME.fullmatch(table_name) and len(table_name) <= 100:
+        return table_name
+    readable = re.sub(r"[^A-Za-z0-9]+", "_", table_name)[:100].strip("_")
+    return f"{readable or 'table'}-{hashlib.sha256(table_name.encode()).hexdigest()[:12]}"
+
+
+def _task_sizes(rows: DataFrame) -> dict[str, object]:
+    """Settings that keep all cores busy on a partitioned write too small to fill them with tasks of the usual size.
+
+    Such a write pays for every file that it opens, and one large day can be most of its rows.
+    """
+    per_core = input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(max(per_core, _SMALLEST_TASK_BYTES), _USUAL_TASK_BYTES),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
 
 
 def _as_text(partitions: Iterable) -> set[str | None]:
@@ -261,9 +281,26 @@ def _as_text(partitions: Iterable) -> set[str | None]:
 
 
 def _mark(load: Load) -> str:
+    """A load and partition as one text, the way ``concat_ws`` joins them."""
     return str(load.load_id) if load.partition is None else f"{load.load_id}/{load.partition}"
 
 
-def _placed(load: Load, written: dict) -> Load:
+def _per_partition(planned: Sequence[Load], written: _Written) -> list[Load]:
+    """The ``planned`` entries, plus an append for each further partition that one of their loads has rows in."""
+    by_id = {load.load_id: load for load in planned}
+    entries = {
+        (load_id, partition): replace(by_id[load_id], partition=partition, mode=APPEND)
+        for load_id, partition in written
+    }
+    has_rows = {load_id for load_id, _ in written}
+    for load in planned:
+        # An append that names no partition only stands in for its load if there is nothing else to log.
+        is_stand_in = load.partition is None and load.mode != REPLACE
+        if not (is_stand_in and load.load_id in has_rows):
+            entries[load.load_id, load.partition] = load
+    return list(entries.values())
+
+
+def _placed(load: Load, written: _Written) -> Load:
     write_id, row_count = written.get((load.load_id, load.partition), (None, 0))
     return replace(load, write_id=write_id, row_count=row_count)

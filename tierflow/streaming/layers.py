@@ -1,5 +1,8 @@
 """The three layers, fed continuously instead of once a day."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +20,8 @@ from tierflow.sources.tables import Lake, Table
 from tierflow.sources.warehouse import Warehouse
 from tierflow.streaming.runner import start_logged
 
+logger = logging.getLogger(__name__)
+
 
 def feed_table(lake: Lake, feed: Feed = ORDERS) -> Table:
     return lake.table(f"bronze_{feed.name}", feed.table_schema)
@@ -26,11 +31,20 @@ def quarantine_table(lake: Lake, feed: Feed = ORDERS) -> Table:
     return lake.table(f"quarantine_{feed.name}", partition_by="run_date")
 
 
-def start_bronze(responses: DataFrame, lake: Lake, feed: Feed = ORDERS, *, every: str | None = None) -> StreamingQuery:
+def start_bronze(
+    responses: DataFrame,
+    lake: Lake,
+    feed: Feed = ORDERS,
+    *,
+    after_batch: Callable[[], object] | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
     """Load a stream of responses into the feed's bronze table, and unusable ones into its quarantine table.
 
     Copies of a response share its run date, so looking for its id in those days of the two tables finds any
     earlier copy. The stream needs no state of its own, and the work per batch does not grow with history.
+
+    ``after_batch`` is the place for an incremental job that carries the new loads on to the next layer.
     """
     bronze, quarantine = feed_table(lake, feed), quarantine_table(lake, feed)
 
@@ -42,10 +56,13 @@ def start_bronze(responses: DataFrame, lake: Lake, feed: Feed = ORDERS, *, every
                 seen = table.read(partitions=days).select("response_id").distinct()
                 unseen = unseen.join(seen, "response_id", "left_anti")
         with cached(with_problem(unseen)) as checked:
-            records, _ = stage_records(checked.where(F.col("problem").isNull()), feed, bronze, days)
+            records, mistyped = stage_records(checked.where(F.col("problem").isNull()), feed, bronze, days)
+            if mistyped:
+                logger.warning("%s: mistyped values: %s", bronze.name, dict(mistyped))
             return [*records, *quarantine.stage(quarantine.regroup(unusable_responses(checked)))]
 
-    return start_logged(responses.where(F.col("feed") == feed.name), lake, bronze.name, stage_batch, every=every)
+    own_responses = responses.where(F.col("feed") == feed.name)
+    return start_logged(own_responses, lake, bronze.name, stage_batch, after_batch=after_batch, every=every)
 
 
 def start_silver_to_gold(

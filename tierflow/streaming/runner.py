@@ -72,7 +72,7 @@ def start_logged(
     writer = (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{lake.path('checkpoints')}/{name}")
+        .option("checkpointLocation", f"{lake.checkpoints}/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     with default_settings(stream.sparkSession, _STATE_DEFAULTS):
