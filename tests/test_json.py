@@ -17,7 +17,7 @@ from tierflow.operators.records import (
     explode_records,
     explode_records_with_text,
     flatten_records,
-    list_cells,
+    list_flat_cells,
     parse_records,
     with_problem,
 )
@@ -140,7 +140,8 @@ def test_flattening_takes_a_separator_and_keeps_case(spark):
     bodies = responses(spark, page({"a": {"b": 1, "B": "x", "c": {}}, "d": [{"e": 1}]}, {"a": True}))
     flat = flatten_records(bodies, separator="__")
     assert flat.columns == ["response_id", "position", "a", "a__B", "a__b", "d"]
-    assert rows(list_cells(flat).drop("response_id")) == bag(
+    assert rows(flat.toDF(*"012345").selectExpr("string(`2`)", "string(`3`)")) == bag((None, "x"), ("true", None))
+    assert rows(list_flat_cells(bodies, separator="__").drop("response_id")) == bag(
         (0, "a__B", "string", "x", None),
         (0, "a__b", "number", None, 1.0),
         (0, "d", "array", None, 1.0),
@@ -148,9 +149,10 @@ def test_flattening_takes_a_separator_and_keeps_case(spark):
     )
 
 
-def test_two_paths_with_one_flat_name_fail(spark):
+@pytest.mark.parametrize("flatten", [flatten_records, list_flat_cells])
+def test_two_paths_with_one_flat_name_fail(spark, flatten):
     with pytest.raises(SchemaError, match=r"a\.b"):
-        flatten_records(responses(spark, page({"a": {"b": 1}}, {"a.b": 2})))
+        flatten(responses(spark, page({"a": {"b": 1}}, {"a.b": 2})))
 
 
 def test_a_conflict_goes_before_an_extra_field(spark):

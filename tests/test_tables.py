@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, DAY_2, DAY_3, NOON, bag, data_files, frame, rows, values
 from tierflow.errors import SchemaError, TierflowError, VersionError
-from tierflow.operators.versions import APPEND, REPLACE, live_loads
+from tierflow.operators.versions import APPEND, REPLACE, rows_as_of
 from tierflow.plans.history import latest_loads, print_latest_loads, schema_history
 from tierflow.sources import catalog
 from tierflow.sources.files import OwnFolders, unique_name
@@ -151,7 +151,8 @@ def test_writers_of_different_tables_can_commit_at_once(spark, lake):
     assert [load.load_id for load in lake.log.loads()] == list(range(16))
 
 
-def test_jobs_and_reports_agree_on_which_loads_are_live(lake):
+@pytest.mark.parametrize("as_of", [None, 40, NOON + timedelta(1)])
+def test_jobs_and_reports_agree_on_which_loads_are_live(spark, lake, as_of):
     chance = random.Random(7)
     days = chance.choices([DAY_1 + timedelta(offset) for offset in range(15)], k=80)
     lake.log.commit(
@@ -168,7 +169,8 @@ def test_jobs_and_reports_agree_on_which_loads_are_live(lake):
             for number, day in enumerate(days)
         ]
     )
-    assert sorted(load.load_id for load in lake.log.live("t")) == values(live_loads(lake.log.read(), "t"), "load_id")
+    visible = rows_as_of(spark.range(99).toDF("load_id"), lake.log.read(), "t", as_of)
+    assert sorted(load.load_id for load in lake.log.live("t", as_of)) == values(visible, "load_id") != []
 
 
 def test_a_missing_log_means_no_history(lake, capsys):

@@ -25,13 +25,21 @@ from tierflow.operators.versions import APPEND, REPLACE
 from tierflow.plans.quality.feeds import quarantine_responses
 from tierflow.plans.quality.orders import validate_orders
 from tierflow.plans.upkeep.compaction import compact_table, partition_files
-from tierflow.plans.upkeep.current_orders import CurrentLines, CurrentOrders, deduplicate_orders
+from tierflow.plans.upkeep.current_orders import (
+    current_lines_table,
+    current_orders_table,
+    deduplicate_orders,
+    merge_order_lines,
+    seed_current_orders,
+    upsert_orders,
+)
 from tierflow.plans.upkeep.erasure import ErasureReport, erase_customers
 from tierflow.plans.upkeep.expiry import expire_versions
 from tierflow.plans.upkeep.reload import apply_batches, restore_table
 from tierflow.plans.upkeep.sampling import sample_customers
 from tierflow.queries.drills import DrillStop, StoppingLog
 from tierflow.sources.load_log import Load
+from tierflow.sources.merging import KeyedTable
 from tierflow.sources.tables import Lake
 
 
@@ -146,30 +154,44 @@ def test_deduplication_accounts_for_every_row(spark, lake, table):
     assert values(without_id.read(), "row_id") == [3, 4]
 
 
-def test_an_upsert_rewrites_only_touched_days_and_can_be_repeated(spark, lake):
-    current = CurrentOrders(lake)
-    before = current.merge_stored(orders(spark, {"id": 1}, {"id": 2, "ingest_date": DAY_2})).version
-    files = data_files(current.table, DAY_2)
+def test_an_upsert_is_one_version_and_can_be_repeated(spark, lake):
+    current, without_id = current_orders_table(lake), lake.table("without_id")
+    before = seed_current_orders(orders(spark, {"id": 1}, {"id": 2, "ingest_date": DAY_2}), current).version
     fetched = responses(spark, page({"id": 1, "userId": 8}, {"id": 1}, {"id": 3}, {"id": "4"}, run_date=DAY_3))
-    merged = current.merge_fetched(fetched)
+    merged = upsert_orders(fetched, current, without_id)
 
     assert len({load.load_id for load in merged.loads}) == 1
-    assert current.merge_fetched(fetched).version is None
-    assert rows(current.table.read(), "id", "userId", "origin") == bag(
-        (1, None, "updated"), (2, 7, "stored"), (3, None, "inserted")
-    )
-    assert values(current.table.read(as_of=before), "origin") == ["stored", "stored"]
-    assert values(current.without_id.read(), "position") == [3]
-    assert data_files(current.table, DAY_2) == files
+    assert upsert_orders(fetched, current, without_id).version is None
+    expected = bag((1, None, "updated"), (2, 7, "stored"), (3, None, "inserted"))
+    assert rows(current.read(), "id", "userId", "origin") == expected
+    assert values(current.read(as_of=before), "origin") == ["stored", "stored"]
+    assert values(without_id.read(), "position") == [3]
 
 
 def test_an_emptied_order_stays_empty_when_an_older_delivery_comes_late(spark, lake):
-    lines = CurrentLines(lake)
-    lines.merge(orders(spark, {"id": 1, "products": [item(), item(2)]}, {"id": 2, "products": [item(), item(2)]}))
+    lines = current_lines_table(lake)
+    merge_order_lines(orders(spark, *[{"products": [item(), item(2)]}] * 2), lines)
     edits = orders(spark, {"id": 1, "row_id": 8, "products": []}, {"id": 2, "row_id": 9, "products": [item(3)]})
-    lines.merge(edits)
-    assert lines.merge(edits.union(orders(spark, {"id": 1, "row_id": 5}))).version is None
-    assert rows(lines.table.read(), "order_id", "line_number", "product_id") == bag(("2", 1, "3"))
+    merge_order_lines(edits, lines)
+    assert merge_order_lines(edits.union(orders(spark, {"id": 1, "row_id": 5})), lines).version is None
+    assert rows(lines.read(), "order_id", "line_number", "product_id") == bag(("2", 1, "3"))
+
+
+def test_a_merge_writes_only_its_own_rows_until_enough_of_a_day_is_outdated(spark, lake):
+    keyed = KeyedTable(lake, "orders", key="id", version="row_id", rewrite_share=0.5)
+
+    def merge(*changes):
+        return keyed.merge(orders(spark, *changes), lambda newer: newer.drop("previous"))
+
+    merge(*[{}] * 4, *[{"ingest_date": DAY_2}] * 4)
+    light = merge({"id": 1, "row_id": 11, "ingest_date": DAY_3}, {"id": 5, "row_id": 15, "ingest_date": DAY_2})
+    heavy = merge({"id": 2, "row_id": 12, "ingest_date": DAY_3})
+
+    assert light.row_count == 2
+    assert {(load.ingest_date, load.mode) for load in heavy.loads} == {(DAY_1, REPLACE), (DAY_3, APPEND)}
+    assert values(keyed.read(), "row_id") == [3, 4, 6, 7, 8, 11, 12, 15]
+    assert values(keyed.read(as_of=light.version), "row_id") == [2, 3, 4, 6, 7, 8, 11, 15]
+    assert values(lake.existing_table("orders_outdated").read(), "row_id") == [5]
 
 
 def test_validation_puts_each_row_in_exactly_one_table(spark, lake, table):

@@ -1,10 +1,10 @@
 """From API responses to the JSON records in their bodies, and from records to columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierflow.functions.columns import named, once
+from tierflow.functions.columns import named
 from tierflow.functions.json_values import (
     allow_repeated_keys,
     array_length,
@@ -13,11 +13,13 @@ from tierflow.functions.json_values import (
     is_object,
     kind_of,
     member,
+    members,
     parse_document,
     read_columns,
 )
 from tierflow.functions.responses import body_values, has_good_status, response_problem
-from tierflow.operators.inference import COLUMN_KINDS, observe_shape, widen_columns
+from tierflow.operators.conform import Steps
+from tierflow.operators.inference import COLUMN_KINDS, Shape, observe_shape, widen_columns
 from tierflow.operators.nested import require_distinct_names
 
 RECORD_KEY = ("response_id", "position")
@@ -93,28 +95,47 @@ def flatten_records(responses: DataFrame, separator: str = ".") -> DataFrame:
     Arrays stay whole and empty objects give no column. Cells are variants, so each keeps its own JSON type
     even where the records disagree.
     """
-    paths = [keys for keys, seen in observe_shape(responses).fields(nested=True) if seen.usual_kind(COLUMN_KINDS)]
-    names = [separator.join(keys) for keys in paths]
-    require_distinct_names(names)
-    values = (member(F.col("record"), *keys) for keys in paths)
-    cells = (F.when(has_value(value) & ~is_object(value), value) for value in values)
-    return explode_records(responses).select(*RECORD_KEY, *cells).toDF(*RECORD_KEY, *names)
-
-
-def list_cells(flat: DataFrame) -> DataFrame:
-    """The non-null cells of :func:`flatten_records`, one per row, under a schema that no feed can change."""
-    names = flat.columns[len(RECORD_KEY) :]
-    # Columns are addressed by place, because JSON names may differ in nothing but case.
-    places = [f"_{place}" for place in range(len(names))]
-    row = F.map_from_arrays(F.lit(names), F.array(*places)).cast("map<string, variant>")
+    paths = _flat_paths(observe_shape(responses), separator)
+    values = (member(F.col("record"), *keys) for keys in paths.values())
+    cells = (F.when(_is_cell(value), value) for value in values)
+    return explode_records(responses).select(*RECORD_KEY, *cells).toDF(*RECORD_KEY, *paths)
+
+
+def list_flat_cells(responses: DataFrame, separator: str = ".") -> DataFrame:
+    """The non-null cells of :func:`flatten_records`, one per row, under a schema that no feed can change.
+
+    The wide table is never built, so the cost follows the number of cells however many columns there are.
+    """
+    shape = observe_shape(responses)
+    objects = sorted({(), *(keys[:-1] for keys in _flat_paths(shape, separator).values())})
+
+    def opened(keys: Steps) -> Column:
+        return F.struct(F.lit(separator.join([*keys, ""])), members(member(F.col("record"), *keys)))
+
     cell, kind = F.col("cell"), F.col("kind")
-    broad_kind = once(kind_of(cell), lambda exact: F.when(exact.isin("bigint", "double"), "number").otherwise(exact))
+    is_number = kind.isin("bigint", "double")
     return (
-        flat.toDF(*RECORD_KEY, *places)
-        .select(*RECORD_KEY, F.explode(row).alias("column_name", "cell"))
-        .where(cell.isNotNull())
-        .withColumn("kind", broad_kind)
-        .withColumn("text_value", F.when(kind.isin("string", "boolean"), cell.cast("string")))
-        .withColumn("number_value", F.when(kind == "number", cell.cast("double")).otherwise(array_length(cell)))
-        .drop("cell")
+        explode_records(responses)
+        .select(*RECORD_KEY, F.inline(F.array(*map(opened, objects))).alias("prefix", "members"))
+        .select(*RECORD_KEY, "prefix", F.explode("members").alias("key", "cell"))
+        .where(_is_cell(cell))
+        .withColumn("kind", kind_of(cell))
+        .select(
+            *RECORD_KEY,
+            F.concat("prefix", "key").alias("column_name"),
+            F.when(is_number, "number").otherwise(kind).alias("kind"),
+            F.when(kind.isin("string", "boolean"), cell.cast("string")).alias("text_value"),
+            F.when(is_number, cell.cast("double")).otherwise(array_length(cell)).alias("number_value"),
+        )
     )
+
+
+def _flat_paths(shape: Shape, separator: str) -> dict[str, Steps]:
+    """The keys that lead to each flat column, by its name."""
+    paths = [keys for keys, seen in shape.fields(nested=True) if seen.usual_kind(COLUMN_KINDS)]
+    require_distinct_names(map(separator.join, paths))
+    return {separator.join(keys): keys for keys in paths}
+
+
+def _is_cell(value: Column) -> Column:
+    return has_value(value) & ~is_object(value)

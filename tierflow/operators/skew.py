@@ -104,7 +104,8 @@ def hot_key_blocks(
     parts = spread_of(rows)
     places = rows.where(hot.test).select(*order)
     fraction = min(1.0, _SAMPLE_PER_BLOCK * parts / hot.row_count)
-    sample = sorted(row for row in collect_bounded(places.sample(fraction, seed=0), "sampled rows") if None not in row)
+    drawn = map(tuple, collect_bounded(places.sample(fraction, seed=0), "sampled rows"))
+    sample = sorted(place for place in drawn if None not in place)
     cuts = [sample[len(sample) * part // parts] for part in range(1, parts) if sample]
     boundaries = F.array(*(F.struct(*map(F.lit, cut)) for cut in cuts))
     bucket = bucket_of(F.struct(*order), boundaries.cast(ArrayType(places.schema.toNullable())))

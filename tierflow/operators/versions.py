@@ -27,10 +27,14 @@ def commit_order() -> Column:
     return F.struct("committed_at", "load_id")
 
 
-def utc_time(moment: datetime) -> Column:
+def naive_utc(moment: datetime) -> datetime:
     """``moment`` as the log keeps times: in UTC, without a zone. A naive time is taken to be UTC already."""
-    naive = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-    return F.lit(naive.isoformat()).cast("timestamp_ntz")
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def utc_time(moment: datetime) -> Column:
+    """``moment`` as a literal that compares with commit times, whatever the session's time zone."""
+    return F.lit(naive_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def loads_of(log: DataFrame, table_name: str, as_of: Version = None) -> DataFrame:

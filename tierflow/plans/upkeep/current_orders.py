@@ -40,55 +40,51 @@ def deduplicate_orders(orders: DataFrame, current: Table, without_id: Table) ->
     return LoadReport(kept, {"missing_id": LoadReport(set_aside).row_count})
 
 
-class CurrentOrders:
+def current_orders_table(lake: Lake) -> KeyedTable:
     """One row per order, kept current from the API. ``origin`` says how the row got there."""
+    return KeyedTable(lake, "current_orders", key="id", version="delivery")
 
-    def __init__(self, lake: Lake, name: str = "current_orders") -> None:
-        self._keyed = KeyedTable(lake, name, key="id", version="delivery")
-        self.table = self._keyed.table
-        self.without_id = lake.table(f"{name}_without_id")
-
-    def merge_stored(self, orders: DataFrame) -> LoadReport:
-        """Start from bronze: per id, the row with the greatest ``row_id``."""
-        return self._keyed.merge(self._deliveries(orders), partial(self._rows, new="stored", known="stored"))
-
-    def merge_fetched(self, responses: DataFrame) -> LoadReport:
-        """Update and insert orders from fetched ``responses``. The last record of an id replaces it whole.
-
-        Records without an integer id go to ``without_id``. Merging the same responses again changes nothing.
-        """
-        answered = answered_responses(responses, "orders").select("response_id", "run_date", "body")
-        with cached(stamp_ingest_date(parse_records(answered, ORDER_RECORD), F.col("run_date"))) as records:
-            to_rows = partial(self._rows, new="inserted", known="updated")
-            merged = self._keyed.stage_merge(self._deliveries(records), to_rows)
-            set_aside = stage_upsert(self.without_id, records.where(F.col("id").isNull()), RECORD_KEY)
-        self.table.log.commit([*merged, *set_aside])
-        own = [load for load in merged if load.table_name == self.table.name]
-        return LoadReport(own, {"missing_id": LoadReport(set_aside).row_count})
-
-    @staticmethod
-    def _deliveries(orders: DataFrame) -> DataFrame:
-        identified = with_missing_columns(orders, _DELIVERY).where(F.col("id").isNotNull())
-        return identified.select(*ORDER_RECORD.names, "ingest_date", F.struct(*_DELIVERY.names).alias("delivery"))
-
-    @staticmethod
-    def _rows(changes: DataFrame, new: str, known: str) -> DataFrame:
-        origin = F.when(F.col("previous").isNull(), new).otherwise(known)
-        return changes.select(*ORDER_RECORD.names, "ingest_date", origin.alias("origin"))
-
-
-class CurrentLines:
+
+def seed_current_orders(orders: DataFrame, current: KeyedTable) -> LoadReport:
+    """Start ``current`` from bronze: per id, the row with the greatest ``row_id``."""
+    return current.merge(_deliveries(orders), partial(_with_origin, new="stored", known="stored"))
+
+
+def upsert_orders(responses: DataFrame, current: KeyedTable, without_id: Table) -> LoadReport:
+    """Update and insert orders from fetched ``responses``. The last record of an id replaces the order whole.
+
+    Records without an integer id go to ``without_id``. Merging the same responses again changes nothing.
+    """
+    answered = answered_responses(responses, "orders").select("response_id", "run_date", "body")
+    with cached(stamp_ingest_date(parse_records(answered, ORDER_RECORD), F.col("run_date"))) as records:
+        merged = current.stage_merge(_deliveries(records), partial(_with_origin, new="inserted", known="updated"))
+        set_aside = stage_upsert(without_id, records.where(F.col("id").isNull()), RECORD_KEY)
+    without_id.log.commit([*merged, *set_aside])
+    return LoadReport(current.report(merged).loads, {"missing_id": LoadReport(set_aside).row_count})
+
+
+def _deliveries(orders: DataFrame) -> DataFrame:
+    identified = with_missing_columns(orders, _DELIVERY).where(F.col("id").isNotNull())
+    return identified.select(*ORDER_RECORD.names, "ingest_date", F.struct(*_DELIVERY.names).alias("delivery"))
+
+
+def _with_origin(changes: DataFrame, new: str, known: str) -> DataFrame:
+    return changes.withColumn("origin", F.when(F.col("previous").isNull(), new).otherwise(known)).drop("previous")
+
+
+def current_lines_table(lake: Lake) -> KeyedTable:
     """Silver lines of each order's newest delivery only, numbered by their place in the order."""
+    return KeyedTable(lake, "current_order_lines", key="order_id", version="row_id")
+
+
+def merge_order_lines(orders: DataFrame, lines: KeyedTable, unit_price: float = UNIT_PRICE) -> LoadReport:
+    """Replace all lines of each order that has a newer delivery among ``orders``, as one version."""
 
-    def __init__(self, lake: Lake, name: str = "current_order_lines", unit_price: float = UNIT_PRICE) -> None:
-        self._keyed = KeyedTable(lake, name, key="order_id", version="row_id")
-        self._unit_price = unit_price
-        self.table = self._keyed.table
+    def to_lines(newer: DataFrame) -> DataFrame:
+        return as_lines(order_items(newer, keep=["row_id"]), unit_price, keep=["line_number", "row_id"])
 
-    def merge(self, orders: DataFrame) -> LoadReport:
-        """Replace all lines of each order that has a newer delivery among ``orders``, as one version."""
-        changes = orders.where(F.col("id").isNotNull()).withColumn("order_id", F.col("id").cast("string"))
-        return self._keyed.merge(changes, lambda newer: as_lines(order_items(newer), self._unit_price, ["line_number"]))
+    identified = orders.where(F.col("id").isNotNull())
+    return lines.merge(identified.withColumn("order_id", F.col("id").cast("string")), to_lines)
 
 
 def order_versions(orders: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:

@@ -140,7 +140,7 @@ FROM (SELECT feed, path, list(DISTINCT kind) FILTER (kind <> 'null') AS kinds,
 
 def flatten_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the order records into dotted columns, and list their cells, as the columns depend on the data."""
-    return records.list_cells(records.flatten_records(answered_responses(read_responses(spark, data_dir), "orders")))
+    return records.list_flat_cells(answered_responses(read_responses(spark, data_dir), "orders"))
 
 
 FLAT_CELLS_SQL = f"""{sql.WITH_NODES}

@@ -58,7 +58,7 @@ def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the open orders current from the stream, and read the final table."""
     lake = new_lake(spark)
     play(partial(orders.start_open_orders, lake=lake), _orders(spark, data_dir))
-    rows = orders.open_orders(lake).table.read()
+    rows = orders.open_orders(lake).read()
     return rows.select("id", "row_id", "userId", "date", product_count(), "shipping_fee", "discount", "ingest_date")
 
 

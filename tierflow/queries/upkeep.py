@@ -15,7 +15,6 @@ from tierflow.operators.versions import loads_of
 from tierflow.plans.parallel import in_parallel
 from tierflow.plans.upkeep import current_orders, erasure, expiry
 from tierflow.plans.upkeep.compaction import compact_table, partition_files
-from tierflow.plans.upkeep.current_orders import CurrentLines, CurrentOrders, order_versions
 from tierflow.plans.upkeep.reload import apply_batches, restore_table
 from tierflow.plans.upkeep.sampling import write_dev_copy
 from tierflow.queries import sql
@@ -104,10 +103,11 @@ QUALIFY row_id = max(row_id) OVER deliveries
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current orders, merge the fetched ones into them, and read the table back."""
-    current = CurrentOrders(new_lake(spark))
-    current.merge_stored(read_orders(spark, data_dir))
-    current.merge_fetched(read_responses(spark, data_dir))
-    rows = current.table.read()
+    lake = new_lake(spark)
+    current = current_orders.current_orders_table(lake)
+    current_orders.seed_current_orders(read_orders(spark, data_dir), current)
+    current_orders.upsert_orders(read_responses(spark, data_dir), current, lake.table("records_without_id"))
+    rows = current.read()
     return rows.select("id", "userId", "date", product_count(), "shipping_fee", "discount", "ingest_date", "origin")
 
 
@@ -123,11 +123,11 @@ QUALIFY row_number() OVER (
 
 def merge_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current lines as of the end of February, merge all later deliveries, and read them back."""
-    orders, lines = read_orders(spark, data_dir), CurrentLines(new_lake(spark))
+    orders, lines = read_orders(spark, data_dir), current_orders.current_lines_table(new_lake(spark))
     is_later = F.col("ingest_date") >= FIRST_MERGED_DAY
-    lines.merge(orders.where(~is_later))
-    lines.merge(orders.where(is_later))
-    return lines.table.read().select("order_id", "line_number", *ORDER_LINE.names[1:])
+    current_orders.merge_order_lines(orders.where(~is_later), lines)
+    current_orders.merge_order_lines(orders.where(is_later), lines)
+    return lines.read().select("order_id", "line_number", *ORDER_LINE.names[1:])
 
 
 CURRENT_LINES_SQL = f"""{sql.WITH_SALES}
@@ -138,7 +138,7 @@ SELECT order_id, line_number, * EXCLUDE (order_id, line_number, load_id) FROM {s
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every successive state of each order, and read the history back."""
     versions = new_lake(spark).table("order_versions", partition_by=None)
-    versions.overwrite(order_versions(read_orders(spark, data_dir)))
+    versions.overwrite(current_orders.order_versions(read_orders(spark, data_dir)))
     span = ["from_row_id", "from_load_id", "to_load_id", "is_current", "copies"]
     return versions.read().select("id", "version", *span, "date", product_count(), "discount")
 

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Parsing JSON and opening files cost far more than their shuffled bytes suggest, so even a small step is worth
+# spreading over all cores. Steps that fill the cores anyway are not affected.
+USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, sized for small data: for tests and for trying jobs out."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.bounded import collect_bounded
+from tierflow.session import USE_ALL_CORES, default_settings
 from tierflow.sources.files import unique_name
 
 
@@ -31,7 +32,8 @@ def land_responses(responses: DataFrame, landing_zone: str) -> Landing:
     files are laid out by run date, so writing bronze from them needs no shuffle.
     """
     folder = f"{landing_zone}/{unique_name()}"
-    responses.write.partitionBy("run_date").parquet(folder)
+    with default_settings(responses.sparkSession, USE_ALL_CORES):
+        responses.write.partitionBy("run_date").parquet(folder)
     landed = responses.sparkSession.read.schema(responses.schema).parquet(folder)
 
     tally = collect_bounded(landed.groupBy("run_date", "problem").count(), "run dates")

@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from datetime import UTC, date, datetime, timedelta
-from itertools import chain
+from itertools import chain, dropwhile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
+from tierflow.errors import VersionError
 from tierflow.operators.bounded import collect_bounded, local_frame
 from tierflow.operators.conform import leaf_types
-from tierflow.operators.versions import APPEND, REPLACE, Version, loads_of
+from tierflow.operators.versions import APPEND, REPLACE, Version, naive_utc
 from tierflow.schemas import struct_of
 from tierflow.sources.files import exists, glob, unique_name, write_whole
 
@@ -128,9 +129,14 @@ class LoadLog:
 
     def live(self, table_name: str, as_of: Version = None) -> list[Load]:
         """The loads that make up a table at version ``as_of``, oldest first."""
-        if as_of is None:
-            return without_superseded(self.loads(table_name))
-        return without_superseded(collect_loads(loads_of(self.read(), table_name, as_of)))
+        loads = self.loads(table_name)
+        if isinstance(as_of, datetime):
+            loads = [load for load in loads if load.committed_at <= naive_utc(as_of)]
+        elif as_of is not None:
+            loads = list(dropwhile(lambda load: load.load_id != as_of, reversed(loads)))
+            if not loads:
+                raise VersionError(f"{table_name} has no version {as_of}")
+        return without_superseded(loads)
 
     def pending(self, source: str, target: str) -> list[Load]:
         """The live loads of the table ``source`` that ``target`` has not read, however old they are."""

@@ -1,6 +1,9 @@
-"""Updating and deleting by key. Only partitions that hold a changed key are rewritten."""
+"""Updating and deleting by key."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,24 +11,21 @@ from pyspark.sql.types import StructType
 
 from tierflow.operators.bounded import collect_bounded, distinct_values
 from tierflow.operators.skew import newest_per_key
+from tierflow.operators.versions import Version
 from tierflow.sources.load_log import Load, LoadReport
 from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Lake, Table
 
-
-def stage_replacement(table: Table, keys: DataFrame, rows: DataFrame, partitions: Iterable) -> list[Load]:
-    """Stage one load that deletes the rows matching ``keys`` from ``partitions`` and adds ``rows``."""
-    partitions = list(partitions)
-    if partitions and table.version() is not None:
-        kept = table.read(partitions=partitions).join(keys, keys.columns, "left_anti")
-        rows = kept.unionByName(rows)
-    return table.stage(table.regroup(rows), replacing=partitions)
+REWRITE_SHARE = 0.2
 
 
 def stage_upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> list[Load]:
-    """Stage ``rows`` in place of the stored rows with the same ``key``, which must decide the partition."""
+    """Stage ``rows`` in place of the stored rows with the same ``key``, which must decide the partition.
+
+    Their partitions are rewritten, so this suits summaries. Large tables use :class:`KeyedTable`.
+    """
     partitions = distinct_values(rows, table.partition_by, "partitions") if table.partition_by else [None]
-    return stage_replacement(table, rows.select(*key), rows, partitions)
+    return _stage_rewrite(table, partitions, without=rows.select(*key), adding=rows)
 
 
 class VersionIndex:
@@ -36,48 +36,108 @@ class VersionIndex:
     """
 
     def __init__(self, lake: Lake, name: str, key: str, version: str, columns: Sequence[str]) -> None:
-        self.table = lake.table(name, partition_by=None)
-        self.key = key
-        self.version = version
+        self._table = lake.table(name, partition_by=None)
+        self._key = key
+        self._version = version
         self._remembered = [version, *columns]
 
     def newer(self, changes: DataFrame) -> DataFrame:
         """Each key's newest change if it beats the remembered one, which comes along as ``previous``."""
-        newest = newest_per_key(changes, [self.key], self.version)
-        if self.table.version() is None:
+        key, version = self._key, self._version
+        newest = newest_per_key(changes, [key], version)
+        if self._table.version() is None:
             return newest.withColumn("previous", F.when(F.lit(False), F.struct(*self._remembered)))
-        concerned = self.table.read().join(changes.select(self.key).distinct(), self.key, "left_semi")
-        known = newest_per_key(concerned, [self.key], self.version)
-        previous = known.select(self.key, F.struct(*self._remembered).alias("previous"))
-        beats_previous = F.col("previous").isNull() | (F.col(self.version) > F.col("previous")[self.version])
-        return newest.join(previous, self.key, "left").where(beats_previous)
+
+        # Ids rise over time and edits concern recent ones, so this range lets the scan skip most older files.
+        lowest, highest = changes.agg(F.min(key), F.max(key)).first()
+        in_range = self._table.read().where(F.col(key).between(lowest, highest))
+        known = newest_per_key(in_range.join(changes.select(key).distinct(), key, "left_semi"), [key], version)
+        previous = known.select(key, F.struct(*self._remembered).alias("previous"))
+        beats_previous = F.col("previous").isNull() | (F.col(version) > F.col("previous")[version])
+        return newest.join(previous, key, "left").where(beats_previous)
 
     def stage(self, newer: DataFrame) -> list[Load]:
-        return self.table.stage(self.table.regroup(newer.select(self.key, *self._remembered)))
+        return self._table.stage(self._table.regroup(newer.select(self._key, *self._remembered)))
 
 
 class KeyedTable:
-    """A date-partitioned table that holds the rows of the newest ``version`` of each ``key``.
+    """A date-partitioned table that shows the rows of the newest ``version`` of each ``key``.
 
     Changes may come in any order and any number of times; the outcome is the same.
+
+    Even a small batch edits orders of many days, and rewriting all of those would cost far more than the batch.
+    So a merge appends the new rows and lists the versions they outdate, which readers then leave out. A day is
+    rewritten only when its list has grown to ``rewrite_share`` of its rows; 0 rewrites it on every change.
     """
 
-    def __init__(self, lake: Lake, name: str, schema: StructType | None = None, *, key: str, version: str) -> None:
-        self.table = lake.table(name, schema)
-        self.index = VersionIndex(lake, f"{name}_versions", key, version, ["ingest_date"])
+    def __init__(
+        self,
+        lake: Lake,
+        name: str,
+        schema: StructType | None = None,
+        *,
+        key: str,
+        version: str,
+        rewrite_share: float = REWRITE_SHARE,
+    ) -> None:
+        self.name = name
+        self._log = lake.log
+        self._rows = lake.table(f"{name}_rows", schema)
+        self._outdated = lake.table(f"{name}_outdated", partition_by=None)
+        self._index = VersionIndex(lake, f"{name}_versions", key, version, ["ingest_date"])
+        self._key = key
+        self._identity = [key, version]
+        self._rewrite_share = rewrite_share
+
+    def read(self, as_of: Version = None) -> DataFrame:
+        """The current rows, or those of version ``as_of``."""
+        if not (live := self._rows.live_loads(as_of)):
+            return self._rows.read(as_of)
+        moment = live[-1].committed_at
+        rows = self._rows.read(moment)
+        return rows.join(self._outdated.read(moment), self._identity, "left_anti").select(rows["*"])
 
     def merge(self, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> LoadReport:
         """Apply ``changes`` and commit their inserts, updates and deletes as one version."""
-        staged = self.stage_merge(changes, to_rows)
-        self.table.log.commit(staged)
-        return LoadReport([load for load in staged if load.table_name == self.table.name])
+        return self.report(self._log.commit(self.stage_merge(changes, to_rows)).loads)
+
+    def report(self, loads: Sequence[Load]) -> LoadReport:
+        """The version that a merge's ``loads`` make, as :meth:`read` takes it, and the rows that they wrote."""
+        return LoadReport([load for load in loads if load.table_name == self._rows.name])
 
     def stage_merge(self, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> list[Load]:
-        """Stage the changes that are news. ``to_rows`` turns each into any number of rows; none deletes it."""
-        with cached(self.index.newer(changes)) as newer:
-            old_days = collect_bounded(newer.select("previous.ingest_date").distinct(), "partitions")
-            if not old_days and self.table.version() is not None:
+        """Stage the changes that are news.
+
+        ``to_rows`` turns each into any number of rows with its key and version. No row deletes the key.
+        """
+        is_first = self._rows.version() is None
+        with cached(self._index.newer(changes)) as newer:
+            if not is_first and newer.isEmpty():
                 return []
-            touched = [day for (day,) in old_days if day is not None]
-            outdated = newer.where(F.col("previous").isNotNull()).select(self.index.key)
-            return [*stage_replacement(self.table, outdated, to_rows(newer), touched), *self.index.stage(newer)]
+            replaced = newer.where(F.col("previous").isNotNull()).select(self._key, "previous.*")
+            outdated = replaced if is_first else self._outdated.read().unionByName(replaced)
+            worn = [] if is_first else self._worn_days(outdated)
+            still_listed = outdated.where(~F.col("ingest_date").isin(worn)) if worn else replaced
+            staged = [
+                *_stage_rewrite(self._rows, worn, without=outdated.select(self._identity), adding=to_rows(newer)),
+                *self._outdated.stage(self._outdated.regroup(still_listed), replacing=[None] if worn else []),
+                *self._index.stage(newer),
+            ]
+        # One commit time lets a reader name the same version of all three tables.
+        moment = max(load.committed_at for load in staged)
+        return [replace(load, committed_at=moment) for load in staged]
+
+    def _worn_days(self, outdated: DataFrame) -> list[date]:
+        stored = Counter()
+        for load in self._rows.live_loads():
+            stored[load.ingest_date] += load.row_count
+        listed = collect_bounded(outdated.groupBy("ingest_date").count(), "days")
+        return [day for day, count in listed if count >= self._rewrite_share * stored[day]]
+
+
+def _stage_rewrite(table: Table, partitions: Sequence, without: DataFrame, adding: DataFrame) -> list[Load]:
+    """Stage one load that rewrites ``partitions`` without the rows matching some keys, and adds others anywhere."""
+    if partitions and table.version() is not None:
+        kept = table.read(partitions=partitions).join(without, without.columns, "left_anti")
+        adding = kept.unionByName(adding)
+    return table.stage(table.regroup(adding), replacing=partitions)

@@ -26,7 +26,7 @@ from tierflow.operators.bounded import collect_bounded
 from tierflow.operators.conform import add_new_fields, conform_schema
 from tierflow.operators.versions import APPEND, REPLACE, Version
 from tierflow.schemas import struct_of
-from tierflow.session import default_settings
+from tierflow.session import USE_ALL_CORES, default_settings
 from tierflow.sources.files import OwnFolders, glob, input_bytes, unique_name
 from tierflow.sources.load_log import Load, LoadLog, LoadReport, commit_time, new_load_id, schema_fields
 
@@ -264,15 +264,10 @@ def _folder_name(table_name: str) -> str:
 
 
 def _task_sizes(rows: DataFrame) -> dict[str, object]:
-    """Settings that keep all cores busy on a partitioned write too small to fill them with tasks of the usual size.
-
-    Such a write pays for every file that it opens, and one large day can be most of its rows.
-    """
+    """Settings that split a large day even in a write too small to fill the cores with tasks of the usual size."""
     per_core = input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
-    return {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(max(per_core, _SMALLEST_TASK_BYTES), _USUAL_TASK_BYTES),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    }
+    task_bytes = min(max(per_core, _SMALLEST_TASK_BYTES), _USUAL_TASK_BYTES)
+    return {**USE_ALL_CORES, "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}
 
 
 def _as_text(partitions: Iterable) -> set[str | None]:

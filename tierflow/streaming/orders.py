@@ -56,7 +56,7 @@ def start_open_orders(orders: DataFrame, lake: Lake, *, every: str | None = None
         return newer.where(F.array_size("products") > 0).select(STORED_ORDER.names)
 
     stage_batch = partial(keyed.stage_merge, to_rows=still_open)
-    return start_logged(orders.where(F.col("id").isNotNull()), lake, keyed.table.name, stage_batch, every=every)
+    return start_logged(orders.where(F.col("id").isNotNull()), lake, keyed.name, stage_batch, every=every)
 
 
 def start_daily_revenue(orders: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:

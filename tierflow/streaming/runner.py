@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierflow.operators.skew import spread_of
-from tierflow.session import default_settings, settings_applied
+from tierflow.session import USE_ALL_CORES, default_settings, settings_applied
 from tierflow.sources.load_log import Load
 from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Lake
@@ -25,6 +25,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Stateful streams turn adaptive execution off. Once a batch is planned, writing it needs that back.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", **USE_ALL_CORES}
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -61,8 +63,7 @@ def start_logged(
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
-        # Stateful streams turn adaptive execution off. The batch is planned by now, and writing it needs that back.
-        with settings_applied(batch.sparkSession, {"spark.sql.adaptive.enabled": True}), cached(batch):
+        with settings_applied(batch.sparkSession, _BATCH_SETTINGS), cached(batch):
             # Counting runs the batch to its end, which its state stores need even if it is then skipped.
             if batch.count() and not any(load.batch_tag == tag for load in lake.log.loads()):
                 lake.log.commit([replace(load, batch_tag=tag) for load in stage_batch(batch)])
