@@ -54,6 +54,16 @@ def test_a_daily_run_from_one_url(lake, run, monkeypatch):
     assert values(gold_table(lake).read(), "ingest_date") == [DAY_1]
 
 
+def test_posts_and_marts(spark, lake, run, fetched, tmp_path):
+    responses(spark, page({"id": 4, "title": "t"}, feed="posts")).write.parquet(str(tmp_path / "posts"))
+    run("posts", "--responses", tmp_path / "posts", "--strict")
+    assert values(lake.existing_table("bronze_posts").read(), "id") == ["4"]
+
+    run("bronze", "--responses", fetched)
+    run("marts")
+    assert values(lake.existing_table("gold_order_totals").read(), "net_amount") == [20.0]
+
+
 def test_upkeep_lists_the_folders_that_are_left_to_delete(spark, lake, run, fetched, tmp_path):
     run("bronze", "--responses", fetched)
     bronze = lake.table(BRONZE_ORDERS)

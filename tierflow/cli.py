@@ -8,22 +8,36 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.errors import TierflowError
 from tierflow.functions.orders import UNIT_PRICE
 from tierflow.operators.bounded import local_frame
 from tierflow.operators.versions import APPEND, REPLACE, Version
 from tierflow.plans.history import latest_loads, load_history, print_latest_loads
-from tierflow.plans.ingest.bronze import ORDERS, PRODUCTS, Feed, load_bronze
+from tierflow.plans.ingest.bronze import ORDERS, PRODUCTS, Feed, load_bronze, read_deliveries
 from tierflow.plans.ingest.fetch import fetch_json
+from tierflow.plans.ingest.fixed_schema import load_text_records
 from tierflow.plans.layers.daily import run_days
 from tierflow.plans.layers.gold import DEVELOPMENT, publish_pending
 from tierflow.plans.layers.silver import backfill_silver, load_pending, silver_table
+from tierflow.plans.marts.customers import customer_summary
+from tierflow.plans.marts.sales import daily_revenue, order_totals
 from tierflow.plans.upkeep.compaction import TARGET_FILE_BYTES, compact_table
 from tierflow.plans.upkeep.erasure import erase_customers
 from tierflow.plans.upkeep.expiry import expire_versions
 from tierflow.plans.upkeep.reload import restore_table
-from tierflow.schemas import BRONZE_ORDERS, GOLD_ORDERS, REQUEST, SILVER_ORDERS
+from tierflow.schemas import (
+    BRONZE_ORDERS,
+    BRONZE_POSTS,
+    GOLD_CUSTOMERS,
+    GOLD_DAILY_REVENUE,
+    GOLD_ORDER_TOTALS,
+    GOLD_ORDERS,
+    REQUEST,
+    SILVER_ORDERS,
+    STORED_POST,
+)
 from tierflow.sources.http import HttpTransport
 from tierflow.sources.load_log import new_load_id
 from tierflow.sources.tables import Lake, Table
@@ -52,7 +66,7 @@ def bronze(spark: SparkSession, arguments: Arguments) -> None:
     feed = {known.name: known for known in (ORDERS, PRODUCTS)}.get(arguments.feed, Feed(arguments.feed))
     table = lake.table(f"bronze_{feed.name}", location=arguments.location)
     report = load_bronze(
-        _responses(lake, feed, arguments),
+        _responses(lake, feed.name, arguments),
         feed,
         table,
         lake.landing_zone,
@@ -63,6 +77,13 @@ def bronze(spark: SparkSession, arguments: Arguments) -> None:
     print(f"{table.name}: {report}")
 
 
+def posts(spark: SparkSession, arguments: Arguments) -> None:
+    """Append flat posts to their bronze table, whose all-text schema is fixed."""
+    lake = Lake(spark, arguments.root)
+    table, responses = lake.table(BRONZE_POSTS, STORED_POST), _responses(lake, "posts", arguments)
+    print(f"{table.name}: {load_text_records(responses, 'posts', table, lake.landing_zone, strict=arguments.strict)}")
+
+
 def silver(spark: SparkSession, arguments: Arguments) -> None:
     """Turn the bronze loads that silver lacks into order lines."""
     source, target = _bronze_and_silver(spark, arguments)
@@ -83,7 +104,7 @@ def daily(spark: SparkSession, arguments: Arguments) -> None:
     """Take the orders of one or more days through bronze, silver and gold."""
     lake = Lake(spark, arguments.root)
     report = run_days(
-        _responses(lake, ORDERS, arguments),
+        _responses(lake, ORDERS.name, arguments),
         lake,
         arguments.run_date,
         arguments.env,
@@ -96,6 +117,19 @@ def daily(spark: SparkSession, arguments: Arguments) -> None:
         print(f"{name}: at version {version}, {report.loaded[name].row_count} rows loaded")
 
 
+def marts(spark: SparkSession, arguments: Arguments) -> None:
+    """Rebuild the order, day and customer tables from one version of bronze."""
+    lake = Lake(spark, arguments.root)
+    orders = read_deliveries(lake.existing_table(BRONZE_ORDERS, arguments.bronze_location))
+    contents = {
+        GOLD_ORDER_TOTALS: order_totals(orders),
+        GOLD_DAILY_REVENUE: daily_revenue(orders),
+        GOLD_CUSTOMERS: customer_summary(orders, arguments.until),
+    }
+    for name, rows in contents.items():
+        print(f"{name}: {lake.table(name, partition_by=None).overwrite(rows)}")
+
+
 def backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Recompute a range of silver's load days from bronze."""
     source, target = _bronze_and_silver(spark, arguments)
@@ -164,12 +198,17 @@ def build_parser() -> argparse.ArgumentParser:
     option("--location", help="folder of the table, if not under the root")
     option("--replace", action="store_true", help="supersede the earlier loads of the run dates")
 
+    command(posts, _root_option, _source_options, _strict_option)
     command(silver, _root_option, _location_options, _price_option, _strict_option)
     command(gold, _root_option, _warehouse_options)("--silver-location", help="if not under the root")
 
     option = command(daily, _root_option, _source_options, _warehouse_options, _price_option, _strict_option)
     option("--rerun", action="store_true", help="replace days that are loaded already instead of skipping them")
 
+    option = command(marts, _root_option)
+    option("--bronze-location", help="if not under the root")
+    option("--until", type=date.fromisoformat, default=datetime.now(UTC).date(), help="last day to grade customers on")
+
     option = command(backfill, _root_option, _location_options, _price_option)
     option("--first", required=True, type=date.fromisoformat)
     option("--last", required=True, type=date.fromisoformat)
@@ -256,25 +295,29 @@ def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise argparse.ArgumentTypeError(f"there is no query {name}") from error
 
 
-def _responses(lake: Lake, feed: Feed, arguments: Arguments) -> DataFrame:
+def _responses(lake: Lake, feed: str, arguments: Arguments) -> DataFrame:
+    """The responses of ``feed`` on the chosen run dates: from a table, or fetched now."""
+
+    def read_chosen(path: str) -> DataFrame:
+        rows = lake.spark.read.parquet(path).where(F.col("feed") == feed)
+        return rows.where(F.col("run_date").isin(arguments.run_date)) if arguments.run_date else rows
+
     if arguments.responses:
-        return lake.spark.read.parquet(arguments.responses)
-    if arguments.requests:
-        requests = lake.spark.read.parquet(arguments.requests)
-        requests = requests.where(requests.feed == feed.name)
-        if arguments.run_date:
-            requests = requests.where(requests.run_date.isin(arguments.run_date))
-    else:
-        now = datetime.now(UTC).replace(tzinfo=None)
-        run_date, *more_dates = arguments.run_date or [now.date()]
-        if more_dates:
-            raise TierflowError("pages given with --url belong to a single --run-date")
-        pages = ((new_load_id(), feed.name, run_date, page, url, now) for page, url in enumerate(arguments.url, 1))
-        requests = local_frame(lake.spark, pages, REQUEST)
+        return read_chosen(arguments.responses)
+    requests = read_chosen(arguments.requests) if arguments.requests else _url_requests(lake.spark, feed, arguments)
     transport = HttpTransport(arguments.timeout)
     return fetch_json(requests, transport, lake.landing_zone, pause_seconds=1, strict=arguments.strict).responses
 
 
+def _url_requests(spark: SparkSession, feed: str, arguments: Arguments) -> DataFrame:
+    now = datetime.now(UTC).replace(tzinfo=None)
+    run_date, *more_dates = arguments.run_date or [now.date()]
+    if more_dates:
+        raise TierflowError("pages given with --url belong to a single --run-date")
+    pages = ((new_load_id(), feed, run_date, page, url, now) for page, url in enumerate(arguments.url, 1))
+    return local_frame(spark, pages, REQUEST)
+
+
 def _bronze_and_silver(spark: SparkSession, arguments: Arguments) -> tuple[Table, Table]:
     lake = Lake(spark, arguments.root)
     return lake.table(BRONZE_ORDERS, location=arguments.bronze_location), silver_table(lake, arguments.silver_location)

@@ -12,7 +12,7 @@ from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -27,7 +27,7 @@ COLUMN_KINDS = (*SCALAR_KINDS, "array")
 VALUE_KINDS = (*COLUMN_KINDS, "object")
 
 
-def response_paths(responses: DataFrame, *keep: Column | str, as_steps: bool = False) -> DataFrame:
+def response_paths(responses: DataFrame, *keep: str, as_steps: bool = False) -> DataFrame:
     """One row per response, ``path`` and ``kind``, with its ``value_count`` and ``record_count``."""
     return responses.select(*keep, F.inline(tally_paths(F.col("body"), as_steps=as_steps)))
 
@@ -96,22 +96,18 @@ class Shape:
         return max(seen, key=seen.get, default=None)
 
 
-def observe_shapes(responses: DataFrame, by: Column | str) -> dict[object, Shape]:
-    """The shape of the records for each value of ``by``; an empty shape for a value without records."""
-    counts = (
-        response_paths(responses.withColumn("_by", F.col(by) if isinstance(by, str) else by), "_by", as_steps=True)
-        .groupBy("_by", "path", "kind")
-        .agg(F.sum("value_count"))
-    )
+def observe_shapes(responses: DataFrame, by: str) -> dict[object, Shape]:
+    """The shape of the records for each value of the column ``by``; an empty shape for any other value."""
+    counts = response_paths(responses, by, as_steps=True).groupBy(by, "path", "kind").sum("value_count")
     shapes: dict[object, Shape] = defaultdict(Shape)
-    for group, path, kind, values in collect_bounded(counts, "field paths; are values being used as keys?"):
+    for group, path, kind, values in collect_bounded(counts, "field paths"):
         shapes[group].at(*json.loads(path)).kinds[kind] += values
     return shapes
 
 
 def observe_shape(responses: DataFrame) -> Shape:
     """The shape of all records together."""
-    return observe_shapes(responses, F.lit(0))[0]
+    return observe_shapes(responses.withColumn("everything", F.lit(True)), "everything")[True]
 
 
 def widen_columns(

@@ -1,4 +1,7 @@
-"""What was actually sold: bronze reduced to the current state of each order."""
+"""What was actually sold: bronze reduced to the current state of each order.
+
+``orders`` always means bronze rows with a unique ``row_id`` that is greater for a later delivery.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType
 
@@ -103,11 +103,11 @@ def hot_key_blocks(
         return None
     parts = spread_of(rows)
     places = rows.where(hot.test).select(*order)
-    fraction = min(1.0, _SAMPLE_PER_BLOCK * parts / hot.row_count)
-    drawn = map(tuple, collect_bounded(places.sample(fraction, seed=0), "sampled rows"))
-    sample = sorted(place for place in drawn if None not in place)
+    wanted = _SAMPLE_PER_BLOCK * parts
+    drawn = places.sample(min(1.0, wanted / hot.row_count), seed=0)
+    sample = collect_bounded(drawn.orderBy(*order), "sampled rows", bound=4 * wanted)
     cuts = [sample[len(sample) * part // parts] for part in range(1, parts) if sample]
-    boundaries = F.array(*(F.struct(*map(F.lit, cut)) for cut in cuts))
+    boundaries = F.array(*map(_literal, cuts))
     bucket = bucket_of(F.struct(*order), boundaries.cast(ArrayType(places.schema.toNullable())))
     # Once Spark knows that a bucket is never null, it can filter for split rows without searching for theirs.
     return F.when(hot.test, or_zero(bucket))
@@ -178,3 +178,7 @@ def scan_in_order(
         .withColumns(corrections)
         .drop("_block", "_opens", "_closes", "_carry")
     )
+
+
+def _literal(value: object) -> Column:
+    return F.struct(*map(_literal, value)) if isinstance(value, Row) else F.lit(value)

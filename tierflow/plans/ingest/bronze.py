@@ -1,6 +1,5 @@
 """Loading a feed's responses into a bronze table whose schema grows with the feed."""
 
-import logging
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
@@ -10,22 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from tierflow.errors import RefusedDataError
 from tierflow.functions.columns import named
 from tierflow.functions.json_values import json_column, read_columns
 from tierflow.operators.bounded import with_number
 from tierflow.operators.conform import ELEMENT, add_new_fields
 from tierflow.operators.inference import Shape, mistyped_values, observe_shapes, widen_columns
 from tierflow.operators.nested import stamp_ingest_date
-from tierflow.operators.records import distinct_responses, explode_records, unwrap_envelopes, with_problem
+from tierflow.operators.records import RECORD_KEY, distinct_responses, explode_records, unwrap_envelopes, with_problem
 from tierflow.operators.versions import APPEND
+from tierflow.plans.refusals import report_refused
 from tierflow.schemas import ORDER_RECORD, struct_of
 from tierflow.sources.landing import land_responses
 from tierflow.sources.load_log import Load, LoadReport, new_load_id, schema_fields
 from tierflow.sources.tables import BOOKKEEPING, Table
 
-logger = logging.getLogger(__name__)
-
 # Where a row came from. No field of a record can take the place of these columns.
 _ORIGIN = struct_of(response_id=LongType(), position=IntegerType(), ingest_date=DateType())
 _RESERVED = (*_ORIGIN.names, *BOOKKEEPING.names, "row_id", "load_id", "_metadata")
@@ -102,11 +99,11 @@ def load_bronze(
     if run_dates is not None:
         responses = responses.where(F.col("run_date").isin(list(run_dates)))
     landing = land_responses(with_problem(distinct_responses(responses, feed.name)), landing_zone)
-    _report(bronze, "unusable responses", landing.problems, strict)
+    report_refused(bronze.name, "unusable responses", landing.problems, strict)
 
     days = sorted(landing.run_dates if run_dates is None else set(run_dates) - landing.failed_dates)
     staged, mistyped = stage_records(landing.usable, feed, bronze, days, mode)
-    _report(bronze, "mistyped values", mistyped, strict)
+    report_refused(bronze.name, "mistyped values", mistyped, strict)
 
     bronze.log.commit(staged)
     return LoadReport(staged, {**landing.problems, **{f"mistyped {path}": n for path, n in mistyped.items()}})
@@ -129,6 +126,7 @@ def stage_records(
     planned, mistyped = {}, Counter()
     for day in days:
         shape = feed.record_shape(shapes[day])
+        # The run date replaces a record's own field of this name.
         shape.at("ingest_date").kinds.clear()
         payload = widen_columns(payload, shape, reserved)
         schema = add_new_fields(schema, payload)
@@ -142,8 +140,12 @@ def stage_records(
     return bronze.stage_loads(rows, loads, schema), mistyped
 
 
-def _report(bronze: Table, what: str, counts: Counter, strict: bool) -> None:
-    if counts and strict:
-        raise RefusedDataError(f"{bronze.name}: {what}: {dict(counts)}")
-    if counts:
-        logger.warning("%s: %s: %s", bronze.name, what, dict(counts))
+def read_deliveries(bronze: Table, loads: Sequence[Load] | None = None) -> DataFrame:
+    """A bronze table, or some of its ``loads``, as the jobs on orders take it: with ``load_id`` and ``row_id``.
+
+    Those jobs only ever compare row ids, the greater being the later delivery. Here it is a struct that sorts by load
+    day first, so that rerunning an old day does not undo the edits of later ones.
+    """
+    rows = bronze.read_loads(bronze.live_loads() if loads is None else loads)
+    place = [name for name in ("ingest_date", "load_id", "row_id", *RECORD_KEY) if name in rows.columns]
+    return rows.withColumn("row_id", F.struct(*place))

@@ -1,7 +1,5 @@
 """Loading feeds into tables whose schema must not change."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,21 +16,23 @@ from tierflow.operators.records import (
     explode_records_with_text,
     with_problem,
 )
+from tierflow.plans.refusals import report_refused
 from tierflow.sources.landing import land_responses
 from tierflow.sources.load_log import LoadReport
 from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Table
 
-logger = logging.getLogger(__name__)
-
 _KINDS_STORED_AS_TEXT = ("string", "bigint", "null")
 
 
-def load_text_records(responses: DataFrame, feed: str, table: Table, landing_zone: str) -> LoadReport:
+def load_text_records(
+    responses: DataFrame, feed: str, table: Table, landing_zone: str, *, strict: bool = False
+) -> LoadReport:
     """Append a feed's flat records to a ``table`` whose declared columns are all text.
 
     A response loads whole or not at all: every record must be an object with only declared fields, each a
-    string, an integer or null. Refused responses stay in the landing zone with their reason.
+    string, an integer or null. Refused responses stay in the landing zone with their reason; with ``strict``
+    they fail the job.
     """
     names = [name for name in table.read().columns if name != "ingest_date"]
 
@@ -45,8 +45,7 @@ def load_text_records(responses: DataFrame, feed: str, table: Table, landing_zon
     problem = F.coalesce("problem", F.when(~F.forall(body_values(), record_fits), "schema_mismatch"))
     checked = with_problem(distinct_responses(responses, feed)).withColumn("problem", problem)
     landing = land_responses(checked, landing_zone)
-    if landing.problems:
-        logger.warning("%s: refused responses: %s", table.name, dict(landing.problems))
+    report_refused(table.name, "refused responses", landing.problems, strict)
 
     records = stamp_ingest_date(explode_records(landing.usable), F.col("run_date"))
     texts = (member(F.col("record"), name).cast("string").alias(name) for name in names)

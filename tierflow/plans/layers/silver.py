@@ -1,23 +1,20 @@
 """The silver table: one row per ordered product. Building it is a single stage, with no shuffle."""
 
-import logging
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tierflow.errors import RefusedDataError
 from tierflow.functions.orders import UNIT_PRICE, order_day, quantity_fits
 from tierflow.operators.bounded import distinct_values
 from tierflow.operators.lines import as_lines, order_items, order_lines
 from tierflow.plans.layers.incremental import stage_pending
+from tierflow.plans.refusals import report_refused
 from tierflow.schemas import ORDER_LINE, SILVER_ORDERS
 from tierflow.sources.load_log import Load, LoadReport
 from tierflow.sources.tables import ExternalTable, Lake, Table
 
-logger = logging.getLogger(__name__)
-
 UNKNOWN_DAY = "unknown"
 
 
@@ -115,15 +112,11 @@ class _LineBuilder:
         self._observation = Observation()
 
     def build(self, orders: DataFrame) -> DataFrame:
-        refused = F.count_if(~quantity_fits(F.col("quantity"))).alias("refused")
+        refused = F.count_if(~quantity_fits(F.col("quantity"))).alias("quantity_overflow")
         items = order_items(orders, self._keep).observe(self._observation, refused)
         return as_lines(items, self._unit_price, self._keep)
 
     def report(self, silver: Table, staged: Sequence[Load], strict: bool) -> LoadReport:
-        refused = self._observation.get["refused"]
-        if refused:
-            complaint = f"{silver.name}: {refused} lines have a quantity that does not fit 32 bits"
-            if strict:
-                raise RefusedDataError(complaint)
-            logger.warning(complaint)
-        return LoadReport(staged, {"quantity_overflow": refused} if refused else {})
+        refused = {reason: count for reason, count in self._observation.get.items() if count}
+        report_refused(silver.name, "refused lines", refused, strict)
+        return LoadReport(staged, refused)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.orders import amount_of, week_start
 from tierflow.operators.sales import order_facts
+from tierflow.operators.skew import spread_of
 from tierflow.sources.load_log import LoadReport
 from tierflow.sources.merging import stage_upsert
 from tierflow.sources.scratch import cached
@@ -73,15 +74,17 @@ def heavy_keys(orders: DataFrame, share: float = 0.005) -> DataFrame:
     """
     reported, tracked = math.ceil(2 / share), math.ceil(60 / share)
     keys = F.create_map(F.lit("customer"), "userId", F.lit("product"), "product_id")
+    # Sketches are merged in two steps, or a single task would receive one from every input split.
     return (
         orders.select("userId", F.explode("products.productId").alias("product_id"))
         .select(F.explode(keys).alias("key_kind", "key_id"))
         .where(F.col("key_id").isNotNull())
+        .withColumn("lane", F.spark_partition_id() % spread_of(orders))
+        .groupBy("key_kind", "lane")
+        .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(key_id, {tracked})").alias("sketch"))
         .groupBy("key_kind")
-        .agg(
-            F.count("*").alias("total_lines"),
-            F.call_function("approx_top_k", F.col("key_id"), F.lit(reported), F.lit(tracked)).alias("top"),
-        )
+        .agg(F.sum("lines").alias("total_lines"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {reported})"))
         .select("key_kind", F.inline("top").alias("key_id", "line_estimate"), "total_lines")
         .where(F.col("line_estimate") >= 0.9 * share * F.col("total_lines"))
     )

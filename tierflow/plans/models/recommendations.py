@@ -17,6 +17,8 @@ MIN_CONFIDENCE = 0.03
 # Imaginary extra baskets without B, which keep a rule about a rare product from looking certain.
 CAUTION_BASKETS = 10
 
+_PLACES_PER_ROW = 500
+
 
 def recommend_products(orders: DataFrame, before: date, offers: int = 10) -> DataFrame:
     """For each customer with orders loaded ``before`` a day, the best ``offers`` among products new to them.
@@ -35,9 +37,7 @@ def recommend_products(orders: DataFrame, before: date, offers: int = 10) -> Dat
     by_rules = join_lookup(spread, _association_rules(baskets, products), ["product_id"], "inner").select(
         "customer_id", F.col("also").alias("product_id"), (F.col("count") * F.col("confidence")).alias("score")
     )
-    # Whoever bought n products finds enough new ones among the n + offers most popular.
-    enough = F.sequence(F.lit(1).cast("bigint"), F.col("count") + offers)
-    places = purchases.groupBy("customer_id").count().select("customer_id", F.explode(enough).alias("popularity"))
+    places = _places_to_offer(purchases, offers)
     by_popularity = join_lookup(places, _by_popularity(products), ["popularity"], "inner").select(
         "customer_id", "product_id", F.try_divide("baskets", F.lit(basket_count)).alias("score")
     )
@@ -67,6 +67,20 @@ def _association_rules(baskets: DataFrame, products: DataFrame) -> DataFrame:
     return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "rules")
 
 
+def _places_to_offer(purchases: DataFrame, offers: int) -> DataFrame:
+    """Per customer, the ``popularity`` places that are sure to hold ``offers`` products new to them.
+
+    For someone who bought n products those are the first n + offers. The guest account has bought nearly the whole
+    catalog, so the places are dealt out in stretches.
+    """
+    needed = purchases.groupBy("customer_id").agg((F.count("*") + offers).alias("last"))
+    firsts = F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_ROW)))
+    tasks = shuffle_partitions(purchases.sparkSession)
+    stretches = needed.withColumn("first", firsts).repartition(tasks, "customer_id", "first")
+    places = F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_ROW - 1))
+    return stretches.select("customer_id", F.explode(places).alias("popularity"))
+
+
 def _by_popularity(products: DataFrame) -> DataFrame:
     """The products numbered from the one in most baskets."""
     listed = products.withColumns({"catalog": F.lit(0), "rarity": -F.col("baskets")})

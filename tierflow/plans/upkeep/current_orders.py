@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
-from tierflow.functions.orders import ORDER_CONTENT, UNIT_PRICE
+from tierflow.functions.orders import ORDER_CONTENT, UNIT_PRICE, product_count
 from tierflow.operators.conform import with_missing_columns
 from tierflow.operators.lines import as_lines, order_items
 from tierflow.operators.nested import stamp_ingest_date
@@ -20,8 +20,8 @@ from tierflow.sources.merging import KeyedTable, stage_upsert
 from tierflow.sources.scratch import cached, materialize
 from tierflow.sources.tables import Lake, Table
 
-# Orders deliveries from oldest to newest. Stored rows have only the last field, so any fetched record beats them.
-_DELIVERY = struct_of(run_date=DateType(), response_id=LongType(), position=IntegerType(), row_id=LongType())
+# Sorts deliveries from oldest to newest. Rows from bronze have no run date, so any fetched record beats them.
+_DELIVERY = struct_of(run_date=DateType(), response_id=LongType(), position=IntegerType())
 
 
 def deduplicate_orders(orders: DataFrame, current: Table, without_id: Table) -> LoadReport:
@@ -46,8 +46,8 @@ def current_orders_table(lake: Lake) -> KeyedTable:
 
 
 def seed_current_orders(orders: DataFrame, current: KeyedTable) -> LoadReport:
-    """Start ``current`` from bronze: per id, the row with the greatest ``row_id``."""
-    return current.merge(_deliveries(orders), partial(_with_origin, new="stored", known="stored"))
+    """Start ``current`` from the last delivery of each order in bronze. Orders that it knows stay as they are."""
+    return current.merge(_deliveries(current_orders(orders)), partial(_with_origin, new="stored", known="stored"))
 
 
 def upsert_orders(responses: DataFrame, current: KeyedTable, without_id: Table) -> LoadReport:
@@ -74,7 +74,7 @@ def _with_origin(changes: DataFrame, new: str, known: str) -> DataFrame:
 
 def current_lines_table(lake: Lake) -> KeyedTable:
     """Silver lines of each order's newest delivery only, numbered by their place in the order."""
-    return KeyedTable(lake, "current_order_lines", key="order_id", version="row_id")
+    return KeyedTable(lake, "current_order_lines", key="order_id", version="row_id", rows_per_change=product_count())
 
 
 def merge_order_lines(orders: DataFrame, lines: KeyedTable, unit_price: float = UNIT_PRICE) -> LoadReport:

@@ -125,9 +125,11 @@ FROM orders JOIN lineitem ON l_orderkey = o_orderkey
 
 
 def incremental_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move to silver the bronze loads that the log shows as unprocessed, and read back their lines."""
+    """Move to silver the bronze loads that the log shows as unprocessed, run again, and read what both wrote."""
     silver = silver_table(lake_with_history(spark, data_dir))
-    written = load_pending(ExternalTable(BRONZE_ORDERS, read_orders_by_day(spark, data_dir)), silver).loads
+    bronze = ExternalTable(BRONZE_ORDERS, read_orders_by_day(spark, data_dir))
+    first_run, second_run = load_pending(bronze, silver), load_pending(bronze, silver)
+    written = [*first_run.loads, *second_run.loads]
 
     backlog = pending_loads(read_log(spark, data_dir), BRONZE_ORDERS, SILVER_ORDERS)
     pending = set(distinct_values(backlog, "load_id", "loads"))

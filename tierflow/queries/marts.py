@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierflow.plans.marts import baskets, customers, sales
 from tierflow.queries import sql
 from tierflow.queries.workspace import read_orders, stored
+from tierflow.schemas import GOLD_CUSTOMERS, GOLD_DAILY_REVENUE, GOLD_ORDER_TOTALS
 from tierflow.sources.files import read_dataset
 
 QUARTER_END = date(2025, 3, 31)
@@ -14,7 +15,7 @@ QUARTER_END = date(2025, 3, 31)
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the order-level gold table and read it back."""
-    return stored(sales.order_totals(read_orders(spark, data_dir)), "gold_order_totals")
+    return stored(sales.order_totals(read_orders(spark, data_dir)), GOLD_ORDER_TOTALS)
 
 
 ORDER_TOTALS_SQL = f"""{sql.WITH_SALES}
@@ -40,7 +41,7 @@ QUALIFY row_number() OVER (PARTITION BY id, line_number ORDER BY valid_from DESC
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily gold table and read it back."""
-    return stored(sales.daily_revenue(read_orders(spark, data_dir)), "gold_daily_revenue")
+    return stored(sales.daily_revenue(read_orders(spark, data_dir)), GOLD_DAILY_REVENUE)
 
 
 DAILY_REVENUE_SQL = f"""{sql.WITH_SALES}
@@ -92,7 +93,7 @@ QUALIFY place <= 10
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer-level gold table as of the end of the quarter and read it back."""
-    return stored(customers.customer_summary(read_orders(spark, data_dir), QUARTER_END), "gold_customers")
+    return stored(customers.customer_summary(read_orders(spark, data_dir), QUARTER_END), GOLD_CUSTOMERS)
 
 
 CUSTOMER_GRADES_SQL = f"""{sql.WITH_SALES},

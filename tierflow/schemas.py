@@ -18,6 +18,9 @@ BRONZE_POSTS = "bronze_posts"
 BRONZE_PRODUCTS = "bronze_products"
 SILVER_ORDERS = "silver_orders"
 GOLD_ORDERS = "gold_orders"
+GOLD_ORDER_TOTALS = "gold_order_totals"
+GOLD_DAILY_REVENUE = "gold_daily_revenue"
+GOLD_CUSTOMERS = "gold_customers"
 
 
 def struct_of(*fields: StructField, **types: DataType) -> StructType:

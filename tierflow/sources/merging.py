@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierflow.functions.columns import or_zero
 from tierflow.operators.bounded import collect_bounded, distinct_values
 from tierflow.operators.skew import newest_per_key
 from tierflow.operators.versions import Version
@@ -67,7 +68,8 @@ class KeyedTable:
 
     Even a small batch edits orders of many days, and rewriting all of those would cost far more than the batch.
     So a merge appends the new rows and lists the versions they outdate, which readers then leave out. A day is
-    rewritten only when its list has grown to ``rewrite_share`` of its rows; 0 rewrites it on every change.
+    rewritten only when ``rewrite_share`` of its rows are outdated; 0 rewrites it on every change. If a change does
+    not make exactly one row, ``rows_per_change`` says about how many.
     """
 
     def __init__(
@@ -78,15 +80,17 @@ class KeyedTable:
         *,
         key: str,
         version: str,
+        rows_per_change: Column | None = None,
         rewrite_share: float = REWRITE_SHARE,
     ) -> None:
         self.name = name
         self._log = lake.log
         self._rows = lake.table(f"{name}_rows", schema)
         self._outdated = lake.table(f"{name}_outdated", partition_by=None)
-        self._index = VersionIndex(lake, f"{name}_versions", key, version, ["ingest_date"])
+        self._index = VersionIndex(lake, f"{name}_versions", key, version, ["ingest_date", "_size"])
         self._key = key
         self._identity = [key, version]
+        self._size = F.lit(1) if rows_per_change is None else or_zero(rows_per_change)
         self._rewrite_share = rewrite_share
 
     def read(self, as_of: Version = None) -> DataFrame:
@@ -111,15 +115,16 @@ class KeyedTable:
         ``to_rows`` turns each into any number of rows with its key and version. No row deletes the key.
         """
         is_first = self._rows.version() is None
-        with cached(self._index.newer(changes)) as newer:
+        with cached(self._index.newer(changes.withColumn("_size", self._size))) as newer:
             if not is_first and newer.isEmpty():
                 return []
             replaced = newer.where(F.col("previous").isNotNull()).select(self._key, "previous.*")
             outdated = replaced if is_first else self._outdated.read().unionByName(replaced)
             worn = [] if is_first else self._worn_days(outdated)
             still_listed = outdated.where(~F.col("ingest_date").isin(worn)) if worn else replaced
+            new_rows = to_rows(newer.drop("_size"))
             staged = [
-                *_stage_rewrite(self._rows, worn, without=outdated.select(self._identity), adding=to_rows(newer)),
+                *_stage_rewrite(self._rows, worn, without=outdated.select(self._identity), adding=new_rows),
                 *self._outdated.stage(self._outdated.regroup(still_listed), replacing=[None] if worn else []),
                 *self._index.stage(newer),
             ]
@@ -131,7 +136,7 @@ class KeyedTable:
         stored = Counter()
         for load in self._rows.live_loads():
             stored[load.ingest_date] += load.row_count
-        listed = collect_bounded(outdated.groupBy("ingest_date").count(), "days")
+        listed = collect_bounded(outdated.groupBy("ingest_date").sum("_size"), "days")
         return [day for day, count in listed if count >= self._rewrite_share * stored[day]]
 
 

@@ -1,6 +1,5 @@
 """The three layers, fed continuously instead of once a day."""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,14 +13,13 @@ from tierflow.plans.ingest.bronze import ORDERS, Feed, stage_records
 from tierflow.plans.layers.gold import DEVELOPMENT, publish_pending
 from tierflow.plans.layers.silver import silver_table, stage_silver
 from tierflow.plans.quality.feeds import unusable_responses
+from tierflow.plans.refusals import report_refused
 from tierflow.sources.load_log import Load
 from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Lake, Table
 from tierflow.sources.warehouse import Warehouse
 from tierflow.streaming.runner import start_logged
 
-logger = logging.getLogger(__name__)
-
 
 def feed_table(lake: Lake, feed: Feed = ORDERS) -> Table:
     return lake.table(f"bronze_{feed.name}", feed.table_schema)
@@ -57,8 +55,7 @@ def start_bronze(
                 unseen = unseen.join(seen, "response_id", "left_anti")
         with cached(with_problem(unseen)) as checked:
             records, mistyped = stage_records(checked.where(F.col("problem").isNull()), feed, bronze, days)
-            if mistyped:
-                logger.warning("%s: mistyped values: %s", bronze.name, dict(mistyped))
+            report_refused(bronze.name, "mistyped values", mistyped)
             return [*records, *quarantine.stage(quarantine.regroup(unusable_responses(checked)))]
 
     own_responses = responses.where(F.col("feed") == feed.name)
