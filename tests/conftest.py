@@ -6,15 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tierflow.session import local_session
+from tierflow.session import LOCAL_JVM_OPTIONS, local_session
 from tierflow.sources.tables import Lake
 
 pytest.register_assert_rewrite("tests.compare")
 
-# Thousands of tiny jobs: quick compilation and cheap process starts matter more than peak speed.
-JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK"
-)
+# Thousands of tiny jobs: quick compilation matters more than peak speed.
+JVM_OPTIONS = f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1"
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:

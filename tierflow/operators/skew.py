@@ -180,5 +180,14 @@ def scan_in_order(
     )
 
 
+def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` from 1 in a unique ``order``, and the number of ``places``, using all tasks."""
+    as_one_key = rows.withColumn("_all", F.lit(0))
+    block = hot_key_blocks(as_one_key, ["_all"], order)
+    one = F.lit(1)
+    numbered = scan_in_order(as_one_key, ["_all"], order, block, running={"place": one}, totals={"places": one})
+    return numbered.drop("_all")
+
+
 def _literal(value: object) -> Column:
     return F.struct(*map(_literal, value)) if isinstance(value, Row) else F.lit(value)

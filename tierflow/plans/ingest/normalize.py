@@ -15,7 +15,7 @@ from tierflow.operators.conform import ELEMENT, Steps
 from tierflow.operators.inference import SCALAR_KINDS, Shape, observe_shapes, widen_columns
 from tierflow.operators.nested import require_distinct_names
 from tierflow.operators.records import RECORD_KEY, answered_responses, explode_records
-from tierflow.plans.parallel import in_parallel
+from tierflow.parallel import in_parallel
 from tierflow.schemas import struct_of
 from tierflow.sources.scratch import materialize
 from tierflow.sources.tables import BOOKKEEPING, Lake, Table

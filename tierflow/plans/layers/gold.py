@@ -54,11 +54,13 @@ def publish(rows: DataFrame, warehouse: Warehouse, environment: str | None = DEV
 
 
 def publish_silver(silver: Table, warehouse: Warehouse, environment: str | None = DEVELOPMENT) -> PublishReport:
-    """Append all of silver. This suits a first load; :func:`publish_pending` is the job to repeat."""
+    """Append all of silver, every time it is called.
+
+    This is for one-off exports. A target that is kept up to date takes :func:`publish_pending` from the start.
+    """
     live = silver.live_loads()
-    report = PublishReport(
-        LoadReport(live).version, publish(silver.read_loads(live).drop("load_id"), warehouse, environment)
-    )
+    published = publish(silver.read_loads(live).drop("load_id"), warehouse, environment)
+    report = PublishReport(LoadReport(live).version, published)
     logger.info("%s: %s", warehouse.name, report)
     return report
 

@@ -12,7 +12,7 @@ from tierflow.functions.orders import amount_of, order_day, sold_units
 from tierflow.operators.bounded import collect_bounded
 from tierflow.operators.lines import ORDER_NAMES
 from tierflow.operators.sales import current_orders
-from tierflow.operators.skew import hot_key_blocks, scan_in_order
+from tierflow.operators.skew import number_rows
 from tierflow.sources.scratch import materialize
 
 REVIEW_SHARE = 0.01
@@ -34,36 +34,15 @@ def order_anomaly_scores(orders: DataFrame, review_share: float = REVIEW_SHARE)
     binned = orders.select("id", "row_id", "userId", *(_bin(value).alias(name) for name, value in features.items()))
     binned = materialize(current_orders(binned).drop("row_id").withColumnsRenamed(ORDER_NAMES), "order-features")
 
-    histograms = defaultdict(dict)
-    counts = binned.unpivot([], list(features), "feature", "bin").dropna().groupBy("feature", "bin").count()
-    for name, bin_number, count in collect_bounded(counts, "bins"):
-        histograms[name][bin_number] = count
-    surprises = {
-        name: or_zero(translate(F.col(name), _surprise_per_bin(histograms[name]))) if histograms[name] else F.lit(0.0)
-        for name in features
-    }
-
     strongest = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in features))
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in features))
-    scored = binned.withColumns(surprises).select(
-        *ORDER_NAMES.values(), (-score).alias("usualness"), strongest["name"].alias("reason"), F.lit(0).alias("shop")
-    )
-    scored = materialize(scored, "order-scores")
-    oddest_first = ["usualness", "order_id"]
-    ranked = scan_in_order(
-        scored,
-        ["shop"],
-        oddest_first,
-        hot_key_blocks(scored, ["shop"], oddest_first),
-        running={"place": F.lit(1)},
-        totals={"orders": F.lit(1)},
+    scored = binned.withColumns(_learn_surprises(binned, list(features))).select(
+        *ORDER_NAMES.values(), score.alias("score"), strongest["name"].alias("reason")
     )
-    return ranked.select(
-        *ORDER_NAMES.values(),
-        "place",
-        F.abs("usualness").alias("score"),
-        "reason",
-        (F.col("place") <= F.ceil(F.col("orders") * review_share)).alias("needs_review"),
+    scored = materialize(scored, "order-scores").withColumn("usualness", -F.col("score"))
+    needs_review = F.col("place") <= F.ceil(F.col("places") * review_share)
+    return number_rows(scored, ["usualness", "order_id"]).select(
+        *ORDER_NAMES.values(), "place", "score", "reason", needs_review.alias("needs_review")
     )
 
 
@@ -88,6 +67,16 @@ def _bin(value: Column) -> Column:
     return F.when(~is_finite(number), _LAST_BIN).otherwise(signed_log).cast("int")
 
 
+def _learn_surprises(binned: DataFrame, features: list[str]) -> dict[str, Column]:
+    """For each feature, an expression that turns its bin into bits of surprise."""
+    histograms = defaultdict(dict)
+    counts = binned.unpivot([], features, "feature", "bin").dropna().groupBy("feature", "bin").count()
+    for name, bin_number, count in collect_bounded(counts, "bins"):
+        histograms[name][bin_number] = count
+    learned = {name: or_zero(translate(F.col(name), _surprise_per_bin(bins))) for name, bins in histograms.items()}
+    return {**dict.fromkeys(features, F.lit(0.0)), **learned}
+
+
 def _surprise_per_bin(histogram: dict[int, int]) -> dict[int, float]:
     bins = sorted(histogram)
     everything = sum(histogram.values())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.operators.sales import order_baskets
-from tierflow.operators.skew import hot_key_blocks, join_lookup, scan_in_order
+from tierflow.operators.skew import join_lookup, number_rows
 from tierflow.plans.marts.baskets import baskets_per_product, pairs_with_counts
 from tierflow.session import shuffle_partitions
 from tierflow.sources.scratch import materialize, materialize_counting
@@ -83,9 +83,5 @@ def _places_to_offer(purchases: DataFrame, offers: int) -> DataFrame:
 
 def _by_popularity(products: DataFrame) -> DataFrame:
     """The products numbered from the one in most baskets."""
-    listed = products.withColumns({"catalog": F.lit(0), "rarity": -F.col("baskets")})
-    order = ["rarity", "product_id"]
-    numbered = scan_in_order(
-        listed, ["catalog"], order, hot_key_blocks(listed, ["catalog"], order), running={"popularity": F.lit(1)}
-    )
-    return materialize(numbered.select("popularity", "product_id", "baskets"), "popularity")
+    numbered = number_rows(products.withColumn("rarity", -F.col("baskets")), ["rarity", "product_id"])
+    return materialize(numbered.select(F.col("place").alias("popularity"), "product_id", "baskets"), "popularity")

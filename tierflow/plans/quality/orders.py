@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, FractionalType, StructType
 
 from tierflow.functions.columns import count_where, is_finite, named, or_zero, total
 from tierflow.functions.orders import is_sale_quantity, order_day
-from tierflow.plans.parallel import in_parallel
+from tierflow.parallel import in_parallel
 from tierflow.sources.load_log import LoadReport
 from tierflow.sources.tables import Table
 

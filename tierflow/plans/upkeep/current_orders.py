@@ -13,7 +13,7 @@ from tierflow.operators.nested import stamp_ingest_date
 from tierflow.operators.records import RECORD_KEY, answered_responses, parse_records
 from tierflow.operators.sales import current_orders
 from tierflow.operators.skew import HOT_KEY_ROWS, hot_key_blocks, scan_in_order
-from tierflow.plans.parallel import in_parallel
+from tierflow.parallel import in_parallel
 from tierflow.schemas import ORDER_RECORD, struct_of
 from tierflow.sources.load_log import LoadReport
 from tierflow.sources.merging import KeyedTable, stage_upsert

@@ -12,7 +12,7 @@ from tierflow.functions.orders import product_count
 from tierflow.operators.bounded import distinct_values, local_frame
 from tierflow.operators.lines import order_lines
 from tierflow.operators.versions import loads_of
-from tierflow.plans.parallel import in_parallel
+from tierflow.parallel import in_parallel
 from tierflow.plans.upkeep import current_orders, erasure, expiry
 from tierflow.plans.upkeep.compaction import compact_table, partition_files
 from tierflow.plans.upkeep.reload import apply_batches, restore_table

@@ -1,7 +1,8 @@
 """Sessions and their settings. The library works with whatever session it is given."""
 
+import sys
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,12 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # spreading over all cores. Steps that fill the cores anyway are not affected.
 USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# Batch jobs want throughput from the collector. Without its native library, Hadoop also starts a process for every
+# local file that it creates, which is cheapest this way.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m" + (
+    " -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+)
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, sized for small data: for tests and for trying jobs out."""
@@ -18,6 +25,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
         SHUFFLE_PARTITIONS: "8" if cores == "*" else str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,24 +35,31 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
 
 
 @contextmanager
-def settings_applied(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change settings of a session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """Fill in performance settings for the length of a block. Whatever the session sets itself goes first.
+
+    Blocks in several threads may overlap. One may then run with another's values, but none stays behind.
+    """
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)
 
 
-def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> AbstractContextManager[None]:
-    """Fill in performance settings for the length of a block. Whatever the session sets itself goes first."""
-    return settings_applied(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
+@contextmanager
+def adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """Turn adaptive query execution on for the length of a block, in a session that no other thread uses."""
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:

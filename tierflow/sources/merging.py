@@ -4,6 +4,8 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tierflow.functions.columns import or_zero
 from tierflow.operators.bounded import collect_bounded, distinct_values
 from tierflow.operators.skew import newest_per_key
 from tierflow.operators.versions import Version
+from tierflow.parallel import in_parallel
 from tierflow.sources.load_log import Load, LoadReport
 from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Lake, Table
@@ -116,18 +119,19 @@ class KeyedTable:
         """
         is_first = self._rows.version() is None
         with cached(self._index.newer(changes.withColumn("_size", self._size))) as newer:
-            if not is_first and newer.isEmpty():
+            if newer.count() == 0 and not is_first:
                 return []
             replaced = newer.where(F.col("previous").isNotNull()).select(self._key, "previous.*")
             outdated = replaced if is_first else self._outdated.read().unionByName(replaced)
             worn = [] if is_first else self._worn_days(outdated)
             still_listed = outdated.where(~F.col("ingest_date").isin(worn)) if worn else replaced
             new_rows = to_rows(newer.drop("_size"))
-            staged = [
-                *_stage_rewrite(self._rows, worn, without=outdated.select(self._identity), adding=new_rows),
-                *self._outdated.stage(self._outdated.regroup(still_listed), replacing=[None] if worn else []),
-                *self._index.stage(newer),
+            writes = [
+                partial(_stage_rewrite, self._rows, worn, without=outdated.select(self._identity), adding=new_rows),
+                partial(self._outdated.stage, self._outdated.regroup(still_listed), replacing=[None] if worn else []),
+                partial(self._index.stage, newer),
             ]
+            staged = list(chain.from_iterable(in_parallel(writes)))
         # One commit time lets a reader name the same version of all three tables.
         moment = max(load.committed_at for load in staged)
         return [replace(load, committed_at=moment) for load in staged]

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.errors import TierflowError
+from tierflow.session import USE_ALL_CORES, default_settings
 from tierflow.sources.files import unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the cluster's shared checkpoint folder. Only a local session may do without one."""
@@ -42,7 +45,8 @@ def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tupl
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed from lineage."""
-    rows.persist()
+    with default_settings(rows.sparkSession, {_ADAPT_CACHED_PARTITIONS: True, **USE_ALL_CORES}):
+        rows.persist()
     try:
         yield rows
     finally:

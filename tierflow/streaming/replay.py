@@ -16,7 +16,8 @@ from tierflow.sources.scratch import scratch_folder
 from tierflow.streaming.runner import read_folder
 
 DELIVERIES = 3
-ROWS_PER_STATE_STORE = 15_000
+MIN_STATE_STORES = 4
+ROWS_PER_STATE_STORE = 10_000
 
 
 class Replay:
@@ -57,7 +58,7 @@ def play(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
     spark = replays[0].spark
     while True:
         row_count = sum(replay.deliver() for replay in replays)
-        stores = min(shuffle_partitions(spark), max(1, math.ceil(row_count / ROWS_PER_STATE_STORE)))
+        stores = min(shuffle_partitions(spark), max(MIN_STATE_STORES, math.ceil(row_count / ROWS_PER_STATE_STORE)))
         session = sibling_session(spark, {SHUFFLE_PARTITIONS: stores})
         start(*(read_folder(session, replay.folder, replay.schema) for replay in replays)).awaitTermination()
         if not any(replay.waiting for replay in replays):

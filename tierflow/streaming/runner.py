@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierflow.operators.skew import spread_of
-from tierflow.session import USE_ALL_CORES, default_settings, settings_applied
+from tierflow.session import USE_ALL_CORES, adaptive_execution, default_settings, shuffle_partitions
 from tierflow.sources.load_log import Load
 from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Lake
@@ -25,8 +25,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Stateful streams turn adaptive execution off. Once a batch is planned, writing it needs that back.
-_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", **USE_ALL_CORES}
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -60,10 +58,14 @@ def start_logged(
     batch that had been committed is recognized and skipped. ``after_batch`` runs either way and must be safe to
     repeat. The stream polls ``every`` interval, or by default takes what has arrived and ends.
     """
+    # A stream fixes its number of partitions and, if it has state, turns adaptive execution off. Neither should
+    # hold for the jobs that store a batch.
+    initial_partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    as_batch_job = {**USE_ALL_CORES, initial_partitions: shuffle_partitions(lake.spark)}
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
-        with settings_applied(batch.sparkSession, _BATCH_SETTINGS), cached(batch):
+        with adaptive_execution(batch.sparkSession), default_settings(batch.sparkSession, as_batch_job), cached(batch):
             # Counting runs the batch to its end, which its state stores need even if it is then skipped.
             if batch.count() and not any(load.batch_tag == tag for load in lake.log.loads()):
                 lake.log.commit([replace(load, batch_tag=tag) for load in stage_batch(batch)])
