@@ -11,37 +11,18 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampNTZType
 
-from tierflow.schemas import REQUEST, RESPONSE, STORED_ORDER, STORED_POST
+from tierflow.schemas import REQUEST, RESPONSE, STORED_ORDER, STORED_POST, struct_of
 
 NAN, INFINITY = float("nan"), float("inf")
-LOAD_DAYS = [
-    date(2025, 1, 5),
-    date(2025, 2, 1),
-    date(2025, 2, 14),
-    date(2025, 3, 1),
-    date(2025, 3, 15),
-    date(2025, 3, 20),
-]
+LOAD_DAYS = [date(2025, *day) for day in [(1, 5), (2, 1), (2, 14), (3, 1), (3, 15), (3, 20)]]
 RUN_DATES = [date(2025, 3, 20), date(2025, 4, 1), date(2025, 4, 2)]
-COMMIT_TIMES = [
-    datetime(2025, 1, 9),
-    datetime(2025, 2, 15),
-    datetime(2025, 3, 1),
-    datetime(2025, 3, 15),
-    datetime(2025, 4, 1),
-]
+COMMIT_TIMES = [datetime(2025, *day) for day in [(1, 9), (2, 15), (3, 1), (3, 15), (4, 1)]]
 ORDER_DATES = [
-    *(
-        "2025-01-05",
-        "2025-01-06T23:59:59-08:00",
-        "2025-01-12",
-        "2025-01-13 x",
-        "2025-03-11",
-        "2025-03-31",
-        "2024-02-29",
-    ),
-    *("2025-02-29", "2025-1-5", " 2025-01-05", "05/01/2025", "", None, "0000-00-00", "1500-03-01", "2099-01-01"),
+    *("2025-01-05", "2025-01-06T23:59:59-08:00", "2025-01-12", "2025-01-13 x", "2025-03-11", "2025-03-31"),
+    *("2024-02-29", "2025-02-29", "2025-1-5", " 2025-01-05", "05/01/2025", "", None),
+    *("0000-00-00", "1500-03-01", "2099-01-01"),
 ]
 QUANTITIES = [1, 1, 1, 1, 2, 2, 3, 3, 5, 0, -2, None, 2**31 - 1, 2**31, -(2**31), -(2**31) - 1]
 AMOUNTS = [0.0, -0.0, 2.5, 0.1, 4.75, -3.0, None, None, NAN, INFINITY]
@@ -60,30 +41,27 @@ BROKEN_BODIES = [
     "7",
 ]
 
-TYPES = {
-    "long": pa.int64(),
-    "text": pa.string(),
-    "double": pa.float64(),
-    "day": pa.date32(),
-    "time": pa.timestamp("us"),
-}
+LONG, TEXT, DOUBLE, DAY, TIME = LongType(), StringType(), DoubleType(), DateType(), TimestampNTZType()
 SCHEMAS = {
-    "bronze_orders": to_arrow_schema(STORED_ORDER),
-    "bronze_posts": to_arrow_schema(STORED_POST),
-    "api_requests": to_arrow_schema(REQUEST),
-    "api_responses": to_arrow_schema(RESPONSE),
-    **{
-        table: pa.schema((name, TYPES[kind]) for name, kind in map(str.split, columns.split(",")))
-        for table, columns in {
-            "load_log": "load_id long, table_name text, ingest_date day, mode text, source_load_id long, "
-            "schema_json text, committed_at time",
-            "product_catalog": "entry_id long, product_id text, title text, category text, price double, "
-            "valid_from day",
-            "erasure_requests": "ticket_id long, customer_id long, requested_at time",
-            "orders": "o_orderkey long, o_custkey long, o_orderdate time",
-            "lineitem": "l_orderkey long, l_partkey long, l_quantity double",
-        }.items()
-    },
+    "bronze_orders": STORED_ORDER,
+    "bronze_posts": STORED_POST,
+    "api_requests": REQUEST,
+    "api_responses": RESPONSE,
+    "load_log": struct_of(
+        load_id=LONG,
+        table_name=TEXT,
+        ingest_date=DAY,
+        mode=TEXT,
+        source_load_id=LONG,
+        schema_json=TEXT,
+        committed_at=TIME,
+    ),
+    "product_catalog": struct_of(
+        entry_id=LONG, product_id=TEXT, title=TEXT, category=TEXT, price=DOUBLE, valid_from=DAY
+    ),
+    "erasure_requests": struct_of(ticket_id=LONG, customer_id=LONG, requested_at=TIME),
+    "orders": struct_of(o_orderkey=LONG, o_custkey=LONG, o_orderdate=TIME),
+    "lineitem": struct_of(l_orderkey=LONG, l_partkey=LONG, l_quantity=DOUBLE),
 }
 
 
@@ -91,7 +69,7 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write every input table to ``folder``; those missing from ``tables`` are empty."""
     for name, schema in SCHEMAS.items():
         records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -87,5 +87,7 @@ def test_fields_that_the_table_lacks_are_an_error(spark, columns):
 def test_lossy_casts_are_errors(spark):
     with pytest.raises(AnalysisException):
         conform_schema(frame(spark, "quantity string", ("3",)), ORDER_LINE).collect()
+    with pytest.raises(SchemaError, match="fractions"):
+        conform_schema(frame(spark, "quantity double", (1.5,)), ORDER_LINE)
     with pytest.raises(ArithmeticException):
         conform_schema(frame(spark, "quantity long", (BAR_CODE,)), ORDER_LINE).collect()

@@ -40,8 +40,8 @@ def test_bronze_takes_each_response_once_and_picks_up_new_fields(spark, lake):
 
     bronze = layers.feed_table(lake)
     assert rows(bronze.read(), "response_id", "note") == bag((1, None), (3, "new"))
-    assert [load.batch_tag.partition("/")[2] for load in bronze.all_loads()] == ["0", "1"]
-    assert not bronze.all_loads()[0].batch_tag.startswith("None")
+    assert [load.batch_tag.rpartition("/")[2] for load in bronze.all_loads()] == ["0", "1"]
+    assert "None" not in bronze.all_loads()[0].batch_tag
     assert rows(layers.quarantine_table(lake).read(), "response_id", "reason") == bag((2, "http_error"))
 
 

@@ -15,6 +15,9 @@ from tierflow.functions.json_values import elements, fitting_kinds, has_value, i
 Steps = tuple[str | None, ...]
 ELEMENT = None
 
+_FRACTIONS = ("float", "double")
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
+
 
 def schema_paths(
     data_type: DataType, steps_to: Callable[[StructField], Steps] = keys_of, steps: Steps = ()
@@ -41,13 +44,15 @@ def leaf_types(schema: StructType) -> dict[str, str]:
 def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` in a table's column order and types, matched by name at every depth.
 
-    Missing fields become null. Fields that the table lacks are an error, as are casts that could invent a
-    value, such as text to number; a number that overflows its column fails the write.
+    Missing fields become null. Fields that the table lacks are an error, as are casts that could change a value,
+    such as text to number or fraction to integer; a number that overflows its column fails the write.
     """
-    known = {path.lower() for path in leaf_types(schema)}
-    extra = [path for path, name in leaf_types(rows.schema).items() if path.lower() not in known and name != "void"]
-    if extra:
+    stored = {path.lower(): name for path, name in leaf_types(schema).items()}
+    incoming = {path: name for path, name in leaf_types(rows.schema).items() if name != "void"}
+    if extra := [path for path in incoming if path.lower() not in stored]:
         raise SchemaError(f"the table has no place for {extra}")
+    if cut := [path for path, name in incoming.items() if name in _FRACTIONS and stored[path.lower()] in _INTEGERS]:
+        raise SchemaError(f"the table would cut the fractions off {cut}")
     return rows.to(schema)
 
 

@@ -115,7 +115,7 @@ class KeyedTable:
     def stage_merge(self, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> list[Load]:
         """Stage the changes that are news.
 
-        ``to_rows`` turns each into any number of rows with its key and version. No row deletes the key.
+        ``to_rows`` turns each into any number of rows with its key and version. Giving none deletes the key.
         """
         is_first = self._rows.version() is None
         with cached(self._index.newer(changes.withColumn("_size", self._size))) as newer:

@@ -26,7 +26,7 @@ _ORDER_AMOUNT = DecimalType(26, 10)
 
 
 def deliveries_table(lake: Lake) -> Table:
-    return lake.table("distinct_deliveries", STORED_ORDER)
+    return lake.table("distinct_deliveries", STORED_ORDER, partition_by=None)
 
 
 def start_deduplication(orders: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
@@ -41,7 +41,8 @@ def start_deduplication(orders: DataFrame, lake: Lake, *, every: str | None = No
     identity = F.struct("id", F.when(F.col("id").isNull(), F.col("row_id")).alias("row_id"), *content)
     digested = orders.withColumn("digest", F.unhex(F.sha2(F.to_json(identity), 256)))
     new = first_arrivals(digested, ["digest"]).drop("digest")
-    return start_logged(new, lake, table.name, lambda batch: table.stage(table.regroup(batch)), every=every)
+    # A retried task may keep another copy, from another load day. Regrouping by day could then lose or double it.
+    return start_logged(new, lake, table.name, table.stage, every=every)
 
 
 def open_orders(lake: Lake) -> KeyedTable:

@@ -64,7 +64,7 @@ def start_logged(
     as_batch_job = {**USE_ALL_CORES, initial_partitions: shuffle_partitions(lake.spark)}
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+        tag = f"{name}/{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
         with adaptive_execution(batch.sparkSession), default_settings(batch.sparkSession, as_batch_job), cached(batch):
             # Counting runs the batch to its end, which its state stores need even if it is then skipped.
             if batch.count() and not any(load.batch_tag == tag for load in lake.log.loads()):
