@@ -72,11 +72,12 @@ def test_heavy_keys_are_all_found_and_light_ones_left_out(spark, data_dir):
     reported = estimates.approx_heavy_keys(spark, data_dir).collect()
     for kind, keys in zip(("customer", "product"), zip(*lines, strict=True), strict=True):
         counts = Counter(key for key in keys if key is not None)
+        total = counts.total()
         found = {row.key_id: row for row in reported if row.key_kind == kind}
-        assert {key for key, count in counts.items() if count >= 0.005 * counts.total()} <= found.keys()
+        assert {key for key, count in counts.items() if count >= 0.005 * total} <= found.keys()
         for key, row in found.items():
-            assert row.total_lines == counts.total() and counts[key] >= 0.004 * counts.total()
-            assert abs(row.line_estimate - counts[key]) <= 0.001 * counts.total()
+            assert row.total_lines == total and counts[key] >= 0.004 * total
+            assert abs(row.line_estimate - counts[key]) <= 0.001 * total
 
 
 def test_the_id_filter_never_calls_a_stored_order_new(spark, data_dir):
