@@ -16,9 +16,9 @@ from tierflow.errors import SchemaError, TierflowError, VersionError
 from tierflow.operators.versions import APPEND, REPLACE, rows_as_of
 from tierflow.plans.history import latest_loads, print_latest_loads, schema_history
 from tierflow.sources import catalog
-from tierflow.sources.files import OwnFolders, unique_name
+from tierflow.sources.files import OwnFolders, exists, unique_name
 from tierflow.sources.load_log import Load, LoadLog
-from tierflow.sources.scratch import scratch_folder
+from tierflow.sources.scratch import Scratch, shared_folder
 from tierflow.sources.tables import Lake
 
 
@@ -192,9 +192,9 @@ def test_only_folders_made_in_this_run_are_deleted(spark, tmp_path):
     own, foreign = tmp_path / "own", tmp_path / "foreign"
     own.mkdir()
     foreign.mkdir()
-    folders = OwnFolders(spark)
+    folders = OwnFolders()
     folders.add([str(own)])
-    assert folders.remove([str(own), str(foreign)]) == [str(foreign)]
+    assert folders.remove(spark, [str(own), str(foreign)]) == [str(foreign)]
     assert list(tmp_path.iterdir()) == [foreign]
 
 
@@ -204,11 +204,18 @@ def test_scratch_space_on_a_cluster_must_be_shared():
             conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         )
 
-    assert scratch_folder(
-        cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x"
-    ).startswith("hdfs:///shared/t")
+    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(TierflowError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster_session({}), "x")
+        shared_folder(cluster_session({}))
+
+
+def test_a_jobs_intermediate_tables_are_deleted_when_it_ends(spark):
+    with Scratch(spark, "numbers") as scratch:
+        stored, count = scratch.store_counting(spark.range(3))
+        files = stored.inputFiles()
+        assert count == 3 and all(exists(spark, file) for file in files)
+    assert not any(exists(spark, file) for file in files)
+    assert spark.sparkContext.getCheckpointDir() is None
 
 
 def test_a_catalog_table_is_created_once_and_appended_to_by_name(spark, tmp_path):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.skew import join_lookup, measure_bytes
-from tierflow.sources.scratch import materialize, materialize_counting
+from tierflow.sources.scratch import Scratch, materialize
 
 
 def follow_chains(nodes: DataFrame) -> DataFrame:
@@ -22,32 +22,35 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
         F.coalesce("parent_marked", F.lit(False)).alias("passes_marked"),
         has_parent.alias("unfinished"),
     )
-    walks = nodes.join(parents, "parent", "left").select(*nodes.columns, walk.alias("walk"))
-    walks, unfinished = materialize_counting(walks, "chains", F.col("walk.unfinished"))
-
-    # A step always finishes the walk nearest to a root, so one that finishes none has only cycles left.
-    before = None
-    while unfinished not in (0, before):
-        onward = walks.select(F.col("node").alias("reached"), F.col("walk").alias("onward"))
-        longer = F.struct(
-            F.col("onward.root"),
-            F.try_add("walk.hops", "onward.hops").alias("hops"),
-            (F.col("walk.passes_marked") | F.col("onward.passes_marked")).alias("passes_marked"),
-            F.col("onward.unfinished"),
-        )
-        extended = walks.join(onward, F.col("walk.root") == F.col("reached"))
-        before = unfinished
-        walks, unfinished = materialize_counting(
-            extended.select(*nodes.columns, longer.alias("walk")), "chains", F.col("walk.unfinished")
-        )
-
-    finished = F.when(~F.col("walk.unfinished"), F.col("walk"))
-    return walks.select(
-        *nodes.columns,
-        finished["root"].alias("root"),
-        finished["hops"].cast("int").alias("hops"),
-        finished["passes_marked"].alias("passes_marked"),
+    longer = F.struct(
+        F.col("onward.root"),
+        F.try_add("walk.hops", "onward.hops").alias("hops"),
+        (F.col("walk.passes_marked") | F.col("onward.passes_marked")).alias("passes_marked"),
+        F.col("onward.unfinished"),
     )
+    finished = F.when(~F.col("walk.unfinished"), F.col("walk"))
+
+    with Scratch(nodes.sparkSession, "chains") as scratch:
+        walks = join_lookup(nodes, parents, ["parent"]).select(*nodes.columns, walk.alias("walk"))
+        walks, unfinished = scratch.store_counting(walks, F.col("walk.unfinished"))
+
+        # A step always finishes the walk nearest to a root, so one that finishes none has only cycles left.
+        before = None
+        while unfinished not in (0, before):
+            onward = walks.select(F.col("node").alias("reached"), F.col("walk").alias("onward"))
+            extended = join_lookup(walks.withColumn("reached", F.col("walk.root")), onward, ["reached"], "inner")
+            before = unfinished
+            walks, unfinished = scratch.store_counting(
+                extended.select(*nodes.columns, longer.alias("walk")), F.col("walk.unfinished")
+            )
+
+        ends = walks.select(
+            *nodes.columns,
+            finished["root"].alias("root"),
+            finished["hops"].cast("int").alias("hops"),
+            finished["passes_marked"].alias("passes_marked"),
+        )
+        return materialize(ends, "chains")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,11 +63,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     first, second = edges.columns
     links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("lower"))
-    links = materialize(links.where(F.col("node") != F.col("lower")), "components")
-    size_bound = measure_bytes(links)
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links, size_bound), size_bound), "components")
-    return links.withColumnRenamed("lower", "component")
+    with Scratch(edges.sparkSession, "components") as scratch:
+        links = scratch.store(links.where(F.col("node") != F.col("lower")))
+        size_bound = measure_bytes(links)
+        while not _all_stars(links):
+            links = scratch.store(_small_star(_large_star(links, size_bound), size_bound))
+        return materialize(links.withColumnRenamed("lower", "component"), "components")
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -87,4 +87,4 @@ def pairs_with_counts(baskets: DataFrame, products: DataFrame, min_together: int
 
 
 def _stored_baskets(orders: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_counting(order_baskets(orders).select("basket_id", "products"), "baskets", F.lit(True))
+    return materialize_counting(order_baskets(orders).select("basket_id", "products"), "baskets")

@@ -27,7 +27,7 @@ def recommend_products(orders: DataFrame, before: date, offers: int = 10) -> Dat
     purchases, and its share of all baskets. That second part fills the list where the rules say too little.
     """
     training = order_baskets(orders).where(F.col("ingest_date") < before)
-    baskets, basket_count = materialize_counting(training, "baskets", F.lit(True))
+    baskets, basket_count = materialize_counting(training, "baskets")
     products = baskets_per_product(baskets)
     purchases = baskets.select("customer_id", F.explode("products").alias("product_id")).dropna()
     purchases = materialize(purchases.groupBy("customer_id", "product_id").count(), "purchases")

@@ -35,7 +35,7 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     )
     customers = materialize(customers, "customers")
     features = _standardized_logs(customers).alias("features")
-    points, point_count = materialize_counting(customers.groupBy(*MEASURES).count(), "points", F.lit(True))
+    points, point_count = materialize_counting(customers.groupBy(*MEASURES).count(), "points")
     if point_count < 2:
         return customers.withColumn("segment", F.lit(0))
 

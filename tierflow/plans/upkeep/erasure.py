@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.operators.bounded import collect_bounded
 from tierflow.operators.skew import join_lookup, measure_bytes
+from tierflow.sources.files import own_folders
 from tierflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ def erase_customers(table: Table, customer_column: str, requests: DataFrame) ->
         kept = join_leavers(table.scan(loads), how="left_anti")
         table.log.commit(table.stage_move(table.regroup(kept), loads))
 
-    left = table.own_folders.remove(table.folder(*place) for place in tainted)
+    left = own_folders.remove(table.spark, (table.folder(*place) for place in tainted))
     if left:
         logger.warning("%s: %d folders from earlier runs still hold erased rows", table.name, len(left))
     return ErasureReport({partition: customers for partition, customers, _ in affected}, left)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.operators.bounded import collect_bounded
 from tierflow.operators.versions import loads_of, utc_time, with_superseded_at
+from tierflow.sources.files import own_folders
 from tierflow.sources.load_log import collect_loads, first_load_id_at
 from tierflow.sources.tables import Table
 
@@ -49,7 +50,7 @@ def expire_versions(table: Table, cutoff: datetime) -> ExpiryReport:
             running.add(load_id)
 
     unneeded = {folder for load_id in folders.keys() - running for folder in folders[load_id]} - needed
-    left = table.own_folders.remove(unneeded)
+    left = own_folders.remove(table.spark, unneeded)
     if left:
         logger.warning("%s: %d retired folders from earlier runs are left to delete", table.name, len(left))
     return ExpiryReport({load.load_id for load in expired}, folders.keys() - logged - running, left)

@@ -1,10 +1,12 @@
 """The few file system calls that the DataFrame API lacks. Paths may be any Hadoop URI."""
 
+import atexit
 from collections.abc import Iterable
-from contextlib import closing
+from contextlib import closing, suppress
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -62,27 +64,45 @@ def write_whole(spark: SparkSession, folder: str, name: str, content: bytes) ->
 
 
 class OwnFolders:
-    """The folders that this run has made. They are the only ones that the library ever deletes."""
+    """Folders that were made by this process. They are the only ones that the library ever deletes."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+    def __init__(self) -> None:
         self._made: set[str] = set()
 
     def add(self, folders: Iterable[str]) -> None:
         self._made.update(folders)
 
-    def remove(self, folders: Iterable[str]) -> list[str]:
+    def remove(self, spark: SparkSession, folders: Iterable[str]) -> list[str]:
         """Delete those of ``folders`` that this run made, and return the others untouched."""
         unwanted = set(folders)
         own = self._made & unwanted
         for folder in own:
-            file_system, target = _resolve(self._spark, folder)
+            file_system, target = _resolve(spark, folder)
             if not file_system.delete(target, True) and file_system.exists(target):
                 raise OSError(f"could not delete {folder}")
-            self._made.remove(folder)
+            self._made.discard(folder)
         return sorted(unwanted - own)
 
 
+own_folders = OwnFolders()
+
+
+def folder_for_this_run(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name in ``parent``. It is deleted with all its content when the process ends."""
+    folder = f"{parent.rstrip('/')}/tierflow-{unique_name()}"
+    file_system, target = _resolve(spark, folder)
+    if not file_system.mkdirs(target):
+        raise OSError(f"could not create {folder}")
+
+    @atexit.register
+    def remove() -> None:
+        # The JVM may have ended first, and then nothing can be deleted any more.
+        with suppress(Py4JError, ConnectionError):
+            file_system.delete(target, True)
+
+    return folder
+
+
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
 

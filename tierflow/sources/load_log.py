@@ -143,6 +143,10 @@ class LoadLog:
         read = {load.source_load_id for load in self.loads(target)}
         return [load for load in self.live(source) if load.load_id not in read]
 
+    def has_batch(self, batch_tag: str) -> bool:
+        """Whether a load with this tag was ever committed."""
+        return any(load.batch_tag == batch_tag for load in self.loads())
+
     def commit(self, loads: Sequence[Load]) -> LoadReport:
         """Make staged ``loads``, of one table or several, visible together."""
         if loads:

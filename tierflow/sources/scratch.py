@@ -1,45 +1,78 @@
-"""Intermediate results that survive the loss of an executor."""
+"""Intermediate results that survive the loss of an executor, and do not outlast the run."""
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.errors import TierflowError
 from tierflow.session import USE_ALL_CORES, default_settings
-from tierflow.sources.files import unique_name
+from tierflow.sources.files import folder_for_this_run, own_folders, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_run_folder = cache(folder_for_this_run)
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the cluster's shared checkpoint folder. Only a local session may do without one."""
+
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that the cluster shares. Only a session on one machine may do without one."""
     context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if root is None:
-        if not context.master.startswith("local"):
-            raise TierflowError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tierflow-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/tierflow/{label}-{unique_name()}"
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise TierflowError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return f"file:{tempfile.gettempdir()}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder. Whatever is written there is deleted when the process ends."""
+    folder = f"{_run_folder(spark, shared_folder(spark))}/{label}-{unique_name()}"
+    own_folders.add([folder])
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there, which also cuts their lineage."""
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Scratch(rows.sparkSession, label).store(rows)
+
+
+def materialize_counting(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, counting the rows in the same pass."""
+    return Scratch(rows.sparkSession, label).store_counting(rows)
+
+
+class Scratch:
+    """The intermediate tables of one job. As a context manager, it deletes them at the end of the block."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._label = label
+        self._folders: list[str] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back."""
+        self._folders.append(folder := scratch_folder(self._spark, self._label))
+        rows.write.parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def store_counting(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """:meth:`store`, counting in the same pass all rows or those that meet ``condition``."""
+        observation = Observation()
+        count = F.count("*") if condition is None else F.count_if(condition)
+        stored = self.store(rows.observe(observation, count.alias("count")))
+        return stored, observation.get["count"]
 
+    def __enter__(self) -> Self:
+        return self
 
-def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize`, counting in the same pass the rows that meet ``condition``."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("count")), label)
-    return stored, observation.get["count"]
+    def __exit__(self, *error: object) -> None:
+        own_folders.remove(self._spark, self._folders)
 
 
 @contextmanager

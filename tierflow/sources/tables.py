@@ -27,7 +27,7 @@ from tierflow.operators.conform import add_new_fields, conform_schema
 from tierflow.operators.versions import APPEND, REPLACE, Version
 from tierflow.schemas import struct_of
 from tierflow.session import USE_ALL_CORES, default_settings
-from tierflow.sources.files import OwnFolders, glob, input_bytes, unique_name
+from tierflow.sources.files import glob, input_bytes, own_folders, unique_name
 from tierflow.sources.load_log import Load, LoadLog, LoadReport, commit_time, new_load_id, schema_fields
 
 # Stored beside a table's own columns: the load that brought each row, and the folder that it lies in.
@@ -59,7 +59,6 @@ class Table:
         self.name = name
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self.own_folders = OwnFolders(log.spark)
         self._declared = schema
 
     def live_loads(self, as_of: Version = None) -> list[Load]:
@@ -184,7 +183,7 @@ class Table:
             marked.write.mode("append").partitionBy(*layout).parquet(self.path)
 
         folders = self._find_folders(f"{prefix}*")
-        self.own_folders.add(folders)
+        own_folders.add(folders)
         stored = self._read_folders(folders, marked.drop(*BOOKKEEPING.names).schema)
         counts = stored.groupBy("_load_id", self.partition_value(), "write_id").count()
         written = {}

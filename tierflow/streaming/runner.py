@@ -67,7 +67,7 @@ def start_logged(
         tag = f"{name}/{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
         with adaptive_execution(batch.sparkSession), default_settings(batch.sparkSession, as_batch_job), cached(batch):
             # Counting runs the batch to its end, which its state stores need even if it is then skipped.
-            if batch.count() and not any(load.batch_tag == tag for load in lake.log.loads()):
+            if batch.count() and not lake.log.has_batch(tag):
                 lake.log.commit([replace(load, batch_tag=tag) for load in stage_batch(batch)])
         if after_batch is not None:
             after_batch()
