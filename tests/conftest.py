@@ -1,12 +1,14 @@
 """The session, the input tables and an empty lake for each test."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tierflow.session import LOCAL_JVM_OPTIONS, local_session
+from tierflow.sources.files import own_folders
 from tierflow.sources.tables import Lake
 
 pytest.register_assert_rewrite("tests.compare")
@@ -39,3 +41,9 @@ def data_root() -> Path:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def start_new_run(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """Makes the library forget which folders it has made, as if another process took over."""
+    return lambda: monkeypatch.setattr(own_folders, "_made", set())

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, DAY_2, DAY_3, NOON, bag, data_files, frame, rows, values
 from tierflow.errors import SchemaError, TierflowError, VersionError
-from tierflow.operators.versions import APPEND, REPLACE, rows_as_of
+from tierflow.operators.versions import APPEND, REPLACE, rows_as_of, utc_time
 from tierflow.plans.history import latest_loads, print_latest_loads, schema_history
-from tierflow.sources import catalog
+from tierflow.plans.upkeep.expiry import expire_versions
+from tierflow.sources import catalog, load_log, tables
 from tierflow.sources.files import OwnFolders, exists, unique_name
 from tierflow.sources.load_log import Load, LoadLog
 from tierflow.sources.scratch import Scratch, shared_folder
 from tierflow.sources.tables import Lake
+from tierflow.streaming.replay import Replay, play
+from tierflow.streaming.runner import start_logged
 
 
 def numbers(spark, *pairs):
@@ -173,6 +176,43 @@ def test_jobs_and_reports_agree_on_which_loads_are_live(spark, lake, as_of):
     assert sorted(load.load_id for load in lake.log.live("t", as_of)) == values(visible, "load_id") != []
 
 
+def test_a_long_log_of_superseded_and_foreign_loads_hinders_nothing(spark, lake):
+    table = lake.table("numbers")
+    (first,) = table.append(numbers(spark, (1, DAY_1))).loads
+    spark.range(600_000).select(
+        F.col("id").alias("load_id"),
+        F.when(F.col("id") % 10 == 0, "other").otherwise("numbers").alias("table_name"),
+        F.lit(str(DAY_2)).alias("partition"),
+        F.lit(REPLACE).alias("mode"),
+        utc_time(NOON).alias("committed_at"),
+    ).write.mode("append").parquet(lake.log.path)
+
+    table.append(numbers(spark, (2, DAY_2)))
+    batch = numbers(spark, (3, DAY_3))
+    play(lambda stream: start_logged(stream, lake, "numbers", table.stage), Replay([batch], batch.schema))
+    assert values(table.read(), "n") == [1, 2, 3]
+    assert values(table.read(as_of=first.load_id), "n") == [1]
+    assert not expire_versions(table, NOON + timedelta(1)).left_to_delete
+
+
+def test_a_writer_merges_its_log_files_without_losing_a_commit(spark, lake, monkeypatch):
+    monkeypatch.setattr(load_log, "FILES_PER_MERGE", 3)
+    for number in range(14):
+        lake.log.commit([Load(number, "t", committed_at=NOON, batch_tag=f"batch {number}")])
+    reader = LoadLog(spark, lake.log.path)
+    assert [load.load_id for load in reader.loads()] == list(range(14))
+    assert reader.has_batch("batch 0") and not reader.has_batch("batch 14")
+    assert len(reader.read().inputFiles()) == 4
+    assert len(list(Path(lake.log.path).glob("*.parquet"))) == 7
+
+
+def test_a_write_lists_nothing_of_the_table(spark, lake, monkeypatch):
+    table = lake.table("numbers")
+    table.append(numbers(spark, (1, DAY_1)))
+    monkeypatch.delattr(tables, "glob")
+    assert table.append(numbers(spark, (2, DAY_2), (3, DAY_3), (4, DAY_3))).row_count == 3
+
+
 def test_a_missing_log_means_no_history(lake, capsys):
     print_latest_loads(latest_loads(lake.log.read(), ["silver_orders"]))
     assert capsys.readouterr().out == "silver_orders: no history\n"
@@ -215,7 +255,6 @@ def test_a_jobs_intermediate_tables_are_deleted_when_it_ends(spark):
         files = stored.inputFiles()
         assert count == 3 and all(exists(spark, file) for file in files)
     assert not any(exists(spark, file) for file in files)
-    assert spark.sparkContext.getCheckpointDir() is None
 
 
 def test_a_catalog_table_is_created_once_and_appended_to_by_name(spark, tmp_path):

@@ -16,6 +16,17 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def sql_text(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_one_of(expression: str, texts: Iterable[str]) -> str:
+    """SQL for whether ``expression`` is among ``texts``. ``Column.isin`` would call into the JVM for each of them."""
+    listed = ", ".join(map(sql_text, sorted(texts)))
+    return f"{expression} IN ({listed})" if listed else "false"
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly ``value`` evaluated a single time however often ``use`` refers to it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -28,15 +28,21 @@ from tierflow.functions.columns import once, translate
 
 SCALAR_TYPES = {"string": StringType(), "double": DoubleType(), "bigint": LongType(), "boolean": BooleanType()}
 
-_KIND_OF_VARIANT_TYPE = {
+KIND_OF_VARIANT_TYPE = {
     "VOID": "null",
     "BOOLEAN": "boolean",
     "BIGINT": "bigint",
     "DECIMAL": "double",
     "DOUBLE": "double",
     "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
 }
-_KEYS = "json_keys"
+_KEYS, _WIDENED = "json_keys", "widened_from_integer"
+
+# Spark's parser gives up on numbers and nesting from this size on, and on far larger strings.
+_PARSER_LIMIT = 1000
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -44,8 +50,29 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one standard JSON value, else null."""
+def parse_document(text: Column, name: Column | None = None) -> Column:
+    """``text`` as a variant if it is exactly one standard JSON value, else null.
+
+    Valid JSON that is beyond the parser must not pass for invalid, so it fails the job, under its ``name``.
+    """
+    complaint = F.lit("is valid JSON, but has a string, number or nesting too large for Spark's parser")
+    failure = F.raise_error(F.concat_ws(" ", F.lit("a document") if name is None else name, complaint))
+    return F.coalesce(_parse(text), F.when((F.octet_length(text) > _PARSER_LIMIT) & _has_valid_outline(text), failure))
+
+
+def _has_valid_outline(text: Column) -> Column:
+    """Whether ``text`` parses with its strings emptied and numbers shortened, or has balanced brackets that deep."""
+
+    def is_valid(outline: Column) -> Column:
+        brackets = F.translate(F.regexp_replace(outline, r"[^\[\]{}]++", ""), "{}", "[]")
+        is_deep = F.replace(brackets, F.lit("[]")).contains("[" * (_PARSER_LIMIT - 1))
+        balanced = 2 * F.length(F.replace(brackets, F.lit("]"))) == F.length(brackets)
+        return _parse(outline).isNotNull() | (is_deep & balanced)
+
+    return once(F.regexp_replace(F.regexp_replace(text, _STRING, '""'), r"(\d\d)\d++", "$1"), is_valid)
+
+
+def _parse(text: Column) -> Column:
     # Spark's parser ignores whatever follows the first value. Parsing ``[text, seal]`` instead reaches the
     # seal only if the text is one value and nothing more; as the seal is the text's hash, no text holds it.
     seal = F.xxhash64(text)
@@ -102,13 +129,13 @@ def member(value: Column, *keys: str) -> Column:
 
 def kind_of(value: Column) -> Column:
     """The kind of a JSON value; null if it is absent."""
-    scalar_kind = translate(_variant_type(value), _KIND_OF_VARIANT_TYPE)
+    scalar_kind = translate(_variant_type(value), KIND_OF_VARIANT_TYPE)
     return F.when(is_array(value), "array").when(is_object(value), "object").otherwise(scalar_kind)
 
 
 def is_scalar_of(value: Column, *kinds: str) -> Column:
     """Whether a JSON value is a scalar of one of the ``kinds``; null if it is absent."""
-    return _variant_type(value).isin([name for name, kind in _KIND_OF_VARIANT_TYPE.items() if kind in kinds])
+    return _variant_type(value).isin([name for name, kind in KIND_OF_VARIANT_TYPE.items() if kind in kinds])
 
 
 def type_kind(data_type: DataType) -> str:
@@ -118,10 +145,19 @@ def type_kind(data_type: DataType) -> str:
     return "object" if isinstance(data_type, StructType) else data_type.simpleString()
 
 
-def fitting_kinds(data_type: DataType) -> tuple[str, ...]:
-    """The kinds that a column of ``data_type`` takes. Any number fits a double."""
+def fitting_kinds(data_type: DataType, widened: bool = False) -> tuple[str, ...]:
+    """The kinds that a column of ``data_type`` takes. Integers fit a double, and whatever was ``widened`` from them."""
     kind = type_kind(data_type)
-    return ("double", "bigint") if kind == "double" else (kind,)
+    return (kind, "bigint") if kind == "double" or (widened and kind == "string") else (kind,)
+
+
+def widened_field(field: StructField, data_type: DataType) -> StructField:
+    """An integer ``field``, or an array of integers, with a wider type that goes on taking integers."""
+    return StructField(field.name, data_type, metadata={**field.metadata, _WIDENED: True})
+
+
+def was_widened(field: StructField) -> bool:
+    return _WIDENED in field.metadata
 
 
 def json_column(name: str, data_type: DataType, keys: Sequence[str]) -> StructField:
@@ -134,18 +170,30 @@ def keys_of(field: StructField) -> tuple[str, ...]:
     return tuple(field.metadata.get(_KEYS, [field.name]))
 
 
-def read_as(value: Column, data_type: DataType) -> Column:
+def read_as(value: Column, data_type: DataType, widened: bool = False) -> Column:
     """``value`` as ``data_type``, with null wherever a part of it is absent or of another kind."""
     if isinstance(data_type, (ArrayType, StructType)):
         by_key = _with_variant_leaves(data_type, lambda field: keys_of(field)[0])
         by_name = _with_variant_leaves(data_type, lambda field: field.name)
         value = value.try_cast(by_key).cast(by_name)
-    return _typed_leaves(value, data_type)
+    return _typed_leaves(value, data_type, widened)
 
 
 def read_columns(record: Column, schema: StructType) -> list[Column]:
     """One strictly typed column per field of ``schema``, read from a JSON object."""
-    return [read_as(member(record, *keys_of(field)), field.dataType).alias(field.name) for field in schema]
+    return [
+        read_as(member(record, *keys_of(field)), field.dataType, was_widened(field)).alias(field.name)
+        for field in schema
+    ]
+
+
+def values_at(value: Column, steps: Sequence[str | None]) -> Column:
+    """An array of all values that ``steps`` lead to, where None stands for every element of an array."""
+    if None not in steps:
+        return F.array_compact(F.array(member(value, *steps)))
+    keys, rest = steps[: steps.index(None)], steps[steps.index(None) + 1 :]
+    items = F.coalesce(elements(member(value, *keys)), F.array().cast("array<variant>"))
+    return F.flatten(F.transform(items, lambda item: values_at(item, rest)))
 
 
 def _variant_type(value: Column) -> Column:
@@ -162,12 +210,12 @@ def _with_variant_leaves(data_type: DataType, name_of: Callable[[StructField], s
     return VariantType()
 
 
-def _typed_leaves(value: Column, data_type: DataType) -> Column:
+def _typed_leaves(value: Column, data_type: DataType, widened: bool) -> Column:
     if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda element: _typed_leaves(element, data_type.elementType))
+        return F.transform(value, lambda element: _typed_leaves(element, data_type.elementType, widened))
     if isinstance(data_type, StructType):
-        fields = (_typed_leaves(value[field.name], field.dataType).alias(field.name) for field in data_type)
+        fields = (_typed_leaves(value[own.name], own.dataType, was_widened(own)).alias(own.name) for own in data_type)
         return F.when(value.isNotNull(), F.struct(*fields))
     if data_type not in SCALAR_TYPES.values():
         raise SchemaError(f"JSON has no {data_type.simpleString()} values; use one of {sorted(SCALAR_TYPES)}")
-    return F.when(is_scalar_of(value, *fitting_kinds(data_type)), value.try_cast(data_type))
+    return F.when(is_scalar_of(value, *fitting_kinds(data_type, widened)), value.try_cast(data_type))

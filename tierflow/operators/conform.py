@@ -32,6 +32,16 @@ def schema_paths(
             yield from schema_paths(field.dataType, steps_to, (*steps, *steps_to(field)))
 
 
+def all_fields(data_type: DataType) -> Iterator[StructField]:
+    """The fields of a schema at every depth."""
+    if isinstance(data_type, ArrayType):
+        yield from all_fields(data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield field
+            yield from all_fields(field.dataType)
+
+
 def leaf_types(schema: StructType) -> dict[str, str]:
     """The type name of every scalar in a schema, by the dotted path of its field names."""
     return {
@@ -76,6 +86,17 @@ def add_new_fields(stored: DataType, incoming: DataType) -> DataType:
     return StructType([*widened, *offered.values()])
 
 
+def with_types_of(wanted: DataType, stored: DataType) -> DataType:
+    """The fields of ``wanted``, each with the type that it has in ``stored`` if it is there."""
+    if isinstance(wanted, ArrayType) and isinstance(stored, ArrayType):
+        return ArrayType(with_types_of(wanted.elementType, stored.elementType))
+    if not (isinstance(wanted, StructType) and isinstance(stored, StructType)):
+        return stored
+    known = {field.name: field for field in stored}
+    types = (with_types_of(field.dataType, known.get(field.name, field).dataType) for field in wanted)
+    return StructType([StructField(field.name, own, metadata=field.metadata) for field, own in zip(wanted, types)])
+
+
 def check_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Add a ``verdict`` on whether each JSON ``record`` fits ``schema``, and the ``path`` that decided it.
 

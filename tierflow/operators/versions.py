@@ -3,8 +3,6 @@
 Loads take effect in the order of their commit time, then their id. A ``replace`` load supersedes all earlier
 loads of its table and ``partition``, usually a load day; any other load adds to them. Loads that nothing
 supersedes are *live*.
-
-The log has a row per load and partition, so it grows with the calendar and not with the data.
 """
 
 from datetime import UTC, datetime
@@ -66,10 +64,21 @@ def live_loads(log: DataFrame, table_name: str, as_of: Version = None) -> DataFr
     return loads.where(F.col("superseded_at").isNull()).drop("superseded_at")
 
 
+def with_read_by(loads: DataFrame, log: DataFrame, target: str) -> DataFrame:
+    """Add ``was_read``: whether a load of ``target`` names the load as its source.
+
+    A partitioned target may have read only some partitions of a load, and then the others do not count as read.
+    """
+    only = F.when(F.col("partition_by").isNotNull(), F.col("partition"))
+    readers = loads_of(log, target).groupBy(F.col("source_load_id").alias("load_id"))
+    read = readers.agg(F.collect_set(only).alias("_parts"), F.bool_or(only.isNull()).alias("_whole"))
+    was_read = F.expr("coalesce(_whole OR array_contains(_parts, partition), false)")
+    return loads.join(read, "load_id", "left").withColumn("was_read", was_read).drop("_parts", "_whole")
+
+
 def pending_loads(log: DataFrame, source: str, target: str) -> DataFrame:
     """The live loads of ``source`` that ``target`` has not read, however old they are."""
-    read = loads_of(log, target).select(F.col("source_load_id").alias("load_id"))
-    return live_loads(log, source).join(read, "load_id", "left_anti")
+    return with_read_by(live_loads(log, source), log, target).where("NOT was_read").drop("was_read")
 
 
 def rows_as_of(rows: DataFrame, log: DataFrame, table_name: str, as_of: Version = None) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tierflow.operators.bounded import with_number
-from tierflow.operators.versions import REPLACE
+from tierflow.operators.versions import REPLACE, live_loads, with_read_by
 from tierflow.sources.load_log import Load, LoadLog, new_ids_for
-from tierflow.sources.tables import ExternalTable, Table
+from tierflow.sources.tables import Source, Table
 
 
 def stage_pending(
-    source: Table | ExternalTable, target: Table, transform: Callable[[DataFrame], DataFrame] | None = None
+    source: Source, target: Table, transform: Callable[[DataFrame], DataFrame] | None = None
 ) -> list[Load]:
     """Stage one load of ``target``, with the same days and mode, per load of ``source`` that is due.
 
@@ -35,6 +36,11 @@ def loads_due(log: LoadLog, source: str, target: str) -> list[Load]:
     A ``replace`` that was skipped and is made up late empties its day in the target, including the later
     top-ups that the target had read in the meantime. Those are read again, or their rows would be lost.
     """
-    pending = set(log.pending(source, target))
-    emptied = {load.partition for load in pending if load.mode == REPLACE}
-    return [load for load in log.live(source) if load in pending or load.partition in emptied]
+
+    def due(entries: DataFrame) -> DataFrame:
+        live = with_read_by(live_loads(entries, source), entries, target)
+        empties = ~F.col("was_read") & (F.col("mode") == REPLACE)
+        emptied = F.bool_or(empties).over(Window.partitionBy("table_name", "partition"))
+        return live.withColumn("emptied", emptied).where("emptied OR NOT was_read")
+
+    return log.select(due)

@@ -20,7 +20,7 @@ _TASKS = struct_of(_partition=StringType(), _first_task=LongType(), _tasks=LongT
 
 def partition_files(table: Table) -> DataFrame:
     """The number and total size of the files that a reader opens per partition, from the listing alone."""
-    folders = sorted({table.folder(load.partition, load.write_id) for load in table.live_loads() if load.write_id})
+    folders = sorted({table.folder(load.partition, load.write_id) for load in table.live_folders() if load.write_id})
     if not folders:
         return local_frame(table.spark, [], _FILES)
     files = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
@@ -45,7 +45,7 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> LoadRe
 
     first_tasks = accumulate(needed.values(), initial=0)
     tasks = local_lookup(table.spark, list(zip(needed, first_tasks, needed.values())), _TASKS)
-    loads = [load for load in table.live_loads() if load.partition in needed and load.write_id]
+    loads = [load for load in table.live_loads(partitions=needed) if load.write_id]
     task = (F.col("_first_task") + F.pmod("_spread", "_tasks")).cast("int")
     rows = (
         table.scan(loads)

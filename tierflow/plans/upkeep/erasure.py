@@ -2,14 +2,18 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from tierflow.functions.columns import is_one_of, named
+from tierflow.functions.json_values import keys_of, member, read_as
 from tierflow.operators.bounded import collect_bounded
 from tierflow.operators.skew import join_lookup, measure_bytes
+from tierflow.schemas import RESCUED
 from tierflow.sources.files import own_folders
+from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -32,25 +36,41 @@ def erase_customers(table: Table, customer_column: str, requests: DataFrame) ->
     The old folders, and those of failed loads, are deleted if this run wrote them. Others are reported, each
     time until they are gone, and the erasure is complete only once the storage's owner has removed them.
     """
-    stored = table.scan_storage()
-    customer_id = F.col("customer_id").cast(stored.schema[customer_column].dataType).alias(customer_column)
-    leavers = requests.select(customer_id).dropna().distinct()
-    join_leavers = partial(join_lookup, lookup=leavers, keys=[customer_column], lookup_bytes=measure_bytes(leavers))
-
-    found = (
-        join_leavers(stored, how="left_semi")
-        .groupBy(table.partition_value())
-        .agg(F.count_distinct(customer_column), F.collect_set("write_id"))
-    )
-    affected = collect_bounded(found, "partitions")
-    tainted = {(partition, write_id) for partition, _, write_ids in affected for write_id in write_ids}
-
-    loads = [load for load in table.all_loads() if (load.partition, load.write_id) in tainted]
-    if loads:
-        kept = join_leavers(table.scan(loads), how="left_anti")
-        table.log.commit(table.stage_move(table.regroup(kept), loads))
+    schema = table.schema()
+    customer = _customer(schema, customer_column)
+    leavers = requests.select(F.col("customer_id").cast(schema[customer_column].dataType).alias("_customer"))
+    leavers = leavers.dropna().distinct()
+    lookup_bytes = measure_bytes(leavers)
+
+    def matched(rows: DataFrame, how: str) -> DataFrame:
+        keyed = rows.withColumn("_customer", customer)
+        return join_lookup(keyed, leavers, ["_customer"], how, lookup_bytes=lookup_bytes)
+
+    hits = matched(table.scan_storage(), "left_semi")
+    with cached(hits.select(table.partition_value().alias("partition"), "write_id", "_customer").distinct()) as found:
+        tainted = set(map(tuple, collect_bounded(found.drop("_customer").distinct(), "folders")))
+        nearby = table.all_loads({partition for partition, _ in tainted}) if tainted else []
+        loads = [load for load in nearby if (load.partition, load.write_id) in tainted]
+        in_versions = found.where(is_one_of("write_id", {load.write_id for load in loads}))
+        customers = collect_bounded(in_versions.groupBy("partition").agg(F.count_distinct("_customer")), "partitions")
+
+    moved = []
+    for stored_types, own in table.by_stored_types(loads, schema).items():
+        kept = matched(table.scan(own, stored_types), "left_anti").drop("_customer")
+        moved += table.stage_move(table.regroup(kept), own)
+    table.log.commit(moved)
 
     left = own_folders.remove(table.spark, (table.folder(*place) for place in tainted))
     if left:
         logger.warning("%s: %d folders from earlier runs still hold erased rows", table.name, len(left))
-    return ErasureReport({partition: customers for partition, customers, _ in affected}, left)
+    return ErasureReport(dict(customers), left)
+
+
+def _customer(schema: StructType, name: str) -> Column:
+    """A row's customer, also where the id came as text and is only in the rescued record."""
+    stored = named(name).cast(schema[name].dataType)
+    if RESCUED not in schema.names:
+        return stored
+    as_sent = read_as(member(F.try_parse_json(RESCUED), *keys_of(schema[name])), StringType())
+    typed = as_sent.try_cast(schema[name].dataType)
+    return F.coalesce(stored, F.when(typed.cast("string") == as_sent, typed))

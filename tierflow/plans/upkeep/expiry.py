@@ -1,10 +1,10 @@
 """Freeing the storage of loads that no recent version needs."""
 
 import logging
-from collections import defaultdict
 from dataclasses import dataclass, replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.bounded import collect_bounded
@@ -15,10 +15,12 @@ from tierflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+_LOADS_PER_COMMIT = 50_000
+
 
 @dataclass(frozen=True)
 class ExpiryReport:
-    """The ids of the ``expired`` and the ``orphaned`` loads, and the folders that are ``left_to_delete``."""
+    """The ids of the loads whose data this run ``expired``, of ``orphaned`` ones, and folders ``left_to_delete``."""
 
     expired: set[int]
     orphaned: set[int]
@@ -34,26 +36,31 @@ def expire_versions(table: Table, cutoff: datetime) -> ExpiryReport:
     The log is changed before any file, so a stop in between loses nothing. Only folders written by this run are
     deleted here. Older ones are reported, each time until they are gone, for the storage's owner to remove.
     """
-    history = with_superseded_at(loads_of(table.log.read(), table.name))
-    expired = collect_loads(history.where(F.col("superseded_at") <= utc_time(cutoff)))
-    table.log.commit([replace(load, write_id=None, revision=load.revision + 1) for load in expired if load.write_id])
-
-    loads = table.all_loads()
-    logged = {load.load_id for load in loads}
-    needed = {table.folder(load.partition, load.write_id) for load in loads if load.write_id}
-
-    stored = table.scan_storage().select("_load_id", table.partition_value(), "write_id").distinct()
-    folders, running = defaultdict(set), set()
-    for load_id, partition, write_id in collect_bounded(stored, "folders"):
-        folders[load_id].add(table.folder(partition, write_id))
-        if load_id not in logged and _may_be_running(table, load_id, partition, cutoff):
-            running.add(load_id)
-
-    unneeded = {folder for load_id in folders.keys() - running for folder in folders[load_id]} - needed
+    expired = set()
+    while loads := collect_loads(replaced_by(table, cutoff).dropna(subset="write_id").limit(_LOADS_PER_COMMIT)):
+        table.log.commit([replace(load, write_id=None, revision=load.revision + 1) for load in loads])
+        expired.update(load.load_id for load in loads)
+
+    history = loads_of(table.log.read(), table.name)
+    needed = history.select(F.concat_ws("/", "write_id", "partition").alias("folder"))
+    logged = history.select(F.col("load_id").alias("_load_id"), F.lit(True).alias("logged")).distinct()
+    stored = table.scan_storage().select("_load_id", table.partition_value().alias("partition"), "write_id").distinct()
+    unlisted = stored.join(needed, F.concat_ws("/", "write_id", "partition") == F.col("folder"), "left_anti")
+    unlisted = collect_bounded(unlisted.join(logged, "_load_id", "left"), "folders")
+
+    unlogged = [(load_id, partition) for load_id, partition, _, is_logged in unlisted if not is_logged]
+    running = {load_id for load_id, partition in unlogged if _may_be_running(table, load_id, partition, cutoff)}
+    unneeded = {table.folder(*place) for load_id, *place, _ in unlisted if load_id not in running}
     left = own_folders.remove(table.spark, unneeded)
     if left:
         logger.warning("%s: %d retired folders from earlier runs are left to delete", table.name, len(left))
-    return ExpiryReport({load.load_id for load in expired}, folders.keys() - logged - running, left)
+    return ExpiryReport(expired, {load_id for load_id, _ in unlogged} - running, left)
+
+
+def replaced_by(table: Table, cutoff: datetime) -> DataFrame:
+    """The log's entries for the loads that had been superseded at ``cutoff``."""
+    history = with_superseded_at(loads_of(table.log.read(), table.name))
+    return history.where(F.col("superseded_at") <= utc_time(cutoff))
 
 
 def _may_be_running(table: Table, load_id: int, partition: str | None, cutoff: datetime) -> bool:

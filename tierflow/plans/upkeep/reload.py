@@ -1,5 +1,6 @@
 """Applying batches that carry their own ids, and going back to an earlier version."""
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
@@ -8,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
-from tierflow.functions.columns import named
+from tierflow.functions.columns import is_one_of, named
 from tierflow.operators.bounded import local_lookup
-from tierflow.operators.versions import Version
+from tierflow.operators.versions import Version, loads_of
 from tierflow.schemas import struct_of
 from tierflow.sources.load_log import Load, LoadReport
 from tierflow.sources.tables import BOOKKEEPING, ExternalTable, Table
 
 _BATCH_DAY = struct_of(load_id=LongType(), ingest_date=DateType())
+_RESTORED = "restored/"
 
 
 def apply_batches(table: Table, batches: Sequence[Load], rows: DataFrame) -> LoadReport:
@@ -25,7 +27,8 @@ def apply_batches(table: Table, batches: Sequence[Load], rows: DataFrame) -> Loa
     has no rows. Batches that the table has logged already are skipped, so submitting one twice is harmless.
     This also takes over a table from another tool, with its ids and commit times.
     """
-    applied = {load.load_id for load in table.all_loads()}
+    submitted = is_one_of("string(load_id)", {str(batch.load_id) for batch in batches})
+    applied = {load.load_id for load in table.log.select(lambda log: loads_of(log, table.name).where(submitted))}
     new = list({batch.load_id: batch for batch in batches if batch.load_id not in applied}.values())
     if not new:
         return LoadReport()
@@ -39,19 +42,28 @@ def apply_batches(table: Table, batches: Sequence[Load], rows: DataFrame) -> Loa
 def restore_table(table: Table, version: Version) -> LoadReport:
     """Make the table hold what it held at ``version``, as one new version. The undone ones stay readable.
 
-    Only partitions whose live loads have changed since are written; the report has one load for each.
+    Only partitions whose content has changed since are written; the report has one load for each. That load is
+    tagged with the content that it brought back, so restoring the same version again commits nothing.
     """
-    then, now = table.live_loads(version), table.live_loads()
-    ids_then, ids_now = _ids_by_partition(then), _ids_by_partition(now)
-    changed = {partition for partition in {*ids_then, *ids_now} if ids_then[partition] != ids_now[partition]}
+    then = table.live_loads(version)
+    wanted, held = _contents(then), _contents(table.live_loads())
+    changed = {partition for partition in {*wanted, *held} if wanted[partition] != held[partition]}
     if not changed:
         return LoadReport()
     rows = table.scan([load for load in then if load.partition in changed]).drop(*BOOKKEEPING.names)
-    return table.log.commit(table.stage(rows, replacing=changed))
+    staged = table.stage(rows, replacing=changed)
+    return table.log.commit([replace(load, batch_tag=wanted[load.partition]) for load in staged])
 
 
-def _ids_by_partition(loads: Sequence[Load]) -> dict[str | None, set[int]]:
-    ids = defaultdict(set)
-    for load in loads:
-        ids[load.partition].add(load.load_id)
-    return ids
+def _contents(live: Sequence[Load]) -> dict[str | None, str]:
+    """A name for what each partition holds, which a restore shares with the loads that it copied."""
+
+    def name(loads: Sequence[Load] = ()) -> str:
+        if len(loads) == 1 and (loads[0].batch_tag or "").startswith(_RESTORED):
+            return loads[0].batch_tag
+        return _RESTORED + hashlib.sha256(str([load.load_id for load in loads]).encode()).hexdigest()
+
+    by_partition = defaultdict(list)
+    for load in live:
+        by_partition[load.partition].append(load)
+    return defaultdict(name, {partition: name(loads) for partition, loads in by_partition.items()})

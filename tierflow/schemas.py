@@ -22,6 +22,9 @@ GOLD_ORDER_TOTALS = "gold_order_totals"
 GOLD_DAILY_REVENUE = "gold_daily_revenue"
 GOLD_CUSTOMERS = "gold_customers"
 
+# The bronze column that keeps a record's JSON if any of its values did not fit its column; null otherwise.
+RESCUED = "rescued_record"
+
 
 def struct_of(*fields: StructField, **types: DataType) -> StructType:
     """A schema of the given fields, followed by one nullable field per keyword."""

@@ -3,6 +3,7 @@
 import atexit
 from collections.abc import Iterable
 from contextlib import closing, suppress
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -59,12 +60,31 @@ def write_whole(spark: SparkSession, folder: str, name: str, content: bytes) ->
     file_system, hidden = _resolve(spark, f"{folder}/_{name}.partial")
     with closing(file_system.create(hidden, False)) as stream:
         stream.write(content)
-    if not file_system.rename(hidden, _resolve(spark, f"{folder}/{name}")[1]):
-        raise OSError(f"could not create {folder}/{name}")
+    rename(spark, f"{folder}/_{name}.partial", f"{folder}/{name}")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, source = _resolve(spark, path)
+    if not file_system.rename(source, _java(spark, "org.apache.hadoop.fs.Path")(new_path)):
+        raise OSError(f"could not create {new_path}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute one, with its file system."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
+def is_read_from(rows: DataFrame, folder: str) -> bool:
+    """Whether ``rows`` come from files, and all of those lie below ``folder``."""
+    file_system, target = _resolve(rows.sparkSession, folder)
+    root = urlsplit(file_system.makeQualified(target).toUri().toString())
+    files = list(map(urlsplit, rows.inputFiles()))
+    return bool(files) and all(file[:2] == root[:2] and file.path.startswith(f"{root.path}/") for file in files)
 
 
 class OwnFolders:
-    """Folders that were made by this process. They are the only ones that the library ever deletes."""
+    """Folders and files that were made by this process. They are the only ones that the library ever deletes."""
 
     def __init__(self) -> None:
         self._made: set[str] = set()

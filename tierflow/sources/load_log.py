@@ -9,27 +9,27 @@ from __future__ import annotations
 import io
 import json
 import logging
+import re
 import threading
 import time
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from datetime import UTC, date, datetime, timedelta
-from itertools import chain, dropwhile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
-from tierflow.errors import VersionError
+from tierflow.functions.columns import is_one_of
 from tierflow.operators.bounded import collect_bounded, local_frame
 from tierflow.operators.conform import leaf_types
-from tierflow.operators.versions import APPEND, REPLACE, Version, naive_utc
+from tierflow.operators.versions import APPEND, Version, commit_order, live_loads, loads_of, pending_loads
 from tierflow.schemas import struct_of
-from tierflow.sources.files import exists, glob, unique_name, write_whole
+from tierflow.sources.files import exists, glob, input_bytes, own_folders, rename, unique_name, write_whole
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +50,12 @@ LOG_SCHEMA = struct_of(
     revision=IntegerType(),
 )
 
+# A writer that stays up, as a stream does, merges every so many of its files into one, and those again in turn.
+FILES_PER_MERGE = 32
+
+_ONE_TASK_BYTES = 8 * 2**20
+_FILE_NAME = re.compile(r"(?P<writer>[0-9a-f]+)-(?P<first>\d+)-(?P<last>\d+)\.parquet")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -57,7 +63,7 @@ class Load:
 
     ``partition`` is the value of the column ``partition_by`` as text, and ``ingest_date`` repeats it for tables
     laid out by load day. ``write_id`` names the folder holding the rows. ``schema_json`` maps field paths to type
-    names for people and reports; ``spark_schema`` is the same schema for readers. ``batch_tag`` names the streaming
+    names for people and reports; ``spark_schema`` is the same schema for readers. ``batch_tag`` names the
     batch that made the load. Maintenance that moves a load's rows logs it again with a higher ``revision``.
     """
 
@@ -102,69 +108,152 @@ class LoadReport:
 class LoadLog:
     """The log in the folder ``path``. Each table may have one writer at a time; readers need no coordination.
 
-    Like a listing of a table's folders, the log has an entry per load and partition and none per row. Jobs use
-    it as :class:`Load` objects to choose the folders to read; reports use it as a DataFrame.
+    The log is queried with Spark, and only the entries that a job asks for come back as :class:`Load` objects. An
+    answer is reused until a commit could have changed it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._lock = threading.Lock()
-        self._known_files: set[str] = set()
-        self._known_loads: dict[tuple, Load] = {}
+        self._lock = threading.RLock()
+        self._writer, self._commits = unique_name(), 0
+        self._merged_away: list[str] = []
+        self._files: set[str] = set()
+        self._answers: dict[str, dict[object, list[Load]]] = defaultdict(dict)
 
     def read(self) -> DataFrame:
         """The newest revision of every load."""
-        newest = F.max("revision").over(Window.partitionBy("table_name", "partition", "load_id"))
-        revised = read_log_files(self.spark, self.path).withColumn("_newest", newest)
-        return revised.where(F.col("revision") == F.col("_newest")).drop("_newest")
+        return _first_per(self._entries(), ["table_name", "partition", "load_id"], F.desc("revision"))
 
-    def loads(self, table_name: str | None = None) -> list[Load]:
-        """Every load of a table, or of all tables, oldest first. Only files that are new since last time are read."""
-        with self._lock:
-            if new_files := set(glob(self.spark, self.path, "*.parquet")) - self._known_files:
-                entries = read_log_files(self.spark, *(f"{self.path}/{name}" for name in new_files))
-                self._remember(new_files, collect_loads(entries))
-            return in_commit_order(load for load in self._known_loads.values() if table_name in (None, load.table_name))
-
-    def live(self, table_name: str, as_of: Version = None) -> list[Load]:
-        """The loads that make up a table at version ``as_of``, oldest first."""
-        loads = self.loads(table_name)
-        if isinstance(as_of, datetime):
-            loads = [load for load in loads if load.committed_at <= naive_utc(as_of)]
-        elif as_of is not None:
-            loads = list(dropwhile(lambda load: load.load_id != as_of, reversed(loads)))
-            if not loads:
-                raise VersionError(f"{table_name} has no version {as_of}")
-        return without_superseded(loads)
+    def select(self, query: Callable[[DataFrame], DataFrame]) -> list[Load]:
+        """The entries that ``query`` picks from :meth:`read`, oldest first."""
+        return collect_loads(query(self.read())) if self._list() else []
+
+    def loads(self, table_name: str | None = None, partitions: Collection[str | None] | None = None) -> list[Load]:
+        """Every load of a table, or of all tables, oldest first; with ``partitions``, only those loads."""
+        return self.select(lambda log: _within(log if table_name is None else loads_of(log, table_name), partitions))
+
+    def live(
+        self, table_name: str, as_of: Version = None, partitions: Collection[str | None] | None = None
+    ) -> list[Load]:
+        """The loads that make up a table, or some ``partitions`` of it, at version ``as_of``, oldest first."""
+        return self.select(lambda log: _within(live_loads(log, table_name, as_of), partitions))
+
+    def live_folders(self, table_name: str, partitions: Collection[str | None] | None = None) -> list[Load]:
+        """The newest live load of each folder, however many loads compaction has gathered in it."""
+
+        def per_folder(log: DataFrame) -> DataFrame:
+            live = _within(live_loads(log, table_name), partitions)
+            return _first_per(live, ["table_name", "partition", "write_id"], commit_order().desc())
+
+        return self._remembered(table_name, None if partitions is None else frozenset(partitions), per_folder)
+
+    def newest(self, table_name: str, as_of: Version = None) -> Load | None:
+        """An entry of the table's last load up to version ``as_of``; None if there is none."""
+
+        def last(log: DataFrame) -> DataFrame:
+            return loads_of(log, table_name, as_of).orderBy(commit_order().desc()).limit(1)
+
+        return next(iter(self._remembered(table_name, ("newest", as_of), last)), None)
+
+    def version(self, table_name: str) -> int | None:
+        """The id of the table's newest load; None if it has no history."""
+        newest = self.newest(table_name)
+        return newest and newest.load_id
 
     def pending(self, source: str, target: str) -> list[Load]:
         """The live loads of the table ``source`` that ``target`` has not read, however old they are."""
-        read = {load.source_load_id for load in self.loads(target)}
-        return [load for load in self.live(source) if load.load_id not in read]
+        return self.select(lambda log: pending_loads(log, source, target))
 
     def has_batch(self, batch_tag: str) -> bool:
         """Whether a load with this tag was ever committed."""
-        return any(load.batch_tag == batch_tag for load in self.loads())
+        return bool(self._list()) and not self._entries().where(F.col("batch_tag") == batch_tag).isEmpty()
 
     def commit(self, loads: Sequence[Load]) -> LoadReport:
         """Make staged ``loads``, of one table or several, visible together."""
         if loads:
-            name, content = f"{unique_name()}.parquet", io.BytesIO()
+            content = io.BytesIO()
             pq.write_table(pa.Table.from_pylist(list(map(vars, loads)), to_arrow_schema(LOG_SCHEMA)), content)
             with self._lock:
+                self._merge_own_files()
+                self._commits += 1
+                name = self._file_name(self._commits, self._commits)
                 write_whole(self.spark, self.path, name, content.getvalue())
-                self._remember([name], loads)
+                own_folders.add([f"{self.path}/{name}"])
+                self._files.add(name)
+                for load in loads:
+                    self._answers.pop(load.table_name, None)
         for load in {load.table_name: load for load in in_commit_order(loads) if not load.revision}.values():
             logger.info("%s: version %s committed at %s", load.table_name, load.load_id, load.committed_at)
         return LoadReport(tuple(loads))
 
-    def _remember(self, files: Iterable[str], loads: Iterable[Load]) -> None:
-        self._known_files.update(files)
-        for load in loads:
-            key = (load.table_name, load.partition, load.load_id)
-            if load.revision >= self._known_loads.get(key, load).revision:
-                self._known_loads[key] = load
+    def _list(self) -> list[str]:
+        """The files to read. One that another writer has added may concern any table."""
+        with self._lock:
+            files = set(glob(self.spark, self.path, "*.parquet"))
+            if files - self._files:
+                self._answers.clear()
+            self._files = files
+        return [f"{self.path}/{name}" for name in _unmerged(files)]
+
+    def _entries(self) -> DataFrame:
+        if not (files := self._list()):
+            return local_frame(self.spark, [], LOG_SCHEMA)
+        entries = read_log_files(self.spark, *files)
+        # In one task, a short log is queried without any shuffle.
+        return entries.coalesce(1) if input_bytes(entries) <= _ONE_TASK_BYTES else entries
+
+    def _remembered(self, table_name: str, question: object, query: Callable[[DataFrame], DataFrame]) -> list[Load]:
+        with self._lock:
+            self._list()
+            answers = self._answers[table_name]
+        if question not in answers:
+            answers[question] = self.select(query)
+        return answers[question]
+
+    def _file_name(self, first: int, last: int) -> str:
+        return f"{self._writer}-{first}-{last}.parquet"
+
+    def _merge_own_files(self) -> None:
+        """Merge files when it is time. Readers may still have them open, so they are deleted one merge later."""
+        span = 1
+        while self._commits and self._commits % (span * FILES_PER_MERGE) == 0:
+            span *= FILES_PER_MERGE
+        name = self._file_name(self._commits - span + 1, self._commits)
+        if span == 1 or name in self._files:
+            return
+        covered = [f"{self.path}/{part}" for part in _unmerged(self._files) - _unmerged({*self._files, name})]
+        own_folders.add([staging := f"{self.path}/_merging-{unique_name()}", f"{self.path}/{name}"])
+        read_log_files(self.spark, *covered).coalesce(1).sortWithinPartitions("table_name").write.parquet(staging)
+        (part,) = glob(self.spark, staging, "*.parquet")
+        rename(self.spark, f"{staging}/{part}", f"{self.path}/{name}")
+        self._files.add(name)
+        own_folders.remove(self.spark, [staging, *self._merged_away])
+        self._merged_away = covered
+
+
+def _unmerged(names: Collection[str]) -> set[str]:
+    """The file ``names``, but for those whose commits another of the files holds as well."""
+    numbered = filter(None, map(_FILE_NAME.fullmatch, names))
+    covered, reached = set(), {}
+    for file in sorted(numbered, key=lambda file: (int(file["first"]), -int(file["last"]))):
+        if int(file["last"]) <= reached.get(file["writer"], 0):
+            covered.add(file[0])
+        else:
+            reached[file["writer"]] = int(file["last"])
+    return set(names) - covered
+
+
+def _first_per(entries: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return entries.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def _within(loads: DataFrame, partitions: Collection[str | None] | None) -> DataFrame:
+    """The ``loads`` of some partitions. None among them stands for the whole of a table without partitions."""
+    if partitions is None or None in partitions:
+        return loads
+    return loads.where(is_one_of("partition", partitions))
 
 
 def read_log_files(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
@@ -192,16 +281,6 @@ def in_commit_order(loads: Iterable[Load]) -> list[Load]:
     return sorted(loads, key=lambda load: (load.committed_at, load.load_id))
 
 
-def without_superseded(loads: Iterable[Load]) -> list[Load]:
-    """Those of one table's ``loads`` that no later ``replace`` of their partition follows, oldest first."""
-    live = defaultdict(list)
-    for load in in_commit_order(loads):
-        if load.mode == REPLACE:
-            live[load.partition].clear()
-        live[load.partition].append(load)
-    return in_commit_order(chain.from_iterable(live.values()))
-
-
 def schema_fields(schema: StructType) -> dict[str, str]:
     """The fields of a :class:`Load` that record ``schema``."""
     return {"schema_json": json.dumps(leaf_types(schema)), "spark_schema": schema.json()}

@@ -12,19 +12,23 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tierflow.errors import SchemaError, VersionError
-from tierflow.functions.columns import named, quoted
+from tierflow.functions.columns import is_one_of, named, quoted
+from tierflow.functions.json_values import was_widened
 from tierflow.operators.bounded import collect_bounded
-from tierflow.operators.conform import add_new_fields, conform_schema
-from tierflow.operators.versions import APPEND, REPLACE, Version
+from tierflow.operators.conform import add_new_fields, all_fields, conform_schema, with_types_of
+from tierflow.operators.versions import APPEND, REPLACE, Version, loads_of
 from tierflow.schemas import struct_of
 from tierflow.session import USE_ALL_CORES, default_settings
 from tierflow.sources.files import glob, input_bytes, own_folders, unique_name
@@ -37,12 +41,26 @@ _SMALLEST_TASK_BYTES, _USUAL_TASK_BYTES = 2 * 2**20, 64 * 2**20
 # Spark would otherwise start a task for every folder that it lists.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Ends the ``write_id`` of a folder that holds several loads.
+_MERGED = "merged"
+# Up to this many planned loads and partitions are counted while they are written, each by an aggregate of its own.
+_COUNTED_IN_PASSING = 16
+
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 # For each load id and partition that got rows: the ``write_id`` of their folder, and their number.
 _Written = dict[tuple[int, str | None], tuple[str, int]]
 
 
+class Source(Protocol):
+    """Whatever an incremental job can read loads from."""
+
+    name: str
+
+    def read_loads(self, loads: Sequence[Load]) -> DataFrame:
+        """The rows of ``loads``, each with its ``load_id``."""
+
+
 class Table:
     """The table ``name`` at ``path``. Its first load creates it, with ``schema`` if one is declared."""
 
@@ -61,24 +79,25 @@ class Table:
         self.partition_by = partition_by
         self._declared = schema
 
-    def live_loads(self, as_of: Version = None) -> list[Load]:
-        """The loads that make up version ``as_of``, oldest first."""
-        live = self.log.live(self.name, as_of)
-        if other := {load.partition_by for load in live if load.write_id} - {self.partition_by}:
-            raise SchemaError(f"{self.name} is partitioned by {other.pop()}, not by {self.partition_by}")
-        return live
+    def live_loads(self, as_of: Version = None, partitions: Iterable | None = None) -> list[Load]:
+        """The loads that make up version ``as_of``, or some ``partitions`` of it, oldest first."""
+        return self._checked(self.log.live(self.name, as_of, _as_text(partitions)))
+
+    def live_folders(self, partitions: Iterable | None = None) -> list[Load]:
+        """One load for each folder of the newest version, oldest first."""
+        return self._checked(self.log.live_folders(self.name, _as_text(partitions)))
 
-    def all_loads(self) -> list[Load]:
-        """Every load ever committed, oldest first."""
-        return self.log.loads(self.name)
+    def all_loads(self, partitions: Iterable | None = None) -> list[Load]:
+        """Every load ever committed, or those of some ``partitions``, oldest first."""
+        return self.log.loads(self.name, _as_text(partitions))
 
     def version(self) -> int | None:
         """The id of the newest load; None if the table has no history."""
-        return LoadReport(self.live_loads()).version
+        return self.log.version(self.name)
 
     def schema(self) -> StructType | None:
         """The newest schema; None if the table neither exists nor declares one."""
-        return self._schema_after(self.live_loads())
+        return self._schema_after(self._newest())
 
     def partition_value(self) -> Column:
         """A row's partition as the log names it."""
@@ -90,12 +109,10 @@ class Table:
 
     def read(self, as_of: Version = None, partitions: Iterable | None = None) -> DataFrame:
         """The table, or some ``partitions`` of it, at version ``as_of``. Later commits do not affect it."""
-        live = self.live_loads(as_of)
-        schema = self._schema_after(live) or self._required_schema()
-        if partitions is not None:
-            wanted = _as_text(partitions)
-            live = [load for load in live if load.partition in wanted]
-        return self.scan(live, schema).drop(*BOOKKEEPING.names)
+        live = self.live_folders(partitions) if as_of is None else self.live_loads(as_of, partitions)
+        schema = self._schema_after(live if partitions is None else self._newest(as_of)) or self._required_schema()
+        rows = self._scan_folders(live, schema) if as_of is None else self.scan(live, schema)
+        return rows.drop(*BOOKKEEPING.names)
 
     def read_loads(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of ``loads``, live or not, each with its ``load_id``."""
@@ -104,21 +121,44 @@ class Table:
 
     def scan(self, loads: Sequence[Load], schema: StructType | None = None) -> DataFrame:
         """The rows of ``loads`` with the bookkeeping columns. Only their own folders are listed and read."""
-        filled = [load for load in loads if load.row_count]
-        if expired := sorted({load.load_id for load in filled if load.write_id is None}):
-            raise VersionError(f"the data of these loads of {self.name} has expired: {expired}")
-        places = {(load.partition, load.write_id) for load in filled}
-        rows = self._read_folders((self.folder(*place) for place in places), schema)
-
+        rows = self._scan_folders(loads, schema or self._required_schema())
         # A compacted folder holds several loads, and an earlier version has only some of them.
-        neighbours = {load for load in self.all_loads() if (load.partition, load.write_id) in places}
-        if not (unwanted := set(map(_mark, neighbours)) - set(map(_mark, filled))):
+        if not (sharing := [mark_of(load) for load in loads if (load.write_id or "").endswith(_MERGED)]):
             return rows
-        return rows.where(~F.concat_ws("/", "_load_id", self.partition_value()).isin(unwanted))
+        return rows.where(f"NOT endswith(write_id, '{_MERGED}') OR {is_one_of(self.mark_sql('_load_id'), sharing)}")
 
     def scan_storage(self) -> DataFrame:
         """Every stored row with the bookkeeping columns, also those of superseded and failed loads."""
-        return self._read_folders(self._find_folders("*"))
+
+        def one_per_folder(log: DataFrame) -> DataFrame:
+            return loads_of(log, self.name).dropna(subset="write_id").dropDuplicates(["partition", "write_id"])
+
+        pattern = self.folder("*", "*").removeprefix(f"{self.path}/")
+        folders = {f"{self.path}/{folder}" for folder in glob(self.spark, self.path, pattern)}
+        schema = self._required_schema()
+        if not any(map(was_widened, all_fields(schema))):
+            return self._read_folders(folders, schema)
+
+        # Older folders hold narrower types. The log knows which; those of failed loads have to be looked into.
+        logged = self.log.select(one_per_folder)
+        parts = [self._scan_folders(logged, schema)]
+        for folder in folders - {self.folder(load.partition, load.write_id) for load in logged}:
+            stored = with_types_of(schema, self.spark.read.parquet(folder).schema)
+            parts.append(self._read_folders([folder], stored).to(parts[0].schema))
+        return reduce(DataFrame.union, parts)
+
+    def by_stored_types(self, loads: Iterable[Load], schema: StructType) -> dict[StructType, list[Load]]:
+        """``loads``, grouped by ``schema`` with the types that their files have; those differ once it is widened."""
+        by_record, groups = defaultdict(list), defaultdict(list)
+        for load in loads:
+            by_record[load.spark_schema].append(load)
+        for recorded, own in by_record.items():
+            groups[with_types_of(schema, _parsed(recorded)) if recorded else schema] += own
+        return groups
+
+    def mark_sql(self, column: str) -> str:
+        """SQL for a bookkeeping ``column`` and a row's partition as one text."""
+        return f"concat_ws('/', {column}, {quoted(self.partition_by) if self.partition_by else 'NULL'})"
 
     def regroup(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for writing. Spark splits large ones over several tasks."""
@@ -133,7 +173,7 @@ class Table:
         return self.log.commit(self.stage_overwrite(rows))
 
     def stage_overwrite(self, rows: DataFrame) -> list[Load]:
-        return self.stage(rows, replacing={load.partition for load in self.live_loads()})
+        return self.stage(rows, replacing={load.partition for load in self.live_folders()})
 
     def stage(self, rows: DataFrame, *, replacing: Iterable = (), evolve: bool = False) -> list[Load]:
         """Write ``rows`` as one load that supersedes the partitions ``replacing`` and adds to any others."""
@@ -149,8 +189,8 @@ class Table:
         """
         stored_schema = self.schema()
         schema = (schema or stored_schema or rows.drop("_load_id").schema).toNullable()
-        written = self._write(conform_schema(rows, struct_of(*schema, _load_id=LongType())), F.col("_load_id"))
-        now = commit_time(after=max((load.committed_at for load in self.live_loads()), default=None))
+        written = self._write(conform_schema(rows, struct_of(*schema, _load_id=LongType())), planned)
+        now = commit_time(after=max((load.committed_at for load in self._newest()), default=None))
         own_schema = schema_fields(schema)
 
         def describe(load: Load) -> Load:
@@ -171,34 +211,65 @@ class Table:
 
         With ``merge``, the loads of a partition share one folder.
         """
-        written = self._write(rows, F.lit("merged") if merge else F.col("_load_id"))
+        written = self._write(rows, loads, merge=merge)
         return [replace(_placed(load, written), revision=load.revision + 1) for load in loads]
 
-    def _write(self, rows: DataFrame, folder_key: Column) -> _Written:
-        """Write new folders, then count from their files what reached them."""
-        prefix = f"{unique_name()}-"
-        marked = rows.withColumn("write_id", F.concat(F.lit(prefix), folder_key.cast("string")))
+    def _write(self, rows: DataFrame, planned: Sequence[Load], *, merge: bool = False) -> _Written:
+        """Write new folders. The write itself tells which, so no other part of the table is even listed."""
+        prefix, observation = f"{unique_name()}-", Observation()
+        load_id, partition = F.col("_load_id"), self.partition_value()
+        expected = [(load.load_id, load.partition) for load in planned if len(planned) <= _COUNTED_IN_PASSING]
+        observed = rows.observe(
+            observation,
+            F.to_json(F.collect_set(F.struct(load_id.alias("id"), partition.alias("partition")))).alias("places"),
+            F.count("*").alias("rows"),
+            *(
+                F.count_if((load_id == own_id) & partition.eqNullSafe(own)).alias(f"rows_{number}")
+                for number, (own_id, own) in enumerate(expected)
+            ),
+        )
+        marked = observed.withColumn("write_id", F.concat(F.lit(prefix), F.lit(_MERGED) if merge else load_id))
         layout = [self.partition_by, "write_id"] if self.partition_by else ["write_id"]
         with default_settings(rows.sparkSession, _task_sizes(rows) if self.partition_by else {}):
             marked.write.mode("append").partitionBy(*layout).parquet(self.path)
 
-        folders = self._find_folders(f"{prefix}*")
-        own_folders.add(folders)
-        stored = self._read_folders(folders, marked.drop(*BOOKKEEPING.names).schema)
-        counts = stored.groupBy("_load_id", self.partition_value(), "write_id").count()
-        written = {}
-        for load_id, partition, write_id, row_count in collect_bounded(counts, "partitions"):
-            if self.partition_by and not _PLAIN_NAME.fullmatch(partition or ""):
-                raise SchemaError(f"{self.partition_by} must be a date or a plain word, not {partition!r}")
-            written[load_id, partition] = (write_id, row_count)
-        return written
-
-    def _find_folders(self, write_ids: str) -> list[str]:
-        pattern = self.folder("*", write_ids).removeprefix(f"{self.path}/")
-        return [f"{self.path}/{folder}" for folder in glob(self.spark, self.path, pattern)]
-
-    def _read_folders(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
-        stored = struct_of(*(schema or self._required_schema()), *BOOKKEEPING)
+        seen = observation.get
+        places = [(place["id"], place.get("partition")) for place in json.loads(seen["places"])]
+        write_ids = {place: f"{prefix}{_MERGED if merge else place[0]}" for place in places}
+        for _, value in write_ids:
+            if self.partition_by and not _PLAIN_NAME.fullmatch(value or ""):
+                raise SchemaError(f"{self.partition_by} must be a date or a plain word, not {value!r}")
+        own_folders.add(folders := {self.folder(value, write_id) for (_, value), write_id in write_ids.items()})
+
+        counts = {place: seen[f"rows_{number}"] for number, place in enumerate(expected)}
+        if len(write_ids) == 1:
+            counts = dict.fromkeys(write_ids, seen["rows"])
+        elif write_ids.keys() - counts.keys():
+            stored = self._read_folders(folders, marked.drop(*BOOKKEEPING.names).schema)
+            counts = {row[:2]: row[2] for row in collect_bounded(stored.groupBy(load_id, partition).count(), "folders")}
+        return {place: (write_id, counts[place]) for place, write_id in write_ids.items()}
+
+    def _newest(self, as_of: Version = None) -> list[Load]:
+        return self._checked(list(filter(None, [self.log.newest(self.name, as_of)])))
+
+    def _checked(self, loads: list[Load]) -> list[Load]:
+        if other := {load.partition_by for load in loads if load.spark_schema} - {self.partition_by}:
+            raise SchemaError(f"{self.name} is partitioned by {other.pop()}, not by {self.partition_by}")
+        return loads
+
+    def _scan_folders(self, loads: Sequence[Load], schema: StructType) -> DataFrame:
+        """All rows in the folders of ``loads``, in the types of ``schema``."""
+        filled = [load for load in loads if load.row_count]
+        if expired := sorted({load.load_id for load in filled if load.write_id is None}):
+            raise VersionError(f"the data of these loads of {self.name} has expired: {expired}")
+        parts = []
+        for stored, own in (self.by_stored_types(filled, schema) or {schema: []}).items():
+            rows = self._read_folders({self.folder(load.partition, load.write_id) for load in own}, stored)
+            parts.append(rows if stored == schema else rows.to(struct_of(*schema, *BOOKKEEPING)))
+        return reduce(DataFrame.union, parts)
+
+    def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        stored = struct_of(*schema, *BOOKKEEPING)
         if not (folders := sorted(folders)):
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in stored))
         with default_settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
@@ -207,7 +278,7 @@ class Table:
 
     def _schema_after(self, loads: Sequence[Load]) -> StructType | None:
         recorded = next((load.spark_schema for load in reversed(loads) if load.spark_schema), None)
-        return StructType.fromJson(json.loads(recorded)) if recorded else self._declared
+        return _parsed(recorded) if recorded else self._declared
 
     def _required_schema(self) -> StructType:
         if (schema := self.schema()) is None:
@@ -222,6 +293,15 @@ class ExternalTable:
     name: str
     rows: DataFrame
 
+    def read(self) -> DataFrame:
+        return self.rows
+
+    def live_loads(self, *, partitions: Iterable[date]) -> list[Load]:
+        """A load for each id that has rows on each of the load days ``partitions``. Every stored row counts."""
+        stored = self.rows.where(F.col("ingest_date").isin(list(partitions))).select("load_id", "ingest_date")
+        pairs = sorted(collect_bounded(stored.distinct(), "loads"))
+        return [Load(load_id, self.name, str(day), day) for load_id, day in pairs]
+
     def read_loads(self, loads: Sequence[Load]) -> DataFrame:
         return self.rows.where(F.col("load_id").isin(sorted({load.load_id for load in loads})))
 
@@ -249,9 +329,13 @@ class Lake:
 
     def existing_table(self, name: str, location: str | None = None) -> Table:
         """The table ``name``, partitioned as the log says it is."""
-        if not (loads := self.log.loads(name)):
+        if (newest := self.log.newest(name)) is None:
             raise VersionError(f"{name} has never been loaded")
-        return self.table(name, partition_by=loads[-1].partition_by, location=location)
+        return self.table(name, partition_by=newest.partition_by, location=location)
+
+    def source(self, table: Table) -> Source:
+        """The way in which the next layer reads ``table``."""
+        return table
 
 
 def _folder_name(table_name: str) -> str:
@@ -269,12 +353,16 @@ def _task_sizes(rows: DataFrame) -> dict[str, object]:
     return {**USE_ALL_CORES, "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}
 
 
-def _as_text(partitions: Iterable) -> set[str | None]:
-    """Partition values as the log names them. None stands for the whole of a table without partitions."""
-    return {None if value is None else str(value) for value in partitions}
+def _as_text(partitions: Iterable | None) -> set[str | None] | None:
+    """Partition values as the log names them. None among them stands for the whole of a table without partitions."""
+    return None if partitions is None else {None if value is None else str(value) for value in partitions}
+
+
+def _parsed(recorded: str) -> StructType:
+    return StructType.fromJson(json.loads(recorded))
 
 
-def _mark(load: Load) -> str:
+def mark_of(load: Load) -> str:
     """A load and partition as one text, the way ``concat_ws`` joins them."""
     return str(load.load_id) if load.partition is None else f"{load.load_id}/{load.partition}"
 
