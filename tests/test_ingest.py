@@ -1,18 +1,21 @@
 """What the bronze jobs store, report and refuse. The broken bodies are made up and corrupted on purpose."""
 
 import json
+import re
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, DAY_2, DAY_3, bag, data_files, frame, item, page, responses, rows, values
 from tierflow.errors import RefusedDataError
 from tierflow.operators.versions import REPLACE
-from tierflow.plans.ingest.bronze import ORDERS, Feed, load_bronze
+from tierflow.plans.ingest.bronze import ORDERS, Feed, load_bronze, read_deliveries
 from tierflow.plans.ingest.fixed_schema import load_conforming_records, load_text_records
 from tierflow.plans.ingest.normalize import normalize_feeds
-from tierflow.plans.ingest.relational import nest_orders
-from tierflow.schemas import ORDER_RECORD, STORED_POST
+from tierflow.plans.ingest.relational import import_orders, nest_orders
+from tierflow.plans.marts.sales import order_totals
+from tierflow.schemas import ORDER_RECORD, RESCUED, STORED_POST
 
 
 @pytest.fixture
@@ -108,12 +111,37 @@ def test_child_tables_link_to_their_parents_and_keep_every_scalar(spark, lake):
     }
 
 
-def test_an_oversized_order_is_nested_as_several_records(spark):
+def test_a_huge_order_is_imported_as_one_record_that_the_marts_can_read(spark, lake, bronze):
     heads = frame(spark, "id long, userId long", (1, 7), (2, 8), (3, 9))
-    owners = [1] * 200 + [2, 2, 4]
-    lines = frame(
-        spark, "line_key long, id long, productId long, quantity long", *((*line, 5, 1) for line in enumerate(owners))
-    )
-    sizes = nest_orders(heads, lines, record_lines=40).select("id", F.array_size("products").alias("lines"))
-    totals = sizes.groupBy("id").agg(F.count("*"), F.sum("lines"), F.max("lines") < 80)
-    assert rows(totals) == bag((1, 5, 200, True), (2, 1, 2, True), (3, 1, None, None))
+    lines = spark.range(25_002).selectExpr("if(id < 2, 2L, 1L) AS id", "5L AS productId", "1L AS quantity")
+    assert import_orders(nest_orders(heads, lines), bronze, lake.landing_zone, DAY_1).row_count == 3
+    assert rows(order_totals(read_deliveries(bronze)), "order_id", "line_count") == bag((1, 25_000), (2, 2), (3, 0))
+
+
+@pytest.mark.parametrize("value", ['"' + "x" * 20_000_001 + '"', "1" * 1200, "[" * 1100 + "]" * 1100], ids=len)
+def test_valid_json_beyond_the_parser_fails_by_name_and_cut_off_json_does_not(bronze, load, value):
+    body = f'{{"id": 1, "note": {value}}}'
+    with pytest.raises(PySparkException, match="response 1 is valid JSON"):
+        load({"body": body})
+    assert bronze.version() is None
+    assert load({"body": body[:-1]}).refused == {"invalid_json": 1}
+
+
+def test_a_load_runs_no_python_and_shuffles_no_unique_body(spark, load):
+    executions = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext.setJobDescription("a clean load")
+    load(page({"id": 1, "products": [item()]}), page({"id": 2, "tags": ["new"]}))
+    spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+
+    recent = executions.executionsList(max(executions.executionsCount() - 20, 0), 20)
+    own = (recent.apply(index) for index in range(recent.size()))
+    plans = "".join(run.physicalPlanDescription() for run in own if run.description() == "a clean load")
+    assert "parseJson" in plans and "Python" not in plans
+    assert not re.search(r"\) Exchange\nInput .*(body|document|record)#", plans)
+
+
+def test_only_a_record_with_a_mistyped_value_is_kept_as_json(bronze, load):
+    odd_one = {"id": 2, "products": [item(), {"quantity": 1.5}]}
+    assert load(page({"id": 1}, odd_one)).refused == {"mistyped products[].quantity": 1}
+    assert [text and json.loads(text) for text in values(bronze.read(), RESCUED)] == [None, odd_one]

@@ -12,7 +12,14 @@ from tierflow.errors import SchemaError
 from tierflow.functions.columns import named
 from tierflow.functions.json_values import keys_of
 from tierflow.operators.conform import check_records, leaf_types
-from tierflow.operators.inference import Shape, describe_feeds, detect_new_fields, mistyped_values, widen_columns
+from tierflow.operators.inference import (
+    Shape,
+    describe_feeds,
+    detect_new_fields,
+    mistyped_values,
+    observe_shape,
+    widen_columns,
+)
 from tierflow.operators.records import (
     explode_records,
     explode_records_with_text,
@@ -133,7 +140,19 @@ def test_new_fields_take_their_usual_type_and_known_ones_keep_theirs():
     }
     assert keys_of(widened["buyer.name"]) == ("buyer", "name")
     assert widen_columns(widened, shape) == widened
-    assert mistyped_values(widened, shape) == Counter({"id": 9, "price": 3})
+
+
+def test_kinds_are_counted_where_they_compete_and_mistyped_values_by_record(spark):
+    sent = [{"id": "1", "items": [{"n": 1}, {"n": 2}, {"n": "x"}]}, {"id": 2.0, "items": "none"}, {"items": []}]
+    records = explode_records(responses(spark, page(*sent)))
+    shape = observe_shape(records)
+    schema = widen_columns(struct_of(id=LongType()), shape)
+    assert shape.at("items", None, "n").kinds == Counter(bigint=2, string=1)
+    assert leaf_types(schema) == {"id": "bigint", "items[].n": "bigint"}
+
+    counts = mistyped_values(F.col("record"), schema, [shape])
+    assert list(counts) == [("id",), ("items",), ("items", None, "n")]
+    assert rows(records.select(*counts.values())) == bag((1, 0, 1), (1, 1, 0), (0, 0, 0))
 
 
 def test_flattening_takes_a_separator_and_keeps_case(spark):

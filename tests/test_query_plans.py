@@ -27,7 +27,9 @@ def test_silver_is_one_narrow_stage_without_python(spark, data_dir):
 
 def test_a_body_is_parsed_once_and_without_python(spark, data_dir):
     plan = plan_of(parse_records(read_responses(spark, data_dir), ORDER_RECORD))
-    assert plan.count("parseJson") == 1
+    # The second parse is of a body's outline, and is reached only for a long body that failed the first.
+    before_failure, after_failure = plan.split("octet_length")
+    assert before_failure.count("parseJson") == after_failure.count("parseJson") == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 

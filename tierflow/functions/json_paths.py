@@ -1,7 +1,8 @@
 """The field paths that occur in a JSON body.
 
-Spark expressions cannot recurse to an unknown depth, so this one step runs in Python, on Arrow batches. It
-reduces a body to a short tally, and Spark does all grouping from there.
+The reports on a feed's fields need exact counts at every depth, to which Spark expressions cannot recurse. So this one
+step runs in Python, on Arrow batches. It reduces a body to a short tally, and Spark does all grouping from there.
+Loading a feed does not use it.
 """
 
 import json
@@ -34,17 +35,12 @@ _TALLY_ARROW_TYPE = pa.list_(
 )
 
 
-def tally_paths(body: Column, *, as_steps: bool = False) -> Column:
-    """Per path and kind in a body's records: how many values there are, and how many records hold one.
-
-    Paths are written for people, as ``products[].quantity``. That is ambiguous where keys hold dots, so with
-    ``as_steps`` they are JSON arrays instead, where null stands for "element": ``["products",null,"quantity"]``.
-    """
+def tally_paths(body: Column) -> Column:
+    """Per path and kind in a body's records: how many values there are, and how many records hold one."""
 
     def label(steps: tuple, step: str | None, kind: str) -> tuple[bytes, str]:
-        path = json.dumps([*steps, step], ensure_ascii=False) if as_steps else dotted((*steps, step))
         # Half a surrogate pair is legal in JSON but not in UTF-8; it becomes "?", as it does in Spark's parser.
-        return path.encode(errors="replace"), kind
+        return dotted((*steps, step)).encode(errors="replace"), kind
 
     @F.arrow_udf(_TALLY_TYPE)
     def tally(bodies: pa.Array) -> pa.Array:

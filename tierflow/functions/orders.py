@@ -35,8 +35,8 @@ def product_count() -> Column:
 
 
 def quantity_fits(quantity: Column) -> Column:
-    """Whether a quantity can be stored in a 32-bit column, as null can."""
-    return quantity.isNull() | quantity.between(-MAX_QUANTITY - 1, MAX_QUANTITY)
+    """Whether a quantity can be stored in a 32-bit column, as null can and a fraction cannot."""
+    return quantity.isNull() | (quantity.between(-MAX_QUANTITY - 1, MAX_QUANTITY) & (quantity == F.floor(quantity)))
 
 
 def is_sale_quantity(quantity: Column) -> Column:

@@ -16,18 +16,23 @@ def has_good_status() -> Column:
     return F.col("status") < FIRST_ERROR_STATUS
 
 
-def response_problem() -> Column:
-    """The first reason why a response cannot be loaded; null if its body is a JSON object or array."""
+def body_document() -> Column:
+    """The body as a variant; null if it is not JSON."""
+    return parse_document(F.col("body"), F.concat(F.lit("the body of response "), "response_id"))
+
+
+def response_problem(document: Column) -> Column:
+    """The first reason why a response cannot be loaded; null if its parsed ``document`` is an object or array."""
     body = F.col("body")
     return (
         F.when(F.col("status").isNull(), "timeout")
         .when(~has_good_status(), "http_error")
         .when(body.isNull() | body.rlike(rf"\A{_JSON_SPACE}\z"), "empty_body")
-        .when(parse_document(body).isNull(), "invalid_json")
+        .when(document.isNull(), "invalid_json")
         .when(~body.rlike(rf"\A{_JSON_SPACE}[\[{{]"), "not_records")
     )
 
 
-def body_values() -> Column:
+def top_values(document: Column) -> Column:
     """The top-level values of a body as variants: an array's elements, or else the one document."""
-    return once(parse_document(F.col("body")), lambda value: F.coalesce(elements(value), F.array(value)))
+    return once(document, lambda value: F.coalesce(elements(value), F.array(value)))

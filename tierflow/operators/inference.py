@@ -1,24 +1,34 @@
 """Learning the structure of a feed from every one of its records.
 
-Spark counts the kinds of value at each path. Only those counts, whose number grows with the schema and not
-with the data, come back to Python, where they become column definitions.
+Spark merges the types of all records, and counts kinds where they disagree. Only that outline, which grows with the
+schema and not with the data, comes back to Python, where it becomes column definitions.
 """
 
 from __future__ import annotations
 
-import json
+import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain, count
+from itertools import chain, count, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from tierflow.functions.columns import total, translate
+from tierflow.functions.columns import count_where, total, translate
 from tierflow.functions.json_paths import dotted, tally_paths
-from tierflow.functions.json_values import SCALAR_TYPES, fitting_kinds, json_column, keys_of, type_kind
+from tierflow.functions.json_values import (
+    KIND_OF_VARIANT_TYPE,
+    SCALAR_TYPES,
+    fitting_kinds,
+    json_column,
+    keys_of,
+    kind_of,
+    type_kind,
+    values_at,
+    was_widened,
+)
 from tierflow.operators.bounded import collect_bounded
 from tierflow.operators.conform import ELEMENT, Steps, schema_paths
 
@@ -26,10 +36,12 @@ SCALAR_KINDS = tuple(SCALAR_TYPES)
 COLUMN_KINDS = (*SCALAR_KINDS, "array")
 VALUE_KINDS = (*COLUMN_KINDS, "object")
 
+_OUTLINE_TOKEN = re.compile(r">|(?:(?:`(?P<quoted>(?:[^`]|``)*)`|(?P<key>\w+)): )?(?P<type>[A-Z]+)")
 
-def response_paths(responses: DataFrame, *keep: str, as_steps: bool = False) -> DataFrame:
+
+def response_paths(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per response, ``path`` and ``kind``, with its ``value_count`` and ``record_count``."""
-    return responses.select(*keep, F.inline(tally_paths(F.col("body"), as_steps=as_steps)))
+    return responses.select(*keep, F.inline(tally_paths(F.col("body"))))
 
 
 def describe_feeds(responses: DataFrame) -> DataFrame:
@@ -68,7 +80,10 @@ def detect_new_fields(responses: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass
 class Shape:
-    """How often each kind of value was seen at one place in the records, and the places below it."""
+    """The kinds of value seen at one place in the records, and the places below it.
+
+    Kinds are counted only where several compete. Integers may go unmentioned beside other numbers.
+    """
 
     kinds: Counter = field(default_factory=Counter)
     children: dict[str | None, Shape] = field(default_factory=dict)
@@ -96,18 +111,34 @@ class Shape:
         return max(seen, key=seen.get, default=None)
 
 
-def observe_shapes(responses: DataFrame, by: str) -> dict[object, Shape]:
-    """The shape of the records for each value of the column ``by``; an empty shape for any other value."""
-    counts = response_paths(responses, by, as_steps=True).groupBy(by, "path", "kind").sum("value_count")
+def observe_shapes(records: DataFrame, by: str) -> dict[object, Shape]:
+    """The shape of each ``record`` variant, merged by the column ``by``; an empty shape for any other value.
+
+    A cleanly typed feed takes one aggregation. Each further one looks only at the places that were found mixed.
+    """
     shapes: dict[object, Shape] = defaultdict(Shape)
-    for group, path, kind, values in collect_bounded(counts, "field paths"):
-        shapes[group].at(*json.loads(path)).kinds[kind] += values
+    unclear: list[Steps] = [()]
+    while unclear:
+        places = F.posexplode(F.array(*(values_at(F.col("record"), steps) for steps in unclear)))
+        values = records.select(by, places.alias("place", "values")).select(by, "place", F.explode_outer("values"))
+        kinds = values.where(F.col("col").isNotNull()).groupBy(by, "place", kind_of(F.col("col")))
+        outlines = collect_bounded(kinds.agg(F.count("*"), F.schema_of_variant_agg("col")), "field paths")
+        mixed = set()
+        for group, place, kind, values_seen, outline in outlines:
+            for steps, own_kind in _outlined(outline, unclear[place]):
+                if own_kind is None:
+                    mixed.add(steps)
+                else:
+                    shapes[group].at(*steps).kinds.setdefault(own_kind, 1)
+            shapes[group].at(*unclear[place]).kinds[kind] = values_seen
+            mixed.discard(unclear[place])
+        unclear = list(mixed)
     return shapes
 
 
-def observe_shape(responses: DataFrame) -> Shape:
+def observe_shape(records: DataFrame) -> Shape:
     """The shape of all records together."""
-    return observe_shapes(responses.withColumn("everything", F.lit(True)), "everything")[True]
+    return observe_shapes(records.withColumn("everything", F.lit(True)), "everything")[True]
 
 
 def widen_columns(
@@ -122,13 +153,38 @@ def widen_columns(
     return _widen_fields(schema, shape.fields(nested=True), kinds, reserved)
 
 
-def mistyped_values(schema: StructType, shape: Shape) -> Counter:
-    """Per path, how many values ``schema`` cannot hold because they are of another kind."""
-    mistyped = Counter()
-    for steps, data_type in schema_paths(schema):
-        accepted = ("null", *fitting_kinds(data_type))
-        mistyped[dotted(steps)] += sum(n for kind, n in shape.at(*steps).kinds.items() if kind not in accepted)
-    return +mistyped
+def mistyped_values(record: Column, schema: StructType, shapes: Iterable[Shape]) -> dict[Steps, Column]:
+    """For each place where ``shapes`` show kinds that ``schema`` cannot hold: how many such values a record has."""
+    counts = {}
+    for (steps, fitting), shape in product(_fitting_kinds(schema), shapes):
+        if shape.at(*steps).kinds.keys() - {"null", *fitting} and steps not in counts:
+            kinds = F.transform(values_at(record, steps), kind_of)
+            counts[steps] = count_where(kinds, lambda kind: ~kind.isin("null", *fitting))
+    return counts
+
+
+def _fitting_kinds(data_type: DataType, steps: Steps = (), widened: bool = False) -> Iterator[tuple[Steps, tuple]]:
+    if steps:
+        yield steps, fitting_kinds(data_type, widened)
+    if isinstance(data_type, ArrayType):
+        yield from _fitting_kinds(data_type.elementType, (*steps, ELEMENT), widened)
+    elif isinstance(data_type, StructType):
+        for own in data_type:
+            yield from _fitting_kinds(own.dataType, (*steps, *keys_of(own)), was_widened(own))
+
+
+def _outlined(outline: str, root: Steps) -> Iterator[tuple[Steps, str | None]]:
+    """Each place in a type as ``schema_of_variant`` prints it, with its kind; None where kinds are mixed."""
+    inside: list[Steps] = []
+    for token in _OUTLINE_TOKEN.finditer(outline):
+        if token[0] == ">":
+            inside.pop()
+            continue
+        key = token["key"] if token["quoted"] is None else token["quoted"].replace("``", "`")
+        steps = (*inside[-1], key) if inside else root
+        yield steps, KIND_OF_VARIANT_TYPE.get(token["type"])
+        if token["type"] in ("ARRAY", "OBJECT"):
+            inside.append(steps)
 
 
 def _widen_fields(
@@ -138,7 +194,8 @@ def _widen_fields(
     taken = {name.lower() for name in (*known.names, *reserved)}
     for keys, shape in seen:
         if keys in fields:
-            fields[keys] = json_column(fields[keys].name, _widen_type(fields[keys].dataType, shape), keys)
+            own = fields[keys]
+            fields[keys] = StructField(own.name, _widen_type(own.dataType, shape), metadata=own.metadata)
         elif (data_type := _widen_type(None, shape, kinds)) is not None:
             names = chain([dotted(keys) or "_"], (f"{dotted(keys)}_{number}" for number in count(2)))
             name = next(name for name in names if name.lower() not in taken)

@@ -14,21 +14,39 @@ from tierflow.functions.json_values import (
     kind_of,
     member,
     members,
-    parse_document,
     read_columns,
 )
-from tierflow.functions.responses import body_values, has_good_status, response_problem
+from tierflow.functions.responses import body_document, has_good_status, response_problem, top_values
+from tierflow.operators.bounded import MAX_FILTER_VALUES
 from tierflow.operators.conform import Steps
 from tierflow.operators.inference import COLUMN_KINDS, Shape, observe_shape, widen_columns
 from tierflow.operators.nested import require_distinct_names
+from tierflow.operators.skew import join_lookup
+from tierflow.sources.files import input_bytes
 
 RECORD_KEY = ("response_id", "position")
 
+# Up to this size, shuffling all bodies costs less than looking for repeats first, and spreads them over the cores.
+SHUFFLE_ALL_BYTES = 64 * 2**20
+
 
 def distinct_responses(responses: DataFrame, feed: str | None = None) -> DataFrame:
     """Each response of ``feed``, or of all feeds, once, however often it was landed."""
     chosen = responses if feed is None else responses.where(F.col("feed") == feed)
-    return chosen.dropDuplicates(["response_id"])
+    return chosen.dropDuplicates(["response_id"]) if input_bytes(chosen) <= SHUFFLE_ALL_BYTES else drop_copies(chosen)
+
+
+def drop_copies(responses: DataFrame) -> DataFrame:
+    """Each response once. Repeats are found on the id column alone, and only their bodies are shuffled."""
+    repeated = responses.groupBy("response_id").count().where(F.col("count") > 1).select("response_id").dropna()
+    if not (ids := repeated.take(MAX_FILTER_VALUES + 1)):
+        return responses
+    if len(ids) > MAX_FILTER_VALUES:
+        single, copied = (join_lookup(responses, repeated, ["response_id"], how) for how in ("left_anti", "left_semi"))
+    else:
+        is_repeated = F.expr(f"response_id IN ({', '.join(str(own) for (own,) in ids)})").eqNullSafe(True)
+        single, copied = responses.where(~is_repeated), responses.where(is_repeated)
+    return single.unionByName(copied.dropDuplicates(["response_id"]))
 
 
 def answered_responses(responses: DataFrame, feed: str | None = None) -> DataFrame:
@@ -36,10 +54,19 @@ def answered_responses(responses: DataFrame, feed: str | None = None) -> DataFra
     return distinct_responses(responses.where(has_good_status()), feed)
 
 
+def with_document(responses: DataFrame) -> DataFrame:
+    """Add the parsed body as ``document``. The functions here use that column if it is there, instead of parsing."""
+    return responses.withColumn("document", F.when(has_good_status(), document_of(responses)))
+
+
+def document_of(responses: DataFrame) -> Column:
+    allow_repeated_keys(responses.sparkSession)
+    return F.col("document") if "document" in responses.columns else body_document()
+
+
 def with_problem(responses: DataFrame) -> DataFrame:
     """Add ``problem``: why the response cannot be loaded, or null if it can."""
-    allow_repeated_keys(responses.sparkSession)
-    return responses.withColumn("problem", response_problem())
+    return responses.withColumn("problem", response_problem(document_of(responses)))
 
 
 def explode_records(responses: DataFrame) -> DataFrame:
@@ -47,16 +74,14 @@ def explode_records(responses: DataFrame) -> DataFrame:
 
     An object body is one record, an array gives its object elements, and any other body gives none.
     """
-    allow_repeated_keys(responses.sparkSession)
-    exploded = responses.select("*", F.posexplode(body_values()).alias("position", "record"))
-    return exploded.drop("body").where(is_object(F.col("record")))
+    exploded = responses.select("*", F.posexplode(top_values(document_of(responses))).alias("position", "record"))
+    return exploded.drop("body", "document").where(is_object(F.col("record")))
 
 
 def explode_records_with_text(responses: DataFrame) -> DataFrame:
     """Like :func:`explode_records`, plus each record's own text as ``json``; a variant prints 2.0 as 2."""
-    allow_repeated_keys(responses.sparkSession)
     texts = F.coalesce(F.from_json("body", "array<string>"), F.array("body"))
-    both = F.arrays_zip(body_values().alias("record"), texts.alias("json"))
+    both = F.arrays_zip(top_values(document_of(responses)).alias("record"), texts.alias("json"))
     exploded = responses.select("*", F.posexplode(both).alias("position", "_both"))
     return exploded.select("*", "_both.*").drop("body", "_both").where(is_object(F.col("record")))
 
@@ -66,13 +91,12 @@ def unwrap_envelopes(responses: DataFrame, record_array: str, repeated: StructTy
 
     The envelope's own fields that ``repeated`` declares are copied to each of its records.
     """
-    allow_repeated_keys(responses.sparkSession)
-    envelope = F.col("_envelope")
+    envelope = F.col("document")
     return (
-        responses.withColumn("_envelope", parse_document(F.col("body")))
+        responses.withColumn("document", document_of(responses))
         .select("*", *read_columns(envelope, repeated))
         .select("*", F.posexplode(elements(member(envelope, record_array))).alias("position", "record"))
-        .drop("body", "_envelope")
+        .drop("body", "document")
         .where(is_object(F.col("record")))
     )
 
@@ -85,7 +109,7 @@ def parse_records(responses: DataFrame, schema: StructType | None = None) -> Dat
     records = explode_records(responses)
     context = [name for name in records.columns if name != "record"]
     if schema is None:
-        schema = widen_columns(StructType(), observe_shape(responses), reserved=context)
+        schema = widen_columns(StructType(), observe_shape(records), reserved=context)
     return records.select(*map(named, context), *read_columns(F.col("record"), schema))
 
 
@@ -95,7 +119,7 @@ def flatten_records(responses: DataFrame, separator: str = ".") -> DataFrame:
     Arrays stay whole and empty objects give no column. Cells are variants, so each keeps its own JSON type
     even where the records disagree.
     """
-    paths = _flat_paths(observe_shape(responses), separator)
+    paths = _flat_paths(observe_shape(explode_records(responses)), separator)
     values = (member(F.col("record"), *keys) for keys in paths.values())
     cells = (F.when(_is_cell(value), value) for value in values)
     return explode_records(responses).select(*RECORD_KEY, *cells).toDF(*RECORD_KEY, *paths)
@@ -106,7 +130,7 @@ def list_flat_cells(responses: DataFrame, separator: str = ".") -> DataFrame:
 
     The wide table is never built, so the cost follows the number of cells however many columns there are.
     """
-    shape = observe_shape(responses)
+    shape = observe_shape(explode_records(responses))
     objects = sorted({(), *(keys[:-1] for keys in _flat_paths(shape, separator).values())})
 
     def opened(keys: Steps) -> Column:

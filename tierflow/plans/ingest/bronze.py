@@ -5,27 +5,36 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from tierflow.functions.columns import named
+from tierflow.functions.columns import named, total
+from tierflow.functions.json_paths import dotted
 from tierflow.functions.json_values import json_column, read_columns
-from tierflow.operators.bounded import with_number
-from tierflow.operators.conform import ELEMENT, add_new_fields
-from tierflow.operators.inference import Shape, mistyped_values, observe_shapes, widen_columns
+from tierflow.operators.bounded import collect_bounded, with_number
+from tierflow.operators.conform import add_new_fields, with_missing_columns
+from tierflow.operators.inference import mistyped_values, observe_shapes, widen_columns
 from tierflow.operators.nested import stamp_ingest_date
-from tierflow.operators.records import RECORD_KEY, distinct_responses, explode_records, unwrap_envelopes, with_problem
+from tierflow.operators.records import (
+    RECORD_KEY,
+    drop_copies,
+    explode_records,
+    unwrap_envelopes,
+    with_document,
+    with_problem,
+)
 from tierflow.operators.versions import APPEND
 from tierflow.plans.refusals import report_refused
-from tierflow.schemas import ORDER_RECORD, struct_of
-from tierflow.sources.landing import land_responses
+from tierflow.schemas import ORDER_RECORD, RESCUED, struct_of
+from tierflow.sources.landing import land_once
 from tierflow.sources.load_log import Load, LoadReport, new_load_id, schema_fields
+from tierflow.sources.scratch import cached
 from tierflow.sources.tables import BOOKKEEPING, Table
 
 # Where a row came from. No field of a record can take the place of these columns.
 _ORIGIN = struct_of(response_id=LongType(), position=IntegerType(), ingest_date=DateType())
-_RESERVED = (*_ORIGIN.names, *BOOKKEEPING.names, "row_id", "load_id", "_metadata")
+_RESERVED = (*_ORIGIN.names, *BOOKKEEPING.names, RESCUED, "row_id", "load_id", "_metadata")
 
 
 @dataclass(frozen=True)
@@ -45,16 +54,13 @@ class Feed:
     @property
     def table_schema(self) -> StructType:
         """The columns that the feed's bronze table has before any is discovered."""
-        return struct_of(*_ORIGIN, *self.envelope, *self.declared)
+        return struct_of(*_ORIGIN, *self.envelope, *self.declared, **{RESCUED: StringType()})
 
     def records(self, responses: DataFrame) -> DataFrame:
         if self.record_array is None:
             return explode_records(responses)
         return unwrap_envelopes(responses, self.record_array, self.envelope)
 
-    def record_shape(self, body_shape: Shape) -> Shape:
-        return body_shape if self.record_array is None else body_shape.at(self.record_array, ELEMENT)
-
 
 ORDERS = Feed(
     "orders",
@@ -81,7 +87,7 @@ def load_bronze(
     responses: DataFrame,
     feed: Feed,
     bronze: Table,
-    landing_zone: str,
+    landing_zone: str | None,
     *,
     run_dates: Collection[date] | None = None,
     mode: str = APPEND,
@@ -90,23 +96,28 @@ def load_bronze(
     """Land a feed's responses and store their records, flattened, as one load per run date.
 
     By default every run date among the responses is loaded. Unusable responses are skipped and mistyped values
-    stored as null; the report counts both, and the landing zone keeps the originals. With ``strict`` either
-    fails the job instead, before anything is committed.
+    stored as null, with their record's JSON in ``rescued_record``; the report counts both. With ``strict`` either
+    fails the job instead, before anything is committed. Each body is parsed once, in the JVM.
 
     A day with nothing but unusable responses gets no load: an outage must not replace what is stored for the day,
-    nor count as the day being done.
+    nor count as the day being done. Without a ``landing_zone``, the responses are taken to be stored safely already.
     """
     if run_dates is not None:
         responses = responses.where(F.col("run_date").isin(list(run_dates)))
-    landing = land_responses(with_problem(distinct_responses(responses, feed.name)), landing_zone)
-    report_refused(bronze.name, "unusable responses", landing.problems, strict)
-
-    days = sorted(landing.run_dates if run_dates is None else set(run_dates) - landing.failed_dates)
-    staged, mistyped = stage_records(landing.usable, feed, bronze, days, mode)
+    distinct = drop_copies(responses.where(F.col("feed") == feed.name))
+    landed = distinct if landing_zone is None else land_once(distinct, landing_zone)
+    with cached(with_problem(with_document(landed)).select("response_id", "run_date", "problem", "document")) as parsed:
+        tally = collect_bounded(parsed.groupBy("run_date", "problem").count(), "run dates")
+        problems = sum((Counter({problem: count}) for _, problem, count in tally if problem), Counter())
+        report_refused(bronze.name, "unusable responses", problems, strict)
+
+        days = {day for day, problem, _ in tally if problem is None}
+        days |= set(run_dates or ()) - {day for day, _, _ in tally}
+        staged, mistyped = stage_records(parsed.where(F.col("problem").isNull()), feed, bronze, sorted(days), mode)
     report_refused(bronze.name, "mistyped values", mistyped, strict)
 
     bronze.log.commit(staged)
-    return LoadReport(staged, {**landing.problems, **{f"mistyped {path}": n for path, n in mistyped.items()}})
+    return LoadReport(staged, {**problems, **{f"mistyped {path}": n for path, n in mistyped.items()}})
 
 
 def stage_records(
@@ -122,30 +133,36 @@ def stage_records(
     schema = add_new_fields(bronze.schema() or StructType(), feed.table_schema)
     payload = StructType([column for column in schema if column.name not in reserved])
 
-    shapes = observe_shapes(responses, "run_date")
-    planned, mistyped = {}, Counter()
+    records = stamp_ingest_date(feed.records(responses), F.col("run_date"))
+    shapes, planned = observe_shapes(records, "run_date"), {}
     for day in days:
-        shape = feed.record_shape(shapes[day])
         # The run date replaces a record's own field of this name.
-        shape.at("ingest_date").kinds.clear()
-        payload = widen_columns(payload, shape, reserved)
+        shapes[day].at("ingest_date").kinds.clear()
+        payload = widen_columns(payload, shapes[day], reserved)
         schema = add_new_fields(schema, payload)
-        mistyped += mistyped_values(payload, shape)
         planned[day] = Load(new_load_id(), bronze.name, str(day), mode=mode, **schema_fields(schema))
 
-    records = stamp_ingest_date(feed.records(responses), F.col("run_date"))
-    rows = records.select(*map(named, context.names), *read_columns(F.col("record"), payload))
+    record, observation = F.col("record"), Observation()
+    misfits = mistyped_values(record, payload, shapes.values())
+    columns = [*map(named, context.names), *read_columns(record, payload)]
+    if misfits:
+        sums = (total(F.col("_misfits")[index]).alias(str(index)) for index in range(len(misfits)))
+        records = records.withColumn("_misfits", F.array(*misfits.values())).observe(observation, *sums)
+        columns.append(F.when(F.array_max("_misfits") > 0, F.to_json(record)).alias(RESCUED))
+
+    rows = records.select(*columns)
     rows = with_number(rows, "_load_id", "ingest_date", {day: load.load_id for day, load in planned.items()})
     loads = list(planned.values()) or [Load(new_load_id(), bronze.name)]
-    return bronze.stage_loads(rows, loads, schema), mistyped
+    staged = bronze.stage_loads(rows, loads, schema)
+    return staged, +Counter({dotted(steps): observation.get[str(index)] for index, steps in enumerate(misfits)})
 
 
 def read_deliveries(bronze: Table, loads: Sequence[Load] | None = None) -> DataFrame:
     """A bronze table, or some of its ``loads``, as the jobs on orders take it: with ``load_id`` and ``row_id``.
 
     Those jobs only ever compare row ids, the greater being the later delivery. Here it is a struct that sorts by load
-    day first, so that rerunning an old day does not undo the edits of later ones.
+    day first, so that rerunning an old day does not undo the edits of later ones. Fields that the table lacks are null.
     """
-    rows = bronze.read_loads(bronze.live_loads() if loads is None else loads)
+    rows = with_missing_columns(bronze.read_loads(bronze.live_loads() if loads is None else loads), ORDER_RECORD)
     place = [name for name in ("ingest_date", "load_id", "row_id", *RECORD_KEY) if name in rows.columns]
     return rows.withColumn("row_id", F.struct(*place))

@@ -2,15 +2,18 @@
 
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.errors import RefusedDataError
-from tierflow.functions.json_values import allow_repeated_keys, parse_document
-from tierflow.functions.responses import has_good_status
-from tierflow.sources.files import unique_name
+from tierflow.functions.responses import has_good_status, response_problem
+from tierflow.operators.records import document_of
+from tierflow.operators.skew import number_rows
 from tierflow.sources.http import Transport
+from tierflow.sources.landing import land_responses, landed_responses
+from tierflow.sources.load_log import new_load_id
 
 RETRIES = 2
 
@@ -34,33 +37,41 @@ def fetch_json(
     *,
     retries: int = RETRIES,
     pause_seconds: float = 0.0,
+    records_only: bool = False,
     strict: bool = False,
 ) -> Fetched:
     """Call the ``url`` of each request until it answers with JSON, at most ``1 + retries`` times.
 
     Each attempt is one Spark job over the requests that have failed so far, and its answers are landed before
     anything looks at them. The pause between attempts doubles each time. With ``strict``, a missing URL or a
-    request that never succeeds is an error.
+    request that never succeeds is an error. With ``records_only``, nothing but an object or an array is a success.
+
+    Every call gets a ``response_id`` of its own, which rises with time and then with the request's id. If ``requests``
+    have an ``attempt``, it says how many calls were made before.
     """
     spark = requests.sparkSession
     has_url = F.col("url").isNotNull() & (F.col("url") != "")
     if strict and not requests.where(~has_url).isEmpty():
         raise RefusedDataError("a request has no URL")
 
-    folder = f"{landing_zone}/{unique_name()}"
-    pending = requests.where(has_url)
+    zone, succeeded = landed_responses(spark, landing_zone), []
+    pending = number_rows(requests.where(has_url), ["request_id"]).withColumnRenamed("place", "response_id")
+    pending = pending.drop("places").withColumns({} if "attempt" in requests.columns else {"attempt": F.lit(0)})
+    first_id = 0
     for attempt in range(1, retries + 2):
-        answered = _with_outcome(transport(pending.withColumn("attempt", F.lit(attempt))))
-        answered.write.mode("append").partitionBy("attempt").parquet(folder)
-        calls = spark.read.schema(answered.schema).parquet(folder)
-        pending = calls.where((F.col("attempt") == attempt) & (F.col("outcome") != "ok")).select(requests.columns)
+        # The ids of one attempt count on from the clock in nanoseconds, which outruns any number of calls.
+        earlier_id, first_id = first_id, 1000 * new_load_id()
+        renewed = {"attempt": F.col("attempt") + 1, "response_id": F.col("response_id") + (first_id - earlier_id)}
+        calls = land_responses(_with_outcome(transport(pending.withColumns(renewed)), records_only), zone)
+        pending = calls.where(F.col("outcome") != "ok").select(pending.columns)
         if attempt > retries or pending.isEmpty():
             break
+        succeeded.append(calls.where(F.col("outcome") == "ok"))
         time.sleep(pause_seconds * 2 ** (attempt - 1))
     if strict and (failed := pending.count()):
-        raise RefusedDataError(f"{failed} requests still failed after {attempt} attempts; see {folder}")
+        raise RefusedDataError(f"{failed} requests still failed after {attempt} attempts; see {landing_zone}")
 
-    last_calls = calls.where((F.col("outcome") == "ok") | (F.col("attempt") == attempt))
+    last_calls = reduce(DataFrame.union, succeeded, calls)
     called = last_calls.select(
         "request_id",
         F.col("attempt").alias("attempts"),
@@ -72,17 +83,17 @@ def fetch_json(
         "request_id", F.lit(0).alias("attempts"), F.lit("missing_url").alias("outcome")
     )
     return Fetched(
-        responses=last_calls.withColumn("response_id", F.col("request_id")).drop("outcome"),
+        responses=last_calls.drop("outcome"),
         outcomes=called.unionByName(uncalled, allowMissingColumns=True),
     )
 
 
-def _with_outcome(calls: DataFrame) -> DataFrame:
-    allow_repeated_keys(calls.sparkSession)
+def _with_outcome(calls: DataFrame, records_only: bool) -> DataFrame:
+    document = document_of(calls)
     outcome = (
         F.when(F.col("status").isNull(), "timeout")
         .when(~has_good_status(), "http_error")
-        .when(parse_document(F.col("body")).isNull(), "bad_json")
+        .when(response_problem(document).isNotNull() if records_only else document.isNull(), "bad_json")
         .otherwise("ok")
     )
     return calls.withColumn("outcome", outcome)

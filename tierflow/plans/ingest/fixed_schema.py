@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierflow.functions.json_values import is_scalar_of, member, members, read_columns
-from tierflow.functions.responses import body_values
+from tierflow.functions.responses import top_values
+from tierflow.operators.bounded import collect_bounded
 from tierflow.operators.conform import check_records
 from tierflow.operators.nested import stamp_ingest_date
 from tierflow.operators.records import (
@@ -14,10 +15,11 @@ from tierflow.operators.records import (
     distinct_responses,
     explode_records,
     explode_records_with_text,
+    with_document,
     with_problem,
 )
 from tierflow.plans.refusals import report_refused
-from tierflow.sources.landing import land_responses
+from tierflow.sources.landing import land_once
 from tierflow.sources.load_log import LoadReport
 from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Table
@@ -42,14 +44,16 @@ def load_text_records(
     def record_fits(record: Column) -> Column:
         return F.coalesce(F.forall(F.map_entries(members(record)), field_fits), F.lit(False))
 
-    problem = F.coalesce("problem", F.when(~F.forall(body_values(), record_fits), "schema_mismatch"))
-    checked = with_problem(distinct_responses(responses, feed)).withColumn("problem", problem)
-    landing = land_responses(checked, landing_zone)
-    report_refused(table.name, "refused responses", landing.problems, strict)
+    mismatch = F.when(~F.forall(top_values(F.col("document")), record_fits), "schema_mismatch")
+    checked = with_problem(with_document(distinct_responses(responses, feed)))
+    checked = checked.withColumn("problem", F.coalesce("problem", mismatch)).drop("document")
+    landed = land_once(checked, landing_zone)
+    problems = dict(collect_bounded(landed.dropna(subset="problem").groupBy("problem").count(), "problems"))
+    report_refused(table.name, "refused responses", problems, strict)
 
-    records = stamp_ingest_date(explode_records(landing.usable), F.col("run_date"))
+    records = stamp_ingest_date(explode_records(landed.where(F.col("problem").isNull())), F.col("run_date"))
     texts = (member(F.col("record"), name).cast("string").alias(name) for name in names)
-    return LoadReport(table.append(records.select(*texts, "ingest_date")).loads, landing.problems)
+    return LoadReport(table.append(records.select(*texts, "ingest_date")).loads, problems)
 
 
 def load_conforming_records(

@@ -41,10 +41,10 @@ def normalize_feeds(responses: DataFrame, lake: Lake) -> list[LinkedTable]:
     The root is named as the feed and a child by its path, as in ``orders.parcels[].scans[]``. Bodies are
     parsed once; every table is then cut from the stored records without a shuffle.
     """
-    answered = materialize(answered_responses(responses).select("feed", "response_id", "body"), "responses")
-    shapes = observe_shapes(answered, "feed")
+    answered = answered_responses(responses).select("feed", "response_id", "body")
     row_key = F.concat_ws("/", *RECORD_KEY).alias("row_key")
     records = materialize(explode_records(answered).select("feed", row_key, "record"), "records")
+    shapes = observe_shapes(records, "feed")
 
     parts = [
         part

@@ -6,38 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.nested import stamp_ingest_date
-from tierflow.operators.skew import join_lookup
 from tierflow.sources.files import unique_name
 from tierflow.sources.load_log import LoadReport
-from tierflow.sources.scratch import materialize
 from tierflow.sources.tables import Table
 
-RECORD_LINES = 10_000
 
+def nest_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One API-shaped record for each of the ``orders`` (``id``, and any other fields), with all of its ``lines``.
 
-def nest_orders(orders: DataFrame, lines: DataFrame, record_lines: int = RECORD_LINES) -> DataFrame:
-    """API-shaped records from ``orders`` (``id``, and any other fields) and their ``lines``.
-
-    Lines have ``id``, ``productId``, ``quantity`` and a ``line_key`` that tells equal lines apart. An order
-    with more than ``record_lines`` lines would be too large for one task and one row, so it becomes several
-    records with the same id, which share its lines about evenly.
+    Lines have ``id``, ``productId`` and ``quantity``. Each task gathers the lines that it reads, so even a huge order
+    is shuffled as a few partial lists.
     """
-    sizes = lines.groupBy("id").agg(F.ceil(F.count("*") / record_lines).alias("parts"))
-    oversized = materialize(sizes.where(F.col("parts") > 1), "oversized-orders")
-    part = F.pmod(F.xxhash64("line_key"), F.coalesce("parts", F.lit(1)))
-    baskets = (
-        join_lookup(lines, oversized, ["id"])
-        .groupBy("id", part.alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("productId", "quantity"))).alias("products"))
-    )
-    every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-    heads = orders.join(oversized, "id", "left").withColumn("part", every_part)
-    return heads.join(baskets, ["id", "part"], "left").drop("part", "parts")
+    products = F.sort_array(F.collect_list(F.struct("productId", "quantity")))
+    return orders.join(lines.groupBy("id").agg(products.alias("products")), "id", "left")
 
 
 def import_orders(records: DataFrame, bronze: Table, landing_zone: str, run_date: date) -> LoadReport:
     """Land ``records`` as JSON files, as if the API had sent them, and append those files to ``bronze``."""
-    folder = f"{landing_zone}/{unique_name()}"
+    folder = f"{landing_zone}/_imports/{unique_name()}"
     records.write.json(folder)
     landed = records.sparkSession.read.schema(records.schema).json(folder, mode="FAILFAST")
     return bronze.append(stamp_ingest_date(landed, run_date), evolve=True)

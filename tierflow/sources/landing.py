@@ -1,46 +1,29 @@
 """The landing zone, where raw response bodies are kept exactly as they arrived."""
 
-from collections import Counter
-from dataclasses import dataclass
-from datetime import date
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from tierflow.schemas import RESPONSE
+from tierflow.sources.files import is_read_from
+from tierflow.sources.load_log import LoadLog
+from tierflow.sources.tables import Table
 
-from tierflow.operators.bounded import collect_bounded
-from tierflow.session import USE_ALL_CORES, default_settings
-from tierflow.sources.files import unique_name
 
+def landed_responses(spark: SparkSession, landing_zone: str) -> Table:
+    """The zone as a table by run date. It has a log of its own, so it can lie apart from any lake."""
+    return Table(LoadLog(spark, f"{landing_zone}/_log"), "landed_responses", landing_zone, RESPONSE, "run_date")
 
-@dataclass(frozen=True)
-class Landing:
-    """One landing's ``usable`` responses and their ``run_dates``, and how many others had each problem.
-
-    ``failed_dates`` are the run dates on which every response had one.
-    """
-
-    usable: DataFrame
-    run_dates: set[date]
-    failed_dates: set[date]
-    problems: Counter
 
-
-def land_responses(responses: DataFrame, landing_zone: str) -> Landing:
-    """Write ``responses``, each with its ``problem`` if it has one, to a new folder and read them from there.
+def land_responses(responses: DataFrame, zone: Table) -> DataFrame:
+    """Add ``responses`` to the ``zone`` and read them from there.
 
     Later steps, and retries of their tasks, then see the same bodies without going back to the source. The
     files are laid out by run date, so writing bronze from them needs no shuffle.
     """
-    folder = f"{landing_zone}/{unique_name()}"
-    with default_settings(responses.sparkSession, USE_ALL_CORES):
-        responses.write.partitionBy("run_date").parquet(folder)
-    landed = responses.sparkSession.read.schema(responses.schema).parquet(folder)
-
-    tally = collect_bounded(landed.groupBy("run_date", "problem").count(), "run dates")
-    problems = Counter()
-    for _, problem, count in tally:
-        if problem is not None:
-            problems[problem] += count
-    run_dates = {row.run_date for row in tally if row.problem is None}
-    failed_dates = {row.run_date for row in tally} - run_dates
-    return Landing(landed.where(F.col("problem").isNull()), run_dates, failed_dates, problems)
+    return zone.read_loads(zone.append(responses, evolve=True).loads).select(responses.columns)
+
+
+def land_once(responses: DataFrame, landing_zone: str) -> DataFrame:
+    """:func:`land_responses`, unless they are read from the zone already, as those of a fetch are."""
+    if is_read_from(responses, landing_zone):
+        return responses
+    return land_responses(responses, landed_responses(responses.sparkSession, landing_zone))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.functions.orders import UNIT_PRICE
 from tierflow.operators.bounded import distinct_values
-from tierflow.operators.records import distinct_responses, with_problem
+from tierflow.operators.records import distinct_responses, with_document, with_problem
 from tierflow.plans.ingest.bronze import ORDERS, Feed, stage_records
 from tierflow.plans.layers.gold import DEVELOPMENT, publish_pending
 from tierflow.plans.layers.silver import silver_table, stage_silver
@@ -53,7 +53,7 @@ def start_bronze(
             if table.version() is not None:
                 seen = table.read(partitions=days).select("response_id").distinct()
                 unseen = unseen.join(seen, "response_id", "left_anti")
-        with cached(with_problem(unseen)) as checked:
+        with cached(with_problem(with_document(unseen))) as checked:
             records, mistyped = stage_records(checked.where(F.col("problem").isNull()), feed, bronze, days)
             report_refused(bronze.name, "mistyped values", mistyped)
             return [*records, *quarantine.stage(quarantine.regroup(unusable_responses(checked)))]
