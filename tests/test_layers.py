@@ -5,16 +5,25 @@ from pathlib import Path
 import pytest
 
 from tests.builders import BAR_CODE, DAY_1, DAY_2, DAY_3, bag, data_files, item, orders, page, responses, rows, values
-from tierflow.errors import RefusedDataError
+from tierflow.errors import RefusedDataError, TierflowError
 from tierflow.plans.history import load_lineage
 from tierflow.plans.layers.daily import gold_table, run_days
-from tierflow.plans.layers.gold import MARKED_LINE, PublishReport, publish_pending, publish_silver, read_published
+from tierflow.plans.layers.gold import (
+    MARKED_LINE,
+    PublishReport,
+    publish_pending,
+    publish_silver,
+    read_published,
+    sync_warehouse,
+)
 from tierflow.plans.layers.incremental import stage_pending
 from tierflow.plans.layers.silver import backfill_silver, build_silver, load_pending, repair_silver, silver_table
+from tierflow.plans.quality.loads import reconcile_layers
+from tierflow.queries.stand_in_warehouse import stand_in_warehouse
 from tierflow.queries.workspace import folder_warehouse
 from tierflow.schemas import BRONZE_ORDERS, GOLD_ORDERS, ORDER_LINE, SILVER_ORDERS
 from tierflow.sources.load_log import LoadLog
-from tierflow.sources.tables import Lake
+from tierflow.sources.tables import ExternalTable, Lake
 from tierflow.sources.warehouse import Warehouse
 
 
@@ -97,21 +106,34 @@ def test_a_backfill_replaces_only_its_days(spark, silver):
     stored = orders(spark, *({"ingest_date": day} for day in (DAY_1, DAY_2, DAY_3)))
     before = build_silver(stored, silver).version
     files = data_files(silver, DAY_1)
-    backfill_silver(stored.where("id < 3"), silver, DAY_2, DAY_3, unit_price=12.5)
+    backfill_silver(ExternalTable(BRONZE_ORDERS, stored.where("id < 3")), silver, DAY_2, DAY_3, unit_price=12.5)
 
     assert rows(silver.read(), "ingest_date", "total_amount") == bag((DAY_1, 10.0), (DAY_2, 12.5))
     assert data_files(silver, DAY_1) == files
     assert values(silver.read(as_of=before), "total_amount") == [10.0] * 3
 
 
+def test_a_backfill_keeps_lineage_and_settles_only_the_pending_loads_of_its_days(spark, lake, bronze, silver):
+    bronze.append(orders(spark, {"id": 1}, {"id": 2}))
+    load_pending(bronze, silver)
+    backfill_silver(bronze, silver, DAY_1, DAY_1, unit_price=3)
+    assert values(reconcile_layers(lake.log.read(), bronze.read_loads(bronze.all_loads())), "silver_lines") == [2]
+
+    bronze.append(orders(spark, {"id": 3}, {"id": 4, "ingest_date": DAY_2}))
+    backfill_silver(bronze, silver, DAY_1, DAY_1, unit_price=4)
+    load_pending(bronze, silver)
+    assert rows(silver.read(), "order_id", "total_amount") == bag(("1", 4.0), ("2", 4.0), ("3", 4.0), ("4", 10.0))
+
+
 def test_repair_keeps_true_repeats_and_a_second_one_does_nothing(spark, silver):
     stored = orders(spark, {"products": [item(), item()]}, {"ingest_date": DAY_2}, {"ingest_date": DAY_3})
     build_silver(stored.where("id = 1"), silver)
     build_silver(stored.where("id < 3").union(orders(spark, {"id": 99, "ingest_date": DAY_3})), silver)
 
-    assert {load.ingest_date for load in repair_silver(stored, silver).loads} == {DAY_1, DAY_3}
+    source = ExternalTable(BRONZE_ORDERS, stored)
+    assert {load.ingest_date for load in repair_silver(source, silver).loads} == {DAY_1, DAY_3}
     assert values(silver.read(), "order_id") == ["1", "1", "2", "3"]
-    assert repair_silver(stored, silver).version is None
+    assert repair_silver(source, silver).version is None
 
 
 def test_only_production_publishes_but_every_run_names_the_version(spark, lake, silver, caplog):
@@ -157,7 +179,51 @@ def test_gold_catches_up_once_the_environment_is_production(spark, lake):
     warehouse = folder_warehouse(lake)
     assert run_days(fetched(spark, 1), lake, warehouse=warehouse).versions[GOLD_ORDERS] is None
     run_days(fetched(spark, 1), lake, environment="prod", warehouse=warehouse)
-    run_days(fetched(spark, 2), lake, environment="prod", warehouse=warehouse, rerun=True)
+    assert values(warehouse.read(spark, ORDER_LINE), "order_id") == ["1"]
+
+
+@pytest.mark.parametrize("target", ["folder", "append_only", "replaceable"])
+def test_reruns_never_double_the_lines_in_a_warehouse(spark, lake, silver, target):
+    replaceable = target == "replaceable"
+    connector = stand_in_warehouse(spark, f"{lake.root}/account", replaceable=replaceable)
+    warehouse = folder_warehouse(lake) if target == "folder" else connector
+
+    def after_run_with(*ids):
+        report = run_days(fetched(spark, *ids), lake, environment="prod", warehouse=warehouse, rerun=True)
+        plain = spark.read.format(warehouse.format).options(**warehouse.options).load()
+        return values(plain, "order_id"), report.loaded[GOLD_ORDERS].refused
+
+    assert after_run_with(1) == after_run_with(1) == (["1"], {})
+    assert after_run_with(1, 1, 2) == (["1", "1", "2"], {})
+    assert after_run_with(3) == ((["3"], {}) if replaceable else (["1", "1", "2"], {"days": 1}))
+    again = sync_warehouse(silver, warehouse, lake.log, "prod")
+    assert (again.action, again.lines_sent) == ({} if replaceable else {DAY_1: "refused"}, {})
+    assert again.silver_version == silver.version()
+
+
+def test_a_sync_that_broke_off_is_completed_and_a_refused_day_holds_up_no_other(spark, lake, silver):
+    build_silver(orders(spark, {"products": [item(), item(), None]}), silver)
+    warehouse = folder_warehouse(lake)
+    with pytest.raises(OSError):
+        sync_warehouse(silver, BreakingWarehouse(warehouse.format, warehouse.options), lake.log, "prod")
+    assert sync_warehouse(silver, warehouse, lake.log, "prod").lines_sent == {DAY_1: 2}
+    assert rows(warehouse.read(spark, ORDER_LINE)) == rows(silver.read())
+
+    build_silver(orders(spark, {"id": 8}, {"id": 9, "ingest_date": DAY_2}), silver, replacing=[DAY_1])
+    assert sync_warehouse(silver, warehouse, lake.log, "prod").action == {DAY_1: "refused", DAY_2: "appended"}
+    assert sync_warehouse(silver, warehouse, lake.log, "prod").action == {DAY_1: "refused"}
+
+
+def test_a_folder_cannot_be_declared_replaceable():
+    with pytest.raises(TierflowError, match="cannot replace"):
+        Warehouse("parquet", {"path": "gold"}, replace_option="replaceWhere")
+
+
+def test_marked_lines_of_a_replaced_day_can_be_left_out(spark, lake, silver):
+    warehouse = folder_warehouse(lake)
+    for order_id in (1, 2):
+        build_silver(orders(spark, {"id": order_id}), silver, replacing=[DAY_1])
+        publish_pending(silver, warehouse, lake.log, "prod")
     assert values(read_published(warehouse, lake.log), "order_id") == ["2"]
 
 

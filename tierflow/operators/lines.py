@@ -1,4 +1,4 @@
-"""From orders to order lines. Nothing here shuffles."""
+"""From orders to order lines. No line is shuffled here."""
 
 from collections.abc import Sequence
 
@@ -43,6 +43,28 @@ def order_lines(orders: DataFrame, unit_price: float = UNIT_PRICE, keep: Sequenc
     return as_lines(order_items(orders, keep), unit_price, keep)
 
 
+def compare_days(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """Per load day, how many lines are ``wanted`` and ``held``, and whether one side ``differs`` from the other.
+
+    That is told from a sum of hashes, which takes one scan of each side and shuffles only the totals.
+    """
+    checksum = F.xxhash64(*wanted.columns, *map(F.isnull, wanted.columns)).cast("decimal(38, 0)")
+
+    def signed(lines: DataFrame, sign: int) -> DataFrame:
+        return lines.select("ingest_date", F.lit(sign).alias("sign"), (checksum * sign).alias("checksum"))
+
+    return (
+        signed(wanted, 1)
+        .union(signed(held, -1))
+        .groupBy("ingest_date")
+        .agg(
+            F.count_if(F.col("sign") > 0).alias("wanted"),
+            F.count_if(F.col("sign") < 0).alias("held"),
+            ((F.sum("sign") != 0) | (F.sum("checksum") != 0)).alias("differs"),
+        )
+    )
+
+
 def refused_items(orders: DataFrame) -> DataFrame:
     """The order items that :func:`order_lines` leaves out."""
     return order_items(orders).where(~quantity_fits(F.col("quantity")))

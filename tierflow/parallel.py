@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tierflow.session import make_active
+
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
@@ -14,7 +16,12 @@ MAX_CONCURRENT_JOBS = 6
 
 def in_parallel(actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """The results of ``actions`` in order. They inherit the caller's job group, so cancelling it stops them."""
-    inherit = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
+
+    def run(action: Callable[[], Result]) -> Result:
+        make_active(spark)
+        return action()
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
         return [future.result() for future in futures]

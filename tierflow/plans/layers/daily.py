@@ -13,7 +13,7 @@ from tierflow.functions.orders import UNIT_PRICE
 from tierflow.operators.bounded import distinct_values
 from tierflow.operators.versions import REPLACE
 from tierflow.plans.ingest.bronze import ORDERS, load_bronze
-from tierflow.plans.layers.gold import DEVELOPMENT, may_publish, publish_pending
+from tierflow.plans.layers.gold import DEVELOPMENT, may_publish, sync_warehouse
 from tierflow.plans.layers.incremental import stage_pending
 from tierflow.plans.layers.silver import load_pending, silver_table
 from tierflow.schemas import BRONZE_ORDERS, GOLD_ORDERS, ORDER_LINE
@@ -56,32 +56,50 @@ def run_days(
     so after a stop the same call picks up at the first layer that is missing. Days that bronze already has
     are skipped unless ``rerun`` is set, in which case they are replaced in every layer.
 
-    Gold is written in production only: to ``warehouse`` if one is given, else to a table in the lake.
+    Gold is written in production only: to ``warehouse`` if one is given, else to a table in the lake. A rerun
+    never doubles a warehouse's lines; see :func:`~tierflow.plans.layers.gold.sync_warehouse`.
     """
-    bronze, silver, gold = lake.table(BRONZE_ORDERS), silver_table(lake), warehouse or gold_table(lake)
+    bronze = lake.table(BRONZE_ORDERS)
     if run_dates is None:
         run_dates = distinct_values(responses.where(F.col("feed") == ORDERS.name), "run_date", "run dates")
 
     def to_bronze() -> LoadReport:
-        done = set() if rerun else {load.ingest_date for load in bronze.live_loads()}
+        done = set() if rerun else {load.ingest_date for load in bronze.live_folders(run_dates)}
         days = set(run_dates) - done
         if not days and bronze.version() is not None:
             return LoadReport()
         return load_bronze(responses, ORDERS, bronze, lake.landing_zone, run_dates=days, mode=REPLACE, strict=strict)
 
+    first = _with_retries(bronze.name, to_bronze, retries)
+    later = carry_on(lake, environment, warehouse=warehouse, unit_price=unit_price, retries=retries, strict=strict)
+    versions = {bronze.name: first.version or bronze.version(), **later.versions}
+    logger.info("versions after the run: %s", versions)
+    return RunReport({bronze.name: first, **later.loaded}, versions)
+
+
+def carry_on(
+    lake: Lake,
+    environment: str | None = DEVELOPMENT,
+    *,
+    warehouse: Warehouse | None = None,
+    unit_price: float = UNIT_PRICE,
+    retries: int = LAYER_RETRIES,
+    strict: bool = False,
+) -> RunReport:
+    """Take whatever bronze has committed on to silver, and in production from there to gold."""
+    bronze, silver, gold = lake.table(BRONZE_ORDERS), silver_table(lake), warehouse or gold_table(lake)
+
     def to_silver() -> LoadReport:
-        return load_pending(bronze, silver, unit_price=unit_price, strict=strict)
+        return load_pending(lake.source(bronze), silver, unit_price=unit_price, strict=strict)
 
     def to_gold() -> LoadReport:
         if warehouse is not None:
-            return publish_pending(silver, warehouse, lake.log, environment)
-        return lake.log.commit(stage_pending(silver, gold) if may_publish(gold.name, environment) else [])
+            return sync_warehouse(lake.source(silver), warehouse, lake.log, environment).logged
+        return lake.log.commit(stage_pending(lake.source(silver), gold) if may_publish(gold.name, environment) else [])
 
-    layers = {bronze.name: to_bronze, silver.name: to_silver, gold.name: to_gold}
+    layers = {silver.name: to_silver, gold.name: to_gold}
     loaded = {name: _with_retries(name, load, retries) for name, load in layers.items()}
-    versions = {name: loaded[name].version or LoadReport(lake.log.live(name)).version for name in layers}
-    logger.info("versions after the run: %s", versions)
-    return RunReport(loaded, versions)
+    return RunReport(loaded, {name: loaded[name].version or lake.log.version(name) for name in layers})
 
 
 def _with_retries(table_name: str, load: Callable[[], LoadReport], retries: int) -> LoadReport:

@@ -1,24 +1,22 @@
 """Publishing silver, unchanged, to a warehouse. Only production writes there."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
+from tierflow.functions.columns import is_one_of, total
+from tierflow.operators.bounded import collect_bounded, distinct_values
+from tierflow.operators.lines import compare_days
+from tierflow.operators.versions import live_loads, loads_of, with_read_by
 from tierflow.schemas import ORDER_LINE, SILVER_ORDERS, struct_of
-from tierflow.sources.load_log import (
-    Load,
-    LoadLog,
-    LoadReport,
-    commit_time,
-    new_ids_for,
-    schema_fields,
-    without_superseded,
-)
-from tierflow.sources.tables import ExternalTable, Table
+from tierflow.sources.load_log import Load, LoadLog, LoadReport, commit_time, new_ids_for, schema_fields
+from tierflow.sources.scratch import Scratch
+from tierflow.sources.tables import Source, Table
 from tierflow.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,6 +36,16 @@ class PublishReport:
     published: bool
 
 
+@dataclass(frozen=True)
+class SyncReport:
+    """Which version of silver was offered, the ``action`` and ``lines_sent`` for each day, and what was ``logged``."""
+
+    silver_version: int | None
+    action: Mapping[date, str] = field(default_factory=dict)
+    lines_sent: Mapping[date, int] = field(default_factory=dict)
+    logged: LoadReport = LoadReport()
+
+
 def may_publish(target: str, environment: str | None) -> bool:
     """Whether ``environment`` is production. If not, says that ``target`` is skipped."""
     if environment != PRODUCTION:
@@ -56,7 +64,7 @@ def publish(rows: DataFrame, warehouse: Warehouse, environment: str | None = DEV
 def publish_silver(silver: Table, warehouse: Warehouse, environment: str | None = DEVELOPMENT) -> PublishReport:
     """Append all of silver, every time it is called.
 
-    This is for one-off exports. A target that is kept up to date takes :func:`publish_pending` from the start.
+    This is for one-off exports. A target that is kept up to date takes :func:`sync_warehouse`.
     """
     live = silver.live_loads()
     published = publish(silver.read_loads(live).drop("load_id"), warehouse, environment)
@@ -65,10 +73,60 @@ def publish_silver(silver: Table, warehouse: Warehouse, environment: str | None
     return report
 
 
+def sync_warehouse(
+    silver: Source, warehouse: Warehouse, log: LoadLog, environment: str | None = DEVELOPMENT
+) -> SyncReport:
+    """Bring the warehouse in step with silver, so that a plain read of it has each line as often as silver does.
+
+    Only days with unpublished loads are looked at, and they are compared with what the target really holds, so a run
+    that stopped halfway needs no special care. An equal day is ``unchanged``. One that only gained lines gets those
+    ``appended``. Any other is ``replaced`` if the target can do that. If not, it is ``refused``: it keeps its old lines
+    and is reported on every run, without holding up the others.
+    """
+    version = log.version(silver.name)
+    if not may_publish(warehouse.name, environment) or not (pending := log.pending(silver.name, warehouse.name)):
+        return SyncReport(version)
+
+    days = {load.ingest_date for load in pending} - {None}
+    wanted = silver.read_loads(log.live(silver.name, partitions=set(map(str, days)))).select(ORDER_LINE.names)
+    if log.newest(warehouse.name) is None:
+        warehouse.create(log.spark, ORDER_LINE)
+    held = _on_days(warehouse.read(log.spark, ORDER_LINE), days)
+
+    with Scratch(log.spark, "line-changes") as scratch:
+        totals = {row.ingest_date: row for row in collect_bounded(compare_days(wanted, held), "days")}
+        differing = {day for day, row in totals.items() if row.differs}
+        new = {day for day in differing if not totals[day].held}
+        lines_sent = {day: totals[day].wanted for day in new}
+        gains, changed = _on_days(wanted, new), set()
+        if edited := differing - new:
+            surplus = scratch.store(_surplus(_on_days(wanted, edited), _on_days(held, edited)))
+            changed = set(distinct_values(surplus.where(F.col("surplus") < 0), "ingest_date", "days"))
+            lines_sent |= {day: totals[day].wanted - totals[day].held for day in edited - changed}
+            repeats = F.explode(F.sequence(F.lit(1), F.col("surplus")))
+            gains = gains.union(_on_days(surplus, edited - changed).withColumn("surplus", repeats).drop("surplus"))
+
+        action = {day: "appended" if day in lines_sent else "unchanged" for day in days - changed}
+        if lines_sent:
+            warehouse.append(gains)
+        if changed and warehouse.replace_option:
+            warehouse.replace_days(_on_days(wanted, changed), changed)
+            lines_sent |= {day: totals[day].wanted for day in changed}
+        action |= dict.fromkeys(changed, "replaced" if warehouse.replace_option else "refused")
+
+    if refused := sorted(str(day) for day in days if action[day] == "refused"):
+        logger.warning("%s cannot replace days, so these keep their old lines: %s", warehouse.name, ", ".join(refused))
+    published = [load for load in pending if load.partition not in refused]
+    logged = log.commit(_loads_reading(published, warehouse.name, ORDER_LINE))
+    return SyncReport(version, action, lines_sent, LoadReport(logged.loads, {"days": len(refused)} if refused else {}))
+
+
 def publish_pending(
-    silver: Table | ExternalTable, warehouse: Warehouse, log: LoadLog, environment: str | None = DEVELOPMENT
+    silver: Source, warehouse: Warehouse, log: LoadLog, environment: str | None = DEVELOPMENT
 ) -> LoadReport:
-    """Publish the silver loads that the warehouse lacks, exactly once, and log a gold load for each.
+    """Append the silver loads that the warehouse lacks, exactly once, and log a gold load for each.
+
+    This suits a silver table that is only appended to, as by a stream. It never takes a line back.
 
     The warehouse and the log cannot be committed together. So the attempt is logged first, and every line is
     marked with its silver ``load_id``. Only after an attempt that never finished is the warehouse read at all:
@@ -79,7 +137,9 @@ def publish_pending(
 
     attempts = f"{warehouse.name}_attempts"
     lines = silver.read_loads(pending).select(MARKED_LINE.names)
-    if unfinished := {load.source_load_id for load in log.loads(attempts)} & {load.load_id for load in pending}:
+    was_pending = is_one_of("string(source_load_id)", {str(load.load_id) for load in pending})
+    begun = log.select(lambda entries: loads_of(entries, attempts).where(was_pending))
+    if unfinished := {load.source_load_id for load in begun}:
         warehouse.create(log.spark, MARKED_LINE)
         was_begun = F.col("load_id").isin(unfinished)
         arrived = warehouse.read(log.spark, MARKED_LINE).where(was_begun)
@@ -95,16 +155,25 @@ def read_published(warehouse: Warehouse, log: LoadLog, silver_name: str = SILVER
 
     An append-only target keeps the old lines of a day that silver has since replaced; this leaves them out.
     """
-    sent = {load.source_load_id for load in log.loads(warehouse.name)}
-    current = without_superseded(load for load in log.loads(silver_name) if load.load_id in sent)
-    mark = F.concat_ws("/", "load_id", "ingest_date")
+    entries = log.read()
+    sent = with_read_by(loads_of(entries, silver_name), entries, warehouse.name).where("was_read")
     lines = warehouse.read(log.spark, MARKED_LINE)
-    return lines.where(mark.isin([f"{load.load_id}/{load.ingest_date}" for load in current])).drop("load_id")
+    return lines.join(live_loads(sent, silver_name), ["load_id", "ingest_date"], "left_semi").select(ORDER_LINE.names)
+
+
+def _on_days(lines: DataFrame, days: Iterable[date]) -> DataFrame:
+    return lines.where(F.col("ingest_date").isin(sorted(days)))
+
+
+def _surplus(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct lines that are not ``held`` as often as ``wanted``, with the difference as ``surplus``."""
+    signed = wanted.withColumn("surplus", F.lit(1)).unionByName(held.withColumn("surplus", F.lit(-1)))
+    return signed.groupBy(ORDER_LINE.names).agg(total("surplus").alias("surplus")).where(F.col("surplus") != 0)
 
 
-def _loads_reading(sources: Sequence[Load], table_name: str) -> list[Load]:
+def _loads_reading(sources: Sequence[Load], table_name: str, schema: StructType = MARKED_LINE) -> list[Load]:
     """One load of ``table_name`` for each of the ``sources``, with the same days and row counts."""
-    ids, now = new_ids_for(sources), commit_time()
+    ids, now, recorded = new_ids_for(sources), commit_time(), schema_fields(schema)
     return [
         Load(
             ids[source.load_id],
@@ -114,7 +183,8 @@ def _loads_reading(sources: Sequence[Load], table_name: str) -> list[Load]:
             source_load_id=source.load_id,
             committed_at=now,
             row_count=source.row_count,
-            **schema_fields(MARKED_LINE),
+            partition_by=source.partition_by,
+            **recorded,
         )
         for source in sources
     ]

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierflow.functions.orders import UNIT_PRICE, order_day, quantity_fits
-from tierflow.operators.bounded import distinct_values
-from tierflow.operators.lines import as_lines, order_items, order_lines
+from tierflow.operators.bounded import distinct_values, with_number
+from tierflow.operators.lines import as_lines, compare_days, order_items, order_lines
+from tierflow.operators.versions import APPEND, REPLACE
 from tierflow.plans.layers.incremental import stage_pending
 from tierflow.plans.refusals import report_refused
 from tierflow.schemas import ORDER_LINE, SILVER_ORDERS
-from tierflow.sources.load_log import Load, LoadReport
-from tierflow.sources.tables import ExternalTable, Lake, Table
+from tierflow.sources.load_log import Load, LoadReport, new_ids_for, new_load_id
+from tierflow.sources.tables import ExternalTable, Lake, Source, Table
 
 UNKNOWN_DAY = "unknown"
 
@@ -52,9 +53,7 @@ def stage_silver(
     return lines.report(silver, silver.stage(lines.build(orders), replacing=replacing), strict)
 
 
-def load_pending(
-    bronze: Table | ExternalTable, silver: Table, *, unit_price: float = UNIT_PRICE, strict: bool = False
-) -> LoadReport:
+def load_pending(bronze: Source, silver: Table, *, unit_price: float = UNIT_PRICE, strict: bool = False) -> LoadReport:
     """Add the lines of the bronze loads that silver has not read yet. Running it again finds nothing to do."""
     lines = _LineBuilder(unit_price, keep=["_load_id"])
     staged = stage_pending(bronze, silver, lines.build)
@@ -63,38 +62,46 @@ def load_pending(
     return report
 
 
-def backfill_silver(orders: DataFrame, silver: Table, first: date, last: date, unit_price: float) -> LoadReport:
+def backfill_silver(
+    bronze: Table | ExternalTable, silver: Table, first: date, last: date, unit_price: float
+) -> LoadReport:
     """Recompute the load days from ``first`` to ``last``, both included. Other days' files are not touched."""
     if last < first:
         raise ValueError(f"the range ends on {last}, before it begins on {first}")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    in_range = orders.where(F.col("ingest_date").between(first, last))
-    return build_silver(in_range, silver, unit_price=unit_price, replacing=days)
+    return rebuild_days(bronze, silver, days, unit_price)
+
+
+def rebuild_days(bronze: Table | ExternalTable, silver: Table, days: Sequence[date], unit_price: float) -> LoadReport:
+    """Replace ``days`` of silver in one commit, with a load for each live bronze load that names it as its source.
+
+    So lineage stays whole, and a bronze load that was still pending is not loaded a second time afterwards.
+    """
+    sources = bronze.live_loads(partitions=days)
+    ids, emptying, unreplaced, planned = new_ids_for(sources), new_load_id(), set(map(str, days)), []
+    for source in sources:
+        mode = REPLACE if source.partition in unreplaced else APPEND
+        unreplaced.discard(source.partition)
+        planned.append(Load(ids[source.load_id], silver.name, source.partition, None, mode, source.load_id))
+    planned += [Load(emptying, silver.name, day, mode=REPLACE) for day in unreplaced]
+
+    orders = bronze.read_loads(sources).where(F.col("ingest_date").isin(days))
+    lines = _LineBuilder(unit_price, keep=["_load_id"])
+    staged = silver.stage_loads(lines.build(with_number(orders, "_load_id", "load_id", ids)), planned)
+    report = lines.report(silver, staged, strict=False) if sources else LoadReport(staged)
+    silver.log.commit(report.loads)
+    return report
 
 
-def repair_silver(orders: DataFrame, silver: Table, unit_price: float = UNIT_PRICE) -> LoadReport:
-    """Rebuild the days on which silver does not hold each line as often as one pass over ``orders`` gives it.
+def repair_silver(bronze: Table | ExternalTable, silver: Table, unit_price: float = UNIT_PRICE) -> LoadReport:
+    """Rebuild the days on which silver does not hold each line as often as one pass over ``bronze`` gives it.
 
-    Dropping duplicates would be wrong, because equal lines can be real. Instead, each day's count and
-    checksum are compared with bronze's, which takes one scan of each table and shuffles only the totals.
-    Amounts are left out of the comparison, so a day that was repriced on purpose is not taken for damaged.
+    Dropping duplicates would be wrong, because equal lines can be real. Instead, each day's count and checksum
+    are compared with bronze's. Amounts are left out, so a day that was repriced on purpose is not taken for damaged.
     """
-    identity = [name for name in ORDER_LINE.names if name != "total_amount"]
-    checksum = F.xxhash64(*identity, *(F.col(name).isNull() for name in identity)).cast("decimal(38, 0)")
-
-    def signed(lines: DataFrame, sign: int) -> DataFrame:
-        return lines.select("ingest_date", F.lit(sign).alias("lines"), (checksum * sign).alias("checksum"))
-
-    balance = (
-        signed(silver.read(), 1)
-        .union(signed(order_lines(orders), -1))
-        .groupBy("ingest_date")
-        .agg(((F.sum("lines") != 0) | (F.sum("checksum") != 0)).alias("damaged"))
-    )
-    days = distinct_values(balance.where("damaged"), "ingest_date", "days")
-    if not days:
-        return LoadReport()
-    return build_silver(orders.where(F.col("ingest_date").isin(days)), silver, unit_price=unit_price, replacing=days)
+    compared = compare_days(order_lines(bronze.read()).drop("total_amount"), silver.read().drop("total_amount"))
+    days = distinct_values(compared.where("differs"), "ingest_date", "days")
+    return rebuild_days(bronze, silver, days, unit_price) if days else LoadReport()
 
 
 def lay_out_by_order_day(lines: DataFrame, target: Table) -> LoadReport:

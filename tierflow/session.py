@@ -73,5 +73,10 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> Spar
     return sibling
 
 
+def make_active(spark: SparkSession) -> None:
+    """Make ``spark`` the calling thread's session, in which Spark looks up data sources written in Python."""
+    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -1,27 +1,47 @@
 """An external warehouse table, reached through any Spark data source."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierflow.errors import TierflowError
+from tierflow.functions.columns import is_one_of
 from tierflow.operators.bounded import local_frame
 from tierflow.schemas import GOLD_ORDERS
 from tierflow.sources.files import exists
 
+# Spark's own sources know no such option, and would overwrite the whole target instead.
+_BUILT_IN_FORMATS = ("avro", "csv", "jdbc", "json", "orc", "parquet", "text", "xml")
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """An append-only target. ``format`` and ``options`` go to its connector; the load log calls it ``name``."""
+    """A target whose connector gets ``format`` and ``options``; the load log calls it ``name``.
+
+    It is only appended to, unless ``replace_option`` names the connector's option that limits an overwrite to the rows
+    meeting a SQL condition, as ``replaceWhere`` does for several.
+    """
 
     format: str
     options: Mapping[str, str] = field(repr=False)
     name: str = GOLD_ORDERS
+    replace_option: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.replace_option and self.format.lower() in _BUILT_IN_FORMATS:
+            raise TierflowError(f"a {self.format} target cannot replace single days")
 
     def append(self, rows: DataFrame) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()
 
+    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
+        """Make ``rows`` all that the target holds for the load ``days``."""
+        options = {**self.options, self.replace_option: is_one_of("ingest_date", map(str, days))}
+        rows.write.format(self.format).options(**options).mode("overwrite").save()
+
     def create(self, spark: SparkSession, schema: StructType) -> None:
         """Make sure the target can be read. Connectors create a missing table on the first append."""
         if "path" not in self.options:
