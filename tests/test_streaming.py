@@ -7,10 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward import awkward_tables, write_tables
 from tests.builders import DAY_1, DAY_2, NOON, bag, item, orders, page, requests, responses, rows, values
+from tests.compare import assert_same_table, run_sql
 from tierflow.plans.layers.gold import MARKED_LINE
 from tierflow.plans.layers.silver import load_pending, silver_table
-from tierflow.queries.workspace import folder_warehouse
+from tierflow.queries import streams
+from tierflow.queries.workspace import folder_warehouse, read_orders
 from tierflow.schemas import REQUEST, RESPONSE, STORED_ORDER
 from tierflow.sources.load_log import LoadLog
 from tierflow.sources.tables import Lake
@@ -70,6 +73,23 @@ def test_seen_deliveries_are_remembered_across_a_restart(spark, lake):
     assert values(order_streams.deliveries_table(lake).read(), "row_id") == [1, 2, 4, 5]
 
 
+def test_a_flood_of_copies_leaves_one_state_row_per_delivery(spark, lake):
+    flood = orders(spark, *[{"id": 1}] * 200, {"id": 2}).repartition(4)
+    play(partial(order_streams.start_deduplication, lake=lake), Replay([flood, flood], STORED_ORDER))
+    checkpoint = Path(lake.checkpoints, order_streams.deliveries_table(lake).name)
+    assert [operator.name for operator in (checkpoint / "state").iterdir()] == ["0"]
+    assert spark.read.format("statestore").load(str(checkpoint)).count() == 2
+
+
+def test_the_order_streams_do_not_depend_on_the_order_of_arrival(spark, lake, tmp_path):
+    data_dir = write_tables(tmp_path, awkward_tables(seed=1))
+    for start in (order_streams.start_open_orders, order_streams.start_daily_revenue):
+        play(partial(start, lake=lake), Replay.shuffled(read_orders(spark, data_dir), STORED_ORDER))
+    still_open = order_streams.open_orders(lake).read().select("id", "row_id")
+    assert_same_table(still_open, run_sql(streams.OPEN_ORDERS_SQL, data_dir).select(["id", "row_id"]))
+    assert_same_table(order_streams.read_daily_revenue(lake), run_sql(streams.REVENUE_PER_DAY_SQL, data_dir))
+
+
 def test_revenue_taken_back_leaves_no_trace(spark, lake):
     first = orders(
         spark, {"id": 1, "shipping_fee": 1e300}, {"id": 2, "shipping_fee": 0.1}, {"id": 3, "date": "2025-01-09"}

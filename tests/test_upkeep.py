@@ -39,7 +39,6 @@ from tierflow.plans.upkeep.reload import apply_batches, restore_table
 from tierflow.plans.upkeep.sampling import sample_customers
 from tierflow.queries.drills import DrillStop, StoppingLog
 from tierflow.sources.load_log import Load
-from tierflow.sources.merging import KeyedTable
 from tierflow.sources.tables import Lake
 
 
@@ -80,6 +79,8 @@ def test_a_restore_is_one_new_version_and_keeps_the_undone_ones(table, history):
     } == {(table.version(), DAY_1), (table.version(), DAY_2)}
     assert values(table.read(), "id") == [1]
     assert values(table.read(as_of=4), "id") == [2, 3, 4]
+    assert restore_table(table, 1).version is None
+    assert values(table.read(as_of=restore_table(table, 4).version), "id") == [2, 3, 4]
 
 
 def test_compaction_changes_no_version_and_skips_compact_days(spark, lake, table, history):
@@ -121,7 +122,8 @@ def test_expiry_frees_replaced_failed_and_compacted_data_only(spark, table, hist
         table.read(as_of=2)
 
 
-def test_folders_of_earlier_runs_are_listed_rather_than_deleted(spark, lake, table, history):
+def test_folders_of_earlier_runs_are_listed_rather_than_deleted(spark, lake, table, history, start_new_run):
+    start_new_run()
     later_run, files = Lake(spark, lake.root).table(table.name), data_files(table)
     replaced = table.all_loads()[0]
     for _ in range(2):
@@ -146,6 +148,22 @@ def test_erasure_reaches_every_version_and_failed_loads(spark, table, history):
     assert data_files(table) == files
 
 
+def test_erasure_and_expiry_delete_through_any_handle_of_the_same_run(spark, lake, table, history):
+    leavers = frame(spark, "customer_id long", (2,))
+    assert erase_customers(lake.table(table.name), "userId", leavers) == ErasureReport({str(DAY_2): 1}, [])
+    assert erase_customers(lake.table(table.name), "userId", leavers) == ErasureReport({}, [])
+    assert not expire_versions(Lake(spark, lake.root).table(table.name), datetime(2025, 1, 3)).left_to_delete
+    assert stored_ids(spark, table) == [3, 4]
+
+
+def test_a_later_run_counts_an_erasure_once_but_lists_its_folder_each_time(spark, table, history, start_new_run):
+    start_new_run()
+    leavers = frame(spark, "customer_id long", (2,))
+    first, second = (erase_customers(table, "userId", leavers) for _ in range(2))
+    assert (first.customers, second.customers) == ({str(DAY_2): 1}, {})
+    assert len(first.left_to_delete) == 1 and second.left_to_delete == first.left_to_delete
+
+
 def test_deduplication_accounts_for_every_row(spark, lake, table):
     without_id = lake.table("without_id")
     deliveries = orders(spark, {"id": 1, "ingest_date": DAY_2}, {"id": 1, "products": [item(5)]}, *[{"id": None}] * 2)
@@ -177,21 +195,30 @@ def test_an_emptied_order_stays_empty_when_an_older_delivery_comes_late(spark, l
     assert rows(lines.read(), "order_id", "line_number", "product_id") == bag(("2", 1, "3"))
 
 
-def test_a_merge_writes_only_its_own_rows_until_enough_of_a_day_is_outdated(spark, lake):
-    keyed = KeyedTable(lake, "orders", key="id", version="row_id", rewrite_share=0.5)
-
-    def merge(*changes):
-        return keyed.merge(orders(spark, *changes), lambda newer: newer.drop("previous"))
-
-    merge(*[{}] * 4, *[{"ingest_date": DAY_2}] * 4)
-    light = merge({"id": 1, "row_id": 11, "ingest_date": DAY_3}, {"id": 5, "row_id": 15, "ingest_date": DAY_2})
-    heavy = merge({"id": 2, "row_id": 12, "ingest_date": DAY_3})
-
-    assert light.row_count == 2
-    assert {(load.ingest_date, load.mode) for load in heavy.loads} == {(DAY_1, REPLACE), (DAY_3, APPEND)}
-    assert values(keyed.read(), "row_id") == [3, 4, 6, 7, 8, 11, 12, 15]
-    assert values(keyed.read(as_of=light.version), "row_id") == [2, 3, 4, 6, 7, 8, 11, 15]
-    assert values(lake.existing_table("orders_outdated").read(), "row_id") == [5]
+def test_a_merge_rewrites_only_the_days_that_hold_its_keys(spark, lake):
+    lines = current_lines_table(lake)
+    merge_order_lines(orders(spark, {}, {}, {"ingest_date": DAY_2}), lines)
+    files = data_files(lines.table, DAY_2)
+    report = merge_order_lines(orders(spark, {"id": 1, "row_id": 11, "ingest_date": DAY_3}), lines)
+
+    assert {(load.ingest_date, load.mode) for load in report.loads} == {(DAY_1, REPLACE), (DAY_3, APPEND)}
+    assert values(lines.table.read(), "row_id") == [2, 3, 11]
+    assert data_files(lines.table, DAY_2) == files
+    assert {load.table_name for load in lake.log.loads()} == {lines.table.name}
+
+
+def test_a_merged_table_can_be_restored_compacted_and_erased(spark, lake):
+    lines, edit = current_lines_table(lake), orders(spark, {"id": 1, "row_id": 11}, {"id": 4, "row_id": 14})
+    before = merge_order_lines(orders(spark, {}, {}, {"userId": 8}), lines).version
+    merge_order_lines(edit, lines)
+    restore_table(lines.table, before)
+    assert values(lines.read(), "row_id") == [1, 2, 3]
+
+    merge_order_lines(edit, lines)
+    merge_order_lines(orders(spark, {"id": 5, "row_id": 15}), lines)
+    assert compact_table(lines.table).loads
+    erase_customers(lines.table, "customer_id", frame(spark, "customer_id long", (8,)))
+    assert values(lines.read(), "row_id") == [2, 11, 14, 15]
 
 
 def test_validation_puts_each_row_in_exactly_one_table(spark, lake, table):

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, IntegralType, NumericType
 
 from tierflow.functions.columns import bucket_of, named, or_zero, total
 from tierflow.operators.bounded import collect_bounded
@@ -85,7 +85,9 @@ def join_lookup(
     if hot is None:
         return rows.join(lookup.hint("merge"), list(keys), how)
     parts = F.when(hot.test, spread_of(rows)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % parts)
+    # Ids and other numbers tell a key's rows apart cheaply. Rows without any are still parted by where they lie.
+    own = [named(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *own), parts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
-from tierflow.functions.orders import ORDER_CONTENT, UNIT_PRICE, product_count
+from tierflow.functions.orders import ORDER_CONTENT, UNIT_PRICE
 from tierflow.operators.conform import with_missing_columns
 from tierflow.operators.lines import as_lines, order_items
 from tierflow.operators.nested import stamp_ingest_date
@@ -16,7 +16,7 @@ from tierflow.operators.skew import HOT_KEY_ROWS, hot_key_blocks, scan_in_order
 from tierflow.parallel import in_parallel
 from tierflow.schemas import ORDER_RECORD, struct_of
 from tierflow.sources.load_log import LoadReport
-from tierflow.sources.merging import KeyedTable, stage_upsert
+from tierflow.sources.merging import MergedTable, stage_upsert
 from tierflow.sources.scratch import cached, materialize
 from tierflow.sources.tables import Lake, Table
 
@@ -40,17 +40,17 @@ def deduplicate_orders(orders: DataFrame, current: Table, without_id: Table) ->
     return LoadReport(kept, {"missing_id": LoadReport(set_aside).row_count})
 
 
-def current_orders_table(lake: Lake) -> KeyedTable:
+def current_orders_table(lake: Lake) -> MergedTable:
     """One row per order, kept current from the API. ``origin`` says how the row got there."""
-    return KeyedTable(lake, "current_orders", key="id", version="delivery")
+    return MergedTable(lake.table("current_orders"), key="id", version="delivery")
 
 
-def seed_current_orders(orders: DataFrame, current: KeyedTable) -> LoadReport:
+def seed_current_orders(orders: DataFrame, current: MergedTable) -> LoadReport:
     """Start ``current`` from the last delivery of each order in bronze. Orders that it knows stay as they are."""
     return current.merge(_deliveries(current_orders(orders)), partial(_with_origin, new="stored", known="stored"))
 
 
-def upsert_orders(responses: DataFrame, current: KeyedTable, without_id: Table) -> LoadReport:
+def upsert_orders(responses: DataFrame, current: MergedTable, without_id: Table) -> LoadReport:
     """Update and insert orders from fetched ``responses``. The last record of an id replaces the order whole.
 
     Records without an integer id go to ``without_id``. Merging the same responses again changes nothing.
@@ -60,7 +60,7 @@ def upsert_orders(responses: DataFrame, current: KeyedTable, without_id: Table)
         merged = current.stage_merge(_deliveries(records), partial(_with_origin, new="inserted", known="updated"))
         set_aside = stage_upsert(without_id, records.where(F.col("id").isNull()), RECORD_KEY)
     without_id.log.commit([*merged, *set_aside])
-    return LoadReport(current.report(merged).loads, {"missing_id": LoadReport(set_aside).row_count})
+    return LoadReport(merged, {"missing_id": LoadReport(set_aside).row_count})
 
 
 def _deliveries(orders: DataFrame) -> DataFrame:
@@ -72,12 +72,12 @@ def _with_origin(changes: DataFrame, new: str, known: str) -> DataFrame:
     return changes.withColumn("origin", F.when(F.col("previous").isNull(), new).otherwise(known)).drop("previous")
 
 
-def current_lines_table(lake: Lake) -> KeyedTable:
+def current_lines_table(lake: Lake) -> MergedTable:
     """Silver lines of each order's newest delivery only, numbered by their place in the order."""
-    return KeyedTable(lake, "current_order_lines", key="order_id", version="row_id", rows_per_change=product_count())
+    return MergedTable(lake.table("current_order_lines"), key="order_id", version="row_id")
 
 
-def merge_order_lines(orders: DataFrame, lines: KeyedTable, unit_price: float = UNIT_PRICE) -> LoadReport:
+def merge_order_lines(orders: DataFrame, lines: MergedTable, unit_price: float = UNIT_PRICE) -> LoadReport:
     """Replace all lines of each order that has a newer delivery among ``orders``, as one version."""
 
     def to_lines(newer: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def stream_request_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stream of requests with the stream of responses, and read each request's final outcome."""
     lake, requests = new_lake(spark), Replay.shuffled(read_requests(spark, data_dir), REQUEST)
     play(partial(feeds.start_request_matching, lake=lake), requests, _responses(spark, data_dir))
-    return feeds.outcomes_table(lake).read().drop("run_date")
+    return feeds.outcomes_table(lake).read().drop("requested_at", "hour")
 
 
 REQUEST_OUTCOMES_SQL = f"""{sql.WITH_RESPONSES}

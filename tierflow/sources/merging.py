@@ -1,147 +1,74 @@
-"""Updating and deleting by key."""
+"""Updating and deleting by key: the touched partitions are written anew, without the old rows and with the new."""
 
-from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import date
-from functools import partial
-from itertools import chain
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tierflow.functions.columns import or_zero
 from tierflow.operators.bounded import collect_bounded, distinct_values
 from tierflow.operators.skew import newest_per_key
 from tierflow.operators.versions import Version
-from tierflow.parallel import in_parallel
 from tierflow.sources.load_log import Load, LoadReport
 from tierflow.sources.scratch import cached
-from tierflow.sources.tables import Lake, Table
+from tierflow.sources.tables import Table
 
-REWRITE_SHARE = 0.2
+DELETED = "is_deleted"
 
 
 def stage_upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> list[Load]:
-    """Stage ``rows`` in place of the stored rows with the same ``key``, which must decide the partition.
-
-    Their partitions are rewritten, so this suits summaries. Large tables use :class:`KeyedTable`.
-    """
+    """Stage ``rows`` in place of the stored rows with the same ``key``, which must decide the partition."""
     partitions = distinct_values(rows, table.partition_by, "partitions") if table.partition_by else [None]
     return _stage_rewrite(table, partitions, without=rows.select(*key), adding=rows)
 
 
-class VersionIndex:
-    """Remembers the newest ``version`` of each ``key`` that was applied, with a few ``columns`` of it.
-
-    The index is narrow and only ever appended to. It also remembers keys whose rows were deleted, so that an
-    older change arriving late cannot bring them back.
-    """
-
-    def __init__(self, lake: Lake, name: str, key: str, version: str, columns: Sequence[str]) -> None:
-        self._table = lake.table(name, partition_by=None)
-        self._key = key
-        self._version = version
-        self._remembered = [version, *columns]
-
-    def newer(self, changes: DataFrame) -> DataFrame:
-        """Each key's newest change if it beats the remembered one, which comes along as ``previous``."""
-        key, version = self._key, self._version
-        newest = newest_per_key(changes, [key], version)
-        if self._table.version() is None:
-            return newest.withColumn("previous", F.when(F.lit(False), F.struct(*self._remembered)))
+@dataclass(frozen=True)
+class MergedTable:
+    """An ordinary ``table`` by load day that holds the rows of the newest ``version`` of each ``key``.
 
-        # Ids rise over time and edits concern recent ones, so this range lets the scan skip most older files.
-        lowest, highest = changes.agg(F.min(key), F.max(key)).first()
-        in_range = self._table.read().where(F.col(key).between(lowest, highest))
-        known = newest_per_key(in_range.join(changes.select(key).distinct(), key, "left_semi"), [key], version)
-        previous = known.select(key, F.struct(*self._remembered).alias("previous"))
-        beats_previous = F.col("previous").isNull() | (F.col(version) > F.col("previous")[version])
-        return newest.join(previous, key, "left").where(beats_previous)
-
-    def stage(self, newer: DataFrame) -> list[Load]:
-        return self._table.stage(self._table.regroup(newer.select(self._key, *self._remembered)))
-
-
-class KeyedTable:
-    """A date-partitioned table that shows the rows of the newest ``version`` of each ``key``.
-
-    Changes may come in any order and any number of times; the outcome is the same.
-
-    Even a small batch edits orders of many days, and rewriting all of those would cost far more than the batch.
-    So a merge appends the new rows and lists the versions they outdate, which readers then leave out. A day is
-    rewritten only when ``rewrite_share`` of its rows are outdated; 0 rewrites it on every change. If a change does
-    not make exactly one row, ``rows_per_change`` says about how many.
+    Changes may come in any order and any number of times; the outcome is the same. For that, a deleted key keeps one
+    row with nothing but its version, marked ``is_deleted``, which an older change arriving late cannot beat.
     """
 
-    def __init__(
-        self,
-        lake: Lake,
-        name: str,
-        schema: StructType | None = None,
-        *,
-        key: str,
-        version: str,
-        rows_per_change: Column | None = None,
-        rewrite_share: float = REWRITE_SHARE,
-    ) -> None:
-        self.name = name
-        self._log = lake.log
-        self._rows = lake.table(f"{name}_rows", schema)
-        self._outdated = lake.table(f"{name}_outdated", partition_by=None)
-        self._index = VersionIndex(lake, f"{name}_versions", key, version, ["ingest_date", "_size"])
-        self._key = key
-        self._identity = [key, version]
-        self._size = F.lit(1) if rows_per_change is None else or_zero(rows_per_change)
-        self._rewrite_share = rewrite_share
+    table: Table
+    key: str
+    version: str
 
     def read(self, as_of: Version = None) -> DataFrame:
-        """The current rows, or those of version ``as_of``."""
-        if not (live := self._rows.live_loads(as_of)):
-            return self._rows.read(as_of)
-        moment = live[-1].committed_at
-        rows = self._rows.read(moment)
-        return rows.join(self._outdated.read(moment), self._identity, "left_anti").select(rows["*"])
+        """The rows that are not marked as deleted."""
+        return self.table.read(as_of).where(~F.col(DELETED)).drop(DELETED)
 
     def merge(self, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> LoadReport:
         """Apply ``changes`` and commit their inserts, updates and deletes as one version."""
-        return self.report(self._log.commit(self.stage_merge(changes, to_rows)).loads)
-
-    def report(self, loads: Sequence[Load]) -> LoadReport:
-        """The version that a merge's ``loads`` make, as :meth:`read` takes it, and the rows that they wrote."""
-        return LoadReport([load for load in loads if load.table_name == self._rows.name])
+        return self.table.log.commit(self.stage_merge(changes, to_rows))
 
     def stage_merge(self, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> list[Load]:
         """Stage the changes that are news.
 
         ``to_rows`` turns each into any number of rows with its key and version. Giving none deletes the key.
         """
-        is_first = self._rows.version() is None
-        with cached(self._index.newer(changes.withColumn("_size", self._size))) as newer:
-            if newer.count() == 0 and not is_first:
-                return []
-            replaced = newer.where(F.col("previous").isNotNull()).select(self._key, "previous.*")
-            outdated = replaced if is_first else self._outdated.read().unionByName(replaced)
-            worn = [] if is_first else self._worn_days(outdated)
-            still_listed = outdated.where(~F.col("ingest_date").isin(worn)) if worn else replaced
-            new_rows = to_rows(newer.drop("_size"))
-            writes = [
-                partial(_stage_rewrite, self._rows, worn, without=outdated.select(self._identity), adding=new_rows),
-                partial(self._outdated.stage, self._outdated.regroup(still_listed), replacing=[None] if worn else []),
-                partial(self._index.stage, newer),
-            ]
-            staged = list(chain.from_iterable(in_parallel(writes)))
-        # One commit time lets a reader name the same version of all three tables.
-        moment = max(load.committed_at for load in staged)
-        return [replace(load, committed_at=moment) for load in staged]
-
-    def _worn_days(self, outdated: DataFrame) -> list[date]:
-        stored = Counter()
-        for load in self._rows.live_loads():
-            stored[load.ingest_date] += load.row_count
-        listed = collect_bounded(outdated.groupBy("ingest_date").sum("_size"), "days")
-        return [day for day, count in listed if count >= self._rewrite_share * stored[day]]
+        with cached(self.newer(changes)) as newer:
+            return self.stage_newer(newer, to_rows(newer))
+
+    def newer(self, changes: DataFrame, *recalled: str) -> DataFrame:
+        """Each key's newest change if it beats the stored one, whose day and ``recalled`` columns are ``previous``."""
+        newest = newest_per_key(changes, [self.key], self.version)
+        previous = F.struct(self.version, "ingest_date", *recalled).alias("previous")
+        if self.table.version() is None:
+            return newest.withColumn("previous", F.when(F.lit(False), previous))
+        known = self.table.read().join(changes.select(self.key).distinct(), self.key, "left_semi")
+        beats_previous = F.col("previous").isNull() | (F.col(self.version) > F.col("previous")[self.version])
+        return newest.join(known.select(self.key, previous).distinct(), self.key, "left").where(beats_previous)
+
+    def stage_newer(self, newer: DataFrame, rows: DataFrame) -> list[Load]:
+        """Stage ``rows`` in place of whatever is stored for the keys of :meth:`newer` changes."""
+        touched = collect_bounded(newer.select("previous.ingest_date").distinct(), "days")
+        if not touched and self.table.version() is not None:
+            return []
+        emptied = newer.select(self.key, self.version, "ingest_date").join(rows.select(self.key), self.key, "left_anti")
+        adding = rows.withColumn(DELETED, F.lit(False))
+        adding = adding.unionByName(emptied.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+        return _stage_rewrite(self.table, [day for (day,) in touched if day], newer.select(self.key), adding)
 
 
 def _stage_rewrite(table: Table, partitions: Sequence, without: DataFrame, adding: DataFrame) -> list[Load]:

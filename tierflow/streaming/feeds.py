@@ -3,7 +3,7 @@
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
@@ -12,9 +12,11 @@ from tierflow.functions.json_paths import tally_paths
 from tierflow.functions.responses import has_good_status
 from tierflow.operators.bounded import distinct_values
 from tierflow.operators.inference import SCALAR_KINDS
-from tierflow.schemas import struct_of
+from tierflow.operators.skew import join_lookup
+from tierflow.schemas import RESPONSE, struct_of
 from tierflow.sources.load_log import Load, LoadReport
 from tierflow.sources.merging import stage_upsert
+from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Lake, Table
 from tierflow.streaming.runner import first_arrivals, start_logged
 
@@ -41,7 +43,11 @@ _OUTCOME = struct_of(
     calls=LongType(),
     answered_at=TimestampNTZType(),
     overdue=BooleanType(),
-    run_date=DateType(),
+    requested_at=TimestampNTZType(),
+    hour=StringType(),
+)
+_CALL = struct_of(
+    *(RESPONSE[name] for name in ("response_id", "request_id", "fetched_at", "status")), hour=StringType()
 )
 
 
@@ -58,7 +64,7 @@ def notices_table(lake: Lake) -> Table:
 
 
 def outcomes_table(lake: Lake) -> Table:
-    return lake.table("request_outcomes", _OUTCOME, partition_by="run_date")
+    return lake.table("request_outcomes", _OUTCOME, partition_by="hour")
 
 
 def start_feed_health(
@@ -68,7 +74,7 @@ def start_feed_health(
     table = health_table(lake)
     calls = responses.select("response_id", "feed", "fetched_at", "attempt", "status", "latency_ms")
     windows = (
-        first_arrivals(calls, ["response_id"])
+        first_arrivals(calls, "response_id")
         .groupBy("feed", F.window("fetched_at", window))
         .agg(
             F.count("*").alias("calls"),
@@ -102,7 +108,7 @@ def start_schema_watch(responses: DataFrame, lake: Lake, *, every: str | None =
         "response_id", "feed", "fetched_at", tally_paths(F.col("body")).alias("paths")
     )
     fields = (
-        first_arrivals(tallies, ["response_id"])
+        first_arrivals(tallies, "response_id")
         .select("feed", "fetched_at", F.inline("paths"))
         .where(F.col("kind").isin(*SCALAR_KINDS))
         .groupBy("feed", "path", F.col("kind").alias("data_type"))
@@ -129,35 +135,45 @@ def start_request_matching(
     lake: Lake,
     *,
     patience: timedelta = timedelta(minutes=10),
-    lanes: int = 8,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep, per request, the calls made within ``patience`` and when one first succeeded; else it is overdue.
 
-    Either side may arrive first. Each request waits in several ``lanes`` and each response takes one, so that a
-    retry storm on a single request is shared by as many tasks. ``lanes`` must stay the same across restarts.
+    Either side may arrive first. The stream has no state: requests and calls are stored by the hour in which they were
+    made, and a batch is matched with only those hours that lie within ``patience`` of its own rows.
     """
-    table = outcomes_table(lake)
-    request = ["request_id", "feed", "run_date"]
-    waiting = requests.select(*request, "requested_at", F.explode(F.lit(list(range(lanes)))).alias("lane"))
-    calls = first_arrivals(responses.select("response_id", "request_id", "fetched_at", "status"), ["response_id"])
-    matched = (
-        waiting.join(calls.withColumn("lane", F.pmod(F.hash("response_id"), F.lit(lanes))), ["request_id", "lane"])
-        .where(F.col("fetched_at").between(F.col("requested_at"), F.col("requested_at") + F.lit(patience)))
-        .select(*request, F.lit(1).alias("calls"), F.when(has_good_status(), F.col("fetched_at")).alias("answered_at"))
-    )
-    events = matched.unionByName(requests.select(*request, F.lit(0).alias("calls")), allowMissingColumns=True)
+    outcomes, calls = outcomes_table(lake), lake.table("request_calls", _CALL, partition_by="hour")
+    request, call = ["request_id", "feed", "requested_at"], _CALL.names[:-1]
+    requested_at, fetched_at = F.col("requested_at"), F.col("fetched_at")
+    in_time = fetched_at.between(requested_at, requested_at + F.lit(patience))
 
     def stage_batch(batch: DataFrame) -> list[Load]:
-        days = distinct_values(batch, "run_date", "run dates")
-        outcomes = (
-            table.read(partitions=days)
-            .drop("overdue")
-            .unionByName(batch)
-            .groupBy(*request)
-            .agg(F.sum("calls").alias("calls"), F.min("answered_at").alias("answered_at"))
-            .withColumn("overdue", F.col("answered_at").isNull())
-        )
-        return table.stage(table.regroup(outcomes), replacing=days)
-
-    return start_logged(events, lake, table.name, stage_batch, every=every)
+        new_calls = batch.where(fetched_at.isNotNull()).select(call).distinct()
+        waiting = outcomes.read(partitions=_hours(new_calls, fetched_at - F.lit(patience), fetched_at))
+        waiting = waiting.join(new_calls.select("request_id").distinct(), "request_id", "left_semi")
+        with cached(batch.where(fetched_at.isNull()).select(request).union(waiting.select(request)).distinct()) as due:
+            stored = calls.read(partitions=_hours(due, requested_at, requested_at + F.lit(patience)))
+            matched = join_lookup(stored.select(call).union(new_calls), due, ["request_id"], "inner").where(in_time)
+            answered_at = F.min(F.when(has_good_status(), fetched_at))
+            revised = (
+                matched.unionByName(due, allowMissingColumns=True)
+                .groupBy(*request, _hour(requested_at).alias("hour"))
+                .agg(F.count_distinct("response_id").alias("calls"), answered_at.alias("answered_at"))
+                .withColumn("overdue", F.col("answered_at").isNull())
+            )
+            appended = calls.stage(calls.regroup(new_calls.withColumn("hour", _hour(fetched_at))))
+            return [*appended, *stage_upsert(outcomes, revised, ["request_id"])]
+
+    events = requests.select(request).unionByName(responses.select(call), allowMissingColumns=True)
+    return start_logged(events, lake, outcomes.name, stage_batch, every=every)
+
+
+def _hour(moment: Column) -> Column:
+    """The hour of a time without zone, as in 2025-04-01T09."""
+    return F.translate(F.substring(moment.cast("string"), 1, 13), " ", "T")
+
+
+def _hours(rows: DataFrame, first: Column, last: Column) -> list[str]:
+    """The hours that the span from ``first`` to ``last`` touches in any of the ``rows``."""
+    moments = F.array_append(F.sequence(first, last, F.lit(timedelta(hours=1))), last)
+    return distinct_values(rows, F.explode(F.transform(moments, _hour)), "hours")

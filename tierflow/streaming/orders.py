@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType
+from pyspark.sql.types import BooleanType, DateType, DecimalType, DoubleType, LongType
 
 from tierflow.functions.columns import total
 from tierflow.functions.orders import ORDER_CONTENT
 from tierflow.operators.sales import delivery_facts, is_dated_sale, net_amount
 from tierflow.schemas import STORED_ORDER, struct_of
 from tierflow.sources.load_log import Load
-from tierflow.sources.merging import KeyedTable, VersionIndex
+from tierflow.sources.merging import DELETED, MergedTable
 from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Lake, Table
 from tierflow.streaming.runner import first_arrivals, start_logged
@@ -40,13 +40,14 @@ def start_deduplication(orders: DataFrame, lake: Lake, *, every: str | None = No
     content = (money.get(name, name) for name in ORDER_CONTENT)
     identity = F.struct("id", F.when(F.col("id").isNull(), F.col("row_id")).alias("row_id"), *content)
     digested = orders.withColumn("digest", F.unhex(F.sha2(F.to_json(identity), 256)))
-    new = first_arrivals(digested, ["digest"]).drop("digest")
+    new = first_arrivals(digested, "digest").drop("digest")
     # A retried task may keep another copy, from another load day. Regrouping by day could then lose or double it.
     return start_logged(new, lake, table.name, table.stage, every=every)
 
 
-def open_orders(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake, "open_orders", STORED_ORDER, key="id", version="row_id")
+def open_orders(lake: Lake) -> MergedTable:
+    table = lake.table("open_orders", struct_of(*STORED_ORDER, **{DELETED: BooleanType()}))
+    return MergedTable(table, key="id", version="row_id")
 
 
 def start_open_orders(orders: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
@@ -57,22 +58,23 @@ def start_open_orders(orders: DataFrame, lake: Lake, *, every: str | None = None
         return newer.where(F.array_size("products") > 0).select(STORED_ORDER.names)
 
     stage_batch = partial(keyed.stage_merge, to_rows=still_open)
-    return start_logged(orders.where(F.col("id").isNotNull()), lake, keyed.name, stage_batch, every=every)
+    return start_logged(orders.where(F.col("id").isNotNull()), lake, keyed.table.name, stage_batch, every=every)
 
 
 def start_daily_revenue(orders: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
     """Keep revenue per order day current. A newer delivery first takes back whatever the older one added."""
     days = _day_totals_table(lake)
-    counted = VersionIndex(lake, "counted_orders", "id", "row_id", ["order_day", "units", "net_amount"])
+    counted = MergedTable(lake.table("counted_orders"), key="id", version="row_id")
 
     def stage_batch(batch: DataFrame) -> list[Load]:
-        with cached(counted.newer(batch)) as newer:
+        with cached(counted.newer(batch, "order_day", "units", "net_amount")) as newer:
             entries = days.read().union(_entries(newer, 1)).union(_entries(newer.select("previous.*"), -1))
             totals = entries.groupBy("order_day").agg(*(total(name).alias(name) for name in _DAY_TOTALS.names[1:]))
-            return [*days.stage_overwrite(totals.where(F.col("order_count") > 0)), *counted.stage(newer)]
+            remembered = counted.stage_newer(newer, newer.drop("previous"))
+            return [*days.stage_overwrite(totals.where(F.col("order_count") > 0)), *remembered]
 
     facts = delivery_facts(orders.where(F.col("id").isNotNull()))
-    amounts = facts.select("id", "row_id", "order_day", "units", net_amount().alias("net_amount"))
+    amounts = facts.select("id", "row_id", "ingest_date", "order_day", "units", net_amount().alias("net_amount"))
     return start_logged(amounts, lake, days.name, stage_batch, every=every)
 
 

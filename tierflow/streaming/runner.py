@@ -1,14 +1,14 @@
 """Reading landing folders as streams, and committing each micro-batch to the load log exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tierflow.operators.skew import spread_of
 from tierflow.session import USE_ALL_CORES, adaptive_execution, default_settings, shuffle_partitions
 from tierflow.sources.load_log import Load
 from tierflow.sources.scratch import cached
@@ -32,14 +32,18 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType, batch_byte
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, however long after it the copies come.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key``, however long after it the copies come. The state has one row per key.
 
-    Streaming deduplication has no partial step, so a flood of copies would meet in one task. A salted step
-    before it leaves at most one copy per salt.
+    Streaming deduplication has no partial step, so a flood of copies would meet in one task. Each task therefore
+    thins out its own copies first, which takes no state.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % spread_of(stream))
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def start_logged(
