@@ -4,7 +4,8 @@ import bisect
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import islice
+from datetime import timedelta
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tests.builders import BAR_CODE, DAY_2, DAY_3, item, orders, rows, values
 from tests.compare import run_sql
 from tierflow.plans.models.anomalies import order_anomaly_scores
 from tierflow.plans.models.demand import demand_forecast
+from tierflow.plans.models.recommendations import CAUTION_BASKETS, recommend_products
 from tierflow.plans.models.repeat_purchases import repeat_purchase_scores
 from tierflow.plans.models.segments import MEASURES, customer_segments
 from tierflow.plans.models.shipping_fees import impute_shipping_fee
@@ -184,6 +186,41 @@ def test_known_fees_stay_and_later_ones_are_not_learned_from(spark):
     assert [row.fee_imputed for row in filled] == [False, True, False]
 
 
+def test_a_linear_tariff_is_followed_to_any_size_despite_an_absurd_fee(spark):
+    known = [{"products": [item(1, units)], "shipping_fee": units / 10} for units in range(1, 600, 7)]
+    unknown = [{"products": [item(1, units)]} for units in (130, 500, 1000)]
+    absurd = {"products": [item(1, 300)], "shipping_fee": 1e9}
+    filled = impute_shipping_fee(orders(spark, *known, absurd, *unknown), DAY_2).where("fee_imputed")
+    assert values(filled, "shipping_fee") == pytest.approx([13, 50, 100], rel=0.02)
+
+
+def test_steady_bulk_demand_is_forecast_in_full_and_a_single_bulk_order_is_not(spark):
+    days = [str(FORECAST_WEEK - timedelta(weeks=ago)) for ago in range(1, 21)]
+    sales = [{"date": day, "products": [item(1, 100), item(2, 5000 if day == days[0] else 2)]} for day in days]
+    assert values(demand_forecast(orders(spark, *sales), FORECAST_WEEK), "forecast_units") == [2, 100]
+
+
+def test_every_recommendation_is_scored_by_the_same_formula(spark):
+    chance = random.Random(3)
+    baskets = [(chance.randrange(25), set(chance.choices(range(30), range(30, 0, -1), k=4))) for _ in range(90)]
+    baskets += [(90, {1, 40, 41, 42, 43})] * 3
+    sales = ({"userId": customer, "products": [item(product) for product in own]} for customer, own in baskets)
+    offered = recommend_products(orders(spark, *sales), DAY_2, offers=3, min_confidence=0.1).collect()
+
+    holding = Counter(product for _, own in baskets for product in own)
+    together = Counter(pair for _, own in baskets for pair in permutations(own, 2))
+    rules = {pair: count / (holding[pair[0]] + CAUTION_BASKETS) for pair, count in together.items() if count >= 3}
+    for customer in {customer for customer, _ in baskets}:
+        bought = Counter(product for buyer, own in baskets if buyer == customer for product in own)
+        scores = {product: count / len(baskets) for product, count in holding.items() if product not in bought}
+        for (given, also), confidence in rules.items():
+            if also in scores and confidence >= 0.1:
+                scores[also] += bought[given] * confidence
+        own = sorted(row for row in offered if row.customer_id == customer)
+        assert [row.score for row in own] == pytest.approx(sorted(scores.values(), reverse=True)[:3])
+        assert [row.score for row in own] == pytest.approx([scores[row.product_id] for row in own])
+
+
 def test_repeat_scores_tell_returning_customers_apart(spark, data_dir, shop_dir):
     scores = estimates.repeat_purchase_scores(spark, data_dir).collect()
     statement = f"""{sql.WITH_SALES}

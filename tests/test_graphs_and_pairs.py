@@ -6,9 +6,10 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tests.builders import bag, frame, rows
+from tests.builders import bag, frame, item, orders, rows
 from tierflow.operators.graph import connected_components, follow_chains
 from tierflow.operators.pairs import count_pairs
+from tierflow.plans.marts.baskets import pairable_baskets, product_families, products_with_twins
 
 
 def baskets_of(spark, contents):
@@ -54,3 +55,15 @@ def test_the_prefix_filter_loses_no_pair_and_no_count(spark, min_together):
 def test_giant_baskets_count_without_their_billions_of_pairs_being_listed(spark):
     contents = [range(100_000), range(100_000), [5, 6], [7, 200_000]]
     assert rows(count_pairs(baskets_of(spark, contents), 3)) == bag((5, 6, 3))
+
+
+def test_products_that_always_come_together_are_paired_as_one(spark):
+    contents = [[*range(5000), 9000 + number, 9999] for number in range(3)] + [[9999, 9000]]
+    baskets = baskets_of(spark, contents)
+    candidates = count_pairs(pairable_baskets(baskets, products_with_twins(baskets, 3), 3), 1)
+    assert rows(candidates, "product_a.product_id", "product_b.product_id") == bag((0, 9999))
+
+    families = product_families(orders(spark, *({"products": list(map(item, own))} for own in contents)))
+    assert rows(families, "family_id", "family_size", "link_count") == Counter(
+        {(0, 5001, 5000): 5001, (9000, 1, 0): 1, (9001, 1, 0): 1, (9002, 1, 0): 1}
+    )

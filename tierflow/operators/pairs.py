@@ -1,6 +1,6 @@
 """Counting, exactly, how many baskets each pair of products shares, without listing every pair of a big basket."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.operators.skew import join_lookup, measure_bytes, spread_of
@@ -10,11 +10,13 @@ SMALL_BASKET = 64
 PAIR = ["product_a", "product_b"]
 
 
-def count_pairs(baskets: DataFrame, min_together: int, small_basket: int = SMALL_BASKET) -> DataFrame:
+def count_pairs(
+    baskets: DataFrame, min_together: int, small_basket: int = SMALL_BASKET, wanted: Column | str = "true"
+) -> DataFrame:
     """The pairs ``product_a < product_b`` that are ``together`` in at least ``min_together`` baskets.
 
     ``baskets`` has a unique ``basket_id`` and sorted, distinct ``products``. It is read several times, so it
-    should be a stored table.
+    should be a stored table. Pairs that are not ``wanted`` are dropped as they arise, before any shuffle.
 
     A small basket costs a bounded number of pairs per product. Big ones go through a prefix filter, as in
     set-similarity joins: each product sets aside its ``min_together - 1`` biggest baskets. A frequent pair
@@ -22,7 +24,7 @@ def count_pairs(baskets: DataFrame, min_together: int, small_basket: int = SMALL
     only from what is left, and the baskets set aside are merely probed for those candidates.
     """
     is_big = F.size("products") > small_basket
-    small_pairs = _pairs_between(baskets.where(~is_big), "products", "products")
+    small_pairs = _pairs_between(baskets.where(~is_big), "products", "products").where(wanted)
     if baskets.where(is_big).isEmpty():
         return _count(small_pairs).where(F.col("together") >= min_together)
 
@@ -34,7 +36,8 @@ def count_pairs(baskets: DataFrame, min_together: int, small_basket: int = SMALL
     aside = materialize(biggest.groupBy("product").agg(F.collect_list("basket_id").alias("aside")), "aside")
     left = members.join(aside.withColumn("basket_id", F.explode("aside")), ["basket_id", "product"], "left_anti")
 
-    candidates = materialize(_count(small_pairs.union(_pairs_by_tile(left, small_basket))), "candidate-pairs")
+    big_pairs = _pairs_by_tile(left, small_basket).where(wanted)
+    candidates = materialize(_count(small_pairs.union(big_pairs)), "candidate-pairs")
     counted = candidates.union(_count(_shared_among_aside(candidates, aside, members)))
     return counted.groupBy(*PAIR).agg(F.sum("together").alias("together")).where(F.col("together") >= min_together)
 

@@ -7,12 +7,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.functions.columns import or_zero
 from tierflow.operators.graph import connected_components
 from tierflow.operators.pairs import PAIR, count_pairs, look_up_both
 from tierflow.operators.sales import order_baskets
 from tierflow.operators.skew import join_lookup
 from tierflow.session import shuffle_partitions
-from tierflow.sources.scratch import materialize, materialize_counting
+from tierflow.sources.scratch import Scratch, materialize, materialize_counting
 
 MIN_TOGETHER = 3
 
@@ -21,7 +22,10 @@ def product_pairs(orders: DataFrame, min_together: int = MIN_TOGETHER) -> DataFr
     """The pairs of products that share at least ``min_together`` baskets, with confidence and lift."""
     baskets, basket_count = _stored_baskets(orders)
     together, in_a, in_b = F.col("together"), F.col("baskets_a"), F.col("baskets_b")
-    return pairs_with_counts(baskets, baskets_per_product(baskets), min_together).withColumns(
+    members = baskets.select(F.explode("products").alias("product_id"))
+    products = materialize(members.groupBy("product_id").agg(F.count("*").alias("baskets")), "products")
+    pairs = look_up_both(count_pairs(baskets, min_together), products)
+    return pairs.select(*PAIR, "together", "baskets_a", "baskets_b").withColumns(
         {
             "confidence_ab": together / in_a,
             "confidence_ba": together / in_b,
@@ -52,38 +56,58 @@ def product_families(
     """Each sold product's family: all products that it reaches over chains of strong links.
 
     Two products are linked if they share ``min_together`` baskets and ``min_overlap`` of those holding either.
+    Rare products are left out before pairing, and products that always come together are paired as one.
     """
     baskets, _ = _stored_baskets(orders)
-    products = baskets_per_product(baskets)
-    either = F.col("baskets_a") + F.col("baskets_b") - F.col("together")
-    strong = F.col("together") * min_overlap.denominator >= either * min_overlap.numerator
-    links = materialize(pairs_with_counts(baskets, products, min_together).where(strong).select(*PAIR), "links")
-
-    members = connected_components(links).toDF("product_id", "family_id")
-    sizes = members.groupBy("family_id").agg((F.count("*") + 1).alias("family_size"))
-    degrees = links.select(F.explode(F.array(*PAIR)).alias("product_id")).groupBy("product_id").count()
-    placed = (
-        products.join(members, "product_id", "left")
-        .join(degrees.withColumnRenamed("count", "link_count"), "product_id", "left")
-        .withColumn("family_id", F.coalesce("family_id", "product_id"))
+    products = products_with_twins(baskets, min_together)
+    a, b, together = F.col("product_a"), F.col("product_b"), F.col("together")
+    # A pair shares at most the baskets of its rarer product, which is always the first.
+    comparable = a["baskets"] * min_overlap.denominator >= b["baskets"] * min_overlap.numerator
+    strong = together * min_overlap.denominator >= (a["baskets"] + b["baskets"] - together) * min_overlap.numerator
+    pairs = count_pairs(pairable_baskets(baskets, products, min_together), min_together, wanted=comparable)
+    links = materialize(pairs.where(strong).select(*PAIR), "links")
+
+    ends = F.array(*(F.struct(own["product_id"].alias("leader"), other["twins"]) for own, other in ((a, b), (b, a))))
+    degrees = links.select(F.inline(ends)).groupBy("leader").agg(F.sum("twins").alias("linked"))
+    members = connected_components(links.select(a["product_id"].alias("a"), b["product_id"].alias("b")))
+    linked = materialize(degrees.join(members.toDF("leader", "family_id"), "leader", "left"), "linked-products")
+    placed = join_lookup(products, linked, ["leader"]).select(
+        "product_id",
+        F.coalesce("family_id", "leader").alias("family_id"),
+        (or_zero("linked") + F.col("twins") - 1).alias("link_count"),
     )
-    return (
-        join_lookup(placed, sizes, ["family_id"])
-        .fillna({"family_size": 1, "link_count": 0})
-        .select("product_id", "family_id", "family_size", "link_count")
-    )
-
+    sizes = placed.groupBy("family_id").agg(F.count("*").alias("family_size"))
+    return join_lookup(placed, sizes, ["family_id"]).select("product_id", "family_id", "family_size", "link_count")
 
-def baskets_per_product(baskets: DataFrame) -> DataFrame:
-    """A stored table of how many ``baskets`` hold each ``product_id``."""
-    members = baskets.select(F.explode("products").alias("product_id"))
-    return materialize(members.groupBy("product_id").agg(F.count("*").alias("baskets")), "products")
 
+def products_with_twins(baskets: DataFrame, min_together: int) -> DataFrame:
+    """A stored table of each ``product_id``, the number of ``baskets`` that hold it, its ``leader`` and its ``twins``.
 
-def pairs_with_counts(baskets: DataFrame, products: DataFrame, min_together: int) -> DataFrame:
-    """The frequent pairs of stored ``baskets``, with each side's count from :func:`baskets_per_product`."""
-    pairs = look_up_both(count_pairs(baskets, min_together), products)
-    return pairs.select(*PAIR, "together", "baskets_a", "baskets_b")
+    Products that are in exactly the same baskets, at least ``min_together``, pair up alike. The one with the smallest
+    id leads them, and ``twins`` counts them all. Sets of baskets are told apart by a 128-bit hash.
+    """
+    members = baskets.select("basket_id", F.explode("products").alias("product_id"))
+    hashes = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket_id")) for seed in (1, 2)))
+    counted = members.groupBy("product_id").agg(F.count("*").alias("baskets"), hashes.alias("hashes"))
+    by_itself = F.when(F.col("baskets") < min_together, F.col("product_id"))
+    with Scratch(baskets.sparkSession, "basket-sets") as scratch:
+        marked = scratch.store(counted.select("product_id", "baskets", F.struct("hashes", by_itself).alias("set")))
+        sets = marked.groupBy("set").agg(F.min("product_id").alias("leader"), F.count("*").alias("twins"))
+        led = join_lookup(marked, scratch.store(sets.where(F.col("twins") > 1)), ["set"])
+        own = {"leader": F.coalesce("leader", "product_id"), "twins": F.coalesce("twins", F.lit(1))}
+        return materialize(led.withColumns(own).drop("set"), "products")
+
+
+def pairable_baskets(baskets: DataFrame, products: DataFrame, min_together: int) -> DataFrame:
+    """Stored ``baskets`` with only the leaders among ``products`` that are frequent enough to be in a pair.
+
+    Each product becomes a struct of ``baskets``, ``product_id`` and ``twins``, so its pairs need no lookup.
+    """
+    leaders = products.where((F.col("product_id") == F.col("leader")) & (F.col("baskets") >= min_together))
+    members = baskets.where(F.size("products") > 1).select("basket_id", F.explode("products").alias("product_id"))
+    described = F.sort_array(F.collect_list(F.struct("baskets", "product_id", "twins"))).alias("products")
+    thinned = join_lookup(members, leaders, ["product_id"], "inner").groupBy("basket_id").agg(described)
+    return materialize(thinned.where(F.size("products") > 1), "baskets")
 
 
 def _stored_baskets(orders: DataFrame) -> tuple[DataFrame, int]:

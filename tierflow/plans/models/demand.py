@@ -1,93 +1,77 @@
 """Next week's demand for every product."""
 
+from collections.abc import Mapping
 from datetime import date
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.columns import total, weighted_sum
+from tierflow.functions.columns import total
+from tierflow.operators.bounded import collect_bounded, with_number
 from tierflow.operators.sales import sold_lines
-from tierflow.sources.scratch import materialize
+from tierflow.sources.scratch import Scratch, materialize
 
-# A line counts for at most this many units when the usual level is estimated, as bulk orders rarely repeat.
-USUAL_QUANTITY = 5
-
-# The candidate models: how much less each older week counts, and what multiple of the level is forecast.
-_DECAYS = (0.5, 0.75, 0.9, 1.0)
-_FACTORS = [0.5, 0.7, 0.8, 0.9, 1.0, 1.1, 1.25, 1.5]
+# The candidate models: how much less each older week counts, and which quantile of the past weeks is forecast.
+_DECAYS = (0.6, 0.8, 0.9, 1.0)
+_QUANTILES = (0.5, 0.4, 0.6)
 
 # Weeks are counted back from the one to forecast, which is week 0.
-_PAST_WEEKS = range(1, 13)
 _TRIAL_WEEKS = (1, 2)
 
 
 def demand_forecast(orders: DataFrame, week: date) -> DataFrame:
-    """Forecast each product's units in the seven days from ``week`` on, from its sales before them.
+    """Forecast each product's units in the seven days from ``week`` on, from all of its sales before them.
 
-    A forecast is a multiple of the product's exponentially weighted weekly level. All products share the decay
-    and multiple that would have forecast the last two weeks with the least absolute error; all candidates are
-    tried in one pass. ``actual_units`` shows what really sold, as far as ``orders`` knows.
+    A forecast is about the weighted median of the product's weekly units. One bulk order hardly moves it, while
+    regular ones are followed in full. A week weighs by how many lines the shop sold in it, so stragglers from before
+    the records begin count for little, and by its age. All products share the decay and quantile that would have
+    forecast the last two weeks with the least absolute error. ``actual_units`` shows what really sold, as far as
+    ``orders`` knows.
     """
-    products = materialize(_weekly_units(orders, week), "weekly-demand")
-    weeks = _recorded_weeks(products)
-    decay, factor = _best_model(products, weeks)
+    ago = F.col("weeks_ago")
+    dated = sold_lines(orders).withColumn("weeks_ago", F.ceil(F.datediff(F.lit(week), "order_day") / 7)).where(ago >= 0)
+    weekly = dated.groupBy("product_id", "weeks_ago").agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
+    with Scratch(orders.sparkSession, "weekly-units") as scratch:
+        weekly = scratch.store(weekly)
+        volumes = dict(collect_bounded(weekly.groupBy("weeks_ago").sum("lines"), "weeks"))
+        products = with_number(weekly, "volume", "weeks_ago", volumes).groupBy("product_id").agg(
+            F.max(ago).alias("oldest"),
+            F.sort_array(F.collect_list(F.struct("units", "weeks_ago", "volume")), asc=False).alias("weeks"),
+            *(total(F.when(ago == own, F.col("units"))).alias(f"units_{own}") for own in (0, *_TRIAL_WEEKS)),
+        )
+        products = materialize(products.where(F.col("oldest") > 0), "weekly-demand")
+
     return products.select(
         "product_id",
         F.col("units_1").alias("last_week_units"),
         F.col("units_0").alias("actual_units"),
-        (_level(weeks, 0, decay) * factor).alias("forecast_units"),
-    )
-
-
-def _weekly_units(orders: DataFrame, week: date) -> DataFrame:
-    """Per product sold before ``week``: its ``units_N`` and its ``usual_N`` units N weeks before that."""
-
-    def in_week(ago: int, units: Column) -> Column:
-        return total(F.when(F.col("weeks_ago") == ago, units))
-
-    quantity = F.col("quantity")
-    return (
-        sold_lines(orders)
-        .withColumn("weeks_ago", F.ceil(F.datediff(F.lit(week), "order_day") / 7))
-        .groupBy("product_id")
-        .agg(
-            F.max("weeks_ago").alias("oldest"),
-            *(in_week(ago, quantity).alias(f"units_{ago}") for ago in (0, *_TRIAL_WEEKS)),
-            *(in_week(ago, F.least(quantity, F.lit(USUAL_QUANTITY))).alias(f"usual_{ago}") for ago in _PAST_WEEKS),
-        )
-        .where(F.col("oldest") > 0)
+        _forecast(volumes, 0, *_best_model(products, volumes)).alias("forecast_units"),
     )
 
 
-def _recorded_weeks(products: DataFrame) -> list[int]:
-    """The past weeks to learn from. Those before the records really begin hold only stragglers."""
-    volumes = products.agg(*(total(f"usual_{ago}") for ago in _PAST_WEEKS)).first()
-    return [ago for ago, volume in zip(_PAST_WEEKS, volumes, strict=True) if volume > fmean(volumes) / 2]
-
-
-def _best_model(products: DataFrame, weeks: list[int]) -> tuple[float, float]:
-    """The decay and multiple with the least error in the trial weeks."""
-    trials = F.array(
-        *(
-            F.struct(F.lit(decay), _level(weeks, ago, decay), F.col(f"units_{ago}").cast("double"))
-            for decay in _DECAYS
-            for ago in _TRIAL_WEEKS
-        )
+def _best_model(products: DataFrame, volumes: Mapping[int, int]) -> tuple[float, float]:
+    """The decay and quantile with the least error in the trial weeks. All are tried in one pass."""
+    models = [(decay, quantile) for quantile in _QUANTILES for decay in _DECAYS]
+    errors = (
+        total(sum(F.abs(_forecast(volumes, ago, *model) - F.col(f"units_{ago}")) for ago in _TRIAL_WEEKS))
+        for model in models
     )
-    best = (
-        products.select(F.inline(trials).alias("decay", "level", "units"))
-        .withColumn("factor", F.explode(F.lit(_FACTORS)))
-        .groupBy("decay", "factor")
-        .agg(F.sum(F.abs(F.col("level") * F.col("factor") - F.col("units"))).alias("error"))
-        .orderBy("error", F.abs(F.col("factor") - 1), "decay")
-        .first()
+    measured = list(products.agg(*errors).first())
+    return models[measured.index(min(measured))]
+
+
+def _forecast(volumes: Mapping[int, int], ago: int, decay: float, quantile: float) -> Column:
+    """The weighted ``quantile`` of a product's units in all weeks before the week ``ago``, those without a sale too."""
+    needed = (1 - quantile) * sum(lines * decay ** (past - ago) for past, lines in volumes.items() if past > ago)
+    # The weeks are sorted by falling units, so the quantile is at the one that brings the weight up to what is needed.
+    return F.expr(
+        f"""aggregate(
+            filter(weeks, past -> past.weeks_ago > {ago}),
+            named_struct('weight', 0D, 'units', 0D),
+            (seen, past) -> if(seen.weight > {needed:e}, seen, named_struct(
+                'weight', seen.weight + past.volume * pow({decay:e}, past.weeks_ago - {ago}),
+                'units', double(past.units)
+            )),
+            seen -> if(seen.weight > {needed:e}, seen.units, 0D)
+        )"""
     )
-    return (best.decay, best.factor) if best else (1.0, 1.0)
-
-
-def _level(weeks: list[int], ago: int, decay: float) -> Column:
-    """The weighted mean of the usual units in those of ``weeks`` that lie before the week ``ago``."""
-    weights = {week: decay**week for week in weeks if week > ago}
-    scale = sum(weights.values())
-    return weighted_sum((F.col(f"usual_{week}") for week in weights), (weight / scale for weight in weights.values()))

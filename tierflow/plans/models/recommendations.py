@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierflow.operators.pairs import count_pairs
 from tierflow.operators.sales import order_baskets
 from tierflow.operators.skew import join_lookup, number_rows
-from tierflow.plans.marts.baskets import baskets_per_product, pairs_with_counts
+from tierflow.plans.marts.baskets import pairable_baskets, products_with_twins
 from tierflow.session import shuffle_partitions
 from tierflow.sources.scratch import materialize, materialize_counting
 
@@ -20,51 +21,68 @@ CAUTION_BASKETS = 10
 _PLACES_PER_ROW = 500
 
 
-def recommend_products(orders: DataFrame, before: date, offers: int = 10) -> DataFrame:
+def recommend_products(
+    orders: DataFrame,
+    before: date,
+    offers: int = 10,
+    *,
+    min_support: int = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
     """For each customer with orders loaded ``before`` a day, the best ``offers`` among products new to them.
 
-    A product's score adds up the confidence of the association rules leading to it from the customer's
-    purchases, and its share of all baskets. That second part fills the list where the rules say too little.
+    Every product's score is its share of all baskets, plus the confidence of the association rules leading to it from
+    the customer's purchases. The share fills the list where the rules say too little.
     """
     training = order_baskets(orders).where(F.col("ingest_date") < before)
     baskets, basket_count = materialize_counting(training, "baskets")
-    products = baskets_per_product(baskets)
+    products = products_with_twins(baskets, min_support)
     purchases = baskets.select("customer_id", F.explode("products").alias("product_id")).dropna()
     purchases = materialize(purchases.groupBy("customer_id", "product_id").count(), "purchases")
 
     # Each purchase fans out into its rules, so this step needs more tasks than the size of its input suggests.
     spread = purchases.repartition(shuffle_partitions(orders.sparkSession), "customer_id", "product_id")
-    by_rules = join_lookup(spread, _association_rules(baskets, products), ["product_id"], "inner").select(
-        "customer_id", F.col("also").alias("product_id"), (F.col("count") * F.col("confidence")).alias("score")
-    )
-    places = _places_to_offer(purchases, offers)
-    by_popularity = join_lookup(places, _by_popularity(products), ["popularity"], "inner").select(
-        "customer_id", "product_id", F.try_divide("baskets", F.lit(basket_count)).alias("score")
+    rules = _association_rules(baskets, products, offers, min_support, min_confidence)
+    by_rules = join_lookup(spread, rules, ["product_id"], "inner").select(
+        "customer_id", F.col("also").alias("product_id"), "baskets", (F.col("count") * F.col("pull")).alias("pull")
     )
+    # A product that no rule leads to and that lies beyond these places is beaten by enough of those within them.
+    popular = join_lookup(_places_to_offer(purchases, offers), _by_popularity(products), ["popularity"], "inner")
+    by_popularity = popular.select("customer_id", "product_id", "baskets", F.lit(0.0))
 
-    bought = purchases.select("customer_id", "product_id", F.lit(float("-inf")).alias("score"))
+    bought = purchases.select("customer_id", "product_id", F.lit(0), F.lit(float("-inf")))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         by_rules.union(by_popularity)
         .union(bought)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"))
+        .agg((F.sum("pull") + F.try_divide(F.max("baskets"), F.lit(basket_count))).alias("score"))
         .where(F.col("score") > 0)
         .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
         .where(F.col("place") <= offers)
     )
 
 
-def _association_rules(baskets: DataFrame, products: DataFrame) -> DataFrame:
-    def rule(given: str, also: str) -> Column:
-        return F.struct(
-            F.col(f"product_{given}").alias("product_id"),
-            F.col(f"product_{also}").alias("also"),
-            (F.col("together") / (F.col(f"baskets_{given}") + CAUTION_BASKETS)).alias("confidence"),
-        )
+def _association_rules(
+    baskets: DataFrame, products: DataFrame, offers: int, min_support: int, min_confidence: float
+) -> DataFrame:
+    """The ``pull`` from a ``product_id`` and its twins to a product that is ``also`` bought, which is in ``baskets``.
+
+    A customer has bought either all twins or none, and all score alike, so only the first ``offers`` can be offered.
+    """
 
-    rules = pairs_with_counts(baskets, products, MIN_SUPPORT).select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "rules")
+    def rule(given: Column, also: Column) -> Column:
+        confidence = F.col("together") / (given["baskets"] + CAUTION_BASKETS)
+        return F.struct(given.alias("given"), also["product_id"].alias("leader"), confidence.alias("confidence"))
+
+    a, b = F.col("product_a"), F.col("product_b")
+    pairs = count_pairs(pairable_baskets(baskets, products, min_support), min_support)
+    rules = pairs.select(F.inline(F.array(rule(a, b), rule(b, a)))).where(F.col("confidence") >= min_confidence)
+    place = F.row_number().over(Window.partitionBy("leader").orderBy("product_id"))
+    offered = products.where(F.col("baskets") >= min_support).withColumn("place", place).where(F.col("place") <= offers)
+    pull = (F.col("confidence") * F.col("given.twins")).alias("pull")
+    expanded = join_lookup(rules, offered.withColumnRenamed("product_id", "also"), ["leader"], "inner")
+    return materialize(expanded.select("given.product_id", "also", "baskets", pull), "rules")
 
 
 def _places_to_offer(purchases: DataFrame, offers: int) -> DataFrame:

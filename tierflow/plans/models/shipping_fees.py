@@ -12,10 +12,8 @@ from tierflow.functions.orders import is_sold, sold_units
 from tierflow.operators.sales import current_orders
 from tierflow.sources.scratch import materialize
 
-# Tariffs rise with lines and units up to some limit, so the fitted curve may bend at each of these sizes.
+# The fitted curve may bend at each of these sizes. Beyond the last one that training saw, it goes straight on.
 _BENDS = {"line_count": (1, 2, 3, 4, 6, 8, 10, 12, 16, 24, 48), "units": (1, 2, 4, 8, 12, 16, 24, 32, 48, 64, 128)}
-# Fees above this quantile are trimmed to it for training, so that a few absurd ones cannot bend the curve.
-_TRIM_QUANTILE = 0.999
 
 
 def impute_shipping_fee(orders: DataFrame, before: date) -> DataFrame:
@@ -41,16 +39,19 @@ def impute_shipping_fee(orders: DataFrame, before: date) -> DataFrame:
 
 
 def _fit_tariff(training: DataFrame) -> Column:
-    """A piecewise linear curve through the mean fee of each basket size, as an expression."""
-    ceilings = training.approxQuantile("shipping_fee", [_TRIM_QUANTILE], (1 - _TRIM_QUANTILE) / 4)
-    if not any(ceilings):
+    """A piecewise linear curve through the median fee of each basket size, as an expression.
+
+    Errors count relative to the fee, so that an absurd one cannot bend the curve even where it is a size's only fee.
+    """
+    median = F.percentile_approx("shipping_fee", 0.5)
+    sizes = materialize(training.groupBy(*_BENDS).agg(median.alias("fee"), F.count("*").alias("orders")), "tariff")
+    if not (usual := sizes.where(F.col("fee") > 0).agg(F.percentile("fee", 0.5, F.col("orders"))).first()[0]):
         return F.lit(0.0)
-    terms = [F.least(size, F.lit(bend)).cast("double") for size, bends in _BENDS.items() for bend in bends]
-    relative_fee = F.least("shipping_fee", F.lit(ceilings[0])) / ceilings[0]
-    sizes = training.groupBy(*(F.least(size, F.lit(max(bends))).alias(size) for size, bends in _BENDS.items()))
-    examples = sizes.agg(F.avg(relative_fee).alias("label"), F.count("*").alias("orders"))
-
-    regression = LinearRegression(weightCol="orders", regParam=1e-5, solver="normal")
-    model = regression.fit(examples.withColumn("features", array_to_vector(F.array(*terms))))
-    curve = weighted_sum(terms, model.coefficients) + model.intercept
-    return F.least(F.greatest(curve, F.lit(0.0)), F.lit(1.0)) * ceilings[0]
+    terms = [F.greatest(F.col(size) - bend, F.lit(0.0)) for size, bends in _BENDS.items() for bend in (0, *bends)]
+    label = F.col("fee") / usual
+    weight = F.col("orders") / F.pow(F.greatest(label, F.lit(1.0)), 2)
+    examples = sizes.select(array_to_vector(F.array(*terms)).alias("features"), label.alias("label"), weight.alias("w"))
+
+    model = LinearRegression(weightCol="w", regParam=1e-5, solver="normal").fit(examples.where(F.col("w") > 0))
+    curve = (weighted_sum(terms, model.coefficients) + model.intercept) * usual
+    return F.when(is_finite(curve), F.greatest(curve, F.lit(0.0))).otherwise(usual)
