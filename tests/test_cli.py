@@ -9,14 +9,15 @@ from tierflow import cli
 from tierflow.plans.layers.daily import gold_table
 from tierflow.plans.layers.silver import silver_table
 from tierflow.schemas import BRONZE_ORDERS
+from tierflow.sources.files import unique_name
 
 ORDER = {"id": 1, "userId": 7, "products": [item(5, 2)]}
 
 
 @pytest.fixture
 def run(lake, capsys):
-    def run_command(command, *arguments):
-        assert cli.main([command, "--root", lake.root, *map(str, arguments)]) == 0
+    def run_command(command, *arguments, status=0):
+        assert cli.main([command, "--root", lake.root, *map(str, arguments)]) == status
         return capsys.readouterr().out
 
     return run_command
@@ -64,17 +65,26 @@ def test_posts_and_marts(spark, lake, run, fetched, tmp_path):
     assert values(lake.existing_table("gold_order_totals").read(), "net_amount") == [20.0]
 
 
-def test_upkeep_lists_the_folders_that_are_left_to_delete(spark, lake, run, fetched, tmp_path):
+def test_erasure_and_expiry_fail_while_folders_are_left_to_delete(spark, lake, run, fetched, tmp_path, start_new_run):
     run("bronze", "--responses", fetched)
     bronze = lake.table(BRONZE_ORDERS)
     (load,) = bronze.all_loads()
     frame(spark, "customer_id long", (7,)).write.parquet(str(tmp_path / "leavers"))
+    start_new_run()
 
     assert "0 partitions compacted" in run("compact", BRONZE_ORDERS)
-    listed = run("erase", BRONZE_ORDERS, "--column", "userId", "--customers", tmp_path / "leavers")
+    listed = run("erase", BRONZE_ORDERS, "--column", "userId", "--customers", tmp_path / "leavers", status=1)
     assert listed.split() == [bronze.folder(load.partition, load.write_id)]
     assert bronze.read().isEmpty()
-    assert run("expire", BRONZE_ORDERS, "--before", "2025-01-02") == listed
+    assert run("expire", BRONZE_ORDERS, "--before", "2025-01-02", status=1) == listed
+    assert run("erase-landed", "--customers", tmp_path / "leavers", status=1).startswith(lake.landing_zone)
+
+
+def test_a_widened_field_shows_under_the_tables_name(spark, run, fetched):
+    named = ["--namespace", f"shop_{unique_name()}"]
+    run("daily", "--responses", fetched, *named)
+    run("widen", BRONZE_ORDERS, "--field", "userId=string", *named)
+    assert values(spark.table(f"{named[1]}.bronze_orders"), "userId") == ["7"]
 
 
 def test_refused_data_gives_a_message_and_a_failing_status(lake, fetched, capsys):

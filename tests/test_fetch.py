@@ -3,17 +3,24 @@
 import io
 import time
 from email.message import Message
+from functools import partial
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 from uuid import uuid4
 
 import pytest
 
-from tests.builders import bag, requests, responses, rows, values
+from tests.builders import bag, item, page, requests, responses, rows, values
 from tierflow.errors import RefusedDataError
 from tierflow.plans.ingest.bronze import ORDERS, load_bronze
 from tierflow.plans.ingest.fetch import fetch_json
+from tierflow.plans.ingest.recovery import recover_missing_pages
+from tierflow.plans.layers.daily import gold_table, run_days
+from tierflow.schemas import RESPONSE
 from tierflow.sources.http import HttpTransport, RecordedTransport
+from tierflow.sources.landing import landed_responses
+from tierflow.streaming.layers import feed_table, start_bronze
+from tierflow.streaming.replay import Replay, play
 
 
 def fake_server(call_folder: Path):
@@ -56,6 +63,40 @@ def test_pages_are_fetched_on_executors_retried_and_landed_once(spark, lake, tmp
     assert sorted(tmp_path.glob("*-*")) == calls
 
 
+def test_a_failed_page_that_is_fetched_again_loads_in_batch_and_stream(spark, lake):
+    calls = [
+        fetch_json(requests(spark, {}), RecordedTransport(responses(spark, answer)), lake.landing_zone, retries=0)
+        for answer in ({"status": 500}, page({"id": 1}))
+    ]
+    failed, served = (call.responses.select(RESPONSE.names) for call in calls)
+    assert load_bronze(failed.union(served), ORDERS, lake.table("in_batch"), lake.landing_zone).row_count == 1
+    assert values(landed_responses(spark, lake.landing_zone).read(), "status") == [200, 500]
+
+    play(partial(start_bronze, lake=lake), Replay([failed, served], RESPONSE))
+    assert values(feed_table(lake).read(), "id") == [1]
+
+
+def test_recovery_calls_only_missing_pages_and_tops_up_every_layer_once(spark, lake):
+    def answer(request_id, attempt, **changes):
+        return page({"id": request_id, "products": [item()]}, request_id=request_id, attempt=attempt) | changes
+
+    answers = [answer(1, 1), answer(1, 2), answer(2, 1, body='"busy"'), answer(2, 3), answer(3, 6)]
+    wanted, server = requests(spark, {}, {}, {}, {"url": None}), RecordedTransport(responses(spark, *answers))
+    run_days(fetch_json(wanted, server, lake.landing_zone, retries=0).responses, lake, environment="prod")
+
+    def recover():
+        return rows(recover_missing_pages(wanted, server, lake, "prod").pages, "request_id", "calls", "recovered")
+
+    assert recover() == bag((2, 2, True), (3, 3, False), (4, 0, False))
+    assert recover() == bag((3, 2, True), (4, 0, False))
+    gold = gold_table(lake)
+    assert values(gold.read(), "order_id") == ["1", "2", "3"]
+    assert [(load.mode, load.row_count) for load in gold.all_loads()] == [("replace", 1), ("append", 1), ("append", 1)]
+
+    run_days(landed_responses(spark, lake.landing_zone).read(), lake, environment="prod", rerun=True)
+    assert values(gold.read(), "order_id") == ["1", "2", "3"]
+
+
 @pytest.mark.parametrize(("change", "complaint"), [({"url": ""}, "no URL"), ({"request_id": 9}, "still failed")])
 def test_strict_mode_fails(spark, lake, change, complaint):
     recorded = RecordedTransport(responses(spark, {}))

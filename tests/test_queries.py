@@ -29,6 +29,9 @@ CASES = [
     (layers.incremental_publish, layers.PUBLISHED_LOADS_SQL),
     (layers.backfill_silver, layers.REPRICED_DAYS_SQL),
     (layers.repartition_by_order_day, layers.ORDER_DAY_PARTITIONS_SQL),
+    (layers.connector_publish, layers.SYNCED_DAYS_SQL),
+    (layers.named_layer_tables, layers.NAMED_LAYER_COUNTS_SQL),
+    (layers.recover_missing_pages, layers.RECOVERED_DAYS_SQL),
     (steps.parse_records, steps.PARSED_ORDERS_SQL),
     (steps.stamp_ingest_date, steps.STAMPED_POSTS_SQL),
     (steps.ensure_table, steps.POSTS_SQL),
@@ -55,6 +58,7 @@ CASES = [
     (upkeep.order_version_history, upkeep.ORDER_VERSIONS_SQL),
     (upkeep.expire_versions, upkeep.EXPIRED_LOADS_SQL),
     (upkeep.erase_customers, upkeep.ERASED_ROWS_SQL),
+    (upkeep.widen_field_types, upkeep.WIDENED_VALUES_SQL),
     (quality.quarantine_responses, quality.UNUSABLE_RESPONSES_SQL),
     (quality.feed_page_gaps, quality.PAGE_GAPS_SQL),
     (quality.validate_orders, quality.BROKEN_RULES_SQL),

@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tierflow.errors import TierflowError
 from tierflow.functions.orders import UNIT_PRICE
@@ -18,15 +19,18 @@ from tierflow.plans.history import latest_loads, load_history, print_latest_load
 from tierflow.plans.ingest.bronze import ORDERS, PRODUCTS, Feed, load_bronze, read_deliveries
 from tierflow.plans.ingest.fetch import fetch_json
 from tierflow.plans.ingest.fixed_schema import load_text_records
+from tierflow.plans.ingest.recovery import recover_missing_pages
 from tierflow.plans.layers.daily import run_days
-from tierflow.plans.layers.gold import DEVELOPMENT, publish_pending
+from tierflow.plans.layers.gold import DEVELOPMENT, sync_warehouse
 from tierflow.plans.layers.silver import backfill_silver, load_pending, silver_table
 from tierflow.plans.marts.customers import customer_summary
 from tierflow.plans.marts.sales import daily_revenue, order_totals
 from tierflow.plans.upkeep.compaction import TARGET_FILE_BYTES, compact_table
 from tierflow.plans.upkeep.erasure import erase_customers
 from tierflow.plans.upkeep.expiry import expire_versions
+from tierflow.plans.upkeep.landed_erasure import erase_landed_responses
 from tierflow.plans.upkeep.reload import restore_table
+from tierflow.plans.upkeep.widening import widen_field_types
 from tierflow.schemas import (
     BRONZE_ORDERS,
     BRONZE_POSTS,
@@ -39,7 +43,9 @@ from tierflow.schemas import (
     STORED_POST,
 )
 from tierflow.sources.http import HttpTransport
-from tierflow.sources.load_log import new_load_id
+from tierflow.sources.landing import landed_responses
+from tierflow.sources.load_log import LoadReport, new_load_id
+from tierflow.sources.named import NamedLake
 from tierflow.sources.tables import Lake, Table
 from tierflow.sources.warehouse import Warehouse
 
@@ -62,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def bronze(spark: SparkSession, arguments: Arguments) -> None:
     """Load one feed's responses into its bronze table."""
-    lake = Lake(spark, arguments.root)
+    lake = _lake(spark, arguments)
     feed = {known.name: known for known in (ORDERS, PRODUCTS)}.get(arguments.feed, Feed(arguments.feed))
     table = lake.table(f"bronze_{feed.name}", location=arguments.location)
     report = load_bronze(
@@ -79,30 +85,33 @@ def bronze(spark: SparkSession, arguments: Arguments) -> None:
 
 def posts(spark: SparkSession, arguments: Arguments) -> None:
     """Append flat posts to their bronze table, whose all-text schema is fixed."""
-    lake = Lake(spark, arguments.root)
+    lake = _lake(spark, arguments)
     table, responses = lake.table(BRONZE_POSTS, STORED_POST), _responses(lake, "posts", arguments)
     print(f"{table.name}: {load_text_records(responses, 'posts', table, lake.landing_zone, strict=arguments.strict)}")
 
 
 def silver(spark: SparkSession, arguments: Arguments) -> None:
     """Turn the bronze loads that silver lacks into order lines."""
-    source, target = _bronze_and_silver(spark, arguments)
-    print(f"{target.name}: {load_pending(source, target, unit_price=arguments.unit_price, strict=arguments.strict)}")
+    lake = _lake(spark, arguments)
+    source, target = _bronze_and_silver(lake, arguments)
+    report = load_pending(lake.source(source), target, unit_price=arguments.unit_price, strict=arguments.strict)
+    print(f"{target.name}: {report}")
 
 
 def gold(spark: SparkSession, arguments: Arguments) -> None:
-    """Publish the silver loads that a warehouse lacks, in production only."""
-    lake = Lake(spark, arguments.root)
+    """Bring a warehouse in step with silver, in production only."""
+    lake = _lake(spark, arguments)
     source, warehouse = silver_table(lake, arguments.silver_location), _warehouse(arguments)
     if warehouse is None:
         raise TierflowError("name the warehouse with --format and --option")
-    report = publish_pending(source, warehouse, lake.log, arguments.env)
-    print(f"{warehouse.name}: {report}; {source.name} is at version {source.version()}")
+    report = sync_warehouse(lake.source(source), warehouse, lake.log, arguments.env)
+    print(f"{warehouse.name}: {report.logged}; {source.name} is at version {report.silver_version}")
+    _require_all_days(report.logged)
 
 
 def daily(spark: SparkSession, arguments: Arguments) -> None:
     """Take the orders of one or more days through bronze, silver and gold."""
-    lake = Lake(spark, arguments.root)
+    lake = _lake(spark, arguments)
     report = run_days(
         _responses(lake, ORDERS.name, arguments),
         lake,
@@ -115,11 +124,26 @@ def daily(spark: SparkSession, arguments: Arguments) -> None:
     )
     for name, version in report.versions.items():
         print(f"{name}: at version {version}, {report.loaded[name].row_count} rows loaded")
+    _require_all_days(report.loaded[GOLD_ORDERS])
+
+
+def recover(spark: SparkSession, arguments: Arguments) -> None:
+    """Fetch the order pages again that never arrived, and top up bronze, silver and gold."""
+    report = recover_missing_pages(
+        spark.read.parquet(arguments.requests),
+        HttpTransport(arguments.timeout),
+        _lake(spark, arguments),
+        arguments.env,
+        pause_seconds=1,
+        warehouse=_warehouse(arguments),
+        unit_price=arguments.unit_price,
+    )
+    report.pages.groupBy("run_date", "recovered").count().orderBy("run_date", "recovered").show(arguments.rows)
 
 
 def marts(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild the order, day and customer tables from one version of bronze."""
-    lake = Lake(spark, arguments.root)
+    lake = _lake(spark, arguments)
     orders = read_deliveries(lake.existing_table(BRONZE_ORDERS, arguments.bronze_location))
     contents = {
         GOLD_ORDER_TOTALS: order_totals(orders),
@@ -132,22 +156,20 @@ def marts(spark: SparkSession, arguments: Arguments) -> None:
 
 def backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Recompute a range of silver's load days from bronze."""
-    source, target = _bronze_and_silver(spark, arguments)
-    # A load still pending afterwards would add its lines to the recomputed days a second time.
-    load_pending(source, target)
-    report = backfill_silver(source.read(), target, arguments.first, arguments.last, arguments.unit_price)
+    source, target = _bronze_and_silver(_lake(spark, arguments), arguments)
+    report = backfill_silver(source, target, arguments.first, arguments.last, arguments.unit_price)
     print(f"{target.name}: {report}")
 
 
 def latest(spark: SparkSession, arguments: Arguments) -> None:
     """Show every table's newest version."""
-    log = Lake(spark, arguments.root).log.read()
+    log = _lake(spark, arguments).log.read()
     print_latest_loads(latest_loads(log, [BRONZE_ORDERS, SILVER_ORDERS, GOLD_ORDERS]))
 
 
 def history(spark: SparkSession, arguments: Arguments) -> None:
     """Show a table's newest loads."""
-    loads = load_history(Lake(spark, arguments.root).log.read(), arguments.table)
+    loads = load_history(_lake(spark, arguments).log.read(), arguments.table)
     loads.orderBy("version", "ingest_date", ascending=False).show(arguments.rows, truncate=False)
 
 
@@ -162,15 +184,29 @@ def compact(spark: SparkSession, arguments: Arguments) -> None:
     print(f"{arguments.table}: {len({load.partition for load in moved})} partitions compacted")
 
 
+def widen(spark: SparkSession, arguments: Arguments) -> None:
+    """Give integer fields of a table a wider type, and recover the values that did not fit."""
+    types = {path: DataType.fromDDL(name) for path, name in arguments.field}
+    print(f"{arguments.table}: {widen_field_types(_table(spark, arguments), types)}")
+
+
 def expire(spark: SparkSession, arguments: Arguments) -> None:
-    """Retire data that no recent version needs, and list the folders that can be deleted."""
-    print(*expire_versions(_table(spark, arguments), arguments.before).left_to_delete, sep="\n")
+    """Retire data that no recent version needs. Fails, listing them, until its folders have been deleted."""
+    _require_deleted(expire_versions(_table(spark, arguments), arguments.before).left_to_delete, "retired data")
 
 
 def erase(spark: SparkSession, arguments: Arguments) -> None:
-    """Erase customers from every version of a table, and list the folders that must be deleted."""
+    """Erase customers from every version of a table. Fails, listing them, until the old folders have been deleted."""
     requests = spark.read.parquet(arguments.customers)
-    print(*erase_customers(_table(spark, arguments), arguments.column, requests).left_to_delete, sep="\n")
+    report = erase_customers(_table(spark, arguments), arguments.column, requests)
+    _require_deleted(report.left_to_delete, "erased rows")
+
+
+def erase_landed(spark: SparkSession, arguments: Arguments) -> None:
+    """Erase customers from the landed responses. Fails, listing them, until the old folders have been deleted."""
+    zone = landed_responses(spark, _lake(spark, arguments).landing_zone)
+    report = erase_landed_responses(zone, spark.read.parquet(arguments.customers))
+    _require_deleted(report.left_to_delete, "erased records")
 
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
@@ -187,7 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *shared: Callable[[argparse.ArgumentParser], None]) -> Callable:
-        subparser = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        subparser = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for add_options in shared:
             add_options(subparser)
@@ -205,6 +241,10 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(daily, _root_option, _source_options, _warehouse_options, _price_option, _strict_option)
     option("--rerun", action="store_true", help="replace days that are loaded already instead of skipping them")
 
+    option = command(recover, _root_option, _warehouse_options, _price_option, _rows_option)
+    option("--requests", required=True, help="Parquet table of the pages that the days should have")
+    option("--timeout", type=float, default=HttpTransport.timeout, help="seconds per call")
+
     option = command(marts, _root_option)
     option("--bronze-location", help="if not under the root")
     option("--until", type=date.fromisoformat, default=datetime.now(UTC).date(), help="last day to grade customers on")
@@ -221,12 +261,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(compact, _root_option, _table_options)("--target-bytes", type=int, default=TARGET_FILE_BYTES)
 
+    option = command(widen, _root_option, _table_options)
+    option("--field", required=True, action="append", type=_key_value, metavar="PATH=TYPE", help="double or string")
+
     option = command(expire, _root_option, _table_options)
     option("--before", required=True, type=datetime.fromisoformat, help="versions from this UTC time on stay readable")
 
-    option = command(erase, _root_option, _table_options)
+    option = command(erase, _root_option, _table_options, _customers_option)
     option("--column", required=True, help="the table's customer column")
-    option("--customers", required=True, help="Parquet table with the column customer_id")
+
+    command(erase_landed, _root_option, _customers_option)
 
     option = command(query, _rows_option)
     option("name", type=_query, help="as in marts.daily_revenue")
@@ -237,6 +281,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _root_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="folder of the tables and their load log; any Hadoop URI")
+    parser.add_argument("--namespace", help="keep the tables queryable by name in this namespace of the catalog")
+
+
+def _customers_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--customers", required=True, help="Parquet table with the column customer_id")
 
 
 def _source_options(parser: argparse.ArgumentParser) -> None:
@@ -257,6 +306,7 @@ def _warehouse_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--env", default=DEVELOPMENT, help="only 'prod' writes gold")
     parser.add_argument("--format", help="Spark data source of the warehouse")
     parser.add_argument("--option", action="append", default=[], type=_key_value, metavar="KEY=VALUE")
+    parser.add_argument("--replace-option", help="the connector's option for replacing days, such as replaceWhere")
 
 
 def _table_options(parser: argparse.ArgumentParser) -> None:
@@ -318,14 +368,30 @@ def _url_requests(spark: SparkSession, feed: str, arguments: Arguments) -> DataF
     return local_frame(spark, pages, REQUEST)
 
 
-def _bronze_and_silver(spark: SparkSession, arguments: Arguments) -> tuple[Table, Table]:
-    lake = Lake(spark, arguments.root)
+def _require_deleted(folders: Sequence[str], content: str) -> None:
+    if folders:
+        print(*folders, sep="\n")
+        raise TierflowError(f"the {len(folders)} folders listed are from earlier runs and still hold {content}")
+
+
+def _require_all_days(gold_report: LoadReport) -> None:
+    if refused := gold_report.refused.get("days"):
+        raise TierflowError(f"{refused} days have changed in silver, but the warehouse cannot replace days")
+
+
+def _lake(spark: SparkSession, arguments: Arguments) -> Lake:
+    return NamedLake(spark, arguments.root, arguments.namespace) if arguments.namespace else Lake(spark, arguments.root)
+
+
+def _bronze_and_silver(lake: Lake, arguments: Arguments) -> tuple[Table, Table]:
     return lake.table(BRONZE_ORDERS, location=arguments.bronze_location), silver_table(lake, arguments.silver_location)
 
 
 def _table(spark: SparkSession, arguments: Arguments) -> Table:
-    return Lake(spark, arguments.root).existing_table(arguments.table, arguments.location)
+    return _lake(spark, arguments).existing_table(arguments.table, arguments.location)
 
 
 def _warehouse(arguments: Arguments) -> Warehouse | None:
-    return Warehouse(arguments.format, dict(arguments.option)) if arguments.format else None
+    if arguments.format is None:
+        return None
+    return Warehouse(arguments.format, dict(arguments.option), replace_option=arguments.replace_option)

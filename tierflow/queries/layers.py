@@ -1,40 +1,62 @@
 """From bronze to silver and gold: in full, day by day, incrementally, and after a stop."""
 
-from datetime import date
-from functools import reduce
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType
 
-from tierflow.functions.columns import file_position_hash, or_zero, total
-from tierflow.operators.bounded import distinct_values, with_number
+from tierflow.functions.columns import or_zero, total
+from tierflow.operators.bounded import distinct_values, local_frame, with_number
 from tierflow.operators.lines import order_lines
 from tierflow.operators.skew import join_lookup
 from tierflow.operators.versions import loads_of, pending_loads
+from tierflow.parallel import in_parallel
+from tierflow.plans.ingest import recovery
+from tierflow.plans.ingest.fetch import fetch_json
 from tierflow.plans.ingest.relational import import_orders, nest_orders
 from tierflow.plans.layers import silver as silver_jobs
-from tierflow.plans.layers.daily import gold_table, run_days
-from tierflow.plans.layers.gold import MARKED_LINE, PRODUCTION, publish_pending, publish_silver
+from tierflow.plans.layers.daily import carry_on, gold_table, run_days
+from tierflow.plans.layers.gold import (
+    MARKED_LINE,
+    PRODUCTION,
+    SyncReport,
+    publish_pending,
+    publish_silver,
+    sync_warehouse,
+)
 from tierflow.plans.layers.silver import lay_out_by_order_day, load_pending, silver_table
+from tierflow.plans.upkeep.reload import apply_batches
 from tierflow.queries import sql
 from tierflow.queries.drills import StoppingLog, until_stopped
+from tierflow.queries.stand_in_warehouse import stand_in_warehouse
 from tierflow.queries.workspace import (
+    bronze_table,
     folder_warehouse,
     lake_with_history,
+    logged_bronze_loads,
     new_lake,
     read_log,
     read_orders,
     read_orders_by_day,
+    read_requests,
     read_responses,
     stored_silver,
 )
-from tierflow.schemas import BRONZE_ORDERS, GOLD_ORDERS, ORDER_LINE, SILVER_ORDERS
-from tierflow.sources.files import read_dataset
+from tierflow.schemas import BRONZE_ORDERS, GOLD_ORDERS, ORDER_LINE, SILVER_ORDERS, struct_of
+from tierflow.sources.files import read_dataset, unique_name
+from tierflow.sources.http import RecordedTransport
+from tierflow.sources.named import NamedLake
+from tierflow.sources.scratch import materialize, scratch_folder
 from tierflow.sources.tables import ExternalTable, Lake
 
 IMPORT_DAY = date(2024, 1, 1)
+FIRST_STAGE_END, FIRST_PUBLISHED_AT = datetime(2025, 2, 15), datetime(2025, 2, 16, 6)
 REPRICED_FROM, REPRICED_TO, CORRECTED_PRICE = date(2025, 2, 1), date(2025, 2, 14), 12.5
 
+_RECOVERY_COUNTS = ("recovery_calls", "recovered", "still_missing")
+
 
 def silver_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from all of bronze, one row per ordered product, and read it back."""
@@ -106,7 +128,6 @@ def import_relational_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("l_orderkey").alias("id"),
         F.col("l_partkey").alias("productId"),
         F.col("l_quantity").try_cast("int").cast("bigint").alias("quantity"),
-        file_position_hash().alias("line_key"),
     )
     lake = new_lake(spark)
     bronze, silver = lake.table(BRONZE_ORDERS), silver_table(lake)
@@ -179,8 +200,8 @@ GROUP BY ALL
 def backfill_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, recompute two weeks of it at a corrected price, and total each day read back."""
     silver = stored_silver(spark, data_dir, new_lake(spark))
-    orders = read_orders_by_day(spark, data_dir)
-    silver_jobs.backfill_silver(orders, silver, REPRICED_FROM, REPRICED_TO, CORRECTED_PRICE)
+    bronze = ExternalTable(BRONZE_ORDERS, read_orders_by_day(spark, data_dir))
+    silver_jobs.backfill_silver(bronze, silver, REPRICED_FROM, REPRICED_TO, CORRECTED_PRICE)
     return (
         silver.read()
         .groupBy("ingest_date")
@@ -222,3 +243,131 @@ SELECT coalesce(days.order_day::VARCHAR, 'unknown') AS order_day, count(*) AS li
        max(ingest_date) AS last_ingest_date
 FROM {sql.LINES} LEFT JOIN (SELECT DISTINCT date, order_day FROM dated_orders) days USING (date) GROUP BY 1
 """
+
+
+def connector_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver through a connector in mid-February and again at the end, and show what the second run did.
+
+    One target can replace days and the other can only be appended to. Their totals come from a plain read.
+    """
+    lake, batches = new_lake(spark), logged_bronze_loads(spark, data_dir)
+    bronze, silver = bronze_table(lake), silver_table(lake)
+    targets = {
+        name: stand_in_warehouse(spark, f"{lake.root}/{name}", f"{GOLD_ORDERS}_{name}", replaceable=replaceable)
+        for name, replaceable in (("replaceable", True), ("append_only", False))
+    }
+    days = set()
+    for committed in ([batch for batch in batches if batch.committed_at <= FIRST_PUBLISHED_AT], batches):
+        apply_batches(bronze, committed, read_orders(spark, data_dir))
+        days |= {load.ingest_date for load in load_pending(bronze, silver).loads if load.row_count}
+        reports = in_parallel(partial(sync_warehouse, silver, own, lake.log, PRODUCTION) for own in targets.values())
+
+    def outcome(name: str, report: SyncReport) -> DataFrame:
+        layout = struct_of(target=StringType(), ingest_date=DateType(), action=StringType(), lines_sent=LongType())
+        actions = ((name, day, report.action.get(day, "unchanged"), report.lines_sent.get(day, 0)) for day in days)
+        held = spark.read.format(targets[name].format).options(**targets[name].options).schema(ORDER_LINE).load()
+        totals = held.groupBy("ingest_date").agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
+        joined = local_frame(spark, actions, layout).join(totals, "ingest_date", "left")
+        return joined.select(*layout.names, "line_count", "units").fillna(0)
+
+    return reduce(DataFrame.union, map(outcome, targets, reports))
+
+
+SYNCED_DAYS_SQL = f"""
+WITH loads AS (
+    SELECT load_id, ingest_date AS day,
+           load_id IN (SELECT load_id FROM {sql.live_loads(BRONZE_ORDERS, str(FIRST_PUBLISHED_AT))}) AS was_live,
+           load_id IN (SELECT load_id FROM {sql.live_loads(BRONZE_ORDERS)}) AS is_live
+    FROM load_log WHERE table_name = 'bronze_orders'),
+counted AS (
+    SELECT day, quantity, count(*) FILTER (was_live) AS was, count(*) FILTER (is_live) AS now
+    FROM {sql.LINES} JOIN loads USING (load_id) WHERE was_live OR is_live
+    GROUP BY day, order_id, customer_id, product_id, quantity, shipping_fee, discount, date)
+SELECT target, day AS ingest_date,
+       CASE WHEN bool_and(now = was) THEN 'unchanged' WHEN bool_and(now >= was) THEN 'appended'
+            WHEN target = 'replaceable' THEN 'replaced' ELSE 'refused' END AS action,
+       (CASE action WHEN 'appended' THEN sum(now - was) WHEN 'replaced' THEN sum(now) ELSE 0 END)::BIGINT AS lines_sent,
+       if(action = 'refused', sum(was), sum(now))::BIGINT AS line_count,
+       coalesce(if(action = 'refused', sum(was * quantity), sum(now * quantity)), 0)::BIGINT AS units
+FROM (SELECT *, unnest(['replaceable', 'append_only']) AS target FROM counted) GROUP BY target, day
+"""
+
+
+def named_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three layers up to mid-February and then to the end, counting their rows by name after each stage."""
+    namespace = f"shop_{unique_name()}"
+    lake, orders = NamedLake(spark, scratch_folder(spark, "lake"), namespace), read_orders(spark, data_dir)
+    bronze, batches = bronze_table(lake), logged_bronze_loads(spark, data_dir)
+    bronze.stage(bronze.regroup(orders.where(~F.col("load_id").isin([batch.load_id for batch in batches]))))
+    for table in (bronze, silver_table(lake), gold_table(lake)):
+        lake.expose(table)
+
+    line_measures = "count(DISTINCT order_id), coalesce(sum(total_amount), 0)"
+    measures = {BRONZE_ORDERS: "count(DISTINCT id), NULL", SILVER_ORDERS: line_measures, GOLD_ORDERS: line_measures}
+    by_name = " UNION ALL ".join(
+        f"SELECT :stage, '{name}', ingest_date, count(*), {own} FROM {namespace}.{name} GROUP BY ingest_date"
+        for name, own in measures.items()
+    )
+    columns, counts = ["stage", "table_name", "ingest_date", "row_count", "order_count", "total_amount"], []
+    for stage, until in enumerate((FIRST_STAGE_END, datetime.max), 1):
+        apply_batches(bronze, [batch for batch in batches if batch.committed_at <= until], orders)
+        carry_on(lake, PRODUCTION)
+        counts.append(materialize(spark.sql(by_name, {"stage": stage}).toDF(*columns), "layer-counts"))
+    spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+    return reduce(DataFrame.union, counts)
+
+
+NAMED_LAYER_COUNTS_SQL = f"""
+WITH live AS (
+    SELECT 1 AS stage, load_id, ingest_date AS day FROM {sql.live_loads(BRONZE_ORDERS, str(FIRST_STAGE_END))}
+    UNION ALL SELECT 2, load_id, ingest_date FROM {sql.live_loads(BRONZE_ORDERS)})
+SELECT stage, 'bronze_orders' AS table_name, day AS ingest_date, count(*) AS row_count,
+       count(DISTINCT id) AS order_count, NULL::DOUBLE AS total_amount
+FROM bronze_orders JOIN live USING (load_id) GROUP BY stage, day
+UNION ALL
+SELECT stage, unnest(['silver_orders', 'gold_orders']), day, count(*), count(DISTINCT order_id),
+       coalesce(sum(total_amount), 0)
+FROM {sql.LINES} JOIN live USING (load_id) GROUP BY stage, day
+"""
+
+
+def recover_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the days with one call per order page, recover the pages that failed, and account for each day."""
+    lake, transport = new_lake(spark), RecordedTransport(read_responses(spark, data_dir))
+    requests = read_requests(spark, data_dir).where(F.col("feed") == "orders")
+    fetched = fetch_json(requests, transport, lake.landing_zone, retries=0, records_only=True)
+    run_days(fetched.responses, lake, environment=PRODUCTION)
+    before = lake.table(BRONZE_ORDERS).read()
+    pages = recovery.recover_missing_pages(requests, transport, lake, PRODUCTION).pages
+
+    recovered = F.col("recovered").cast("int")
+    counted = {"bronze_before": before, "bronze_after": lake.table(BRONZE_ORDERS).read()}
+    counted["gold_lines"] = gold_table(lake).read()
+    parts = [
+        requests.select("run_date"),
+        pages.select("run_date", "calls", recovered, 1 - recovered).toDF("run_date", *_RECOVERY_COUNTS),
+        *(rows.select(F.col("ingest_date").alias("run_date"), F.lit(1).alias(name)) for name, rows in counted.items()),
+    ]
+    events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return events.groupBy("run_date").agg(*(total(name).alias(name) for name in (*_RECOVERY_COUNTS, *counted)))
+
+
+RECOVERED_DAYS_SQL = f"""{sql.WITH_RECORDS},
+answers AS (FROM responses QUALIFY row_number() OVER (PARTITION BY request_id, attempt ORDER BY response_id) = 1),
+served AS (
+    SELECT request_id, min(attempt) AS attempt, arg_min(response_id, attempt) AS response_id
+    FROM answers WHERE problem IS NULL AND attempt BETWEEN 1 AND 4 GROUP BY request_id),
+sizes AS (
+    SELECT response_id, count(*) AS record_count, sum(len(list_filter(
+        {sql.json_elements("record->'products'")},
+        lambda item: coalesce({sql.json_integer("json_extract(item, 'quantity')")}, 0)
+                     BETWEEN -2147483648 AND 2147483647))) AS line_count
+    FROM records GROUP BY response_id)
+SELECT run_date, coalesce(sum(coalesce(attempt, 4) - 1) FILTER (url <> ''), 0)::BIGINT AS recovery_calls,
+       count(*) FILTER (attempt > 1) AS recovered, count(*) FILTER (attempt IS NULL) AS still_missing,
+       coalesce(sum(record_count) FILTER (attempt = 1), 0)::BIGINT AS bronze_before,
+       coalesce(sum(record_count), 0)::BIGINT AS bronze_after, coalesce(sum(line_count), 0)::BIGINT AS gold_lines
+FROM api_requests request
+LEFT JOIN served ON served.request_id = request.request_id AND url <> '' LEFT JOIN sizes USING (response_id)
+WHERE feed = 'orders' GROUP BY run_date
+"""

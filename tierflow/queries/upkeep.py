@@ -5,15 +5,20 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
-from tierflow.functions.columns import or_zero, total
+from tierflow.functions.columns import count_where, named, or_zero, total
+from tierflow.functions.json_values import is_object, json_column
 from tierflow.functions.orders import product_count
+from tierflow.functions.responses import top_values
 from tierflow.operators.bounded import distinct_values, local_frame
 from tierflow.operators.lines import order_lines
+from tierflow.operators.records import distinct_responses, document_of
+from tierflow.operators.skew import join_lookup
 from tierflow.operators.versions import loads_of
 from tierflow.parallel import in_parallel
-from tierflow.plans.upkeep import current_orders, erasure, expiry
+from tierflow.plans.ingest.bronze import Feed, load_bronze
+from tierflow.plans.upkeep import current_orders, erasure, expiry, landed_erasure, widening
 from tierflow.plans.upkeep.compaction import compact_table, partition_files
 from tierflow.plans.upkeep.reload import apply_batches, restore_table
 from tierflow.plans.upkeep.sampling import write_dev_copy
@@ -27,13 +32,23 @@ from tierflow.queries.workspace import (
     read_orders_by_day,
     read_responses,
 )
-from tierflow.schemas import BRONZE_ORDERS, BRONZE_POSTS, GOLD_ORDERS, ORDER_LINE, SILVER_ORDERS, struct_of
+from tierflow.schemas import (
+    BRONZE_ORDERS,
+    BRONZE_POSTS,
+    GOLD_ORDERS,
+    ORDER_LINE,
+    ORDER_RECORD,
+    SILVER_ORDERS,
+    struct_of,
+)
 from tierflow.sources.files import read_dataset
+from tierflow.sources.landing import landed_responses
 from tierflow.sources.load_log import Load
 from tierflow.sources.tables import Table
 
 RESTORE_POINT = EXPIRY_CUTOFF = datetime(2025, 3, 15)
 FIRST_MERGED_DAY = date(2025, 3, 1)
+WIDER_TYPES = {"userId": StringType(), "products[].quantity": DoubleType(), "coupon.percent": DoubleType()}
 
 
 def idempotent_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +205,8 @@ def expire_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     report = expiry.expire_versions(bronze, EXPIRY_CUTOFF)
 
     load_id = F.col("load_id")
-    action = F.when(load_id.isin(report.expired), "expired").when(load_id.isin(report.orphaned), "orphan")
+    replaced = distinct_values(expiry.replaced_by(bronze, EXPIRY_CUTOFF), "load_id", "loads")
+    action = F.when(load_id.isin(replaced), "expired").when(load_id.isin(report.orphaned), "orphan")
     sightings = [
         orders.select("load_id", F.lit("before").alias("when")),
         bronze.scan_storage().select("_load_id", F.lit("after")),
@@ -267,3 +283,81 @@ def sample_dev_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     copy = new_lake(spark).table(BRONZE_ORDERS)
     write_dev_copy(read_orders(spark, data_dir), copy)
     return copy.read().select("row_id", "id", "userId", "date", product_count(), "ingest_date")
+
+
+def erase_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all responses, clean them of the customers who asked for erasure, and read each body back."""
+    responses, zone = read_responses(spark, data_dir), landed_responses(spark, new_lake(spark).landing_zone)
+    zone.append(zone.regroup(responses))
+    changed = landed_erasure.erase_landed_responses(zone, read_dataset(spark, data_dir, "erasure_requests")).changed
+
+    records = count_where(top_values(document_of(responses)), is_object).cast("bigint")
+    originals = distinct_responses(join_lookup(responses, changed, ["response_id"], "inner"))
+    before = originals.select("response_id", "action", records.alias("records_before"))
+    return (
+        distinct_responses(zone.read())
+        .withColumn("records_after", records)
+        .join(before, "response_id", "left")
+        .withColumn("records_before", F.coalesce("records_before", "records_after"))
+        .fillna({"action": "kept"})
+        .select("response_id", "feed", "run_date", "action", "records_before", "records_after", "body")
+    )
+
+
+def widen_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bronze with three fields as integers, widen them, and count each one's values before and after."""
+    lake = new_lake(spark)
+    bronze = lake.table(BRONZE_ORDERS)
+    bronze.append(read_orders_by_day(spark, data_dir))
+    narrow = Feed("orders", struct_of(*ORDER_RECORD, json_column("coupon.percent", LongType(), ["coupon", "percent"])))
+    load_bronze(read_responses(spark, data_dir), narrow, bronze, lake.landing_zone)
+    narrow_version = bronze.version()
+    widening.widen_field_types(bronze, WIDER_TYPES)
+
+    def cells(rows: DataFrame, is_after: bool) -> DataFrame:
+        texts, numbers = F.array(F.col("userId").cast("string")), F.array().cast("array<double>")
+        paths = [
+            (texts, numbers),
+            (F.array(), F.coalesce(F.col("products.quantity"), numbers)),
+            (F.array(), F.array(named("coupon.percent"))),
+        ]
+        listed = (
+            F.struct(F.lit(path).alias("path"), F.arrays_zip(text.alias("text"), number.alias("number")).alias("cells"))
+            for path, (text, number) in zip(WIDER_TYPES, paths)
+        )
+        by_path = rows.select("ingest_date", F.lit(is_after).alias("is_after"), F.inline(F.array(*listed)))
+        return by_path.select("ingest_date", "path", "is_after", F.inline_outer("cells"))
+
+    is_after, has_value = F.col("is_after"), F.col("text").isNotNull() | F.col("number").isNotNull()
+    return (
+        cells(bronze.read(narrow_version), False)
+        .union(cells(bronze.read(), True))
+        .groupBy("ingest_date", "path")
+        .agg(
+            F.count_if(has_value & ~is_after).alias("values_before"),
+            F.count_if(has_value & is_after).alias("values_after"),
+            F.count_distinct(F.when(has_value & is_after, F.struct("text", "number"))).alias("distinct_after"),
+            F.when(F.col("path") != "userId", total(F.when(is_after, F.col("number")))).alias("sum_after"),
+        )
+    )
+
+
+WIDENED_VALUES_SQL = f"""{sql.WITH_FETCHED_ORDERS},
+sent AS (
+    SELECT ingest_date, record FROM fetched_orders
+    UNION ALL SELECT ingest_date, json_object('userId', userId, 'products', products) FROM bronze_orders),
+cells AS (
+    SELECT ingest_date, 'userId' AS path, record->'userId' AS value FROM sent
+    UNION ALL SELECT ingest_date, 'coupon.percent', record->'coupon'->'percent' FROM sent
+    UNION ALL SELECT ingest_date, 'products[].quantity', NULL FROM sent
+    UNION ALL SELECT ingest_date, 'products[].quantity', item->'quantity'
+              FROM (SELECT ingest_date, unnest({sql.json_elements("record->'products'")}) AS item FROM sent)),
+typed AS (
+    SELECT *, {sql.json_integer("value")} AS narrow, if(path = 'userId', NULL, {sql.json_number("value")}) AS number,
+           if(path = 'userId', coalesce(narrow::VARCHAR, {sql.json_text("value")}), NULL) AS text
+    FROM cells)
+SELECT ingest_date, path, count(narrow) AS values_before, count(number) + count(text) AS values_after,
+       count(DISTINCT number) + count(DISTINCT text) AS distinct_after,
+       if(path = 'userId', NULL, coalesce(sum(number), 0)) AS sum_after
+FROM typed GROUP BY ingest_date, path
+"""
