@@ -8,7 +8,7 @@ NAMES = {
     "Apache": ["Apache License", "Apache License, Version 2.0", "Apache-2.0"],
     "BSD": ["BSD License", "BSD 3-Clause License", "BSD-3-Clause", "BSD-2-Clause"],
     "CC-BY": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC 3.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC 3.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
     "CC-BY-NC-ND": ["CC BY-NC-ND 4.0", "CC BY-NC-ND 3.0", "Creative Commons Attribution-NonCommercial-NoDerivatives"],
     "CC-BY-NC-SA": ["CC BY-NC-SA 4.0", "CC BY-NC-SA 3.0", "Creative Commons Attribution-NonCommercial-ShareAlike"],
     "CC-BY-ND": ["CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives"],
@@ -23,7 +23,12 @@ NAMES = {
         "GPLv2",
         "GPLv3",
     ],
-    "LGPL": ["GNU Lesser General Public License", "GNU Lesser General Public License, version 3", "LGPL-2.1", "LGPL-3.0"],
+    "LGPL": [
+        "GNU Lesser General Public License",
+        "GNU Lesser General Public License, version 3",
+        "LGPL-2.1",
+        "LGPL-3.0",
+    ],
     "MIT": ["MIT License", "MIT"],
     "MPL": ["Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"],
     "public-domain": ["CC0 1.0", "CC0 1.0 Universal", "Unlicense"],
