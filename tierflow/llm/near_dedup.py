@@ -8,12 +8,14 @@ confirmed on the two full shingle sets.
 A bucket's pairs are never all listed, yet no candidate that could join two groups is skipped:
 
 1. Documents with equal sets are reduced to one.
-2. Each member of a bucket is compared with the bucket's smallest set, and the links are closed into groups.
+2. Each member of a bucket is compared with its most typical one, and the links are closed into groups.
 3. Where a bucket still spans several groups, members are ruled out by how many of their shingles occur outside their
    own group at all. That settles documents that merely share a passage.
-4. The pairs that remain across groups are compared.
+4. The pairs that remain across groups are compared, unless parity bitmaps prove them too different (Sandes et al.,
+   "Bitmap filter", 2020). Only this test of a few machine words meets a family's outliers with all of its members.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.batches import offsets_of, run_starts, slices, split_words
-from tierflow.llm.rows import attach, row_key, text_or_empty
+from tierflow.llm.rows import attach, row_key, text_or_empty, uniform
 from tierflow.operators.graph import connected_components
 from tierflow.operators.skew import join_lookup
 from tierflow.session import USE_ALL_CORES, default_settings
@@ -122,6 +124,16 @@ def half_keys(sets: list[np.ndarray], banding: Banding) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Words of bits that each shingle flips one of. Two sets differ in at least as many shingles as their bitmaps do.
+
+    There are four to eight bits per shingle, a power of two, so a longer bitmap can be folded onto a shorter one.
+    """
+    bits = max(1 << (4 * len(shingles)).bit_length(), 64)
+    flips = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % bits, minlength=bits)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 def _signatures(texts: DataFrame, banding: Banding) -> DataFrame:
     """Each row's set ``size``, a 128-bit ``digest`` of the set, and its ``left`` and ``right`` half keys."""
 
@@ -145,22 +157,23 @@ def _signatures(texts: DataFrame, banding: Banding) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, banding: Banding) -> DataFrame:
-    """The ``shingles`` of the given ``nodes``. Only candidates need them, so they are computed a second time."""
+    """The ``shingles`` and ``parity`` of some ``nodes``. Only candidates need them, so they are computed anew."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
                 sets = shingle_sets(batch["text"][rows], banding.shingle_words)
-                yield pa.record_batch({"node": batch["node"][rows], "shingles": [own.view(np.int64) for own in sets]})
+                shingles, parities = [own.view(np.int64) for own in sets], list(map(parity_bitmap, sets))
+                yield pa.record_batch({"node": batch["node"][rows], "shingles": shingles, "parity": parities})
 
     wanted = join_lookup(texts.select(F.col("key.doc_id").alias("node"), "text"), nodes, ["node"], "left_semi")
-    return wanted.mapInArrow(shingle, "node long, shingles array<long>")
+    return wanted.mapInArrow(shingle, "node long, shingles array<long>, parity array<long>")
 
 
 def _components(classes: DataFrame, texts: DataFrame, banding: Banding, scratch: Scratch) -> DataFrame:
     """The ``component`` of each ``node`` that is linked with a smaller one."""
-    members = _bucket_members(classes, scratch)
-    leaders = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min_by("node", "rank").alias("other"))
+    members = _bucket_members(classes, banding, scratch)
+    leaders = members.groupBy("bucket").agg(F.count("*").alias("members"), F.max_by("node", "rank").alias("other"))
     leaders = scratch.store(leaders.where(F.col("members") > 1).drop("members"))
     stars = join_lookup(members, leaders, ["bucket"], "inner").where(F.col("node") != F.col("other"))
     stars = scratch.store(stars.select("node", "other").distinct())
@@ -180,14 +193,21 @@ def _components(classes: DataFrame, texts: DataFrame, banding: Banding, scratch:
     return connected_components(links.union(components)) if count else components
 
 
-def _bucket_members(classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``node`` under the ``bucket`` of each of its table keys, but for keys whose left half nobody shares."""
-    halves = classes.select("node", "size", "right", F.explode("left").alias("half"))
-    shared = scratch.store(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
-    paired = join_lookup(halves, shared, ["half"], "left_semi").withColumn("other_half", F.explode("right"))
-    # Among documents that share a passage, the smallest is the nearest to all others.
-    rank = F.shiftleft("size", 32) + F.shiftrightunsigned(F.xxhash64("node"), 32)
-    return paired.select("node", rank.alias("rank"), F.xxhash64("half", "other_half").alias("bucket"))
+def _bucket_members(classes: DataFrame, banding: Banding, scratch: Scratch) -> DataFrame:
+    """Each ``node`` under the ``bucket`` of each of its table keys, but for keys with a half that nobody shares.
+
+    The more documents share a node's halves, the higher its ``rank``. An original thus outranks its edited copies.
+    """
+    halves = classes.select("node", F.posexplode(F.concat("left", "right")).alias("position", "half"))
+    shared = scratch.store(halves.groupBy("half").count().where(F.col("count") > 1))
+    is_left = F.col("position") < banding.halves
+    sharing = join_lookup(halves, shared, ["half"], "inner").groupBy("node").agg(
+        (F.sum("count") + uniform("node")).alias("rank"),
+        F.collect_list(F.when(is_left, F.col("half"))).alias("left"),
+        F.collect_list(F.when(~is_left, F.col("half"))).alias("right"),
+    )
+    paired = scratch.store(sharing).withColumn("left", F.explode("left")).withColumn("right", F.explode("right"))
+    return paired.select("node", "rank", F.xxhash64("left", "right").alias("bucket"))
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -201,8 +221,9 @@ def _labelled(rows: DataFrame, components: DataFrame, node: str, label: str) ->
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full sets are similar enough. Either may be in very many pairs."""
-    theirs = sets.toDF("other", "other_shingles")
-    with_one = join_lookup(pairs, theirs, ["other"], "inner", lookup_bytes=1, broadcast_bytes=0)
+    theirs = sets.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles"))
+    # Sets are too large to broadcast, so they are not even measured.
+    with_one = join_lookup(pairs, theirs, ["other"], "inner", lookup_bytes=sys.maxsize)
     with_both = with_one.join(sets.hint("merge"), "node")
     common = F.array_size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
     sizes = F.array_size("shingles").cast("bigint") + F.array_size("other_shingles")
@@ -215,7 +236,7 @@ def _contenders(nodes: DataFrame, classes: DataFrame, sets: DataFrame, banding:
     spans = shingles.groupBy("value").agg((F.min("group") != F.max("group")).alias("spans"))
     crossing = join_lookup(shingles, scratch.store(spans.where("spans").select("value")), ["value"], "left_semi")
     counted = crossing.groupBy("node", "group").agg(F.count("*").alias("shared")).join(classes, "node")
-    return counted.where(banding.reaches(F.col("shared"), F.col("size")))
+    return counted.where(banding.reaches(F.col("shared"), F.col("size"))).join(sets.drop("shingles"), "node")
 
 
 def _pairs_across_groups(contenders: DataFrame, banding: Banding, scratch: Scratch) -> DataFrame:
@@ -232,10 +253,22 @@ def _pairs_across_groups(contenders: DataFrame, banding: Banding, scratch: Scrat
     outsiders = members.where(F.col("group") != F.col("largest")).select("half", F.struct("*").alias("b"))
     joined = join_lookup(members.select("half", F.struct("*").alias("a")), outsiders, ["half"], "inner")
     a, b = F.col("a"), F.col("b")
-    at_most = F.least(a["shared"], b["shared"])
+    at_most, sizes = F.least(a["shared"], b["shared"]), a["size"] + b["size"]
     return joined.where(
         ((a["group"] == a["largest"]) | (a["group"] < b["group"]))
-        & banding.reaches(at_most, a["size"] + b["size"] - at_most)
+        & banding.reaches(at_most, sizes - at_most)
         & ~F.arrays_overlap(F.slice(a["left"], 1, a["position"]), b["left"])
         & F.arrays_overlap(a["right"], b["right"])
+        & ((100 + banding.percent) * _differing_bits(a["parity"], b["parity"]) <= (100 - banding.percent) * sizes)
     ).select(a["node"].alias("node"), b["node"].alias("other"))
+
+
+def _differing_bits(one: Column, other: Column) -> Column:
+    """In how many bits two parity bitmaps differ. One may be twice as long, and is then folded."""
+    words = F.least(F.array_size(one), F.array_size(other))
+
+    def add(count: Column, index: Column) -> Column:
+        folded = F.coalesce(F.get(one, index + words), F.get(other, index + words), F.lit(0))
+        return count + F.bit_count(one[index].bitwiseXOR(other[index]).bitwiseXOR(folded))
+
+    return F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), add)
