@@ -93,7 +93,7 @@ OTHER_NAMES = ["Artistic License", "Eclipse Public License, version 2.0", "Open
 
 # Everyday sentences that use the words of licence notices.
 LOOKALIKES = [
-    "You need a driver's license to rent a car.",
+    "You need a fishing license to use this lake.",
     "The general public was not admitted.",
     "All seats are reserved, and passengers have rights.",
     "Version 2.0 was released under pressure.",

@@ -6,7 +6,7 @@ misses. A temperature and a bias for that class are then calibrated on examples
 """
 
 import random
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, product
 
@@ -149,15 +149,11 @@ def scan_licenses(
     blank line, or at a line break after the end of a sentence. Null and empty texts have no notices. Each row is read
     by itself, without a shuffle, so ids play no part.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(classifier) | {"ngrams": None})
-    ngrams = classifier.ngrams
 
     @F.arrow_udf(from_arrow_type(pa.list_(_NOTICE)))
-    def find_notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = LicenseClassifier(**shared.value | {"ngrams": ngrams})
-        for texts in batches:
-            found = (model.notices(texts[rows], min_probability, min_similarity) for rows in slices(texts))
-            yield pa.array(list(chain.from_iterable(found)), pa.list_(_NOTICE))
+    def find_notices(texts: pa.Array) -> pa.Array:
+        found = (classifier.notices(texts[rows], min_probability, min_similarity) for rows in slices(texts))
+        return pa.array(list(chain.from_iterable(found)), pa.list_(_NOTICE))
 
     surest = F.array_max(F.transform("notices", lambda notice: F.struct(notice["probability"], notice["family"])))
     scanned = documents.withColumn("notices", find_notices(text_or_empty()))
