@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Its
 result is written to shared storage and read back, so a lost executor never costs more than one stage.
+
+Every stage takes nulls in any column, empty and very long texts, repeated rows and empty tables, with the results that
+its operator defines. All but the last hand on every column as it came, also an extra one named like a result.
 """
 
 from dataclasses import replace
