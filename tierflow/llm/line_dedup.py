@@ -101,8 +101,9 @@ def _generalize(texts: DataFrame, lines: DataFrame, tree: TemplateTree, scratch:
 
     tokenized = scratch.store(variants).select("leaf", "variant", _tokens(F.col("line")).alias("tokens"))
     needed = F.ceil(F.round(F.array_size("tokens") * tree.similarity, 6)).cast("int")
-    cells = tokenized.withColumn("needed", needed).select("*", F.posexplode_outer("tokens").alias("position", "token"))
-    cells = cells.select("leaf", "variant", "needed", F.xxhash64("leaf", "position", "token").alias("cell"))
+    voters = _with_a_match(tokenized.withColumn("needed", needed), tree, scratch)
+    cells = voters.select("leaf", "variant", "needed", F.posexplode_outer("tokens").alias("position", "token"))
+    cells = scratch.store(cells.withColumn("cell", F.xxhash64("leaf", "position", "token")).drop("position", "token"))
     shared = scratch.store(cells.groupBy("cell").agg(F.count("*").alias("support")).where(F.col("support") > 1))
 
     votes = F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False)
@@ -113,6 +114,22 @@ def _generalize(texts: DataFrame, lines: DataFrame, tree: TemplateTree, scratch:
     return scratch.store(similar.select("leaf", "variant", F.xxhash64(constants).alias("constants")))
 
 
+def _with_a_match(variants: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
+    """Leave out the ``variants`` that are in their leaf by chance, as ever more lines are in a larger corpus.
+
+    Two lines that differ in at most d positions agree in a whole block once they are cut into d + 1 blocks.
+    """
+    size, block = F.array_size("tokens").cast("bigint"), F.col("block")
+    blocks, rest = size - F.col("needed") + 1, F.greatest(size - tree.leading_tokens, F.lit(0))
+    start, end = (F.floor(edge * rest / blocks).cast("int") for edge in (block, block + 1))
+    content = F.xxhash64("leaf", block, F.slice("tokens", start + tree.leading_tokens + 1, end - start))
+    cut = variants.withColumn("block", F.explode_outer(F.sequence(F.lit(0), blocks - 1)))
+    cut = scratch.store(cut.select("variant", content.alias("content")))
+    shared = scratch.store(cut.groupBy("content").count().where(F.col("count") > 1).select("content"))
+    matched = scratch.store(join_lookup(cut, shared, ["content"], "left_semi").select("variant").distinct())
+    return join_lookup(variants, matched, ["variant"], "left_semi")
+
+
 def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
     """The templates found in enough different texts, each with the ``first_content``: the text of the smallest id."""
     per_text = lines.groupBy("template", "key.content").agg(F.min("key.doc_id").alias("doc_id"))
