@@ -27,7 +27,8 @@ STEPS_PER_UNIT = 1024
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents, and how many those were."""
-    return drop_recurring_lines(read_dataset(spark, data_dir, "documents"))
+    cleaned = drop_recurring_lines(read_dataset(spark, data_dir, "documents"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
