@@ -160,28 +160,39 @@ class _Shelf:
     def __init__(self) -> None:
         self.lengths: list[int] = []
         self._pieces: dict[int, list[Piece]] = {}
+        self._tails: set[Piece] = set()
 
     def put(self, piece: Piece) -> None:
         if piece.length not in self._pieces:
             insort(self.lengths, piece.length)
         self._pieces.setdefault(piece.length, []).append(piece)
+        if piece.start:
+            self._tails.add(piece)
 
-    def take(self, length: int) -> Piece:
-        piece = self._pieces[length].pop()
+    def take(self, length: int, index: int = -1) -> Piece:
+        piece = self._pieces[length].pop(index)
+        self._tails.discard(piece)
         if not self._pieces[length]:
             del self._pieces[length], self.lengths[bisect_left(self.lengths, length)]
         return piece
 
     def take_for(self, gap: int) -> Piece:
-        """The longest piece that closes ``gap`` alone or with one more, else the longest that fits, else a cut one."""
+        """The longest piece that closes ``gap`` alone or with one more, else the longest that leaves room for another.
+
+        Only if there is none is a piece cut, and then by preference from a document that has been cut already.
+        """
         if gap in self._pieces:
             return self.take(gap)
-        if fitting := self.lengths[: bisect_right(self.lengths, gap)]:
+        if fitting := self.lengths[: bisect_right(self.lengths, gap - self.lengths[0])]:
             closing = (n for n in reversed(fitting) if len(self._pieces.get(gap - n, ())) > (2 * n == gap))
             return self.take(next(closing, fitting[-1]))
-        length, document, start = self.take(self.lengths[0])
-        self.put(Piece(length - gap, document, start + gap))
-        return Piece(gap, document, start)
+        if (tail := max(self._tails, default=None)) and tail.length > gap:
+            length, document, start = self.take(tail.length, self._pieces[tail.length].index(tail))
+        else:
+            length, document, start = self.take(self.lengths[-1])
+        if length > gap:
+            self.put(Piece(length - gap, document, start + gap))
+        return Piece(min(length, gap), document, start)
 
 
 def _fill_windows(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list[Window]]:
