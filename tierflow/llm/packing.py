@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierflow.functions.columns import total
-from tierflow.llm.batches import SLICE_BYTES, offsets_of, slices
+from tierflow.llm.batches import SLICE_BYTES, slices
 from tierflow.llm.rows import row_key, text_or_empty
 from tierflow.llm.tokenizing import Encoder, TokenizerFile, encoder_of
 
@@ -217,12 +217,11 @@ def _fill_windows(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, lis
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int, _Document]]:
+    end = np.array([end_id], np.uint32)
     for batch in batches:
         for rows in slices(batch["text"], 2 * SLICE_BYTES):
             some = batch[rows]
-            ids, lengths = encoder.encode(some["text"])
-            ended = np.insert(ids, offsets_of(lengths)[1:], end_id).astype("<u4", copy=False)
-            tokens = np.split(ended, offsets_of(lengths + 1)[1:-1])
+            tokens = (np.concatenate([ids.values.to_numpy(), end], dtype="<u4") for ids in encoder.encode(some["text"]))
             yield from zip(some["pool"].to_pylist(), zip(some["doc_id"].to_pylist(), tokens))
 
 

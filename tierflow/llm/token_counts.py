@@ -110,7 +110,7 @@ def _token_counts(spark: SparkSession, tokenizers: Iterable[TokenizerFile]) -> C
     def token_counts(texts: pa.Array) -> pa.Array:
         counts = np.empty((len(texts), len(shared)), np.int64)
         for rows, (index, own) in product(slices(texts, 2 * SLICE_BYTES), enumerate(shared)):
-            counts[rows, index] = encoder_of(own).encode(texts[rows])[1]
+            counts[rows, index] = encoder_of(own).encode(texts[rows]).value_lengths()
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(shared), counts.ravel())
 
     return token_counts(text_or_empty())

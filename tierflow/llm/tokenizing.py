@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import string
 from dataclasses import dataclass
 from itertools import chain, product
 from pathlib import Path
@@ -14,12 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tierflow.llm.batches import cut_at, offsets_of, ranges, utf8_of
+from tierflow.llm.batches import cut_at, utf8_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MEMO_BYTES = 48 * 2**20
 
-_STRINGS_PER_CALL = 2048
+_STRINGS_PER_CALL = 256
+_ID_LISTS = pa.large_list(pa.uint32())
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 # The first bytes of characters that are surely not white space. All non-ASCII spaces begin with one of the four.
 _IS_SOLID = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -47,8 +50,8 @@ class TokenizerFile:
 class Encoder:
     """Gives exactly the tokenizer's ids, but asks it only once for each distinct word.
 
-    Texts are cut before the space that opens a word, and the ids of the pieces are remembered up to ``memo_bytes``.
-    A tokenizer whose tokens can span such a cut is given whole texts instead.
+    Texts are cut before the space that opens a word and before the punctuation that ends it, and the ids of the pieces
+    are remembered up to ``memo_bytes``. A tokenizer whose tokens can span such a cut is given whole texts instead.
     """
 
     def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES) -> None:
@@ -58,45 +61,65 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memo_bytes = memo_bytes
-        self._pieces = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
-        self.by_word = _respects_cuts(self._tokenizer)
+        self._memo = pa.table({"piece": pa.array([], pa.large_string()), "ids": pa.array([], _ID_LISTS)})
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` in a row, without added special tokens, and how many each text has."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        closing = set(string.punctuation) - {"'"} - set("".join(token.content for token in added))
+        self._is_closing = np.isin(np.arange(256), list(map(ord, closing)))
+        takes_space = any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+        self.by_word = not takes_space and self._respects_cuts()
+
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        """The ids of each text, without added special tokens."""
         if not self.by_word:
             return self._ask(texts)
-        pieces, first_pieces = _cut_before_words(texts)
+        pieces, first_pieces = self._cut(texts)
         encoded = pieces.dictionary_encode()
-        ids, starts, lengths = self._look_up(encoded.dictionary)
-        chosen = encoded.indices.to_numpy()
-        return ids[ranges(starts[chosen], lengths[chosen])], np.diff(offsets_of(lengths[chosen])[first_pieces])
-
-    def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An array of ids, and the start and length in it for each of the distinct ``pieces``."""
-        wanted_as = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        entry = np.full(len(pieces), -1)
-        entry[wanted_as[known]] = known
-
-        missing = np.flatnonzero(entry < 0)
-        entry[missing] = len(self._pieces) + np.arange(len(missing))
-        new_pieces = pieces.take(missing)
-        new_ids, new_lengths = self._ask(new_pieces)
-        ids = np.concatenate([self._ids, new_ids])
-        offsets = np.concatenate([self._offsets[:-1], len(self._ids) + offsets_of(new_lengths)])
-        if self._pieces.nbytes + new_pieces.nbytes + ids.nbytes + offsets.nbytes <= self._memo_bytes:
-            self._pieces, self._ids, self._offsets = pa.concat_arrays([self._pieces, new_pieces]), ids, offsets
-        return ids, offsets[entry], offsets[entry + 1] - offsets[entry]
-
-    def _ask(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.uint32)], []
+        by_piece = self._look_up(encoded.dictionary).take(encoded.indices)
+        return pa.LargeListArray.from_arrays(by_piece.offsets.take(first_pieces), by_piece.values)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all ``texts``, and the offsets of the texts among them."""
+        data, offsets = utf8_of(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = _IS_LETTER[data[:-1]] & self._is_closing[data[1:]]
+        is_cut[:-2] |= _IS_SPACE[data[:-1]] & _IS_SOLID[data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return cut_at(data, cuts), np.searchsorted(cuts, offsets)
+
+    def _look_up(self, pieces: pa.Array) -> pa.LargeListArray:
+        """The ids of each of the distinct ``pieces``."""
+        wanted_as = pc.index_in(self._memo["piece"], pieces)
+        known = wanted_as.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), known)
+        new = pa.table({"piece": pieces.take(missing), "ids": self._ask(pieces.take(missing))})
+        found = pa.concat_arrays([*self._memo["ids"].filter(wanted_as.is_valid()).chunks, *new["ids"].chunks])
+        if self._memo.nbytes + new.nbytes <= self._memo_bytes:
+            self._memo = pa.concat_tables([self._memo, new]).combine_chunks()
+        return found.take(np.argsort(np.concatenate([known, missing])))
+
+    def _ask(self, strings: pa.Array) -> pa.LargeListArray:
+        parts = [pa.array([], _ID_LISTS)]
         for first in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[first : first + _STRINGS_PER_CALL].to_pylist()
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            lengths += map(len, lists)
-        return np.concatenate(ids), np.array(lengths, np.int64)
+            some = strings[first : first + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+        return pa.concat_arrays(parts)
+
+    def _respects_cuts(self) -> bool:
+        """Whether the tokenizer splits every kind of word boundary the same way with and without a cut in it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def words(text: str) -> list[str]:
+            normalized = normalizer.normalize_str(text) if normalizer else text
+            return [word for word, _ in splitter.pre_tokenize_str(normalized)]
+
+        kinds = ["a", "É", "7", ".", "'s", "\N{COMBINING ACUTE ACCENT}"]
+        gaps = ["", " ", "\n", "\t", "\r", "  ", "\r\n", "\n ", "\n\n", *string.punctuation]
+        probe = "".join(map("".join, product(kinds, gaps, kinds)))
+        pieces = self._cut(pa.array([probe]))[0].to_pylist()
+        return splitter is not None and words(probe) == list(chain.from_iterable(map(words, pieces)))
 
 
 def encoder_of(shared: Broadcast) -> Encoder:
@@ -104,30 +127,3 @@ def encoder_of(shared: Broadcast) -> Encoder:
     if "encoder" not in shared.value:
         shared.value["encoder"] = Encoder(shared.value["definition"])
     return shared.value["encoder"]
-
-
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all ``texts``, and the offsets of the texts among them."""
-    data, offsets = utf8_of(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] <= 0x20)
-    is_cut[spaces[_IS_SPACE[data[spaces]] & _IS_SOLID[data[spaces + 1]]]] = True
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return cut_at(data, cuts), np.searchsorted(cuts, offsets)
-
-
-def _respects_cuts(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits every kind of word boundary the same way with and without a cut in it."""
-    added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added):
-        return False
-
-    def words(text: str) -> list[str]:
-        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
-
-    kinds = ["a", "É", "7", ".", "'s", "́"]
-    probe = "".join(map("".join, product(kinds, [" ", "\n", "\t", "\r", "  ", "\r\n", "\n ", "\n\n"], kinds)))
-    pieces, _ = _cut_before_words(pa.array([probe]))
-    return words(probe) == list(chain.from_iterable(map(words, pieces.to_pylist())))
