@@ -22,7 +22,7 @@ def data_dir(data_root):
 def test_silver_is_one_narrow_stage_without_python(spark, data_dir):
     plan = plan_of(order_lines(read_orders(spark, data_dir)))
     assert "Exchange" not in plan and "Python" not in plan
-    assert "row_id" not in plan and "load_id" not in plan
+    assert "row_id" not in plan and "load_id" not in plan and "supplierId" not in plan
 
 
 def test_a_body_is_parsed_once_and_without_python(spark, data_dir):

@@ -19,6 +19,7 @@ from tierflow.sources.load_log import LoadLog
 from tierflow.sources.tables import Lake
 from tierflow.streaming import feeds, layers
 from tierflow.streaming import orders as order_streams
+from tierflow.streaming.orders import start_deduplication
 from tierflow.streaming.replay import Replay, play
 from tierflow.streaming.runner import read_folder
 
@@ -69,13 +70,13 @@ def test_seen_deliveries_are_remembered_across_a_restart(spark, lake):
         {"id": 1, "row_id": 4, "discount": 0.0, "products": [item(supplier_id=5)]},
         {"id": None, "row_id": 5},
     )
-    play_with_replayed_batch(order_streams.start_deduplication, lake, Replay([first, later], STORED_ORDER))
+    play_with_replayed_batch(start_deduplication, lake, Replay([first, later], STORED_ORDER))
     assert values(order_streams.deliveries_table(lake).read(), "row_id") == [1, 2, 4, 5]
 
 
 def test_a_flood_of_copies_leaves_one_state_row_per_delivery(spark, lake):
     flood = orders(spark, *[{"id": 1}] * 200, {"id": 2}).repartition(4)
-    play(partial(order_streams.start_deduplication, lake=lake), Replay([flood, flood], STORED_ORDER))
+    play(partial(start_deduplication, lake=lake), Replay([flood, flood], STORED_ORDER))
     checkpoint = Path(lake.checkpoints, order_streams.deliveries_table(lake).name)
     assert [operator.name for operator in (checkpoint / "state").iterdir()] == ["0"]
     assert spark.read.format("statestore").load(str(checkpoint)).count() == 2
@@ -83,11 +84,13 @@ def test_a_flood_of_copies_leaves_one_state_row_per_delivery(spark, lake):
 
 def test_the_order_streams_do_not_depend_on_the_order_of_arrival(spark, lake, tmp_path):
     data_dir = write_tables(tmp_path, awkward_tables(seed=1))
-    for start in (order_streams.start_open_orders, order_streams.start_daily_revenue):
+    for start in (order_streams.start_open_orders, order_streams.start_daily_revenue, start_deduplication):
         play(partial(start, lake=lake), Replay.shuffled(read_orders(spark, data_dir), STORED_ORDER))
     still_open = order_streams.open_orders(lake).read().select("id", "row_id")
     assert_same_table(still_open, run_sql(streams.OPEN_ORDERS_SQL, data_dir).select(["id", "row_id"]))
     assert_same_table(order_streams.read_daily_revenue(lake), run_sql(streams.REVENUE_PER_DAY_SQL, data_dir))
+    delivered = order_streams.deliveries_table(lake).read().select("id", "date")
+    assert_same_table(delivered, run_sql(streams.DISTINCT_DELIVERIES_SQL, data_dir).select(["id", "date"]))
 
 
 def test_revenue_taken_back_leaves_no_trace(spark, lake):

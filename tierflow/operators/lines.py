@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierflow.functions.orders import UNIT_PRICE, amount_of, product_count, quantity_fits
 from tierflow.operators.conform import with_missing_columns
@@ -28,6 +29,10 @@ def order_items(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     The order's date, fee and discount repeat on each of its rows, so they must not be summed over lines.
     """
     complete = with_missing_columns(orders, _OPTIONAL)
+    if isinstance(orders.schema["products"].dataType.elementType, StructType):
+        # Spark reads whole elements for an explode, unless the fields that are needed are taken out first.
+        needed = (F.col("products")[name].alias(name) for name in ITEM_NAMES)
+        complete = complete.withColumn("products", F.arrays_zip(*needed))
     renamed = select_rename(complete, ORDER_NAMES, ["products", *_OPTIONAL.names, "ingest_date", *keep])
     return extract_fields(explode_items(renamed, "products"), "item", ITEM_NAMES).drop("products", "item")
 

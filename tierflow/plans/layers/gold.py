@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tierflow.functions.columns import is_one_of, total
+from tierflow.functions.columns import total
 from tierflow.operators.bounded import collect_bounded, distinct_values
 from tierflow.operators.lines import compare_days
-from tierflow.operators.versions import live_loads, loads_of, with_read_by
+from tierflow.operators.versions import live_loads, loads_of, pending_loads, with_read_by
 from tierflow.schemas import ORDER_LINE, SILVER_ORDERS, struct_of
 from tierflow.sources.load_log import Load, LoadLog, LoadReport, commit_time, new_ids_for, schema_fields
 from tierflow.sources.scratch import Scratch
@@ -132,14 +132,19 @@ def publish_pending(
     marked with its silver ``load_id``. Only after an attempt that never finished is the warehouse read at all:
     the lines that did arrive are found by their mark, and the rest is sent.
     """
-    if not may_publish(warehouse.name, environment) or not (pending := log.pending(silver.name, warehouse.name)):
+    attempts = f"{warehouse.name}_attempts"
+
+    def pending_and_begun(entries: DataFrame) -> DataFrame:
+        waiting = pending_loads(entries, silver.name, warehouse.name)
+        sources = waiting.select(F.col("load_id").alias("source_load_id"))
+        return waiting.unionByName(loads_of(entries, attempts).join(sources, "source_load_id", "left_semi"))
+
+    if not may_publish(warehouse.name, environment) or not (found := log.select(pending_and_begun)):
         return LoadReport()
 
-    attempts = f"{warehouse.name}_attempts"
+    pending = [load for load in found if load.table_name != attempts]
     lines = silver.read_loads(pending).select(MARKED_LINE.names)
-    was_pending = is_one_of("string(source_load_id)", {str(load.load_id) for load in pending})
-    begun = log.select(lambda entries: loads_of(entries, attempts).where(was_pending))
-    if unfinished := {load.source_load_id for load in begun}:
+    if unfinished := {load.source_load_id for load in found if load.table_name == attempts}:
         warehouse.create(log.spark, MARKED_LINE)
         was_begun = F.col("load_id").isin(unfinished)
         arrived = warehouse.read(log.spark, MARKED_LINE).where(was_begun)

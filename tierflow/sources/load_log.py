@@ -54,6 +54,7 @@ LOG_SCHEMA = struct_of(
 FILES_PER_MERGE = 32
 
 _ONE_TASK_BYTES = 8 * 2**20
+_NEWEST = "newest"
 _FILE_NAME = re.compile(r"(?P<writer>[0-9a-f]+)-(?P<first>\d+)-(?P<last>\d+)\.parquet")
 
 
@@ -154,7 +155,7 @@ class LoadLog:
         def last(log: DataFrame) -> DataFrame:
             return loads_of(log, table_name, as_of).orderBy(commit_order().desc()).limit(1)
 
-        return next(iter(self._remembered(table_name, ("newest", as_of), last)), None)
+        return next(iter(self._remembered(table_name, (_NEWEST, as_of), last)), None)
 
     def version(self, table_name: str) -> int | None:
         """The id of the table's newest load; None if it has no history."""
@@ -181,8 +182,8 @@ class LoadLog:
                 write_whole(self.spark, self.path, name, content.getvalue())
                 own_folders.add([f"{self.path}/{name}"])
                 self._files.add(name)
-                for load in loads:
-                    self._answers.pop(load.table_name, None)
+                for table_name in {load.table_name for load in loads}:
+                    self._forget(table_name, [load for load in loads if load.table_name == table_name])
         for load in {load.table_name: load for load in in_commit_order(loads) if not load.revision}.values():
             logger.info("%s: version %s committed at %s", load.table_name, load.load_id, load.committed_at)
         return LoadReport(tuple(loads))
@@ -211,6 +212,11 @@ class LoadLog:
             answers[question] = self.select(query)
         return answers[question]
 
+    def _forget(self, table_name: str, committed: Sequence[Load]) -> None:
+        """Drop what is remembered of a table. Only its newest load follows from a commit without asking again."""
+        if (before := self._answers.pop(table_name, {}).get((_NEWEST, None))) is not None:
+            self._answers[table_name][_NEWEST, None] = in_commit_order([*before, *committed])[-1:]
+
     def _file_name(self, first: int, last: int) -> str:
         return f"{self._writer}-{first}-{last}.parquet"
 

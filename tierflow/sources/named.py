@@ -17,7 +17,7 @@ from tierflow.errors import TierflowError
 from tierflow.functions.columns import is_one_of, quoted, sql_text
 from tierflow.schemas import struct_of
 from tierflow.sources.catalog import ensure_table
-from tierflow.sources.files import qualified
+from tierflow.sources.files import exists, qualified
 from tierflow.sources.load_log import Load, LoadLog, LoadReport
 from tierflow.sources.tables import BOOKKEEPING, Lake, Source, Table, mark_of
 
@@ -87,10 +87,10 @@ class _ExposingLog(LoadLog):
 
     def commit(self, loads: Sequence[Load]) -> LoadReport:
         report = super().commit(loads)
-        # The entries of a warehouse count rows too, but name no folder.
-        elsewhere = {load.table_name for load in loads if load.row_count and not (load.write_id or load.revision)}
-        for name in {load.table_name for load in loads} - elsewhere:
-            self._lake.expose(self._lake.existing_table(name))
+        for table in map(self._lake.existing_table, {load.table_name for load in loads}):
+            # A warehouse has entries in the log too, but no folder.
+            if exists(self.spark, table.path):
+                self._lake.expose(table)
         return report
 
 

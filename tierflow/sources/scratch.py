@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,7 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
-_run_folder = cache(folder_for_this_run)
+_run_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder. Whatever is written there is deleted when the process ends."""
-    folder = f"{_run_folder(spark, shared_folder(spark))}/{label}-{unique_name()}"
+    if (shared := shared_folder(spark)) not in _run_folders:
+        _run_folders[shared] = folder_for_this_run(spark, shared)
+    folder = f"{_run_folders[shared]}/{label}-{unique_name()}"
     own_folders.add([folder])
     return folder
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tierflow.errors import SchemaError, VersionError
+from tierflow.errors import SchemaError, TooLargeError, VersionError
 from tierflow.functions.columns import is_one_of, named, quoted
 from tierflow.functions.json_values import was_widened
 from tierflow.operators.bounded import collect_bounded
@@ -43,8 +43,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Ends the ``write_id`` of a folder that holds several loads.
 _MERGED = "merged"
-# Up to this many planned loads and partitions are counted while they are written, each by an aggregate of its own.
-_COUNTED_IN_PASSING = 16
+_FOLDERS_PER_WRITE = 100_000
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
@@ -189,7 +188,7 @@ class Table:
         """
         stored_schema = self.schema()
         schema = (schema or stored_schema or rows.drop("_load_id").schema).toNullable()
-        written = self._write(conform_schema(rows, struct_of(*schema, _load_id=LongType())), planned)
+        written = self._write(conform_schema(rows, struct_of(*schema, _load_id=LongType())))
         now = commit_time(after=max((load.committed_at for load in self._newest()), default=None))
         own_schema = schema_fields(schema)
 
@@ -211,43 +210,30 @@ class Table:
 
         With ``merge``, the loads of a partition share one folder.
         """
-        written = self._write(rows, loads, merge=merge)
+        written = self._write(rows, merge=merge)
         return [replace(_placed(load, written), revision=load.revision + 1) for load in loads]
 
-    def _write(self, rows: DataFrame, planned: Sequence[Load], *, merge: bool = False) -> _Written:
-        """Write new folders. The write itself tells which, so no other part of the table is even listed."""
+    def _write(self, rows: DataFrame, *, merge: bool = False) -> _Written:
+        """Write new folders. The write itself counts their rows, so nothing is listed or read back."""
         prefix, observation = f"{unique_name()}-", Observation()
-        load_id, partition = F.col("_load_id"), self.partition_value()
-        expected = [(load.load_id, load.partition) for load in planned if len(planned) <= _COUNTED_IN_PASSING]
-        observed = rows.observe(
-            observation,
-            F.to_json(F.collect_set(F.struct(load_id.alias("id"), partition.alias("partition")))).alias("places"),
-            F.count("*").alias("rows"),
-            *(
-                F.count_if((load_id == own_id) & partition.eqNullSafe(own)).alias(f"rows_{number}")
-                for number, (own_id, own) in enumerate(expected)
-            ),
-        )
-        marked = observed.withColumn("write_id", F.concat(F.lit(prefix), F.lit(_MERGED) if merge else load_id))
+        # This sketch is an exact count per value for as long as it has room for every value.
+        tally = F.expr(f"approx_top_k({self.mark_sql('_load_id')}, {_FOLDERS_PER_WRITE}, {_FOLDERS_PER_WRITE})")
+        observed = rows.observe(observation, F.to_json(tally).alias("tally"), F.count("*").alias("rows"))
+        marked = observed.withColumn("write_id", F.concat(F.lit(prefix), F.lit(_MERGED) if merge else "_load_id"))
         layout = [self.partition_by, "write_id"] if self.partition_by else ["write_id"]
         with default_settings(rows.sparkSession, _task_sizes(rows) if self.partition_by else {}):
             marked.write.mode("append").partitionBy(*layout).parquet(self.path)
 
-        seen = observation.get
-        places = [(place["id"], place.get("partition")) for place in json.loads(seen["places"])]
-        write_ids = {place: f"{prefix}{_MERGED if merge else place[0]}" for place in places}
-        for _, value in write_ids:
-            if self.partition_by and not _PLAIN_NAME.fullmatch(value or ""):
-                raise SchemaError(f"{self.partition_by} must be a date or a plain word, not {value!r}")
-        own_folders.add(folders := {self.folder(value, write_id) for (_, value), write_id in write_ids.items()})
-
-        counts = {place: seen[f"rows_{number}"] for number, place in enumerate(expected)}
-        if len(write_ids) == 1:
-            counts = dict.fromkeys(write_ids, seen["rows"])
-        elif write_ids.keys() - counts.keys():
-            stored = self._read_folders(folders, marked.drop(*BOOKKEEPING.names).schema)
-            counts = {row[:2]: row[2] for row in collect_bounded(stored.groupBy(load_id, partition).count(), "folders")}
-        return {place: (write_id, counts[place]) for place, write_id in write_ids.items()}
+        seen, written = observation.get, {}
+        for counted in json.loads(seen["tally"]):
+            load_id, _, partition = counted["item"].partition("/")
+            if self.partition_by and not _PLAIN_NAME.fullmatch(partition):
+                raise SchemaError(f"{self.partition_by} must be a date or a plain word, not {partition or None!r}")
+            written[int(load_id), partition or None] = (prefix + (_MERGED if merge else load_id), counted["count"])
+        if sum(row_count for _, row_count in written.values()) != seen["rows"]:
+            raise TooLargeError(f"one write can fill at most {_FOLDERS_PER_WRITE:,} folders")
+        own_folders.add(self.folder(partition, write_id) for (_, partition), (write_id, _) in written.items())
+        return written
 
     def _newest(self, as_of: Version = None) -> list[Load]:
         return self._checked(list(filter(None, [self.log.newest(self.name, as_of)])))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -67,11 +68,14 @@ def start_logged(
     initial_partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     as_batch_job = {**USE_ALL_CORES, initial_partitions: shuffle_partitions(lake.spark)}
 
+    batches_since_start = count()
+
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        may_be_replayed = next(batches_since_start) == 0
         tag = f"{name}/{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
         with adaptive_execution(batch.sparkSession), default_settings(batch.sparkSession, as_batch_job), cached(batch):
             # Counting runs the batch to its end, which its state stores need even if it is then skipped.
-            if batch.count() and not lake.log.has_batch(tag):
+            if batch.count() and not (may_be_replayed and lake.log.has_batch(tag)):
                 lake.log.commit([replace(load, batch_tag=tag) for load in stage_batch(batch)])
         if after_batch is not None:
             after_batch()
