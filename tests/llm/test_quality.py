@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, rows
+from tests.builders import frame, rows, values
 from tests.llm.corpus import SCHEMA, collect_intact, documents, odd_documents, prose
 from tierflow.llm.kneser_ney import FALLBACK_DISCOUNTS
 from tierflow.llm.language_model import UNSEEN_WORDS, NgramSettings, score, train
-from tierflow.llm.quality import mark_quality
+from tierflow.llm.quality import QualityRule, mark_quality
+from tierflow.llm.rows import row_key, uniform
 from tierflow.sources.files import read_dataset
 
 
@@ -78,6 +79,15 @@ def test_made_up_junk_goes_and_each_language_has_its_own_limit(spark):
     assert len({(row.lang, row.max_perplexity) for row in marked if row.words >= 100}) == 2
 
 
+def test_copies_of_held_out_texts_do_not_move_the_limit(spark):
+    chance = random.Random(12)
+    corpus = documents(spark, [prose(chance, 150) for _ in range(80)])
+    held_out = corpus.where(uniform(row_key("lang")["content"]) < QualityRule().held_out).first().text
+    flooded = corpus.union(frame(spark, SCHEMA, *((doc_id, held_out, "en", "web") for doc_id in range(80, 600))))
+    limits = [set(values(mark_quality(own, own), "max_perplexity")) for own in (corpus, flooded)]
+    assert limits[0] == limits[1] != {None}
+
+
 def test_reviewed_documents_that_the_model_never_saw_are_told_apart(spark, data_root):
     corpus, labels = (read_dataset(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
     is_unseen = F.col("doc_id") % 4 == 0

@@ -75,9 +75,11 @@ def mark_quality(
 
 
 def _quantiles(held_out: DataFrame, rule: QualityRule) -> DataFrame:
+    """Each language's ``median`` and ``upper`` quantile. Copies count once, or a large group would set the limit."""
+    texts = held_out.groupBy("lang", "key.content").agg(F.min("log_perplexity").alias("log_perplexity"))
     # Rounding leaves a few thousand distinct values, so the exact quantiles need bounded memory.
     both = F.percentile(F.round("log_perplexity", 3), [0.5, rule.quantile])
-    languages = held_out.groupBy("lang").agg(both.alias("both"), F.count("log_perplexity").alias("documents"))
+    languages = texts.groupBy("lang").agg(both.alias("both"), F.count("log_perplexity").alias("documents"))
     enough = languages.where(F.col("documents") >= rule.min_held_out)
     return enough.select("lang", F.col("both")[0].alias("median"), F.col("both")[1].alias("upper"))
 
