@@ -29,7 +29,9 @@ def assign_shards(documents: DataFrame, shards: int, *, source: str = "source",
     if shards < 1:
         raise ValueError("there must be at least one shard")
     stratum = F.xxhash64(named(source))
-    keyed = documents.select(F.struct("*").alias("row"), row_key(stratum).alias("key"), stratum.alias("stratum"))
+    # Unlike a struct, a text needs no cast to meet its stored copy, so the join and the window share one shuffle.
+    key = row_key(stratum).cast("string")
+    keyed = documents.select(F.struct("*").alias("row"), key.alias("key"), stratum.alias("stratum"))
 
     repeats_before = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
     placed = keyed.drop("stratum").join(_interleave(keyed, seed), "key")
