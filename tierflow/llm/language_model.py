@@ -6,6 +6,7 @@ at about three bytes each, since a row per n-gram would be several times the siz
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from tierflow.errors import TooLargeError
 from tierflow.llm import kneser_ney as kn
 from tierflow.llm.batches import SLICE_BYTES, offsets_of, owners, run_starts, slices, split_words
 from tierflow.llm.rows import row_key, text_or_empty
+from tierflow.operators.bounded import collect_bounded, with_number
 from tierflow.session import shuffle_partitions
 from tierflow.sources.scratch import Scratch, materialize
 
@@ -40,8 +42,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 class NgramSettings:
     """The ``order`` of the n-grams, and into how many ``shards`` each language's counts are split.
 
-    A language's vocabulary is its ``vocabulary_size`` most frequent words that occur twice in a sample of about
-    ``vocabulary_documents`` training documents. Words are case-sensitive and include their punctuation.
+    A language's vocabulary is up to ``vocabulary_size`` of the most frequent words that occur twice in a sample of
+    about ``vocabulary_documents`` training documents. Words are case-sensitive and include their punctuation.
     """
 
     order: int = 3
@@ -74,10 +76,14 @@ def language() -> Column:
 
 
 def train(trusted: DataFrame, path: str, settings: NgramSettings = NgramSettings()) -> NgramModel:
-    """Count every n-gram of the ``trusted`` documents by ``lang``, and write the model to the new folder ``path``."""
+    """Count every n-gram of the ``trusted`` documents by ``lang``, and write the model to the new folder ``path``.
+
+    A shard has to fit one task's memory, at about 50 bytes for each of its distinct n-grams.
+    """
     texts = trusted.select(language().alias("lang"), text_or_empty().alias("text"))
     model = NgramModel(path, settings)
-    _choose_vocabulary(texts, settings).write.parquet(f"{path}/vocabulary")
+    with Scratch(texts.sparkSession, "words") as scratch:
+        _choose_vocabulary(texts, settings, scratch).write.parquet(f"{path}/vocabulary")
     vocabularies = _share_vocabularies(model.vocabulary(texts.sparkSession))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +132,7 @@ def score(documents: DataFrame, model: NgramModel) -> DataFrame:
         requests = _requests(texts, vocabularies, settings).join(lanes, _SHARD, "left").withColumn("lane", lane)
         copies = _shards(spark, model).join(lanes, _SHARD)
         copies = copies.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        # Both sides draw on the lanes, and a cogroup needs their columns to be different ones.
         copies = copies.select(*(F.col(name).alias(name) for name in copies.columns))
 
         key_type = texts.schema["key"].dataType.simpleString()
@@ -159,7 +166,7 @@ def _word_ids(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.nda
     return (places.to_numpy() + kn.FIRST_WORD).astype(np.uint16)[words], words, lengths
 
 
-def _choose_vocabulary(texts: DataFrame, settings: NgramSettings) -> DataFrame:
+def _choose_vocabulary(texts: DataFrame, settings: NgramSettings, scratch: Scratch) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, some in _by_language(batches):
             spellings, words, _ = split_words(some["text"])
@@ -170,16 +177,23 @@ def _choose_vocabulary(texts: DataFrame, settings: NgramSettings) -> DataFrame:
     sample = texts.where(F.pmod(F.xxhash64("lang", "text"), F.lit(every)) == 0)
     counted = sample.mapInArrow(count, "lang string, word string, count long")
     words = counted.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    usable = words.where((F.col("count") > 1) & (F.octet_length("word") <= MAX_WORD_BYTES))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    return usable.select("lang", "word", rank.alias("rank")).where(F.col("rank") <= settings.vocabulary_size)
+    usable = scratch.store(words.where((F.col("count") > 1) & (F.octet_length("word") <= MAX_WORD_BYTES)))
+
+    # The cut is found among the few distinct counts, so a language's words need not meet in one task.
+    histogram = collect_bounded(usable.groupBy("count", "lang").agg(F.count("*")), "different word counts")
+    cuts, as_frequent = {}, Counter()
+    for occurrences, lang, word_count in sorted(histogram, reverse=True):
+        as_frequent[lang] += word_count
+        if as_frequent[lang] <= settings.vocabulary_size:
+            cuts[lang] = occurrences
+    return with_number(usable, "cut", "lang", cuts).where("count >= cut").drop("cut")
 
 
 def _share_vocabularies(vocabulary: DataFrame) -> Broadcast:
     """For each language, its words in the order of their ids."""
     if vocabulary.count() > MAX_BROADCAST_WORDS:
         raise TooLargeError(f"the vocabularies hold more than {MAX_BROADCAST_WORDS:,} words; train fewer languages")
-    table = vocabulary.toArrow().sort_by("rank")
+    table = vocabulary.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     words = table.group_by("lang", use_threads=False).aggregate([("word", "list")])
     by_language = {row["lang"]: pa.array(row["word_list"]) for row in words.to_pylist()}
     return vocabulary.sparkSession.sparkContext.broadcast(by_language)
