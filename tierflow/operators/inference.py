@@ -16,15 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from tierflow.functions.columns import count_where, total, translate
+from tierflow.functions.columns import or_zero, total, translate
 from tierflow.functions.json_paths import dotted, tally_paths
 from tierflow.functions.json_values import (
     KIND_OF_VARIANT_TYPE,
     SCALAR_TYPES,
+    elements,
     fitting_kinds,
+    has_value,
+    is_array,
+    is_object,
+    is_scalar_of,
     json_column,
     keys_of,
     kind_of,
+    member,
     type_kind,
     values_at,
     was_widened,
@@ -111,11 +117,13 @@ class Shape:
         return max(seen, key=seen.get, default=None)
 
 
-def observe_shapes(records: DataFrame, by: str) -> dict[object, Shape]:
+def observe_shapes(records: DataFrame, by: str, known: StructType | None = None) -> dict[object, Shape]:
     """The shape of each ``record`` variant, merged by the column ``by``; an empty shape for any other value.
 
-    A cleanly typed feed takes one aggregation. Each further one looks only at the places that were found mixed.
+    A cleanly typed feed takes one aggregation. Each further one looks only at the places that were found mixed, except
+    at scalars of the ``known`` schema, whose type is settled anyway. Those get the kind ``mixed``.
     """
+    settled = {steps for steps, own in schema_paths(known or StructType()) if type_kind(own) in SCALAR_KINDS}
     shapes: dict[object, Shape] = defaultdict(Shape)
     unclear: list[Steps] = [()]
     while unclear:
@@ -126,10 +134,10 @@ def observe_shapes(records: DataFrame, by: str) -> dict[object, Shape]:
         mixed = set()
         for group, place, kind, values_seen, outline in outlines:
             for steps, own_kind in _outlined(outline, unclear[place]):
-                if own_kind is None:
+                if own_kind is None and steps not in settled:
                     mixed.add(steps)
                 else:
-                    shapes[group].at(*steps).kinds.setdefault(own_kind, 1)
+                    shapes[group].at(*steps).kinds.setdefault(own_kind or "mixed", 1)
             shapes[group].at(*unclear[place]).kinds[kind] = values_seen
             mixed.discard(unclear[place])
         unclear = list(mixed)
@@ -158,11 +166,21 @@ def mistyped_values(record: Column, schema: StructType, shapes: Iterable[Shape])
     counts = {}
     for (steps, fitting), shape in product(_fitting_kinds(schema), shapes):
         if shape.at(*steps).kinds.keys() - {"null", *fitting} and steps not in counts:
-            kinds = F.transform(values_at(record, steps), kind_of)
-            counts[steps] = count_where(kinds, lambda kind: ~kind.isin("null", *fitting))
+            counts[steps] = _misfits(record, steps, fitting)
     return counts
 
 
+def _misfits(value: Column, steps: Steps, fitting: tuple[str, ...]) -> Column:
+    if ELEMENT in steps:
+        keys, rest = steps[: steps.index(ELEMENT)], steps[steps.index(ELEMENT) + 1 :]
+        items = elements(member(value, *keys))
+        return or_zero(F.aggregate(items, F.lit(0), lambda so_far, item: so_far + _misfits(item, rest, fitting)))
+    found = member(value, *steps) if steps else value
+    is_container = {"array": is_array, "object": is_object}.get(fitting[0])
+    fits = ~has_value(found) | is_container(found) if is_container else is_scalar_of(found, "null", *fitting)
+    return F.when(~fits, 1).otherwise(0)
+
+
 def _fitting_kinds(data_type: DataType, steps: Steps = (), widened: bool = False) -> Iterator[tuple[Steps, tuple]]:
     if steps:
         yield steps, fitting_kinds(data_type, widened)

@@ -7,7 +7,7 @@ supersedes are *live*.
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.errors import VersionError
@@ -52,16 +52,17 @@ def loads_of(log: DataFrame, table_name: str, as_of: Version = None) -> DataFram
 
 def with_superseded_at(log: DataFrame) -> DataFrame:
     """Add ``superseded_at``: when the next ``replace`` of the same table and partition came; null if live."""
-    newest_first = Window.partitionBy("table_name", "partition").orderBy(commit_order().desc())
-    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    replaced_at = F.when(F.col("mode") == REPLACE, F.col("committed_at"))
-    return log.withColumn("superseded_at", F.min(replaced_at).over(later))
+    replaced_at = f"""
+        min(if(mode = '{REPLACE}', committed_at, NULL)) OVER (
+            PARTITION BY table_name, partition ORDER BY committed_at DESC, load_id DESC
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return log.withColumn("superseded_at", F.expr(replaced_at))
 
 
 def live_loads(log: DataFrame, table_name: str, as_of: Version = None) -> DataFrame:
     """The loads that make up a table at version ``as_of``."""
     loads = with_superseded_at(loads_of(log, table_name, as_of))
-    return loads.where(F.col("superseded_at").isNull()).drop("superseded_at")
+    return loads.where("superseded_at IS NULL").drop("superseded_at")
 
 
 def with_read_by(loads: DataFrame, log: DataFrame, target: str) -> DataFrame:
@@ -69,11 +70,12 @@ def with_read_by(loads: DataFrame, log: DataFrame, target: str) -> DataFrame:
 
     A partitioned target may have read only some partitions of a load, and then the others do not count as read.
     """
-    only = F.when(F.col("partition_by").isNotNull(), F.col("partition"))
-    readers = loads_of(log, target).groupBy(F.col("source_load_id").alias("load_id"))
-    read = readers.agg(F.collect_set(only).alias("_parts"), F.bool_or(only.isNull()).alias("_whole"))
+    read = loads_of(log, target).groupBy(F.expr("source_load_id AS load_id")).agg(
+        F.expr("collect_set(partition) AS _parts"),
+        F.expr("bool_or(partition_by IS NULL OR partition IS NULL) AS _whole"),
+    )
     was_read = F.expr("coalesce(_whole OR array_contains(_parts, partition), false)")
-    return loads.join(read, "load_id", "left").withColumn("was_read", was_read).drop("_parts", "_whole")
+    return loads.join(read.hint("merge"), "load_id", "left").withColumn("was_read", was_read).drop("_parts", "_whole")
 
 
 def pending_loads(log: DataFrame, source: str, target: str) -> DataFrame:

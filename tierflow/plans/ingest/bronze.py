@@ -27,6 +27,7 @@ from tierflow.operators.records import (
 from tierflow.operators.versions import APPEND
 from tierflow.plans.refusals import report_refused
 from tierflow.schemas import ORDER_RECORD, RESCUED, struct_of
+from tierflow.session import default_settings
 from tierflow.sources.landing import land_once
 from tierflow.sources.load_log import Load, LoadReport, new_load_id, schema_fields
 from tierflow.sources.scratch import cached
@@ -36,6 +37,9 @@ from tierflow.sources.tables import BOOKKEEPING, Table
 _ORIGIN = struct_of(response_id=LongType(), position=IntegerType(), ingest_date=DateType())
 _RESERVED = (*_ORIGIN.names, *BOOKKEEPING.names, RESCUED, "row_id", "load_id", "_metadata")
 
+# Parsing a file costs far more than opening it, so many small files must not crowd the large ones into one task.
+_TASKS_BY_CONTENT = {"spark.sql.files.openCostInBytes": "16k"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -106,7 +110,8 @@ def load_bronze(
         responses = responses.where(F.col("run_date").isin(list(run_dates)))
     distinct = drop_copies(responses.where(F.col("feed") == feed.name))
     landed = distinct if landing_zone is None else land_once(distinct, landing_zone)
-    with cached(with_problem(with_document(landed)).select("response_id", "run_date", "problem", "document")) as parsed:
+    parsed = with_problem(with_document(landed)).select("response_id", "run_date", "problem", "document")
+    with default_settings(bronze.spark, _TASKS_BY_CONTENT), cached(parsed):
         tally = collect_bounded(parsed.groupBy("run_date", "problem").count(), "run dates")
         problems = sum((Counter({problem: count}) for _, problem, count in tally if problem), Counter())
         report_refused(bronze.name, "unusable responses", problems, strict)
@@ -134,7 +139,7 @@ def stage_records(
     payload = StructType([column for column in schema if column.name not in reserved])
 
     records = stamp_ingest_date(feed.records(responses), F.col("run_date"))
-    shapes, planned = observe_shapes(records, "run_date"), {}
+    shapes, planned = observe_shapes(records, "run_date", payload), {}
     for day in days:
         # The run date replaces a record's own field of this name.
         shapes[day].at("ingest_date").kinds.clear()

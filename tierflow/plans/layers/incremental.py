@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.bounded import with_number
@@ -39,8 +39,7 @@ def loads_due(log: LoadLog, source: str, target: str) -> list[Load]:
 
     def due(entries: DataFrame) -> DataFrame:
         live = with_read_by(live_loads(entries, source), entries, target)
-        empties = ~F.col("was_read") & (F.col("mode") == REPLACE)
-        emptied = F.bool_or(empties).over(Window.partitionBy("table_name", "partition"))
+        emptied = F.expr(f"bool_or(mode = '{REPLACE}' AND NOT was_read) OVER (PARTITION BY table_name, partition)")
         return live.withColumn("emptied", emptied).where("emptied OR NOT was_read")
 
     return log.select(due)

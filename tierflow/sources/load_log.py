@@ -19,7 +19,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType, TimestampNTZType
@@ -118,17 +118,19 @@ class LoadLog:
         self.path = path
         self._lock = threading.RLock()
         self._writer, self._commits = unique_name(), 0
+        self._own_tables: set[str] = set()
         self._merged_away: list[str] = []
         self._files: set[str] = set()
         self._answers: dict[str, dict[object, list[Load]]] = defaultdict(dict)
 
     def read(self) -> DataFrame:
         """The newest revision of every load."""
-        return _first_per(self._entries(), ["table_name", "partition", "load_id"], F.desc("revision"))
+        return _newest_revisions(self._entries(self._list()))
 
     def select(self, query: Callable[[DataFrame], DataFrame]) -> list[Load]:
         """The entries that ``query`` picks from :meth:`read`, oldest first."""
-        return collect_loads(query(self.read())) if self._list() else []
+        files = self._list()
+        return collect_loads(query(_newest_revisions(self._entries(files)))) if files else []
 
     def loads(self, table_name: str | None = None, partitions: Collection[str | None] | None = None) -> list[Load]:
         """Every load of a table, or of all tables, oldest first; with ``partitions``, only those loads."""
@@ -145,7 +147,7 @@ class LoadLog:
 
         def per_folder(log: DataFrame) -> DataFrame:
             live = _within(live_loads(log, table_name), partitions)
-            return _first_per(live, ["table_name", "partition", "write_id"], commit_order().desc())
+            return _first_per(live, "write_id", "committed_at DESC, load_id DESC")
 
         return self._remembered(table_name, None if partitions is None else frozenset(partitions), per_folder)
 
@@ -168,7 +170,8 @@ class LoadLog:
 
     def has_batch(self, batch_tag: str) -> bool:
         """Whether a load with this tag was ever committed."""
-        return bool(self._list()) and not self._entries().where(F.col("batch_tag") == batch_tag).isEmpty()
+        files = self._list()
+        return bool(files) and not self._entries(files).where(F.col("batch_tag") == batch_tag).isEmpty()
 
     def commit(self, loads: Sequence[Load]) -> LoadReport:
         """Make staged ``loads``, of one table or several, visible together."""
@@ -183,6 +186,7 @@ class LoadLog:
                 own_folders.add([f"{self.path}/{name}"])
                 self._files.add(name)
                 for table_name in {load.table_name for load in loads}:
+                    self._own_tables.add(table_name)
                     self._forget(table_name, [load for load in loads if load.table_name == table_name])
         for load in {load.table_name: load for load in in_commit_order(loads) if not load.revision}.values():
             logger.info("%s: version %s committed at %s", load.table_name, load.load_id, load.committed_at)
@@ -197,8 +201,8 @@ class LoadLog:
             self._files = files
         return [f"{self.path}/{name}" for name in _unmerged(files)]
 
-    def _entries(self) -> DataFrame:
-        if not (files := self._list()):
+    def _entries(self, files: Sequence[str]) -> DataFrame:
+        if not files:
             return local_frame(self.spark, [], LOG_SCHEMA)
         entries = read_log_files(self.spark, *files)
         # In one task, a short log is queried without any shuffle.
@@ -208,6 +212,8 @@ class LoadLog:
         with self._lock:
             self._list()
             answers = self._answers[table_name]
+            if table_name not in self._own_tables and all(name.startswith(self._writer) for name in self._files):
+                answers[question] = []
         if question not in answers:
             answers[question] = self.select(query)
         return answers[question]
@@ -250,8 +256,12 @@ def _unmerged(names: Collection[str]) -> set[str]:
     return set(names) - covered
 
 
-def _first_per(entries: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+def _newest_revisions(entries: DataFrame) -> DataFrame:
+    return _first_per(entries, "load_id", "revision DESC")
+
+
+def _first_per(entries: DataFrame, key: str, order: str) -> DataFrame:
+    place = F.expr(f"row_number() OVER (PARTITION BY table_name, partition, {key} ORDER BY {order})")
     return entries.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
@@ -270,8 +280,8 @@ def read_log_files(spark: SparkSession, path: str, *more_paths: str) -> DataFram
     if not exists(spark, path):
         return local_frame(spark, [], LOG_SCHEMA)
     defaults = {
-        "partition": F.coalesce("partition", F.col("ingest_date").cast("string")),
-        "revision": F.coalesce("revision", F.lit(0)),
+        "partition": F.expr("coalesce(partition, string(ingest_date))"),
+        "revision": F.expr("coalesce(revision, 0)"),
     }
     reader = spark.read.schema(LOG_SCHEMA).option("ignoreCorruptFiles", False)
     return reader.parquet(path, *more_paths).withColumns(defaults)
@@ -279,7 +289,7 @@ def read_log_files(spark: SparkSession, path: str, *more_paths: str) -> DataFram
 
 def collect_loads(log_rows: DataFrame) -> list[Load]:
     """Rows of the log as :class:`Load` objects, oldest first."""
-    rows = collect_bounded(log_rows.select(*(column.name for column in fields(Load))), "loads")
+    rows = collect_bounded(log_rows.selectExpr(*(column.name for column in fields(Load))), "loads")
     return in_commit_order(Load(*row) for row in rows)
 
 
