@@ -45,7 +45,10 @@ def test_expected_tokens_meet_the_targets_with_soft_members(corpus, classifier):
 def test_rates_stay_within_their_bounds_where_those_bind(corpus, classifier):
     rated = fit_rates(corpus, classifier, Mixture({"en": 1, "de": 5}, max_rate=1, token_budget=5280)).collect()
     assert [expected_tokens(rated, domain) for domain in ("en", "de")] == pytest.approx([880, 4400], rel=0.01)
-    assert (min(row.rate for row in rated), max(row.rate for row in rated)) == (0, 1)
+    assert min(row.rate for row in rated) >= 0 and max(row.rate for row in rated) == 1
+
+    german_only = fit_rates(corpus, classifier, Mixture({"de": 1}, max_rate=1, max_steps=10)).collect()
+    assert (min(row.rate for row in german_only), max(row.rate for row in german_only)) == (0, 1)
 
 
 def test_a_target_out_of_reach_is_approached_and_reported(spark, classifier, caplog):
