@@ -68,6 +68,17 @@ def test_sharded_perplexities_are_those_of_the_textbook(spark, tmp_path, order):
     assert sum(textbook["en"].probability((*context, word)) for word in textbook["en"].vocabulary) == pytest.approx(1)
 
 
+def test_a_model_counts_all_of_its_text_and_gains_shards_with_it(spark, tmp_path):
+    texts = [f"w{number % 7} v{number // 2} u{number % 11}" for number in range(30_000)]
+    model = train(documents(spark, texts), str(tmp_path / "model"), NgramSettings(shard_words=1_000))
+
+    assert model.settings.shards == model.counts(spark).count() + 1 == 90
+    assert dict(list(rows(model.vocabulary(spark), "word", "count"))) == Counter(" ".join(texts).split())
+    scored, textbook = [*texts[::3_000], "w1 unheard u3"], TextbookModel(texts, 3)
+    found = [row.log_perplexity for row in score(documents(spark, scored), model).orderBy("key.doc_id").collect()]
+    assert found == pytest.approx(list(map(textbook.log_perplexity, scored)), rel=1e-5)
+
+
 def test_made_up_junk_goes_and_each_language_has_its_own_limit(spark):
     chance = random.Random(11)
     good = [(prose(chance, chance.randrange(3, 300), lang), lang) for lang in ["en", "en", "de"] * 130]

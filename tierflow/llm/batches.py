@@ -33,6 +33,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def members(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the distinct integer ``labels``, with the rising indices at which it stands."""
+    order = np.argsort(labels, kind="stable")
+    starts = run_starts(labels[order])
+    return zip(labels[order[starts]].tolist(), np.split(order, starts[1:]))
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows that hold about ``size`` bytes each. No text is ever split."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)

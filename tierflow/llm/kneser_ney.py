@@ -44,7 +44,7 @@ def nearest_words(keys: np.ndarray, order: int) -> np.ndarray:
 def shard_of(keys: np.ndarray, order: int, shards: int) -> np.ndarray:
     """The unknown word is by far the most frequent context, so shard 0 holds nothing else."""
     nearest = nearest_words(keys, order)
-    return np.where(nearest == UNKNOWN, 0, 1 + nearest % (shards - 1))
+    return np.where(nearest == UNKNOWN, 0, 1 + nearest % (shards - 1)).astype(np.uint16)
 
 
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,21 +7,24 @@ at about three bytes each, since a row per n-gram would be several times the siz
 
 import math
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierflow.errors import TooLargeError
+from tierflow.functions.columns import total
 from tierflow.llm import kneser_ney as kn
-from tierflow.llm.batches import SLICE_BYTES, offsets_of, owners, run_starts, slices, split_words
+from tierflow.llm.batches import SLICE_BYTES, members, offsets_of, owners, run_starts, slices, split_words
 from tierflow.llm.rows import row_key, text_or_empty
 from tierflow.operators.bounded import collect_bounded, with_number
+from tierflow.operators.skew import join_lookup
 from tierflow.session import shuffle_partitions
 from tierflow.sources.scratch import Scratch, materialize
 
@@ -35,6 +38,12 @@ LANE_NGRAMS = 50_000_000
 
 _LOAD_SAMPLE_DOCUMENTS = 2_000
 _SHARD = ["lang", "shard"]
+_PACKED = {"size": pa.int64(), "keys": pa.list_(pa.binary()), "counts": pa.list_(pa.binary())}
+# What a language's shards must agree on: each order's counts of counts, which give its discounts, and the unigrams.
+_SUMMARY = {"seen": pa.list_(pa.list_(pa.int64())), "unigrams": pa.struct(_PACKED)}
+_PART_ROW = pa.schema({"lang": pa.string(), "shard": pa.int64(), **_PACKED})
+_SHARD_ROW = pa.schema([*_PART_ROW, *_SUMMARY.items()])
+_LANGUAGE_ROW = pa.schema({"lang": pa.string(), **_SUMMARY})
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,23 +51,30 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 class NgramSettings:
     """The ``order`` of the n-grams, and into how many ``shards`` each language's counts are split.
 
-    A language's vocabulary is up to ``vocabulary_size`` of the most frequent words that occur twice in a sample of
-    about ``vocabulary_documents`` training documents. Words are case-sensitive and include their punctuation.
+    Training adds shards until the largest language has one for every ``shard_words`` words of its text.
+
+    A language's vocabulary is up to ``vocabulary_size`` of the most frequent words that occur twice in all of its
+    training text. Words are case-sensitive and include their punctuation.
     """
 
     order: int = 3
     shards: int = 8
     vocabulary_size: int = 20_000
-    vocabulary_documents: int = 10_000
+    shard_words: int = 10_000_000
 
     def __post_init__(self) -> None:
         if not (2 <= self.order <= kn.MAX_ORDER and 0 < self.vocabulary_size <= kn.MAX_VOCABULARY and self.shards > 1):
             raise ValueError(f"use an order of 2 to {kn.MAX_ORDER}, at most {kn.MAX_VOCABULARY} words, and two shards")
 
+    def sized_for(self, words: int) -> "NgramSettings":
+        """These settings, with enough shards for so many ``words``. A shard is at least one word's contexts."""
+        needed = max(self.shards, math.ceil(words / self.shard_words))
+        return replace(self, shards=min(needed, self.vocabulary_size + 1))
+
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model: the tables ``vocabulary`` and ``counts`` in the folder ``path``."""
+    """A trained model: the tables ``vocabulary``, ``counts`` and ``summaries`` in the folder ``path``."""
 
     path: str
     settings: NgramSettings = NgramSettings()
@@ -69,6 +85,9 @@ class NgramModel:
     def counts(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.path}/counts")
 
+    def summaries(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/summaries")
+
 
 def language() -> Column:
     """The language of a document. Documents without one share a language of their own."""
@@ -78,37 +97,38 @@ def language() -> Column:
 def train(trusted: DataFrame, path: str, settings: NgramSettings = NgramSettings()) -> NgramModel:
     """Count every n-gram of the ``trusted`` documents by ``lang``, and write the model to the new folder ``path``.
 
-    A shard has to fit one task's memory, at about 50 bytes for each of its distinct n-grams.
+    Nothing is sampled or pruned, so the counts grow with the text, and the number of shards with them. The distinct
+    n-grams after any one word share a shard, which has to fit a task's memory at about 50 bytes for each.
     """
+    spark = trusted.sparkSession
     texts = trusted.select(language().alias("lang"), text_or_empty().alias("text"))
+    with Scratch(spark, "words") as scratch:
+        words = scratch.store(_word_counts(texts))
+        _choose_vocabulary(words, settings.vocabulary_size).write.parquet(f"{path}/vocabulary")
+        sizes = words.groupBy("lang").agg(F.sum("count").alias("words"))
+        settings = settings.sized_for(sizes.agg(F.max("words")).first()[0] or 0)
     model = NgramModel(path, settings)
-    with Scratch(texts.sparkSession, "words") as scratch:
-        _choose_vocabulary(texts, settings, scratch).write.parquet(f"{path}/vocabulary")
-    vocabularies = _share_vocabularies(model.vocabulary(texts.sparkSession))
+    vocabularies = _share_vocabularies(model.vocabulary(spark))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, some in _by_language(batches):
             if lang in vocabularies.value:
                 ids, _, lengths = _word_ids(some["text"], vocabularies.value[lang])
                 keys, counts = np.unique(kn.ngram_keys(ids, lengths, settings.order), return_counts=True)
-                shards = kn.shard_of(keys, settings.order, settings.shards)
-                parts = [(int(shard), shards == shard) for shard in np.unique(shards)]
+                parts = members(kn.shard_of(keys, settings.order, settings.shards))
                 yield pa.RecordBatch.from_pylist([_stored(lang, shard, keys[own], counts[own]) for shard, own in parts])
 
     def merge(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = _merged(part for batch in batches for part in batch.to_pylist())
         *higher, (words, contexts) = kn.orders(keys, counts, settings.order)
-        summary = {
-            "seen": [kn.counts_of_counts(own) for _, own in higher],
-            "unigrams": np.bincount(words.astype(np.int64), contexts).astype("<i8").tobytes(),
-        }
+        summary = {"seen": [kn.counts_of_counts(own) for _, own in higher], "unigrams": _packed(words, contexts)}
         row = _stored(*(part.as_py() for part in shard), keys, counts)
-        yield pa.RecordBatch.from_pylist([{**row, "summary": summary}])
+        yield pa.RecordBatch.from_pylist([row | summary], _SHARD_ROW)
 
-    stored = "lang string, shard long, size long, keys array<binary>, counts array<binary>"
-    parts = texts.mapInArrow(count, stored).groupBy(*_SHARD)
-    merged = parts.applyInArrow(merge, f"{stored}, summary struct<seen: array<array<long>>, unigrams: binary>")
-    merged.write.parquet(f"{path}/counts")
+    parts = texts.mapInArrow(count, from_arrow_schema(_PART_ROW)).groupBy(*_SHARD)
+    parts.applyInArrow(merge, from_arrow_schema(_SHARD_ROW)).write.parquet(f"{path}/counts")
+    languages = model.counts(spark).select("lang", "seen", "unigrams").groupBy("lang")
+    languages.applyInArrow(_add_summaries, from_arrow_schema(_LANGUAGE_ROW)).write.parquet(f"{path}/summaries")
     return model
 
 
@@ -127,10 +147,11 @@ def score(documents: DataFrame, model: NgramModel) -> DataFrame:
 
     with Scratch(spark, "lanes") as scratch:
         # A busy shard is copied to several lanes, and each input partition sends its requests down one of them.
-        lanes = F.broadcast(scratch.store(_lanes(texts, model, vocabularies)))
+        lanes = scratch.store(_lanes(texts, model, vocabularies, scratch))
         lane = F.spark_partition_id() % F.coalesce("lanes", F.lit(shuffle_partitions(spark)))
-        requests = _requests(texts, vocabularies, settings).join(lanes, _SHARD, "left").withColumn("lane", lane)
-        copies = _shards(spark, model).join(lanes, _SHARD)
+        requests = join_lookup(_requests(texts, vocabularies, settings), lanes, _SHARD).withColumn("lane", lane)
+        copies = join_lookup(lanes, model.summaries(spark), ["lang"], "inner")
+        copies = copies.join(model.counts(spark).drop("seen", "unigrams").hint("merge"), _SHARD, "left")
         copies = copies.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
         # Both sides draw on the lanes, and a cogroup needs their columns to be different ones.
         copies = copies.select(*(F.col(name).alias(name) for name in copies.columns))
@@ -166,25 +187,25 @@ def _word_ids(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.nda
     return (places.to_numpy() + kn.FIRST_WORD).astype(np.uint16)[words], words, lengths
 
 
-def _choose_vocabulary(texts: DataFrame, settings: NgramSettings, scratch: Scratch) -> DataFrame:
+def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, some in _by_language(batches):
             spellings, words, _ = split_words(some["text"])
             counts = np.bincount(words, minlength=len(spellings))
             yield pa.record_batch({"lang": pa.repeat(lang, len(spellings)), "word": spellings, "count": counts})
 
-    every = max(round(texts.count() / settings.vocabulary_documents), 1)
-    sample = texts.where(F.pmod(F.xxhash64("lang", "text"), F.lit(every)) == 0)
-    counted = sample.mapInArrow(count, "lang string, word string, count long")
-    words = counted.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    usable = scratch.store(words.where((F.col("count") > 1) & (F.octet_length("word") <= MAX_WORD_BYTES)))
+    counted = texts.mapInArrow(count, "lang string, word string, count long")
+    return counted.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+
 
+def _choose_vocabulary(words: DataFrame, size: int) -> DataFrame:
+    usable = words.where((F.col("count") > 1) & (F.octet_length("word") <= MAX_WORD_BYTES))
     # The cut is found among the few distinct counts, so a language's words need not meet in one task.
     histogram = collect_bounded(usable.groupBy("count", "lang").agg(F.count("*")), "different word counts")
     cuts, as_frequent = {}, Counter()
     for occurrences, lang, word_count in sorted(histogram, reverse=True):
         as_frequent[lang] += word_count
-        if as_frequent[lang] <= settings.vocabulary_size:
+        if as_frequent[lang] <= size:
             cuts[lang] = occurrences
     return with_number(usable, "cut", "lang", cuts).where("count >= cut").drop("cut")
 
@@ -199,16 +220,19 @@ def _share_vocabularies(vocabulary: DataFrame) -> Broadcast:
     return vocabulary.sparkSession.sparkContext.broadcast(by_language)
 
 
+def _packed(keys: np.ndarray, counts: np.ndarray) -> dict:
+    return {"size": len(keys), "keys": kn.compress(keys, low_bits=0), "counts": kn.compress(counts)}
+
+
 def _stored(lang: str, shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-    packed = {"keys": kn.compress(keys, low_bits=0), "counts": kn.compress(counts)}
-    return {"lang": lang, "shard": shard, "size": len(keys), **packed}
+    return {"lang": lang, "shard": shard, **_packed(keys, counts)}
 
 
 def _loaded(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return kn.decompress(row["keys"], row["size"], low_bits=0), kn.decompress(row["counts"], row["size"]).view(np.int64)
 
 
-def _merged(parts: Iterator[dict]) -> tuple[np.ndarray, np.ndarray]:
+def _merged(parts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
     """The sum of stored counts. They are folded in whenever they outweigh the sum so far, which bounds memory."""
     waiting = []
     for part in parts:
@@ -218,27 +242,29 @@ def _merged(parts: Iterator[dict]) -> tuple[np.ndarray, np.ndarray]:
     return kn.add_up(*map(np.concatenate, zip(*waiting)))
 
 
-def _all_shards(spark: SparkSession, model: NgramModel) -> DataFrame:
-    numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(model.settings.shards - 1))
-    return model.counts(spark).select("lang").distinct().withColumn("shard", F.explode(numbers))
+def _add_summaries(lang: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One language's summary from those of its shards. It is no larger than the vocabulary, however many there are."""
+    seen, unigrams = 0, []
+    for batch in batches:
+        seen += np.sum(batch["seen"].to_pylist(), axis=0)
+        unigrams = [_packed(*_merged([*unigrams, *batch["unigrams"].to_pylist()]))]
+    yield pa.record_batch([[lang[0].as_py()], [seen.tolist()], unigrams], _LANGUAGE_ROW)
 
 
-def _shards(spark: SparkSession, model: NgramModel) -> DataFrame:
-    """Every shard, also one without counts, with the ``summaries`` of all shards of its language."""
-    counts = model.counts(spark)
-    summaries = counts.groupBy("lang").agg(F.collect_list("summary").alias("summaries"))
+def _all_shards(spark: SparkSession, model: NgramModel) -> DataFrame:
+    """Every ``shard`` of every ``lang`` with a model, also one without counts."""
     numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(model.settings.shards - 1))
-    return summaries.withColumn("shard", F.explode(numbers)).join(counts.drop("summary"), _SHARD, "left")
+    return model.summaries(spark).select("lang", F.explode(numbers).alias("shard"))
 
 
-def _lanes(texts: DataFrame, model: NgramModel, vocabularies: Broadcast) -> DataFrame:
+def _lanes(texts: DataFrame, model: NgramModel, vocabularies: Broadcast, scratch: Scratch) -> DataFrame:
     """How many ``lanes`` each shard needs, judged by a sample. That affects balance but never a score."""
     share = min(1.0, _LOAD_SAMPLE_DOCUMENTS / max(texts.count(), 1))
     sampled = _requests(texts.sample(share, seed=0), vocabularies, model.settings)
     loads = sampled.groupBy(*_SHARD).agg((F.sum("size") / share).alias("load"))
-    loads = _all_shards(texts.sparkSession, model).join(loads, _SHARD, "left")
-    even = F.sum("load").over(Window.partitionBy(F.lit(0))) / shuffle_partitions(texts.sparkSession)
-    lanes = F.coalesce(F.ceil(F.col("load") / F.least(even, F.lit(LANE_NGRAMS))), F.lit(1))
+    loads = scratch.store(_all_shards(texts.sparkSession, model).join(loads, _SHARD, "left"))
+    even = loads.agg(total("load")).first()[0] / shuffle_partitions(texts.sparkSession)
+    lanes = F.coalesce(F.ceil(F.try_divide("load", F.lit(min(even, LANE_NGRAMS)))), F.lit(1))
     return loads.select(*_SHARD, lanes.cast("int").alias("lanes"))
 
 
@@ -252,8 +278,7 @@ def _requests(texts: DataFrame, vocabularies: Broadcast, settings: NgramSettings
             keys, repeats = kn.ngram_keys(ids, lengths, settings.order), _repeated_triples(words, lengths)
             shards, document = kn.shard_of(keys, settings.order, settings.shards), owners(lengths + 1)
             shard_of_end = shards[offsets_of(lengths + 1)[1:] - 1]
-            for shard in np.flatnonzero(np.bincount(shards)).tolist():
-                own = np.flatnonzero(shards == shard)
+            for shard, own in members(shards):
                 starts = run_starts(document[own])
                 senders = document[own[starts]]
                 ends = (shard_of_end[senders] == shard).astype(np.int32)
@@ -303,10 +328,8 @@ def _answer(requests: pa.Table, shard: list[dict], vocabularies: dict, settings:
 def _estimates(shard: dict, word_count: int, order: int) -> tuple[np.ndarray, list[kn.Order]]:
     """The language's unigram probabilities, and the shard's higher orders from bigrams up."""
     contexts = np.zeros(word_count, np.int64)
-    for summary in shard["summaries"]:
-        part = np.frombuffer(summary["unigrams"], "<i8")
-        contexts[: len(part)] += part
-    seen = np.sum([summary["seen"] for summary in shard["summaries"]], axis=0)
-    counted = zip(seen, kn.orders(*_loaded(shard), order)) if shard["size"] else ()
+    words, counts = _loaded(shard["unigrams"])
+    contexts[words] = counts
+    counted = zip(shard["seen"], kn.orders(*_loaded(shard), order)) if shard["size"] else ()
     higher = [kn.Order(keys, counts, kn.discounts(own)) for own, (keys, counts) in counted]
     return kn.unigram_probabilities(contexts), higher[::-1]

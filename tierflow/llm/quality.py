@@ -15,8 +15,6 @@ from tierflow.operators.skew import join_lookup
 from tierflow.sources.files import own_folders
 from tierflow.sources.scratch import Scratch, materialize, scratch_folder
 
-MAX_TRAINING_DOCUMENTS = 100_000
-
 
 @dataclass(frozen=True)
 class QualityRule:
@@ -44,26 +42,24 @@ def mark_quality(
     trusted_ids: DataFrame,
     rule: QualityRule = QualityRule(),
     settings: NgramSettings = NgramSettings(),
-    *,
-    max_training_documents: int = MAX_TRAINING_DOCUMENTS,
 ) -> DataFrame:
     """Add ``words``, ``perplexity``, ``max_perplexity``, ``repetition`` and ``kept`` to documents with a ``lang``.
 
-    ``trusted_ids`` lists the ``doc_id`` of documents known to be good. At most ``max_training_documents`` of them,
-    chosen by hash, train the model; all documents are scored whole, and all held-out ones set the limits.
+    ``trusted_ids`` lists the ``doc_id`` of documents known to be good. Every one of them either trains the model
+    or is held out to set the limits, however many there are, and all documents are scored whole.
 
     A text without words is rejected. A null ``lang`` is a language of its own. Where a language has no model or no
     limit, that column is null and rejects nothing. Equal texts of one language always get the same verdict.
     """
     spark = documents.sparkSession
-    trusted = trusted_ids.select(F.col("doc_id").cast("bigint").alias("doc_id")).dropna().distinct()
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     # Splitting by text keeps the copies of a training document out of the held-out part.
     is_held_out = uniform("key.content") < rule.held_out
 
     with Scratch(spark, "quality") as scratch:
-        chosen = scratch.store(trusted.orderBy(F.xxhash64("doc_id")).limit(max_training_documents))
-        keyed = documents.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-        training = keyed.withColumn("key", row_key(language())).where(~is_held_out)
+        trusted = scratch.store(trusted_ids.select(doc_id).dropna().distinct())
+        texts = join_lookup(documents.select(doc_id, "lang", "text"), trusted, ["doc_id"], "left_semi")
+        training = texts.withColumn("key", row_key(language())).where(~is_held_out)
         model = train(training, scratch_folder(spark, "ngram-model"), settings)
         scores = score(documents, model)
         own_folders.remove(spark, [model.path])
