@@ -15,6 +15,7 @@ from tierflow.operators.bounded import keep_listed
 
 APPEND = "append"
 REPLACE = "replace"
+COMMIT_ORDER = ("committed_at", "load_id")
 
 # A version is named by a time, by the id of its newest load, or by None for the newest of all.
 Version = datetime | int | None
@@ -22,7 +23,7 @@ Version = datetime | int | None
 
 def commit_order() -> Column:
     """A value that sorts loads in the order in which they take effect."""
-    return F.struct("committed_at", "load_id")
+    return F.struct(*COMMIT_ORDER)
 
 
 def naive_utc(moment: datetime) -> datetime:

@@ -11,8 +11,16 @@ from tierflow.functions.json_values import allow_repeated_keys, is_scalar_of, me
 from tierflow.functions.orders import ORDER_CONTENT
 from tierflow.operators.bounded import collect_bounded, distinct_values, keep_listed, local_frame
 from tierflow.operators.graph import follow_chains
-from tierflow.operators.skew import newest_per_key
-from tierflow.operators.versions import REPLACE, Version, commit_order, live_loads, loads_of, with_superseded_at
+from tierflow.operators.skew import HOT_KEY_ROWS, hot_key_blocks, newest_per_key, scan_in_order
+from tierflow.operators.versions import (
+    COMMIT_ORDER,
+    REPLACE,
+    Version,
+    commit_order,
+    live_loads,
+    loads_of,
+    with_superseded_at,
+)
 from tierflow.schemas import BRONZE_ORDERS, struct_of
 
 
@@ -34,10 +42,13 @@ def rows_per_load(rows: DataFrame) -> DataFrame:
     return rows.groupBy("load_id").agg(F.count("*").alias("row_count"))
 
 
-def load_history(log: DataFrame, table_name: str, rows: DataFrame | None = None) -> DataFrame:
+def load_history(
+    log: DataFrame, table_name: str, rows: DataFrame | None = None, *, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """A table's loads in order, with the rows each added, the table's size after it, and whether it is live.
 
-    Row counts come from the log, or from the stored ``rows`` for a log that has none.
+    Row counts come from the log, or from the stored ``rows`` for a log that has none. A load of several days has a
+    row for each, all of one version. A history of more than ``hot_rows`` entries is numbered in parallel stretches.
     """
     loads = with_superseded_at(loads_of(log, table_name))
     if rows is not None:
@@ -45,27 +56,29 @@ def load_history(log: DataFrame, table_name: str, rows: DataFrame | None = None)
 
     day = Window.partitionBy("partition").orderBy(commit_order())
     since_replace = Window.partitionBy("partition", "replaces_so_far").orderBy(commit_order())
-    table = Window.partitionBy("table_name").orderBy(commit_order())
-    return (
+    entry = F.struct("ingest_date", "mode", "added_rows", F.col("superseded_at").isNull().alias("is_live"))
+    versions = (
         loads.withColumn("added_rows", or_zero("row_count"))
         .withColumn("replaces_so_far", F.count_if(F.col("mode") == REPLACE).over(day))
         .withColumn("day_rows", F.sum("added_rows").over(since_replace))
         .withColumn("growth", F.col("day_rows") - F.lag("day_rows", 1, 0).over(day))
-        .select(
-            "load_id",
-            F.dense_rank().over(table).cast("bigint").alias("version"),
-            "ingest_date",
-            "mode",
-            "committed_at",
-            "added_rows",
-            F.sum("growth").over(table).alias("total_rows"),
-            F.col("superseded_at").isNull().alias("is_live"),
-        )
+        .groupBy("table_name", *COMMIT_ORDER)
+        .agg(F.sum("growth").alias("growth"), F.collect_list(entry).alias("days"))
+    )
+    block = hot_key_blocks(loads_of(log, table_name), ["table_name"], COMMIT_ORDER, hot_rows)
+    running = {"version": F.lit(1), "total_rows": F.col("growth")}
+    return (
+        scan_in_order(versions, ["table_name"], COMMIT_ORDER, block, running=running)
+        .select("*", F.inline("days"))
+        .select("load_id", "version", "ingest_date", "mode", "committed_at", "added_rows", "total_rows", "is_live")
     )
 
 
-def schema_history(log: DataFrame) -> DataFrame:
-    """Each field that a load added to, dropped from or retyped in its table. Unreadable schemas are skipped."""
+def schema_history(log: DataFrame, *, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Each field that a load added to, dropped from or retyped in its table. Unreadable schemas are skipped.
+
+    A table with more than ``hot_rows`` entries is compared in parallel stretches.
+    """
     allow_repeated_keys(log.sparkSession)
 
     def as_types(fields: Column) -> Column:
@@ -73,7 +86,8 @@ def schema_history(log: DataFrame) -> DataFrame:
         return F.when(all_text, fields.cast("map<string, string>"))
 
     types = once(members(parse_document(F.col("schema_json"))), as_types)
-    before = F.lag("types").over(Window.partitionBy("table_name").orderBy(commit_order()))
+    schemas = log.select("table_name", *COMMIT_ORDER, types.alias("types")).where(F.col("types").isNotNull())
+    block = hot_key_blocks(log, ["table_name"], COMMIT_ORDER, hot_rows)
     both = F.map_zip_with(
         F.coalesce("before", F.create_map().cast("map<string, string>")),
         "types",
@@ -82,9 +96,7 @@ def schema_history(log: DataFrame) -> DataFrame:
     old_type, new_type = F.col("both.old_type"), F.col("both.new_type")
     change = F.when(old_type.isNull(), "added").when(new_type.isNull(), "dropped").otherwise("retyped")
     return (
-        log.select("load_id", "table_name", "committed_at", types.alias("types"))
-        .where(F.col("types").isNotNull())
-        .withColumn("before", before)
+        scan_in_order(schemas, ["table_name"], COMMIT_ORDER, block, previous={"before": F.col("types")})
         .select("*", F.explode(both).alias("path", "both"))
         .where(~old_type.eqNullSafe(new_type))
         .select("load_id", "path", "table_name", "committed_at", change.alias("change"), old_type, new_type)
