@@ -3,10 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Its
 result is written to shared storage and read back, so a lost executor never costs more than one stage.
 
-Every stage takes nulls in any column, empty and very long texts, repeated rows and empty tables, with the results that
-its operator defines. All but the last hand on every column as it came, also an extra one named like a result.
+Every stage reads texts whole, however long, and gives an empty table for an empty one. All but the last hand on the
+other columns as they came: with their nulls, and also an extra one that is named like a result.
 """
 
+import argparse
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +19,27 @@ from tierflow.llm.line_dedup import drop_recurring_lines
 from tierflow.llm.mixing import draw_mixture
 from tierflow.llm.near_dedup import mark_near_duplicates
 from tierflow.llm.packing import list_pieces
-from tierflow.llm.rows import carrying, unpack
+from tierflow.llm.rows import carrying, unpack, without_repeats
 from tierflow.sources.files import read_dataset
 from tierflow.sources.scratch import Scratch, materialize
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier keeps. Those without text go."""
+    """The documents that the quality classifier keeps.
+
+    Null and blank texts go. A row without an id is judged like any other, a null language is one of its own, a
+    perplexity right at the limit passes, and repeated rows stay or go together.
+    """
     marked = recipe.judge_quality(carrying(docs, "lang"), read_dataset(spark, sf_dir, "labels"))
     return unpack(marked.where("kept"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without their recurring lines, with ``n_chars`` corrected. Those that had nothing else go."""
+    """The documents without their recurring lines, with ``n_chars`` corrected. Those that had nothing else go.
+
+    Null and blank texts pass unchanged. Rows with equal texts count once and are edited alike. The smallest id keeps
+    its copy of a recurring line, and a null id comes last in that.
+    """
     edited = F.col("lines_removed") > 0
     rows = carrying(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = drop_recurring_lines(rows).where(~edited | F.col("text").rlike(r"\S"))
@@ -39,19 +49,29 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    return unpack(mark_near_duplicates(carrying(docs)).where("kept"))
+    """The document with the smallest id of each group of near duplicates.
+
+    Of rows with the same id and text, one stays. Beyond that, rows without words or without an id are in no group.
+    """
+    return unpack(mark_near_duplicates(carrying(without_repeats(docs))).where("kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample with the target mixture. No document is drawn twice, which would undo the stage before."""
+    """A sample with the target mixture. No document is drawn twice, which would undo the stage before.
+
+    Null and blank texts go. Documents are placed by their words, so a null id or language does no harm, and repeated
+    rows stay or go together. If no reviewed document is in a language of the mixture, all texts with words stay.
+    """
     once_at_most = replace(recipe.MIXTURE, max_rate=1.0)
     rated = recipe.rate(carrying(docs, "lang"), read_dataset(spark, sf_dir, "labels"), once_at_most)
     return unpack(draw_mixture(rated))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequences, as one row per piece of a document, with its tokens."""
+    """The training sequences, as one row per piece of a document, with its tokens.
+
+    A null or blank text is the end token alone. Every row is packed, also if its id is null or repeated.
+    """
     return list_pieces(recipe.pack(docs))
 
 
@@ -72,3 +92,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.store(stage(spark, docs, sf_dir))
         name, last_stage = STAGES[-1]
         return materialize(last_stage(spark, docs, sf_dir), name)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline under ``spark-submit`` and keep its result."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    parsed = parser.parse_args(arguments)
+    run(SparkSession.builder.getOrCreate(), parsed.data_dir).write.parquet(parsed.output)
+
+
+if __name__ == "__main__":
+    main()

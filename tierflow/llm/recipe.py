@@ -15,6 +15,7 @@ from tierflow.operators.skew import join_lookup
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 MIXTURE = Mixture({"en": 0.50, "de": 0.18, "fr": 0.18, "es": 0.14})
+OTHER_LANGUAGES = "other"
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -23,8 +24,12 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def rate(documents: DataFrame, labels: DataFrame, mixture: Mixture = MIXTURE) -> DataFrame:
-    """Fit sampling rates. The domains are languages, learned from the reviewed documents, whose tags can be trusted."""
-    tagged = documents.select("doc_id", "text", F.col("lang").alias("domain"))
+    """Fit sampling rates. The domains are languages, learned from the reviewed documents, whose tags can be trusted.
+
+    All languages that the ``mixture`` does not list form the one domain OTHER_LANGUAGES, which it may give a weight.
+    """
+    domain = F.when(~F.col("lang").isin(*mixture.weights), OTHER_LANGUAGES).otherwise(F.col("lang"))
+    tagged = documents.select("doc_id", "text", domain.alias("domain"))
     reviewed_ids = labels.select(F.col("doc_id").cast(tagged.schema[0].dataType).alias("doc_id"))
     classifier = train_domain_classifier(join_lookup(tagged, reviewed_ids, ["doc_id"], "left_semi"))
     return fit_rates(documents, classifier, mixture)

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.operators.skew import join_lookup
 from tierflow.sources.files import unique_name
+from tierflow.sources.scratch import materialize_counting
 
 
 def text_or_empty() -> Column:
@@ -44,6 +46,17 @@ def carrying(documents: DataFrame, *needed: str) -> DataFrame:
     return documents.select("doc_id", "text", *needed, F.struct("*").alias("row"))
 
 
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """Of rows with the same id and text, the first by their other columns. Repeats are found on short keys alone."""
+    keyed = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
+    repeated, count = materialize_counting(keyed.groupBy("key").count().where("count > 1").select("key"), "repeats")
+    if not count:
+        return documents
+    single, copied = (join_lookup(keyed, repeated, ["key"], how) for how in ("left_anti", "left_semi"))
+    first = F.min_by("row", F.col("row").cast("string"))
+    return unpack(single.unionByName(copied.groupBy("key").agg(first.alias("row"))))
+
+
 def unpack(rows: DataFrame, **results: Column) -> DataFrame:
     """The fields of the struct column ``row``, which holds the caller's columns, followed by ``results``."""
     carried = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
