@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ BROADCAST_BYTES = 32 * 2**20
 MAX_SPREAD = 1024
 
 _SAMPLE_PER_BLOCK = 50
+# A word of the sieve takes 32 bytes as a row of a hash table.
+_SIEVE_WORDS = BROADCAST_BYTES // 32
 
 
 def spread_of(rows: DataFrame) -> int:
@@ -71,6 +74,7 @@ def join_lookup(
     lookup_bytes: int | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
     hot_rows: int = HOT_KEY_ROWS,
+    sieve: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
@@ -78,9 +82,13 @@ def join_lookup(
     small. Otherwise both sides are shuffled, with each hot key's rows dealt over many tasks and its lookup rows
     copied to all of them. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the keys must have the
     same types on both sides.
+
+    With ``sieve``, an inner or semi join drops most rows without a match before the shuffle. That pays for wide rows.
     """
     if (measure_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if sieve and how in ("inner", "left_semi"):
+        rows = might_match(rows, lookup, keys)
     hot = find_hot_keys(rows, keys, hot_rows)
     if hot is None:
         return rows.join(lookup.hint("merge"), list(keys), how)
@@ -92,6 +100,21 @@ def join_lookup(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def might_match(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose ``keys`` are in ``lookup`` and some of the others, without shuffling any.
+
+    This is a Bloom filter that sets three bits of one word per key, and is broadcast at a fixed size. It lets 6% of
+    the other rows through at 10 million keys, and nearly all of them from 100 million on.
+    """
+    key_hash, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    word = F.pmod(F.shiftright(key_hash, 18), F.lit(_SIEVE_WORDS))
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = F.col("_bits").bitwiseAND(bits) == bits
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & all_set, "left_semi")
+
+
 def hot_key_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = HOT_KEY_ROWS
 ) -> Column | None:
