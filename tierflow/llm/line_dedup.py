@@ -95,7 +95,7 @@ def _generalize(texts: DataFrame, lines: DataFrame, tree: TemplateTree, scratch:
     """A hash of the ``constants`` of each ``leaf`` and ``variant`` that shares enough tokens with other variants."""
     examples = lines.groupBy("leaf", "variant").agg(F.min(F.struct("key", "number")).alias("at"))
     wanted = examples.groupBy("at.key").agg(F.collect_list(F.struct("leaf", "variant", "at.number")).alias("wanted"))
-    found = join_lookup(texts, scratch.store(wanted), ["key"], "inner")
+    found = join_lookup(texts, scratch.store(wanted), ["key"], "inner", sieve=True)
     texted = once(_lines_of("text"), lambda own: F.transform("wanted", lambda at: at.withField("line", own[at.number])))
     variants = found.select(F.inline_outer(texted)).select("leaf", "variant", "line").distinct()
 

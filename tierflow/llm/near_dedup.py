@@ -166,7 +166,8 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, banding: Banding) -> DataFram
                 shingles, parities = [own.view(np.int64) for own in sets], list(map(parity_bitmap, sets))
                 yield pa.record_batch({"node": batch["node"][rows], "shingles": shingles, "parity": parities})
 
-    wanted = join_lookup(texts.select(F.col("key.doc_id").alias("node"), "text"), nodes, ["node"], "left_semi")
+    by_node = texts.select(F.col("key.doc_id").alias("node"), "text")
+    wanted = join_lookup(by_node, nodes, ["node"], "left_semi", sieve=True)
     return wanted.mapInArrow(shingle, "node long, shingles array<long>, parity array<long>")
 
 

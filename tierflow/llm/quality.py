@@ -58,7 +58,7 @@ def mark_quality(
 
     with Scratch(spark, "quality") as scratch:
         trusted = scratch.store(trusted_ids.select(doc_id).dropna().distinct())
-        texts = join_lookup(documents.select(doc_id, "lang", "text"), trusted, ["doc_id"], "left_semi")
+        texts = join_lookup(documents.select(doc_id, "lang", "text"), trusted, ["doc_id"], "left_semi", sieve=True)
         training = texts.withColumn("key", row_key(language())).where(~is_held_out)
         model = train(training, scratch_folder(spark, "ngram-model"), settings)
         scores = score(documents, model)

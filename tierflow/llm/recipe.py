@@ -31,7 +31,7 @@ def rate(documents: DataFrame, labels: DataFrame, mixture: Mixture = MIXTURE) ->
     domain = F.when(~F.col("lang").isin(*mixture.weights), OTHER_LANGUAGES).otherwise(F.col("lang"))
     tagged = documents.select("doc_id", "text", domain.alias("domain"))
     reviewed_ids = labels.select(F.col("doc_id").cast(tagged.schema[0].dataType).alias("doc_id"))
-    classifier = train_domain_classifier(join_lookup(tagged, reviewed_ids, ["doc_id"], "left_semi"))
+    classifier = train_domain_classifier(join_lookup(tagged, reviewed_ids, ["doc_id"], "left_semi", sieve=True))
     return fit_rates(documents, classifier, mixture)
 
 
