@@ -136,7 +136,7 @@ def publish_pending(
 
     def pending_and_begun(entries: DataFrame) -> DataFrame:
         waiting = pending_loads(entries, silver.name, warehouse.name)
-        sources = waiting.select(F.col("load_id").alias("source_load_id"))
+        sources = waiting.select(F.col("load_id").alias("source_load_id")).hint("merge")
         return waiting.unionByName(loads_of(entries, attempts).join(sources, "source_load_id", "left_semi"))
 
     if not may_publish(warehouse.name, environment) or not (found := log.select(pending_and_begun)):

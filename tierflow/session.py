@@ -18,6 +18,10 @@ LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m" + (
     " -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 )
 
+# Each load and micro-batch runs the same few hundred plans. By default Spark remembers the code of a hundred, and
+# compiles them anew for every stream, since each has a class loader of its own.
+_KEEP_GENERATED_CODE = {"spark.sql.codegen.cache.maxEntries": "2000", "spark.sql.artifact.isolation.enabled": "false"}
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, sized for small data: for tests and for trying jobs out."""
@@ -29,6 +33,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         SHUFFLE_PARTITIONS: "8" if cores == "*" else str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **_KEEP_GENERATED_CODE,
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tierflow")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
