@@ -79,6 +79,29 @@ def test_a_model_counts_all_of_its_text_and_gains_shards_with_it(spark, tmp_path
     assert found == pytest.approx(list(map(textbook.log_perplexity, scored)), rel=1e-5)
 
 
+@pytest.mark.parametrize(("order", "joined"), [(3, False), (4, True)])
+def test_a_vocabulary_holds_any_number_of_words_of_any_length(spark, tmp_path, monkeypatch, order, joined):
+    if joined:
+        monkeypatch.setattr("tierflow.llm.vocabulary.BROADCAST_BYTES", 0)
+    # Made-up words, more than 16 bits can number.
+    words = [*(f"w{number}" for number in range(70_000)), "long" * 50]
+    running = [*words, *random.Random(3).sample(words, len(words)), *words[:500], "once"]
+    texts = [" ".join(running[start : start + 50]) for start in range(0, len(running), 50)]
+    model = train(documents(spark, texts), str(tmp_path / "model"), NgramSettings(order))
+
+    assert model.vocabulary(spark).count() == len(words)
+    scored, textbook = [*texts[::100], words[-1], "w69999 unheard w3", "unheard", ""], TextbookModel(texts, order)
+    found = [row.log_perplexity for row in score(documents(spark, scored), model).orderBy("key.doc_id").collect()]
+    assert found == pytest.approx(list(map(textbook.log_perplexity, scored)), rel=1e-5)
+
+
+def test_a_joined_vocabulary_judges_odd_rows_like_a_broadcast_one(spark, monkeypatch):
+    corpus, columns = odd_documents(spark), ("doc_id", "words", "perplexity", "repetition", "kept")
+    broadcast = rows(mark_quality(corpus, corpus), *columns)
+    monkeypatch.setattr("tierflow.llm.vocabulary.BROADCAST_BYTES", -1)
+    assert rows(mark_quality(corpus, corpus), *columns) == broadcast
+
+
 def test_made_up_junk_goes_and_each_language_has_its_own_limit(spark):
     chance = random.Random(11)
     good = [(prose(chance, chance.randrange(3, 300), lang), lang) for lang in ["en", "en", "de"] * 130]

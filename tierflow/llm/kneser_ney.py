@@ -1,6 +1,6 @@
 """The arithmetic of one shard of an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
 
-An n-gram is one 64-bit key of 16-bit word ids. From the highest bits down come the context, nearest word first, and
+N-grams are the columns of an array of word ids. From the top row down come the context, nearest word first, and
 then the predicted word. Counts are sharded by that nearest word. All shorter contexts begin with it too, so a shard
 can derive its lower orders and answer for its n-grams alone, given the language's discounts and unigrams.
 """
@@ -10,60 +10,57 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from tierflow.llm.batches import offsets_of, ranges, run_starts
+from tierflow.llm.batches import offsets_of, owners, ranges, run_starts
 
 # Ids below those of the vocabulary: the start or end of a document, and any word outside the vocabulary.
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
-WORD_BITS = 16
-MAX_ORDER = 64 // WORD_BITS
-MAX_VOCABULARY = 2**WORD_BITS - FIRST_WORD
 
 # The customary discounts for counts of 1, 2 and more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_WORD, _LAST_WORD = np.uint64(WORD_BITS), np.uint64(2**WORD_BITS - 1)
 
-
-def ngram_keys(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+def ngrams_of(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
     """The n-grams of documents with these ``lengths`` in ``ids``: one for each word, and one for each end."""
     starts = offsets_of(lengths + order)[:-1] + order - 1
-    padded = np.full(len(ids) + order * len(lengths), BOUNDARY, np.uint16)
+    padded = np.full(len(ids) + order * len(lengths), BOUNDARY, np.uint32)
     padded[ranges(starts, lengths)] = ids
     predicted = ranges(starts, lengths + 1)
-    keys = np.zeros(len(predicted), np.uint64)
-    for distance in (*range(1, order), 0):
-        keys <<= _WORD
-        keys |= padded[predicted - distance]
-    return keys
+    return np.stack([padded[predicted - distance] for distance in (*range(1, order), 0)])
 
 
-def nearest_words(keys: np.ndarray, order: int) -> np.ndarray:
-    return (keys >> np.uint64(WORD_BITS * (order - 1))).astype(np.uint16)
+def shard_of(ngrams: np.ndarray, shards: int) -> np.ndarray:
+    """The unknown word can be by far the most frequent context, so shard 0 holds nothing else."""
+    return np.where(ngrams[0] == UNKNOWN, 0, 1 + ngrams[0] % (shards - 1)).astype(np.min_scalar_type(shards))
 
 
-def shard_of(keys: np.ndarray, order: int, shards: int) -> np.ndarray:
-    """The unknown word is by far the most frequent context, so shard 0 holds nothing else."""
-    nearest = nearest_words(keys, order)
-    return np.where(nearest == UNKNOWN, 0, 1 + nearest % (shards - 1)).astype(np.uint16)
+def sort_keys(ngrams: np.ndarray) -> np.ndarray:
+    """Numbers that compare as these ``ngrams`` do. Where 64 bits are too few, the words so far give way to a rank."""
+    keys = np.zeros(ngrams.shape[1], np.uint64)
+    for words in ngrams:
+        if _bits(keys) + _bits(words) > 64:
+            keys = np.unique(keys, return_inverse=True)[1].astype(np.uint64)
+        keys = (keys << np.uint64(_bits(words))) | words
+    return keys
 
 
-def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``keys`` in order, each with the sum of its ``counts``."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(counts[order], starts)
+def add_up(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ngrams`` in order, each with the sum of its ``counts``, or else with how often it occurs."""
+    keys = sort_keys(ngrams)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    sums = np.diff(starts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], starts)
+    return ngrams.take(order[starts], axis=1), sums
 
 
-def orders(keys: np.ndarray, counts: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def orders(ngrams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The sorted n-grams and counts of each order, from the highest down to this shard's part of the unigrams.
 
     Below the highest order, an n-gram counts once for each different word that it was seen after.
     """
-    yield keys, counts
-    for _ in range(order - 1):
-        keys, counts = np.unique((keys >> _WORD >> _WORD << _WORD) | (keys & _LAST_WORD), return_counts=True)
-        yield keys, counts
+    yield ngrams, counts
+    while len(ngrams) > 1:
+        ngrams, counts = add_up(np.delete(ngrams, -2, axis=0))
+        yield ngrams, counts
 
 
 def counts_of_counts(counts: np.ndarray) -> list[int]:
@@ -90,56 +87,88 @@ def unigram_probabilities(counts: np.ndarray) -> np.ndarray:
 class Order:
     """One order above the unigrams: each n-gram's discounted share of its context, and what each context has left."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discount: np.ndarray) -> None:
-        starts = run_starts(keys >> _WORD)
-        self._keys, self._counts, self._discount = keys, counts, discount
-        self._contexts = keys[starts] >> _WORD
+    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discount: np.ndarray) -> None:
+        starts = run_starts(sort_keys(ngrams[:-1]))
+        shorter_starts = run_starts(sort_keys(ngrams[:-2, starts]))
+        self._counts, self._discount = counts, discount
+        self._keys = _paired(owners(np.diff(starts, append=len(counts))), ngrams[-1])
+        self._contexts = _paired(owners(np.diff(shorter_starts, append=len(starts))), ngrams[-2, starts])
         self._totals = np.add.reduceat(counts, starts)
         self._left_over = np.add.reduceat(discount[np.minimum(counts, 3)], starts)
 
+    def extend(self, shorter: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the contexts that add ``words`` to those of the order below, and whether each was seen."""
+        return _find(self._contexts, _paired(shorter, words))
+
     def interpolate(self, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probabilities of ``words`` after ``contexts``. An unseen context leaves the ``lower`` one as it is."""
-        context, context_seen = _find(self._contexts, contexts)
-        ngram, ngram_seen = _find(self._keys, (contexts << _WORD) | words)
+        """The probabilities of ``words`` after the ``contexts`` with these numbers, given the ``lower`` ones."""
+        ngram, ngram_seen = _find(self._keys, _paired(contexts, words))
         counts = self._counts[ngram] * ngram_seen
         kept = counts - self._discount[np.minimum(counts, 3)]
-        return np.where(context_seen, (kept + self._left_over[context] * lower) / self._totals[context], lower)
+        return (kept + self._left_over[contexts] * lower) / self._totals[contexts]
 
 
-def probabilities(keys: np.ndarray, unigrams: np.ndarray, higher: Sequence[Order]) -> np.ndarray:
-    """The probability of each n-gram's last word, through the ``higher`` orders from bigrams up."""
-    distinct, places = np.unique(keys, return_inverse=True)
-    words = distinct & _LAST_WORD
-    estimate = unigrams[words]
-    for index, order in enumerate(higher):
-        estimate = order.interpolate(distinct >> np.uint64(WORD_BITS * (len(higher) - index)), words, estimate)
+def probabilities(ngrams: np.ndarray, unigrams: np.ndarray, higher: Sequence[Order]) -> np.ndarray:
+    """The probability of each n-gram's last word, through the ``higher`` orders from bigrams up.
+
+    An unseen context leaves the probability of the order below as it is.
+    """
+    _, firsts, places = np.unique(sort_keys(ngrams), return_index=True, return_inverse=True)
+    *earlier, words = ngrams.take(firsts, axis=1)
+    estimate, contexts, seen = unigrams[words], np.zeros(len(words), np.int64), np.ones(len(words), bool)
+    for order, farthest in zip(higher, earlier):
+        contexts, found = order.extend(contexts, farthest)
+        seen &= found
+        estimate[seen] = order.interpolate(contexts[seen], words[seen], estimate[seen])
     return estimate[places]
 
 
-def predicts_unknown(keys: np.ndarray) -> np.ndarray:
-    return (keys & _LAST_WORD) == UNKNOWN
+def predicts_unknown(ngrams: np.ndarray) -> np.ndarray:
+    return ngrams[-1] == UNKNOWN
 
 
-def compress(values: np.ndarray, low_bits: int | None = None) -> list[bytes]:
-    """Unsigned 64-bit ``values`` as one compressed string per byte position, which is a fraction of their size.
+def compress(values: np.ndarray) -> list[bytes]:
+    """Non-negative ``values`` as compressed strings by byte position, which are a fraction of their size.
 
-    Where the part above the ``low_bits`` mostly rises, only its steps are stored.
+    A value's leading byte is far more predictable than those after it, so each position has a string for either kind.
     """
-    values = values.astype("<u8")
-    if low_bits is not None:
-        values[1:] -= values[:-1] >> np.uint64(low_bits) << np.uint64(low_bits)
-    return [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in values.view(np.uint8).reshape(-1, 8).T]
+    planes, leading = [], np.ones(len(values), bool)
+    for shift in reversed(range(0, max(_bits(values), 1), 8)):
+        plane = (values >> shift).astype(np.uint8)
+        planes += [pa.compress(plane[own].tobytes(), "zstd", asbytes=True) for own in (leading, ~leading)]
+        leading &= plane == 0
+    return planes
 
 
-def decompress(planes: Sequence[bytes], count: int, low_bits: int | None = None) -> np.ndarray:
+def decompress(planes: Sequence[bytes], count: int) -> np.ndarray:
     """The ``count`` values that :func:`compress` was given."""
-    columns = [np.frombuffer(pa.decompress(plane, count, "zstd"), np.uint8) for plane in planes]
-    values = np.stack(columns, axis=1).view("<u8").ravel()
-    if low_bits is not None:
-        values[1:] += np.cumsum(values[:-1] >> np.uint64(low_bits) << np.uint64(low_bits))
+    values, plane = np.zeros(count, np.int64), np.empty(count, np.uint8)
+    for both in zip(planes[::2], planes[1::2]):
+        for own, packed in zip((values == 0, values != 0), both):
+            plane[own] = np.frombuffer(pa.decompress(packed, np.count_nonzero(own), "zstd", asbytes=True), np.uint8)
+        values = (values << 8) | plane
     return values
 
 
+def compress_ngrams(ngrams: np.ndarray) -> list[list[bytes]]:
+    """Each row compressed. The nearest words mostly rise, so only their steps are stored."""
+    return [compress(row) for row in (np.diff(ngrams[0], prepend=np.uint32(0)), *ngrams[1:])]
+
+
+def decompress_ngrams(rows: Sequence[Sequence[bytes]], count: int) -> np.ndarray:
+    """The ``count`` n-grams that :func:`compress_ngrams` was given."""
+    steps, *others = (decompress(planes, count).astype(np.uint32) for planes in rows)
+    return np.stack([np.cumsum(steps, dtype=np.uint32), *others])
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
+def _paired(numbers: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (numbers << 32) | words
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each ``wanted`` key, an index into the sorted ``keys`` and whether it is found there."""
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)

@@ -1,36 +1,30 @@
 """Training n-gram models, one per language, and scoring a corpus by joining it with their sharded counts.
 
-No task holds more of a model than one shard. The n-grams of the documents are sent to the shards that count them,
-joined with those counts there, and their log probabilities are summed by document. They travel in compressed runs,
-at about three bytes each, since a row per n-gram would be several times the size of the corpus.
+No task holds more counts than one shard and its language's unigrams. The n-grams of the documents are sent to the
+shards that count them, joined with those counts there, and their log probabilities are summed by document. They travel
+in compressed runs, at a few bytes each, since a row per n-gram would be several times the size of the corpus.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tierflow.errors import TooLargeError
 from tierflow.functions.columns import total
 from tierflow.llm import kneser_ney as kn
-from tierflow.llm.batches import SLICE_BYTES, members, offsets_of, owners, run_starts, slices, split_words
+from tierflow.llm.batches import members, offsets_of, owners, run_starts
 from tierflow.llm.rows import row_key, text_or_empty
-from tierflow.operators.bounded import collect_bounded, with_number
+from tierflow.llm.vocabulary import Encoded, Encoder, count_words, number_words
 from tierflow.operators.skew import join_lookup
 from tierflow.session import shuffle_partitions
 from tierflow.sources.scratch import Scratch, materialize
 
-# The vocabularies of all languages are broadcast, and this bounds them together.
-MAX_BROADCAST_WORDS = 4_000_000
-MAX_WORD_BYTES = 64
 # How many different words the unknown word stands for. Each is given an equal part of its probability.
 UNSEEN_WORDS = 1_000_000
 # The most n-grams that one task should be sent for one shard.
@@ -38,7 +32,7 @@ LANE_NGRAMS = 50_000_000
 
 _LOAD_SAMPLE_DOCUMENTS = 2_000
 _SHARD = ["lang", "shard"]
-_PACKED = {"size": pa.int64(), "keys": pa.list_(pa.binary()), "counts": pa.list_(pa.binary())}
+_PACKED = {"size": pa.int64(), "ngrams": pa.list_(pa.list_(pa.binary())), "counts": pa.list_(pa.binary())}
 # What a language's shards must agree on: each order's counts of counts, which give its discounts, and the unigrams.
 _SUMMARY = {"seen": pa.list_(pa.list_(pa.int64())), "unigrams": pa.struct(_PACKED)}
 _PART_ROW = pa.schema({"lang": pa.string(), "shard": pa.int64(), **_PACKED})
@@ -53,23 +47,22 @@ class NgramSettings:
 
     Training adds shards until the largest language has one for every ``shard_words`` words of its text.
 
-    A language's vocabulary is up to ``vocabulary_size`` of the most frequent words that occur twice in all of its
-    training text. Words are case-sensitive and include their punctuation.
+    A language's vocabulary is every word that occurs more than once in its training text, however many or long they
+    are. Those that occur once are counted as the unknown word, which is how the model learns how likely a new word is.
+    Words are case-sensitive and include their punctuation.
     """
 
     order: int = 3
     shards: int = 8
-    vocabulary_size: int = 20_000
     shard_words: int = 10_000_000
 
     def __post_init__(self) -> None:
-        if not (2 <= self.order <= kn.MAX_ORDER and 0 < self.vocabulary_size <= kn.MAX_VOCABULARY and self.shards > 1):
-            raise ValueError(f"use an order of 2 to {kn.MAX_ORDER}, at most {kn.MAX_VOCABULARY} words, and two shards")
+        if self.order < 2 or self.shards < 2:
+            raise ValueError("use an order of at least 2, and at least two shards")
 
     def sized_for(self, words: int) -> "NgramSettings":
-        """These settings, with enough shards for so many ``words``. A shard is at least one word's contexts."""
-        needed = max(self.shards, math.ceil(words / self.shard_words))
-        return replace(self, shards=min(needed, self.vocabulary_size + 1))
+        """These settings, with enough shards for so many ``words``."""
+        return replace(self, shards=max(self.shards, math.ceil(words / self.shard_words)))
 
 
 @dataclass(frozen=True)
@@ -98,35 +91,34 @@ def train(trusted: DataFrame, path: str, settings: NgramSettings = NgramSettings
     """Count every n-gram of the ``trusted`` documents by ``lang``, and write the model to the new folder ``path``.
 
     Nothing is sampled or pruned, so the counts grow with the text, and the number of shards with them. The distinct
-    n-grams after any one word share a shard, which has to fit a task's memory at about 50 bytes for each.
+    n-grams after any one word share a shard, which has to fit a task's memory along with a count for each word.
     """
     spark = trusted.sparkSession
     texts = trusted.select(language().alias("lang"), text_or_empty().alias("text"))
-    with Scratch(spark, "words") as scratch:
-        words = scratch.store(_word_counts(texts))
-        _choose_vocabulary(words, settings.vocabulary_size).write.parquet(f"{path}/vocabulary")
-        sizes = words.groupBy("lang").agg(F.sum("count").alias("words"))
-        settings = settings.sized_for(sizes.agg(F.max("words")).first()[0] or 0)
-    model = NgramModel(path, settings)
-    vocabularies = _share_vocabularies(model.vocabulary(spark))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, some in _by_language(batches):
-            if lang in vocabularies.value:
-                ids, _, lengths = _word_ids(some["text"], vocabularies.value[lang])
-                keys, counts = np.unique(kn.ngram_keys(ids, lengths, settings.order), return_counts=True)
-                parts = members(kn.shard_of(keys, settings.order, settings.shards))
-                yield pa.RecordBatch.from_pylist([_stored(lang, shard, keys[own], counts[own]) for shard, own in parts])
+    def count(some: Encoded) -> Iterator[pa.RecordBatch]:
+        ngrams, counts = kn.add_up(kn.ngrams_of(some.ids, some.lengths, settings.order))
+        parts = members(kn.shard_of(ngrams, settings.shards))
+        yield pa.RecordBatch.from_pylist([_stored(some.lang, n, ngrams[:, own], counts[own]) for n, own in parts])
 
     def merge(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _merged(part for batch in batches for part in batch.to_pylist())
-        *higher, (words, contexts) = kn.orders(keys, counts, settings.order)
+        ngrams, counts = _merged(part for batch in batches for part in batch.to_pylist())
+        *higher, (words, contexts) = kn.orders(ngrams, counts)
         summary = {"seen": [kn.counts_of_counts(own) for _, own in higher], "unigrams": _packed(words, contexts)}
-        row = _stored(*(part.as_py() for part in shard), keys, counts)
+        row = _stored(*(part.as_py() for part in shard), ngrams, counts)
         yield pa.RecordBatch.from_pylist([row | summary], _SHARD_ROW)
 
-    parts = texts.mapInArrow(count, from_arrow_schema(_PART_ROW)).groupBy(*_SHARD)
-    parts.applyInArrow(merge, from_arrow_schema(_SHARD_ROW)).write.parquet(f"{path}/counts")
+    with Scratch(spark, "words") as scratch:
+        words = scratch.store(count_words(texts))
+        number_words(words.where(F.col("count") > 1), scratch).write.parquet(f"{path}/vocabulary")
+        sizes = words.groupBy("lang").agg(F.sum("count").alias("words"))
+        settings = settings.sized_for(sizes.agg(F.max("words")).first()[0] or 0)
+        model = NgramModel(path, settings)
+        vocabulary = model.vocabulary(spark)
+        with_words = vocabulary.where(F.col("id") == kn.FIRST_WORD).select("lang")
+        texts = join_lookup(texts, with_words, ["lang"], "left_semi")
+        parts = Encoder(vocabulary, scratch).map(texts, count, from_arrow_schema(_PART_ROW)).groupBy(*_SHARD)
+        parts.applyInArrow(merge, from_arrow_schema(_SHARD_ROW)).write.parquet(f"{path}/counts")
     languages = model.counts(spark).select("lang", "seen", "unigrams").groupBy("lang")
     languages.applyInArrow(_add_summaries, from_arrow_schema(_LANGUAGE_ROW)).write.parquet(f"{path}/summaries")
     return model
@@ -140,16 +132,16 @@ def score(documents: DataFrame, model: NgramModel) -> DataFrame:
     """
     spark, settings = documents.sparkSession, model.settings
     texts = documents.select(row_key(language()).alias("key"), language().alias("lang"), text_or_empty().alias("text"))
-    vocabularies = _share_vocabularies(model.vocabulary(spark))
 
     def join_shard(requests: pa.Table, counts: pa.Table) -> pa.Table:
-        return _answer(requests, counts.to_pylist(), vocabularies.value, settings)
+        return _answer(requests, counts.to_pylist())
 
     with Scratch(spark, "lanes") as scratch:
+        encoder = Encoder(model.vocabulary(spark), scratch)
         # A busy shard is copied to several lanes, and each input partition sends its requests down one of them.
-        lanes = scratch.store(_lanes(texts, model, vocabularies, scratch))
+        lanes = scratch.store(_lanes(texts, model, encoder, scratch))
         lane = F.spark_partition_id() % F.coalesce("lanes", F.lit(shuffle_partitions(spark)))
-        requests = join_lookup(_requests(texts, vocabularies, settings), lanes, _SHARD).withColumn("lane", lane)
+        requests = join_lookup(_requests(texts, encoder, settings), lanes, _SHARD).withColumn("lane", lane)
         copies = join_lookup(lanes, model.summaries(spark), ["lang"], "inner")
         copies = copies.join(model.counts(spark).drop("seen", "unigrams").hint("merge"), _SHARD, "left")
         copies = copies.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
@@ -171,65 +163,16 @@ def score(documents: DataFrame, model: NgramModel) -> DataFrame:
         return materialize(scores, "perplexities")
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """The rows in slices of bounded size that each have one language."""
-    for batch in batches:
-        for lang in pc.unique(batch["lang"]):
-            own = batch.filter(pc.equal(batch["lang"], lang))
-            for rows in slices(own["text"], 2 * SLICE_BYTES):
-                yield lang.as_py(), own[rows]
-
-
-def _word_ids(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all words, their ids and numbers that also tell unknown words apart; and each text's word count."""
-    spellings, words, lengths = split_words(texts)
-    places = pc.index_in(spellings, vocabulary.cast(spellings.type)).fill_null(kn.UNKNOWN - kn.FIRST_WORD)
-    return (places.to_numpy() + kn.FIRST_WORD).astype(np.uint16)[words], words, lengths
-
-
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, some in _by_language(batches):
-            spellings, words, _ = split_words(some["text"])
-            counts = np.bincount(words, minlength=len(spellings))
-            yield pa.record_batch({"lang": pa.repeat(lang, len(spellings)), "word": spellings, "count": counts})
-
-    counted = texts.mapInArrow(count, "lang string, word string, count long")
-    return counted.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-
-
-def _choose_vocabulary(words: DataFrame, size: int) -> DataFrame:
-    usable = words.where((F.col("count") > 1) & (F.octet_length("word") <= MAX_WORD_BYTES))
-    # The cut is found among the few distinct counts, so a language's words need not meet in one task.
-    histogram = collect_bounded(usable.groupBy("count", "lang").agg(F.count("*")), "different word counts")
-    cuts, as_frequent = {}, Counter()
-    for occurrences, lang, word_count in sorted(histogram, reverse=True):
-        as_frequent[lang] += word_count
-        if as_frequent[lang] <= size:
-            cuts[lang] = occurrences
-    return with_number(usable, "cut", "lang", cuts).where("count >= cut").drop("cut")
-
-
-def _share_vocabularies(vocabulary: DataFrame) -> Broadcast:
-    """For each language, its words in the order of their ids."""
-    if vocabulary.count() > MAX_BROADCAST_WORDS:
-        raise TooLargeError(f"the vocabularies hold more than {MAX_BROADCAST_WORDS:,} words; train fewer languages")
-    table = vocabulary.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    words = table.group_by("lang", use_threads=False).aggregate([("word", "list")])
-    by_language = {row["lang"]: pa.array(row["word_list"]) for row in words.to_pylist()}
-    return vocabulary.sparkSession.sparkContext.broadcast(by_language)
-
-
-def _packed(keys: np.ndarray, counts: np.ndarray) -> dict:
-    return {"size": len(keys), "keys": kn.compress(keys, low_bits=0), "counts": kn.compress(counts)}
+def _packed(ngrams: np.ndarray, counts: np.ndarray) -> dict:
+    return {"size": len(counts), "ngrams": kn.compress_ngrams(ngrams), "counts": kn.compress(counts)}
 
 
-def _stored(lang: str, shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-    return {"lang": lang, "shard": shard, **_packed(keys, counts)}
+def _stored(lang: str, shard: int, ngrams: np.ndarray, counts: np.ndarray) -> dict:
+    return {"lang": lang, "shard": shard, **_packed(ngrams, counts)}
 
 
 def _loaded(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return kn.decompress(row["keys"], row["size"], low_bits=0), kn.decompress(row["counts"], row["size"]).view(np.int64)
+    return kn.decompress_ngrams(row["ngrams"], row["size"]), kn.decompress(row["counts"], row["size"])
 
 
 def _merged(parts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
@@ -237,9 +180,9 @@ def _merged(parts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
     waiting = []
     for part in parts:
         waiting.append(_loaded(part))
-        if sum(len(keys) for keys, _ in waiting) > 2 * len(waiting[0][0]):
-            waiting = [kn.add_up(*map(np.concatenate, zip(*waiting)))]
-    return kn.add_up(*map(np.concatenate, zip(*waiting)))
+        if sum(len(counts) for _, counts in waiting) > 2 * len(waiting[0][1]):
+            waiting = [kn.add_up(*map(np.hstack, zip(*waiting)))]
+    return kn.add_up(*map(np.hstack, zip(*waiting)))
 
 
 def _add_summaries(lang: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,10 +200,10 @@ def _all_shards(spark: SparkSession, model: NgramModel) -> DataFrame:
     return model.summaries(spark).select("lang", F.explode(numbers).alias("shard"))
 
 
-def _lanes(texts: DataFrame, model: NgramModel, vocabularies: Broadcast, scratch: Scratch) -> DataFrame:
+def _lanes(texts: DataFrame, model: NgramModel, encoder: Encoder, scratch: Scratch) -> DataFrame:
     """How many ``lanes`` each shard needs, judged by a sample. That affects balance but never a score."""
     share = min(1.0, _LOAD_SAMPLE_DOCUMENTS / max(texts.count(), 1))
-    sampled = _requests(texts.sample(share, seed=0), vocabularies, model.settings)
+    sampled = _requests(texts.sample(share, seed=0), encoder, model.settings)
     loads = sampled.groupBy(*_SHARD).agg((F.sum("size") / share).alias("load"))
     loads = scratch.store(_all_shards(texts.sparkSession, model).join(loads, _SHARD, "left"))
     even = loads.agg(total("load")).first()[0] / shuffle_partitions(texts.sparkSession)
@@ -268,31 +211,30 @@ def _lanes(texts: DataFrame, model: NgramModel, vocabularies: Broadcast, scratch
     return loads.select(*_SHARD, lanes.cast("int").alias("lanes"))
 
 
-def _requests(texts: DataFrame, vocabularies: Broadcast, settings: NgramSettings) -> DataFrame:
-    """Runs of n-gram ``keys`` for one shard, and the ``documents`` that they come from, in the same order."""
-    low_bits = kn.WORD_BITS * (settings.order - 1)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, some in _by_language(batches):
-            ids, words, lengths = _word_ids(some["text"], vocabularies.value.get(lang, pa.array([], pa.string())))
-            keys, repeats = kn.ngram_keys(ids, lengths, settings.order), _repeated_triples(words, lengths)
-            shards, document = kn.shard_of(keys, settings.order, settings.shards), owners(lengths + 1)
-            shard_of_end = shards[offsets_of(lengths + 1)[1:] - 1]
-            for shard, own in members(shards):
-                starts = run_starts(document[own])
-                senders = document[own[starts]]
-                ends = (shard_of_end[senders] == shard).astype(np.int32)
-                sizes = np.diff(starts, append=len(own)).astype(np.int32)
-                columns = [some["key"].take(senders), ends, sizes, ends * repeats[senders]]
-                listed = pa.StructArray.from_arrays(columns, ["key", "ends", "ngrams", "repeats"])
-                # Order within a document does not matter, and sorted contexts compress far better.
-                order = np.argsort((document[own] << kn.WORD_BITS) | kn.nearest_words(keys[own], settings.order))
-                run = {"lang": [lang], "shard": [shard], "size": [len(own)]}
-                run["keys"] = [kn.compress(keys[own[order]], low_bits)]
-                yield pa.record_batch({**run, "documents": pa.ListArray.from_arrays([0, len(listed)], listed)})
+def _requests(texts: DataFrame, encoder: Encoder, settings: NgramSettings) -> DataFrame:
+    """Runs of ``ngrams`` for one shard, and the ``documents`` that they come from, in the same order."""
+
+    def route(some: Encoded) -> Iterator[pa.RecordBatch]:
+        lengths = some.lengths
+        ngrams, repeats = kn.ngrams_of(some.ids, lengths, settings.order), _repeated_triples(some.words, lengths)
+        shards, document = kn.shard_of(ngrams, settings.shards), owners(lengths + 1).astype(np.uint32)
+        shard_of_end = shards[offsets_of(lengths + 1)[1:] - 1]
+        for shard, own in members(shards):
+            starts = run_starts(document[own])
+            senders = document[own[starts]]
+            ends = (shard_of_end[senders] == shard).astype(np.int32)
+            sizes = np.diff(starts, append=len(own)).astype(np.int32)
+            columns = [some.rows.field("key").take(senders), ends, sizes, ends * repeats[senders]]
+            listed = pa.StructArray.from_arrays(columns, ["key", "ends", "ngrams", "repeats"])
+            # Order within a document does not matter, and sorted contexts compress far better.
+            order = np.argsort(kn.sort_keys(np.stack([document[own], ngrams[0, own]])))
+            run = {"lang": [some.lang], "shard": [shard], "size": [len(own)]}
+            run["ngrams"] = [kn.compress_ngrams(ngrams.take(own[order], axis=1))]
+            yield pa.record_batch({**run, "documents": pa.ListArray.from_arrays([0, len(listed)], listed)})
 
     listed = f"struct<key: {texts.schema['key'].dataType.simpleString()}, ends: int, ngrams: int, repeats: int>"
-    return texts.mapInArrow(route, f"lang string, shard long, size long, keys array<binary>, documents array<{listed}>")
+    schema = f"lang string, shard long, size long, ngrams array<array<binary>>, documents array<{listed}>"
+    return encoder.map(texts, route, schema)
 
 
 def _repeated_triples(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -308,7 +250,7 @@ def _repeated_triples(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.bincount(repeated.astype(np.int64), minlength=len(lengths)).astype(np.int32)
 
 
-def _answer(requests: pa.Table, shard: list[dict], vocabularies: dict, settings: NgramSettings) -> pa.Table:
+def _answer(requests: pa.Table, shard: list[dict]) -> pa.Table:
     """Join one lane's ``requests`` with the counts of its ``shard``, if there is a model, and sum by document."""
     answers = pa.Table.from_struct_array(pc.list_flatten(requests["documents"]).combine_chunks())
     lang = requests["lang"][0].as_py() if len(requests) else ""
@@ -316,20 +258,20 @@ def _answer(requests: pa.Table, shard: list[dict], vocabularies: dict, settings:
     if not (shard and len(requests)):
         return answers.append_column("log_probability", pa.nulls(len(answers), pa.float32()))
 
-    unigrams, higher = _estimates(shard[0], kn.FIRST_WORD + len(vocabularies[lang]), settings.order)
+    unigrams, higher = _estimates(shard[0])
     sums = []
-    for planes, size, listed in zip(requests["keys"], requests["size"], requests["documents"]):
-        keys = kn.decompress(planes.as_py(), size.as_py(), kn.WORD_BITS * (settings.order - 1))
-        logs = np.log(kn.probabilities(keys, unigrams, higher)) - math.log(UNSEEN_WORDS) * kn.predicts_unknown(keys)
+    for planes, size, listed in zip(requests["ngrams"], requests["size"], requests["documents"]):
+        ngrams = kn.decompress_ngrams(planes.as_py(), size.as_py())
+        logs = np.log(kn.probabilities(ngrams, unigrams, higher)) - math.log(UNSEEN_WORDS) * kn.predicts_unknown(ngrams)
         sums.append(np.add.reduceat(logs, offsets_of(listed.values.field("ngrams").to_numpy())[:-1]))
     return answers.append_column("log_probability", pa.array(np.concatenate(sums).astype(np.float32)))
 
 
-def _estimates(shard: dict, word_count: int, order: int) -> tuple[np.ndarray, list[kn.Order]]:
+def _estimates(shard: dict) -> tuple[np.ndarray, list[kn.Order]]:
     """The language's unigram probabilities, and the shard's higher orders from bigrams up."""
-    contexts = np.zeros(word_count, np.int64)
-    words, counts = _loaded(shard["unigrams"])
+    (words,), counts = _loaded(shard["unigrams"])
+    contexts = np.zeros(int(words[-1]) + 1, np.int64)
     contexts[words] = counts
-    counted = zip(shard["seen"], kn.orders(*_loaded(shard), order)) if shard["size"] else ()
-    higher = [kn.Order(keys, counts, kn.discounts(own)) for own, (keys, counts) in counted]
+    counted = zip(shard["seen"], kn.orders(*_loaded(shard))) if shard["size"] else ()
+    higher = [kn.Order(ngrams, counts, kn.discounts(own)) for own, (ngrams, counts) in counted]
     return kn.unigram_probabilities(contexts), higher[::-1]
