@@ -11,7 +11,7 @@ from tests.builders import frame, rows, values
 from tests.llm.corpus import SCHEMA, collect_intact, documents, odd_documents, prose
 from tierflow.llm.kneser_ney import FALLBACK_DISCOUNTS
 from tierflow.llm.language_model import UNSEEN_WORDS, NgramSettings, score, train
-from tierflow.llm.quality import QualityRule, mark_quality
+from tierflow.llm.quality import QualityRule, _verdicts, mark_quality
 from tierflow.llm.rows import row_key, uniform
 from tierflow.sources.files import read_dataset
 
@@ -113,6 +113,12 @@ def test_made_up_junk_goes_and_each_language_has_its_own_limit(spark):
     assert len({(row.lang, row.max_perplexity) for row in marked if row.words >= 100}) == 2
 
 
+def test_gibberish_of_a_few_words_goes_and_short_prose_keeps_some_leeway(spark):
+    scores = frame(spark, "key int, words long, log_perplexity double", (0, 6, 13.7), (1, 6, 11.0), (2, 200, 11.0))
+    scores = scores.withColumns({"median": F.lit(8.0), "upper": F.lit(9.0), "repetition": F.lit(0.0)})
+    assert [row.kept for row in _verdicts(scores, QualityRule()).orderBy("key").collect()] == [False, True, False]
+
+
 def test_copies_of_held_out_texts_do_not_move_the_limit(spark):
     chance = random.Random(12)
     corpus = documents(spark, [prose(chance, 150) for _ in range(80)])

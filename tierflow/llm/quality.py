@@ -22,8 +22,9 @@ class QualityRule:
 
     The share ``held_out`` of the trusted texts gives each language the median and the ``quantile`` of its log
     perplexity. The limit lies ``reach`` times as far above the median as that quantile does. Chance moves the score of
-    a short text more, so below ``steady_words`` words that distance grows with the root of the shortfall. A language
-    with fewer than ``min_held_out`` such documents has no limit.
+    a short text more, so below ``steady_words`` words that distance grows with the root of the shortfall, but at most
+    ``max_widening`` times, or even gibberish would pass in a text of a few words. A language with fewer than
+    ``min_held_out`` such documents has no limit.
 
     A text that repeats a few likely words is not perplexing, so ``max_repetition`` bounds the share of its word triples
     that repeat earlier ones. Set it to 1 to judge by perplexity alone.
@@ -35,6 +36,7 @@ class QualityRule:
     steady_words: int = 100
     min_held_out: int = 5
     max_repetition: float = 0.5
+    max_widening: float = 2.0
 
 
 def mark_quality(
@@ -82,7 +84,8 @@ def _quantiles(held_out: DataFrame, rule: QualityRule) -> DataFrame:
 
 def _verdicts(scores: DataFrame, rule: QualityRule) -> DataFrame:
     unsteadiness = F.sqrt(F.greatest(rule.steady_words / (F.col("words") + 1), F.lit(1.0)))
-    limit = F.col("median") + rule.reach * unsteadiness * (F.col("upper") - F.col("median"))
+    widening = F.least(unsteadiness, F.lit(rule.max_widening))
+    limit = F.col("median") + rule.reach * widening * (F.col("upper") - F.col("median"))
     plausible = F.coalesce(F.round("log_perplexity", 3) <= limit, F.lit(True))
     return scores.select(
         "key",
