@@ -30,6 +30,13 @@ def test_templates_with_variable_fields_go_and_everything_else_stays(spark):
     assert cleaned(spark, texts, keep_first=False) == [first, *kept]
 
 
+def test_two_different_texts_are_enough_for_a_line_of_over_fifty_words(spark):
+    passage, short, copied = "passage " * 51, "short " * 50, "copied " * 51
+    signed = [f"{'letter ' * 50}{name}" for name in ("Ann", "Bo")]
+    texts = [f"One\n{passage}\n{short}\n{signed[0]}", f"Two\n{passage}\n{short}\n{signed[1]}", copied, copied]
+    assert cleaned(spark, texts) == [texts[0], f"Two\n{short}", copied, copied]
+
+
 @pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(leading_tokens=1, similarity=0.5)])
 def test_crowded_leaves_agree_with_plain_python(spark, tree):
     chance = random.Random(2)

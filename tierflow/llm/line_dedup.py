@@ -40,27 +40,35 @@ class TemplateTree:
 
 
 def drop_recurring_lines(
-    documents: DataFrame, tree: TemplateTree = TemplateTree(), *, min_documents: int = 3, keep_first: bool = True
+    documents: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    *,
+    min_documents: int = 3,
+    short_words: int = 50,
+    keep_first: bool = True,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs in ``min_documents`` documents, and add ``lines_removed``.
 
+    A line of more than ``short_words`` words does not recur by chance, so two documents are enough for it.
+
     Documents with identical texts count as one and are edited alike, since whole copies are no boilerplate. With
     ``keep_first``, the document with the smallest id keeps its lines of a template, so no passage is lost entirely.
     Lines end at a line feed. Blank lines always stay, a null text stays null, and a text may become empty.
     """
     texts = documents.select(row_key().alias("key"), "text")
+    enough = F.when(F.col("is_long"), min(2, min_documents)).otherwise(min_documents)
     with Scratch(documents.sparkSession, "lines") as scratch:
-        lines = scratch.store(_parse(texts, tree))
+        lines = scratch.store(_parse(texts, tree, short_words))
         varies = F.min("variant") != F.max("variant")
-        leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), varies.alias("varies"))
-        crowded = scratch.store(leaves.where(F.col("lines") >= min_documents).drop("lines"))
+        leaves = lines.groupBy("leaf", "is_long").agg(F.count("*").alias("lines"), varies.alias("varies"))
+        crowded = scratch.store(leaves.where(F.col("lines") >= enough).select("leaf", "varies"))
         lines = scratch.store(join_lookup(lines, crowded, ["leaf"], "inner"))
 
         templates = _generalize(texts, lines.where("varies"), tree, scratch)
-        template = F.xxhash64("leaf", F.coalesce("constants", "variant"))
-        lines = join_lookup(lines, templates, ["leaf", "variant"]).select("key", "number", template.alias("template"))
+        template = F.xxhash64("leaf", F.coalesce("constants", "variant")).alias("template")
+        lines = join_lookup(lines, templates, ["leaf", "variant"]).select("key", "number", "is_long", template)
 
-        recurring = scratch.store(_recurring(lines, min_documents))
+        recurring = scratch.store(_recurring(lines, enough))
         unwanted = join_lookup(lines, recurring, ["template"], "inner")
         if keep_first:
             unwanted = unwanted.where(F.col("key.content") != F.col("first_content"))
@@ -83,12 +91,13 @@ def _tokens(line: Column) -> Column:
     return words_of(masked.otherwise(line))
 
 
-def _parse(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that is not blank: its document's ``key``, its ``number`` there, its ``leaf`` and its ``variant``."""
+def _parse(texts: DataFrame, tree: TemplateTree, short_words: int) -> DataFrame:
+    """Each line that is not blank: its document's ``key``, its ``number``, ``leaf``, ``variant`` and ``is_long``."""
     lines = texts.select("key", F.posexplode_outer(_lines_of("text")).alias("number", "line"))
     tokenized = lines.where(F.col("line").rlike(r"\S")).select("key", "number", _tokens(F.col("line")).alias("tokens"))
     leaf = F.xxhash64(F.array_size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
-    return tokenized.select("key", "number", leaf.alias("leaf"), F.xxhash64("tokens").alias("variant"))
+    is_long = (F.array_size("tokens") > short_words).alias("is_long")
+    return tokenized.select("key", "number", leaf.alias("leaf"), F.xxhash64("tokens").alias("variant"), is_long)
 
 
 def _generalize(texts: DataFrame, lines: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
@@ -130,12 +139,12 @@ def _with_a_match(variants: DataFrame, tree: TemplateTree, scratch: Scratch) ->
     return join_lookup(variants, matched, ["variant"], "left_semi")
 
 
-def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
+def _recurring(lines: DataFrame, enough: Column) -> DataFrame:
     """The templates found in enough different texts, each with the ``first_content``: the text of the smallest id."""
-    per_text = lines.groupBy("template", "key.content").agg(F.min("key.doc_id").alias("doc_id"))
+    per_text = lines.groupBy("template", "is_long", "key.content").agg(F.min("key.doc_id").alias("doc_id"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "content"))["content"]
-    counted = per_text.groupBy("template").agg(F.count("*").alias("texts"), first.alias("first_content"))
-    return counted.where(F.col("texts") >= min_documents).drop("texts")
+    counted = per_text.groupBy("template", "is_long").agg(F.count("*").alias("texts"), first.alias("first_content"))
+    return counted.where(F.col("texts") >= enough).select("template", "first_content")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
