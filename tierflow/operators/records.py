@@ -31,9 +31,12 @@ SHUFFLE_ALL_BYTES = 64 * 2**20
 
 
 def distinct_responses(responses: DataFrame, feed: str | None = None) -> DataFrame:
-    """Each response of ``feed``, or of all feeds, once, however often it was landed."""
+    """Each response of ``feed``, or of all feeds, once, however often it was landed. Rows without an id all stay."""
     chosen = responses if feed is None else responses.where(F.col("feed") == feed)
-    return chosen.dropDuplicates(["response_id"]) if input_bytes(chosen) <= SHUFFLE_ALL_BYTES else drop_copies(chosen)
+    if input_bytes(chosen) > SHUFFLE_ALL_BYTES:
+        return drop_copies(chosen)
+    has_id = F.col("response_id").isNotNull()
+    return chosen.where(has_id).dropDuplicates(["response_id"]).unionByName(chosen.where(~has_id))
 
 
 def drop_copies(responses: DataFrame) -> DataFrame:
