@@ -8,6 +8,7 @@ in compressed runs, at a few bytes each, since a row per n-gram would be several
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,20 @@ from tierflow.llm.batches import members, offsets_of, owners, run_starts
 from tierflow.llm.rows import row_key, text_or_empty
 from tierflow.llm.vocabulary import Encoded, Encoder, count_words, number_words
 from tierflow.operators.skew import join_lookup
-from tierflow.session import shuffle_partitions
+from tierflow.session import default_settings, shuffle_partitions
 from tierflow.sources.scratch import Scratch, materialize
 
 # How many different words the unknown word stands for. Each is given an equal part of its probability.
 UNSEEN_WORDS = 1_000_000
 # The most n-grams that one task should be sent for one shard.
 LANE_NGRAMS = 50_000_000
+# The documents are scored in this many portions, one after the other, so that only one's n-grams are on disk at a time.
+PORTIONS = 2
 
+# Spark would otherwise keep the shuffle files of a finished job until the garbage collector comes across them.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+# Each lane costs a copy of its shard, so it takes this many times the shard's n-grams before another lane is opened.
+_LOAD_PER_COPY = 2
 _LOAD_SAMPLE_DOCUMENTS = 2_000
 _SHARD = ["lang", "shard"]
 _PACKED = {"size": pa.int64(), "ngrams": pa.list_(pa.list_(pa.binary())), "counts": pa.list_(pa.binary())}
@@ -108,7 +115,7 @@ def train(trusted: DataFrame, path: str, settings: NgramSettings = NgramSettings
         row = _stored(*(part.as_py() for part in shard), ngrams, counts)
         yield pa.RecordBatch.from_pylist([row | summary], _SHARD_ROW)
 
-    with Scratch(spark, "words") as scratch:
+    with Scratch(spark, "words") as scratch, default_settings(spark, _FREE_SHUFFLE_FILES):
         words = scratch.store(count_words(texts))
         number_words(words.where(F.col("count") > 1), scratch).write.parquet(f"{path}/vocabulary")
         sizes = words.groupBy("lang").agg(F.sum("count").alias("words"))
@@ -134,33 +141,40 @@ def score(documents: DataFrame, model: NgramModel) -> DataFrame:
     texts = documents.select(row_key(language()).alias("key"), language().alias("lang"), text_or_empty().alias("text"))
 
     def join_shard(requests: pa.Table, counts: pa.Table) -> pa.Table:
-        return _answer(requests, counts.to_pylist())
+        filled = {name: value for row in counts.to_pylist() for name, value in row.items() if value is not None}
+        return _answer(requests, filled)
 
-    with Scratch(spark, "lanes") as scratch:
+    with Scratch(spark, "lanes") as scratch, default_settings(spark, _FREE_SHUFFLE_FILES):
         encoder = Encoder(model.vocabulary(spark), scratch)
         # A busy shard is copied to several lanes, and each input partition sends its requests down one of them.
         lanes = scratch.store(_lanes(texts, model, encoder, scratch))
         lane = F.spark_partition_id() % F.coalesce("lanes", F.lit(shuffle_partitions(spark)))
-        requests = join_lookup(_requests(texts, encoder, settings), lanes, _SHARD).withColumn("lane", lane)
-        copies = join_lookup(lanes, model.summaries(spark), ["lang"], "inner")
-        copies = copies.join(model.counts(spark).drop("seen", "unigrams").hint("merge"), _SHARD, "left")
+        # A lane gets its language's summary and its shard's counts as two rows, since joining them takes a shuffle.
+        summaries = join_lookup(lanes, model.summaries(spark), ["lang"], "inner")
+        counts = join_lookup(model.counts(spark).drop(*_SUMMARY), lanes, _SHARD, "inner")
+        copies = summaries.unionByName(counts, allowMissingColumns=True)
         copies = copies.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
         # Both sides draw on the lanes, and a cogroup needs their columns to be different ones.
         copies = copies.select(*(F.col(name).alias(name) for name in copies.columns))
-
         key_type = texts.schema["key"].dataType.simpleString()
-        sums = requests.groupBy(*_SHARD, "lane").cogroup(copies.groupBy(*_SHARD, "lane"))
-        sums = sums.applyInArrow(
-            join_shard, f"key {key_type}, lang string, ends int, ngrams int, repeats int, log_probability float"
-        )
-        # Repeated rows have the same key, and each has brought one end.
-        ngrams = F.sum("ngrams")
-        scores = sums.groupBy("key", "lang").agg(
-            (ngrams / F.sum("ends") - 1).cast("bigint").alias("words"),
-            (-F.sum("log_probability") / ngrams).alias("log_perplexity"),
-            (F.sum("repeats") / ngrams).alias("repetition"),
-        )
-        return materialize(scores, "perplexities")
+
+        def score_portion(portion: int) -> DataFrame:
+            own = texts.where(F.pmod(F.xxhash64("key"), F.lit(PORTIONS)) == portion)
+            requests = join_lookup(_requests(own, encoder, settings), lanes, _SHARD).withColumn("lane", lane)
+            sums = requests.groupBy(*_SHARD, "lane").cogroup(copies.groupBy(*_SHARD, "lane"))
+            sums = sums.applyInArrow(
+                join_shard, f"key {key_type}, lang string, ends int, ngrams int, repeats int, log_probability float"
+            )
+            # Repeated rows have the same key, and each has brought one end.
+            ngrams = F.sum("ngrams")
+            scores = sums.groupBy("key", "lang").agg(
+                (ngrams / F.sum("ends") - 1).cast("bigint").alias("words"),
+                (-F.sum("log_probability") / ngrams).alias("log_perplexity"),
+                (F.sum("repeats") / ngrams).alias("repetition"),
+            )
+            return materialize(scores, "perplexities")
+
+        return reduce(DataFrame.union, map(score_portion, range(PORTIONS)))
 
 
 def _packed(ngrams: np.ndarray, counts: np.ndarray) -> dict:
@@ -201,13 +215,16 @@ def _all_shards(spark: SparkSession, model: NgramModel) -> DataFrame:
 
 
 def _lanes(texts: DataFrame, model: NgramModel, encoder: Encoder, scratch: Scratch) -> DataFrame:
-    """How many ``lanes`` each shard needs, judged by a sample. That affects balance but never a score."""
+    """How many ``lanes`` each shard needs for a portion, judged by a sample. That affects balance, never a score."""
     share = min(1.0, _LOAD_SAMPLE_DOCUMENTS / max(texts.count(), 1))
     sampled = _requests(texts.sample(share, seed=0), encoder, model.settings)
-    loads = sampled.groupBy(*_SHARD).agg((F.sum("size") / share).alias("load"))
-    loads = scratch.store(_all_shards(texts.sparkSession, model).join(loads, _SHARD, "left"))
+    loads = sampled.groupBy(*_SHARD).agg((F.sum("size") / share / PORTIONS).alias("load"))
+    sizes = model.counts(texts.sparkSession).select(*_SHARD, "size")
+    shards = _all_shards(texts.sparkSession, model).join(sizes, _SHARD, "left")
+    loads = scratch.store(shards.join(loads, _SHARD, "left"))
     even = loads.agg(total("load")).first()[0] / shuffle_partitions(texts.sparkSession)
-    lanes = F.coalesce(F.ceil(F.try_divide("load", F.lit(min(even, LANE_NGRAMS)))), F.lit(1))
+    per_lane = F.least(F.greatest(F.lit(even), _LOAD_PER_COPY * F.col("size")), F.lit(LANE_NGRAMS))
+    lanes = F.coalesce(F.ceil(F.try_divide("load", per_lane)), F.lit(1))
     return loads.select(*_SHARD, lanes.cast("int").alias("lanes"))
 
 
@@ -250,7 +267,7 @@ def _repeated_triples(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.bincount(repeated.astype(np.int64), minlength=len(lengths)).astype(np.int32)
 
 
-def _answer(requests: pa.Table, shard: list[dict]) -> pa.Table:
+def _answer(requests: pa.Table, shard: dict) -> pa.Table:
     """Join one lane's ``requests`` with the counts of its ``shard``, if there is a model, and sum by document."""
     answers = pa.Table.from_struct_array(pc.list_flatten(requests["documents"]).combine_chunks())
     lang = requests["lang"][0].as_py() if len(requests) else ""
@@ -258,7 +275,7 @@ def _answer(requests: pa.Table, shard: list[dict]) -> pa.Table:
     if not (shard and len(requests)):
         return answers.append_column("log_probability", pa.nulls(len(answers), pa.float32()))
 
-    unigrams, higher = _estimates(shard[0])
+    unigrams, higher = _estimates(shard)
     sums = []
     for planes, size, listed in zip(requests["ngrams"], requests["size"], requests["documents"]):
         ngrams = kn.decompress_ngrams(planes.as_py(), size.as_py())
@@ -272,6 +289,6 @@ def _estimates(shard: dict) -> tuple[np.ndarray, list[kn.Order]]:
     (words,), counts = _loaded(shard["unigrams"])
     contexts = np.zeros(int(words[-1]) + 1, np.int64)
     contexts[words] = counts
-    counted = zip(shard["seen"], kn.orders(*_loaded(shard))) if shard["size"] else ()
+    counted = zip(shard["seen"], kn.orders(*_loaded(shard))) if shard.get("size") else ()
     higher = [kn.Order(ngrams, counts, kn.discounts(own)) for own, (ngrams, counts) in counted]
     return kn.unigram_probabilities(contexts), higher[::-1]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.operators.skew import join_lookup, measure_bytes, spread_of
+from tierflow.operators.skew import join_lookup, measure_bytes, might_match, spread_of
 from tierflow.sources.scratch import materialize
 
 SMALL_BASKET = 64
@@ -38,8 +38,9 @@ def count_pairs(
 
     big_pairs = _pairs_by_tile(left, small_basket).where(wanted)
     candidates = materialize(_count(small_pairs.union(big_pairs)), "candidate-pairs")
-    counted = candidates.union(_count(_shared_among_aside(candidates, aside, members)))
-    return counted.groupBy(*PAIR).agg(F.sum("together").alias("together")).where(F.col("together") >= min_together)
+    # Most candidates are in no basket that was set aside and stay too rare, so they are not shuffled again.
+    counted = candidates.union(_recount_with_aside(candidates, aside, members)).where(F.col("together") >= min_together)
+    return counted.groupBy(*PAIR).agg(F.max("together").alias("together"))
 
 
 def look_up_both(pairs: DataFrame, per_product: DataFrame) -> DataFrame:
@@ -73,11 +74,17 @@ def _pairs_by_tile(members: DataFrame, tile_size: int) -> DataFrame:
     return _pairs_between(cells, "lower", "upper")
 
 
-def _shared_among_aside(candidates: DataFrame, aside: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per candidate pair and basket that holds both products although one of them set it aside."""
-    probes = look_up_both(candidates.select(*PAIR), aside)
-    aside_a, aside_b = (F.coalesce(name, F.array()) for name in ("aside_a", "aside_b"))
-    unknown = F.when(F.array_contains(aside_a, F.col("basket_id")), F.col("product_b")).otherwise(F.col("product_a"))
-    probes = probes.withColumn("basket_id", F.explode(F.array_union(aside_a, aside_b)))
-    probes = probes.select(*PAIR, "basket_id", unknown.alias("product"))
-    return join_lookup(probes, members.drop("size"), ["basket_id", "product"], "left_semi")
+def _recount_with_aside(candidates: DataFrame, aside: DataFrame, members: DataFrame) -> DataFrame:
+    """The candidates that also share a basket which one of the two has set aside, with their whole count.
+
+    Each product asks for its partner in its own baskets. Nearly all ask in vain, and are sieved out on the spot.
+    """
+    sides = (F.struct(F.col(own).alias("owner"), F.col(other).alias("product")) for own, other in (PAIR, PAIR[::-1]))
+    asking = candidates.select(F.inline(F.array(*sides)), "together")
+    probes = join_lookup(asking, aside.withColumnRenamed("product", "owner"), ["owner"], "inner", sieve=True)
+    probes = probes.select("owner", "product", "together", F.explode("aside").alias("basket_id"))
+    member = ["basket_id", "product"]
+    likely = materialize(might_match(probes, members, member), "probes")
+    shared = join_lookup(likely, members.select(*member), member, "left_semi")
+    pair = F.least("owner", "product").alias("product_a"), F.greatest("owner", "product").alias("product_b")
+    return shared.groupBy(*pair).agg((F.max("together") + F.count_distinct("basket_id")).alias("together"))

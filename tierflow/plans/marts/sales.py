@@ -7,7 +7,7 @@ from tierflow.functions.columns import bucket_of, is_finite, or_zero
 from tierflow.functions.orders import UNIT_PRICE, amount_of, money_or_zero, week_start
 from tierflow.operators.sales import is_dated_sale, net_amount, order_facts, sold_lines
 from tierflow.operators.skew import join_lookup, newest_per_key
-from tierflow.sources.scratch import materialize
+from tierflow.sources.scratch import materialize, small_tasks
 
 ALL = "ALL"
 UNKNOWN = "unknown"
@@ -94,14 +94,18 @@ def category_rollup(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     # An order can span categories but has one month. Distinct orders are therefore settled per category, while
     # each order's lines still lie together, and can then simply be added up over the months.
     lines = sold_lines(orders).withColumn("month", F.trunc("order_day", "month"))
+    with small_tasks(orders):
+        monthly = (
+            join_lookup(lines, categories, ["product_id"])
+            .withColumn("category", itself_and_all(F.col("category")))
+            .groupBy("order_id", "month", "category")
+            .agg(F.sum("quantity").alias("units"))
+            .groupBy("month", "category")
+            .agg(F.count("*").alias("order_count"), F.sum("units").alias("units"))
+        )
+        monthly = materialize(monthly, "monthly-sales")
     return (
-        join_lookup(lines, categories, ["product_id"])
-        .withColumn("category", itself_and_all(F.col("category")))
-        .groupBy("order_id", "month", "category")
-        .agg(F.sum("quantity").alias("units"))
-        .groupBy("month", "category")
-        .agg(F.count("*").alias("order_count"), F.sum("units").alias("units"))
-        .withColumn("order_month", itself_and_all(F.substring(F.col("month").cast("string"), 1, 7)))
+        monthly.withColumn("order_month", itself_and_all(F.substring(F.col("month").cast("string"), 1, 7)))
         .groupBy("category", "order_month")
         .agg(F.sum("order_count").alias("order_count"), F.sum("units").alias("units"))
         .withColumn("goods_amount", amount_of(F.col("units")))

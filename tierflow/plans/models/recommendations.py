@@ -5,18 +5,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.operators.pairs import count_pairs
+from tierflow.operators.pairs import SMALL_BASKET, count_pairs, look_up_both
 from tierflow.operators.sales import order_baskets
 from tierflow.operators.skew import join_lookup, number_rows
 from tierflow.plans.marts.baskets import pairable_baskets, products_with_twins
 from tierflow.session import shuffle_partitions
-from tierflow.sources.scratch import materialize, materialize_counting
+from tierflow.sources.scratch import materialize, materialize_counting, small_tasks
 
 # A rule "who buys A also buys B" needs this many baskets with both, and this share of A's baskets.
 MIN_SUPPORT = 3
 MIN_CONFIDENCE = 0.03
 # Imaginary extra baskets without B, which keep a rule about a rare product from looking certain.
 CAUTION_BASKETS = 10
+# A customer who bought more different products than this is scored by many tasks instead of one.
+MANY_PURCHASES = 5_000
 
 _PLACES_PER_ROW = 500
 
@@ -34,28 +36,29 @@ def recommend_products(
     Every product's score is its share of all baskets, plus the confidence of the association rules leading to it from
     the customer's purchases. The share fills the list where the rules say too little.
     """
-    training = order_baskets(orders).where(F.col("ingest_date") < before)
-    baskets, basket_count = materialize_counting(training, "baskets")
-    products = products_with_twins(baskets, min_support)
-    purchases = baskets.select("customer_id", F.explode("products").alias("product_id")).dropna()
-    purchases = materialize(purchases.groupBy("customer_id", "product_id").count(), "purchases")
-
-    # Each purchase fans out into its rules, so this step needs more tasks than the size of its input suggests.
-    spread = purchases.repartition(shuffle_partitions(orders.sparkSession), "customer_id", "product_id")
-    rules = _association_rules(baskets, products, offers, min_support, min_confidence)
-    by_rules = join_lookup(spread, rules, ["product_id"], "inner").select(
-        "customer_id", F.col("also").alias("product_id"), "baskets", (F.col("count") * F.col("pull")).alias("pull")
-    )
-    # A product that no rule leads to and that lies beyond these places is beaten by enough of those within them.
-    popular = join_lookup(_places_to_offer(purchases, offers), _by_popularity(products), ["popularity"], "inner")
-    by_popularity = popular.select("customer_id", "product_id", "baskets", F.lit(0.0))
-
-    bought = purchases.select("customer_id", "product_id", F.lit(0), F.lit(float("-inf")))
+    with small_tasks(orders):
+        training = order_baskets(orders).where(F.col("ingest_date") < before).drop("ingest_date")
+        baskets, basket_count = materialize_counting(training, "baskets")
+        products = products_with_twins(baskets, min_support)
+        rules = _association_rules(baskets, products, offers, min_support, min_confidence)
+        ranked = _by_popularity(products)
+
+        purchases = baskets.select("customer_id", F.explode("products").alias("product_id")).dropna()
+        purchases = materialize(purchases.groupBy("customer_id", "product_id").count(), "purchases")
+        sizes = purchases.groupBy("customer_id").count()
+        large = materialize(sizes.where(F.col("count") > MANY_PURCHASES).drop("count"), "large-customers")
+        few, many = (join_lookup(purchases, large, ["customer_id"], how) for how in ("left_anti", "left_semi"))
+        best = _best(_leads_by_customer(few, rules, ranked, offers), basket_count, offers)
+        if not large.isEmpty():
+            best = best.union(_best(_leads_spread_out(many, rules, ranked, offers), basket_count, offers))
+        return materialize(best, "offers")
+
+
+def _best(leads: DataFrame, basket_count: int, offers: int) -> DataFrame:
+    """Add up each customer's ``leads`` by product, and keep the best."""
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        by_rules.union(by_popularity)
-        .union(bought)
-        .groupBy("customer_id", "product_id")
+        leads.groupBy("customer_id", "product_id")
         .agg((F.sum("pull") + F.try_divide(F.max("baskets"), F.lit(basket_count))).alias("score"))
         .where(F.col("score") > 0)
         .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
@@ -63,26 +66,91 @@ def recommend_products(
     )
 
 
+def _lead(product_id: Column, baskets: Column, pull: Column) -> Column:
+    return F.struct(product_id.alias("product_id"), baskets.cast("bigint").alias("baskets"), pull.alias("pull"))
+
+
+def _leads_of_purchase() -> Column:
+    """What a purchase pulls its customer to by its rules, and a lead that rules out the product itself."""
+
+    def follow(also: Column, index: Column) -> Column:
+        pull = _confidence(F.col("together")[index], F.col("baskets")) * F.col("twins")
+        return _lead(also, F.col("also_baskets")[index], F.col("count") * pull)
+
+    bought = _lead(F.col("product_id"), F.lit(0), F.lit(float("-inf")))
+    return F.concat(F.coalesce(F.transform("also", follow), F.array()), F.array(bought))
+
+
+def _leads_by_customer(purchases: DataFrame, rules: DataFrame, ranked: DataFrame, offers: int) -> DataFrame:
+    """All leads of usual customers. They fan out only once a customer's purchases lie together, and stay there.
+
+    For someone who bought n products, a product that no rule leads to has to be among the n + ``offers`` most popular.
+    So each purchase brings one of those along, and the first brings ``offers`` more.
+    """
+    popular = (
+        ranked.where(F.col("popularity") <= MANY_PURCHASES + offers)
+        .groupBy(F.greatest(F.col("popularity") - offers, F.lit(1)).alias("number"))
+        .agg(F.collect_list(_lead(F.col("product_id"), F.col("baskets"), F.lit(0.0))).alias("popular"))
+    )
+    return (
+        join_lookup(purchases, rules, ["product_id"])
+        .withColumn("number", F.row_number().over(Window.partitionBy("customer_id").orderBy("product_id")))
+        .join(F.broadcast(popular), "number", "left")
+        .select("customer_id", F.inline(F.concat(_leads_of_purchase(), F.coalesce("popular", F.array()))))
+    )
+
+
+def _leads_spread_out(purchases: DataFrame, rules: DataFrame, ranked: DataFrame, offers: int) -> DataFrame:
+    """The same leads for customers who are too large for one task."""
+    # Each purchase fans out into its rules, so this step needs more tasks than the size of its input suggests.
+    spread = purchases.repartition(shuffle_partitions(purchases.sparkSession), "customer_id", "product_id")
+    by_rules = join_lookup(spread, rules, ["product_id"]).select("customer_id", F.inline(_leads_of_purchase()))
+    popular = join_lookup(_places_to_offer(purchases, offers), ranked, ["popularity"], "inner")
+    return by_rules.union(popular.select("customer_id", "product_id", "baskets", F.lit(0.0)))
+
+
+def _confidence(together: Column, baskets: Column) -> Column:
+    return together / (baskets + CAUTION_BASKETS)
+
+
 def _association_rules(
     baskets: DataFrame, products: DataFrame, offers: int, min_support: int, min_confidence: float
 ) -> DataFrame:
-    """The ``pull`` from a ``product_id`` and its twins to a product that is ``also`` bought, which is in ``baskets``.
+    """One row for each ``product_id`` with rules, which stands for its ``twins`` and is in so many ``baskets``.
 
+    Three arrays list what is ``also`` bought, in how many baskets (``also_baskets``), and in how many ``together``.
     A customer has bought either all twins or none, and all score alike, so only the first ``offers`` can be offered.
     """
 
-    def rule(given: Column, also: Column) -> Column:
-        confidence = F.col("together") / (given["baskets"] + CAUTION_BASKETS)
-        return F.struct(given.alias("given"), also["product_id"].alias("leader"), confidence.alias("confidence"))
-
-    a, b = F.col("product_a"), F.col("product_b")
-    pairs = count_pairs(pairable_baskets(baskets, products, min_support), min_support)
-    rules = pairs.select(F.inline(F.array(rule(a, b), rule(b, a)))).where(F.col("confidence") >= min_confidence)
+    def rule(given: str, also: str) -> Column:
+        ids = F.col(f"product_{given}").alias("product_id"), F.col(f"product_{also}").alias("leader")
+        return F.struct(*ids, *(F.col(f"facts_{given}")[name].alias(name) for name in ("baskets", "twins")))
+
+    frequent = products.where(F.col("baskets") >= min_support)
+    leaders = frequent.where(F.col("product_id") == F.col("leader"))
+    # A small basket has few pairs anyway. Those of twins that do not lead are dropped once they are counted.
+    is_big = F.size("products") > SMALL_BASKET
+    thinned = pairable_baskets(baskets.where(is_big), products, min_support)
+    pairable = baskets.where(~is_big).select("basket_id", "products")
+    pairable = pairable.union(thinned.select("basket_id", F.sort_array("products.product_id")))
+    pairs = materialize(count_pairs(pairable, min_support), "pairs")
+    rules = (
+        look_up_both(pairs, leaders.select("product_id", F.struct("baskets", "twins").alias("facts")))
+        .select(F.inline(F.array(rule("a", "b"), rule("b", "a"))), "together")
+        .where(_confidence(F.col("together"), F.col("baskets")) >= min_confidence)
+    )
     place = F.row_number().over(Window.partitionBy("leader").orderBy("product_id"))
-    offered = products.where(F.col("baskets") >= min_support).withColumn("place", place).where(F.col("place") <= offers)
-    pull = (F.col("confidence") * F.col("given.twins")).alias("pull")
-    expanded = join_lookup(rules, offered.withColumnRenamed("product_id", "also"), ["leader"], "inner")
-    return materialize(expanded.select("given.product_id", "also", "baskets", pull), "rules")
+    twins = frequent.where(F.col("twins") > 1).withColumn("place", place).where(F.col("place") <= offers)
+    offered = frequent.where(F.col("twins") == 1).union(twins.drop("place"))
+    offered = offered.select("leader", F.col("product_id").alias("also"), F.col("baskets").alias("also_baskets"))
+    listed = ["also", "also_baskets", "together"]
+    packed = (
+        join_lookup(materialize(rules, "rules"), offered, ["leader"], "inner")
+        .groupBy("product_id", "baskets", "twins")
+        .agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("rules"))
+        .withColumns({name: F.col("rules")[name] for name in listed})
+    )
+    return materialize(packed.drop("rules"), "rules")
 
 
 def _places_to_offer(purchases: DataFrame, offers: int) -> DataFrame:

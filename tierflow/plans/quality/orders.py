@@ -11,6 +11,7 @@ from tierflow.functions.columns import count_where, is_finite, named, or_zero, t
 from tierflow.functions.orders import is_sale_quantity, order_day
 from tierflow.parallel import in_parallel
 from tierflow.sources.load_log import LoadReport
+from tierflow.sources.scratch import materialize, small_tasks
 from tierflow.sources.tables import Table
 
 # The greatest lag, in days, that each band holds.
@@ -57,7 +58,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per load day and field: how many values there are, how many are null or different, and the top count.
 
     An array of structs is profiled by its elements' fields, as in ``products[].quantity``. Counts are exact;
-    equal values are combined before the shuffle, so a dominant value costs nothing extra.
+    equal values are combined before the shuffle, so a dominant value costs nothing extra. Ids hardly combine at
+    all, so the counting runs in small tasks, and its result is stored.
     """
     scalars, parts = {}, []
     for name in columns:
@@ -76,7 +78,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         parts.append(_field_values(rows, scalars, F.lit(True)))
 
     times, is_set = F.col("times"), F.col("value").isNotNull()
-    return (
+    profile = (
         reduce(DataFrame.union, parts)
         .groupBy("ingest_date", "field", "value")
         .agg(F.count_if("counts").alias("times"))
@@ -88,6 +90,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             or_zero(F.max(F.when(is_set, times))).alias("top_count"),
         )
     )
+    with small_tasks(rows):
+        return materialize(profile, "profile")
 
 
 def late_arrivals(orders: DataFrame) -> DataFrame:

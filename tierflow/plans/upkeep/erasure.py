@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 from tierflow.functions.columns import is_one_of, named
 from tierflow.functions.json_values import keys_of, member, read_as
 from tierflow.operators.bounded import collect_bounded
-from tierflow.operators.skew import join_lookup, measure_bytes
+from tierflow.operators.skew import BROADCAST_BYTES, join_lookup, measure_bytes
 from tierflow.schemas import RESCUED
 from tierflow.sources.files import own_folders
 from tierflow.sources.scratch import cached
@@ -57,7 +57,8 @@ def erase_customers(table: Table, customer_column: str, requests: DataFrame) ->
     moved = []
     for stored_types, own in table.by_stored_types(loads, schema).items():
         kept = matched(table.scan(own, stored_types), "left_anti").drop("_customer")
-        moved += table.stage_move(table.regroup(kept), own)
+        # Rows are read folder by folder, and get mixed only if there are too many leavers to broadcast.
+        moved += table.stage_move(kept if lookup_bytes <= BROADCAST_BYTES else table.regroup(kept), own)
     table.log.commit(moved)
 
     left = own_folders.remove(table.spark, (table.folder(*place) for place in tainted))

@@ -241,26 +241,38 @@ def _stage_as_stored(bronze: Table, orders: DataFrame) -> list[Load]:
 
 def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all four tables, erase the customers who asked for it from each, and account for what went."""
-    lake, orders = new_lake(spark), read_orders_by_day(spark, data_dir)
-    requests = read_dataset(spark, data_dir, "erasure_requests")
+    lake, requests = new_lake(spark), read_dataset(spark, data_dir, "erasure_requests")
+
+    def store(name: str, rows: DataFrame) -> list[Load]:
+        return [load for load in lake.table(name).append(rows).loads if load.row_count]
+
+    orders = store(BRONZE_ORDERS, read_orders_by_day(spark, data_dir))
+    # Stored bronze is grouped by day already, so its lines are written without another shuffle.
+    lines = order_lines(lake.table(BRONZE_ORDERS).read())
+    posts, silver, gold = in_parallel(
+        [
+            partial(store, BRONZE_POSTS, read_dataset(spark, data_dir, BRONZE_POSTS).hint("rebalance", "ingest_date")),
+            partial(store, SILVER_ORDERS, lines),
+            partial(store, GOLD_ORDERS, lines),
+        ]
+    )
     contents = [
         (BRONZE_ORDERS, orders, "userId"),
-        (BRONZE_POSTS, read_dataset(spark, data_dir, BRONZE_POSTS).hint("rebalance", "ingest_date"), "userId"),
-        (SILVER_ORDERS, order_lines(orders), "customer_id"),
-        (GOLD_ORDERS, order_lines(orders), "customer_id"),
+        (BRONZE_POSTS, posts, "userId"),
+        (SILVER_ORDERS, silver, "customer_id"),
+        (GOLD_ORDERS, gold, "customer_id"),
     ]
     layout = struct_of(
         table_name=StringType(), ingest_date=DateType(), rows_before=LongType(), customers_erased=LongType()
     )
 
-    def store_and_erase(name: str, rows: DataFrame, customer_column: str) -> DataFrame:
+    def erase(name: str, stored: list[Load], customer_column: str) -> DataFrame:
         table = lake.table(name)
-        stored = [load for load in table.append(rows).loads if load.row_count]
         erased = erasure.erase_customers(table, customer_column, requests).customers
         days = ((name, load.ingest_date, load.row_count, erased.get(load.partition, 0)) for load in stored)
         return local_frame(spark, days, layout).join(table.read().groupBy("ingest_date").count(), "ingest_date", "left")
 
-    accounts = in_parallel(partial(store_and_erase, *content) for content in contents)
+    accounts = in_parallel(partial(erase, *content) for content in contents)
     return reduce(DataFrame.union, accounts).select(
         "table_name", "ingest_date", "rows_before", or_zero("count").alias("rows_after"), "customers_erased"
     )

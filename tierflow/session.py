@@ -1,8 +1,10 @@
 """Sessions and their settings. The library works with whatever session it is given."""
 
 import sys
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,10 @@ LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m" + (
 # compiles them anew for every stream, since each has a class loader of its own.
 _KEEP_GENERATED_CODE = {"spark.sql.codegen.cache.maxEntries": "2000", "spark.sql.artifact.isolation.enabled": "false"}
 
+# How many open blocks rely on each setting that was filled in, by session and key.
+_holders: Counter[tuple[str, str]] = Counter()
+_holders_lock = Lock()
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, sized for small data: for tests and for trying jobs out."""
@@ -43,16 +49,24 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
 def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
     """Fill in performance settings for the length of a block. Whatever the session sets itself goes first.
 
-    Blocks in several threads may overlap. One may then run with another's values, but none stays behind.
+    Blocks in several threads may overlap. One may then run with another's values, which last until both have ended.
     """
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    session = spark._jsparkSession.sessionUUID()
+    with _holders_lock:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        held = [key for key in defaults if key in unset or (session, key) in _holders]
+        _holders.update((session, key) for key in held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[session, key] -= 1
+                if not _holders[session, key]:
+                    del _holders[session, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

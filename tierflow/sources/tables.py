@@ -38,6 +38,9 @@ from tierflow.sources.load_log import Load, LoadLog, LoadReport, commit_time, ne
 BOOKKEEPING = struct_of(_load_id=LongType(), write_id=StringType())
 
 _SMALLEST_TASK_BYTES, _USUAL_TASK_BYTES = 2 * 2**20, 64 * 2**20
+# Spark would otherwise sort all of a task's rows by folder, uncompressed and in memory. Only a task that fills more
+# folders than this still sorts the rest of its rows.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 # Spark would otherwise start a task for every folder that it lists.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -221,7 +224,7 @@ class Table:
         observed = rows.observe(observation, F.to_json(tally).alias("tally"), F.count("*").alias("rows"))
         marked = observed.withColumn("write_id", F.concat(F.lit(prefix), F.lit(_MERGED) if merge else "_load_id"))
         layout = [self.partition_by, "write_id"] if self.partition_by else ["write_id"]
-        with default_settings(rows.sparkSession, _task_sizes(rows) if self.partition_by else {}):
+        with default_settings(rows.sparkSession, _task_sizes(rows) | _WRITE_UNSORTED if self.partition_by else {}):
             marked.write.mode("append").partitionBy(*layout).parquet(self.path)
 
         seen, written = observation.get, {}
