@@ -76,3 +76,16 @@ def count_where(items: Column | str, test: Callable[[Column], Column]) -> Column
 def file_position_hash() -> Column:
     """A hash of a row's place in its Parquet file. It tells equal rows apart and is stable across retries."""
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
+def pack_integers(values: Column) -> Column:
+    """A non-empty array of integers at two digits a byte, where Spark takes eight bytes for even the smallest.
+
+    An odd number of digits is padded with a leading zero, so the first value must not be negative.
+    """
+    return F.unhex(F.translate(F.array_join(values.cast("array<string>"), "A"), "-", "B"))
+
+
+def unpack_integers(packed: Column) -> Column:
+    """The array that :func:`pack_integers` was given."""
+    return F.split(F.replace(F.hex(packed), F.lit("B"), F.lit("-")), "A").cast("array<bigint>")

@@ -4,12 +4,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from tierflow.functions.columns import pack_integers, unpack_integers
 from tierflow.operators.pairs import SMALL_BASKET, count_pairs, look_up_both
 from tierflow.operators.sales import order_baskets
 from tierflow.operators.skew import join_lookup, number_rows
 from tierflow.plans.marts.baskets import pairable_baskets, products_with_twins
-from tierflow.session import shuffle_partitions
+from tierflow.session import default_settings, shuffle_partitions
 from tierflow.sources.scratch import materialize, materialize_counting, small_tasks
 
 # A rule "who buys A also buys B" needs this many baskets with both, and this share of A's baskets.
@@ -21,6 +23,9 @@ CAUTION_BASKETS = 10
 MANY_PURCHASES = 5_000
 
 _PLACES_PER_ROW = 500
+_RULE_LISTS = ["also", "also_baskets", "together"]
+# The intermediate tables hold little but ids, which Spark's usual codec compresses poorly.
+_STORE_COMPACTLY = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def recommend_products(
@@ -36,7 +41,7 @@ def recommend_products(
     Every product's score is its share of all baskets, plus the confidence of the association rules leading to it from
     the customer's purchases. The share fills the list where the rules say too little.
     """
-    with small_tasks(orders):
+    with small_tasks(orders), default_settings(orders.sparkSession, _STORE_COMPACTLY):
         training = order_baskets(orders).where(F.col("ingest_date") < before).drop("ingest_date")
         baskets, basket_count = materialize_counting(training, "baskets")
         products = products_with_twins(baskets, min_support)
@@ -96,6 +101,7 @@ def _leads_by_customer(purchases: DataFrame, rules: DataFrame, ranked: DataFrame
         join_lookup(purchases, rules, ["product_id"])
         .withColumn("number", F.row_number().over(Window.partitionBy("customer_id").orderBy("product_id")))
         .join(F.broadcast(popular), "number", "left")
+        .transform(_unpacked)
         .select("customer_id", F.inline(F.concat(_leads_of_purchase(), F.coalesce("popular", F.array()))))
     )
 
@@ -104,7 +110,8 @@ def _leads_spread_out(purchases: DataFrame, rules: DataFrame, ranked: DataFrame,
     """The same leads for customers who are too large for one task."""
     # Each purchase fans out into its rules, so this step needs more tasks than the size of its input suggests.
     spread = purchases.repartition(shuffle_partitions(purchases.sparkSession), "customer_id", "product_id")
-    by_rules = join_lookup(spread, rules, ["product_id"]).select("customer_id", F.inline(_leads_of_purchase()))
+    with_rules = _unpacked(join_lookup(spread, rules, ["product_id"]))
+    by_rules = with_rules.select("customer_id", F.inline(_leads_of_purchase()))
     popular = join_lookup(_places_to_offer(purchases, offers), ranked, ["popularity"], "inner")
     return by_rules.union(popular.select("customer_id", "product_id", "baskets", F.lit(0.0)))
 
@@ -116,7 +123,7 @@ def _confidence(together: Column, baskets: Column) -> Column:
 def _association_rules(
     baskets: DataFrame, products: DataFrame, offers: int, min_support: int, min_confidence: float
 ) -> DataFrame:
-    """One row for each ``product_id`` with rules, which stands for its ``twins`` and is in so many ``baskets``.
+    """A packed row for each ``product_id`` with rules, which stands for its ``twins`` and is in so many ``baskets``.
 
     Three arrays list what is ``also`` bought, in how many baskets (``also_baskets``), and in how many ``together``.
     A customer has bought either all twins or none, and all score alike, so only the first ``offers`` can be offered.
@@ -143,14 +150,32 @@ def _association_rules(
     twins = frequent.where(F.col("twins") > 1).withColumn("place", place).where(F.col("place") <= offers)
     offered = frequent.where(F.col("twins") == 1).union(twins.drop("place"))
     offered = offered.select("leader", F.col("product_id").alias("also"), F.col("baskets").alias("also_baskets"))
-    listed = ["also", "also_baskets", "together"]
-    packed = (
+    listed = (
         join_lookup(materialize(rules, "rules"), offered, ["leader"], "inner")
         .groupBy("product_id", "baskets", "twins")
-        .agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("rules"))
-        .withColumns({name: F.col("rules")[name] for name in listed})
+        .agg(F.sort_array(F.collect_list(F.struct(*_RULE_LISTS))).alias("rules"))
+        .withColumns({name: F.col("rules")[name] for name in _RULE_LISTS})
     )
-    return materialize(packed.drop("rules"), "rules")
+    return materialize(_packed(listed.drop("rules")), "rules")
+
+
+def _packed(rules: DataFrame) -> DataFrame:
+    """Each product's rules as one short value, since they are shuffled with every purchase. That takes integer ids."""
+    if rules.schema["product_id"].dataType != LongType():
+        return rules
+    numbers = F.concat(F.array("baskets", "twins"), *_RULE_LISTS)
+    return rules.select("product_id", pack_integers(numbers).alias("packed"))
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    """Add the columns that :func:`_packed` was given. They are null for a product without rules."""
+    if "packed" not in rows.columns:
+        return rows
+    numbers = F.col("numbers")
+    length = ((F.array_size(numbers) - 2) / len(_RULE_LISTS)).cast("int")
+    lists = {name: F.slice(numbers, 3 + index * length, length) for index, name in enumerate(_RULE_LISTS)}
+    rows = rows.withColumn("numbers", unpack_integers(F.col("packed")))
+    return rows.withColumns({"baskets": numbers[0], "twins": numbers[1], **lists})
 
 
 def _places_to_offer(purchases: DataFrame, offers: int) -> DataFrame:
