@@ -2,7 +2,7 @@
 
 import sys
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -26,6 +26,8 @@ _KEEP_GENERATED_CODE = {"spark.sql.codegen.cache.maxEntries": "2000", "spark.sql
 
 # How many open blocks rely on each setting that was filled in, by session and key.
 _holders: Counter[tuple[str, str]] = Counter()
+# What the session itself had set there, if anything.
+_replaced: dict[tuple[str, str], str | None] = {}
 _holders_lock = Lock()
 
 
@@ -46,17 +48,20 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
-    """Fill in performance settings for the length of a block. Whatever the session sets itself goes first.
+def default_settings(
+    spark: SparkSession, defaults: Mapping[str, object], *, overrule: Collection[str] = ()
+) -> Iterator[None]:
+    """Fill in performance settings for the length of a block. The session's own go first, except any to ``overrule``.
 
     Blocks in several threads may overlap. One may then run with another's values, which last until both have ended.
     """
     session = spark._jsparkSession.sessionUUID()
     with _holders_lock:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        held = [key for key in defaults if key in unset or (session, key) in _holders]
+        for key, value in defaults.items():
+            if (own := spark.conf.get(key, None)) is None or key in overrule:
+                spark.conf.set(key, value)
+                _replaced.setdefault((session, key), own)
+        held = [key for key in defaults if (session, key) in _replaced]
         _holders.update((session, key) for key in held)
     try:
         yield
@@ -66,7 +71,15 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> Ite
                 _holders[session, key] -= 1
                 if not _holders[session, key]:
                     del _holders[session, key]
-                    spark.conf.unset(key)
+                    if (own := _replaced.pop((session, key))) is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, own)
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """The size that the session sets under ``key``, such as ``64m``, in bytes; 0 if it sets none."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key, None) or "0")
 
 
 @contextmanager

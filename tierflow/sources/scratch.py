@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.errors import TierflowError
-from tierflow.session import USE_ALL_CORES, default_settings, shuffle_partitions
+from tierflow.session import USE_ALL_CORES, default_settings, shuffle_partitions, size_setting
 from tierflow.sources.files import folder_for_this_run, input_bytes, own_folders, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,6 +17,7 @@ SMALL_TASK_BYTES = 8 * 2**20
 
 # What Spark gives as the size of rows that come from an RDD.
 _UNKNOWN_BYTES = 2**63 - 1
+_TASK_SIZES = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
 _ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _run_folders: dict[str, str] = {}
@@ -96,14 +97,15 @@ def small_tasks(source: DataFrame) -> Iterator[None]:
 
     Spark sizes tasks by compressed bytes. Where nearly every row is a group of its own, a task's hash table takes
     tens of times as much. Only jobs that run inside the block are affected, so their result has to be stored there.
+    A session's own task sizes hold only if they are smaller still.
     """
     spark, size = source.sparkSession, input_bytes(source)
     # Shuffled rows take a few times the room of stored ones. Partitions that turn out smaller are merged again.
     needed = 4 * size // SMALL_TASK_BYTES if size < _UNKNOWN_BYTES else 0
     settings = {
-        "spark.sql.files.maxPartitionBytes": SMALL_TASK_BYTES,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SMALL_TASK_BYTES,
+        **dict.fromkeys(_TASK_SIZES, SMALL_TASK_BYTES),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(needed, shuffle_partitions(spark)),
     }
-    with default_settings(spark, settings):
+    too_large = [key for key in _TASK_SIZES if size_setting(spark, key) > SMALL_TASK_BYTES]
+    with default_settings(spark, settings, overrule=too_large):
         yield
