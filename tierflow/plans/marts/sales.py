@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.columns import bucket_of, is_finite, or_zero
 from tierflow.functions.orders import UNIT_PRICE, amount_of, money_or_zero, week_start
 from tierflow.operators.sales import is_dated_sale, net_amount, order_facts, sold_lines
-from tierflow.operators.skew import join_lookup, newest_per_key
+from tierflow.operators.skew import BROADCAST_BYTES, join_lookup, measure_bytes, newest_per_key
 from tierflow.sources.scratch import materialize, small_tasks
 
 ALL = "ALL"
@@ -96,7 +96,7 @@ def category_rollup(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     lines = sold_lines(orders).withColumn("month", F.trunc("order_day", "month"))
     with small_tasks(orders):
         monthly = (
-            join_lookup(lines, categories, ["product_id"])
+            _joined_by_order(lines.select("order_id", "month", "product_id", "quantity"), categories)
             .withColumn("category", itself_and_all(F.col("category")))
             .groupBy("order_id", "month", "category")
             .agg(F.sum("quantity").alias("units"))
@@ -122,7 +122,8 @@ def top_products(orders: DataFrame, places: int = 10) -> DataFrame:
         .groupBy("week_start", "product_id")
         .agg(F.sum("units").alias("units"), F.count("*").alias("order_count"))
     )
-    weekly = materialize(weekly, "weekly-sales")
+    with small_tasks(orders):
+        weekly = materialize(weekly, "weekly-sales")
     # Spark keeps only each task's own best rows per week before it shuffles them for this window.
     place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("units"), "product_id"))
     best = weekly.withColumn("place", place).where(F.col("place") <= places)
@@ -145,6 +146,15 @@ def top_products(orders: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def _joined_by_order(lines: DataFrame, per_product: DataFrame) -> DataFrame:
+    """Sold ``lines`` with their product's columns. Each order's lines still lie together afterwards."""
+    if (size := measure_bytes(per_product)) <= BROADCAST_BYTES:
+        return join_lookup(lines, per_product, ["product_id"], lookup_bytes=size)
+    # A join that must shuffle goes over the lines twice, which would otherwise shuffle all orders twice.
+    stored = materialize(lines, "sold-lines")
+    return join_lookup(stored, per_product, ["product_id"], lookup_bytes=size).repartition("order_id")
+
+
 def _by_product(catalog: DataFrame) -> DataFrame:
     """The catalog under numeric product ids. Text such as ``007`` is not how any ordered id is written."""
     number = F.col("product_id").try_cast("bigint")
