@@ -16,6 +16,7 @@ class Costs(NamedTuple):
     shuffled_bytes: int
     most_rows_in_a_task: int
     most_memory_of_a_writer: int
+    most_rows_in_a_task_that_holds_memory: int
 
 
 def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
@@ -38,11 +39,16 @@ def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
     return Costs(
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
-        max(own["Input Metrics"]["Records Read"] + own["Shuffle Read Metrics"]["Total Records Read"] for own in tasks),
+        max(map(_rows_read, tasks)),
         max((task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"]), default=0),
+        max((_rows_read(task) for task in tasks if task["Peak Execution Memory"]), default=0),
     )
 
 
+def _rows_read(task: dict) -> int:
+    return task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+
+
 def many_orders(spark: SparkSession, count: int) -> DataFrame:
     """Made-up orders of three products each, over four load days, in partitions of a thousand."""
     item = "named_struct('productId', pmod(xxhash64(id, line), 500), 'quantity', line, 'supplierId', id % 7)"

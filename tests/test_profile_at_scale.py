@@ -1,8 +1,37 @@
 """Profiling many made-up orders, whose ids are all different."""
 
-from tests.task_sizes import task_growth
+import pytest
+from pyspark.sql import functions as F
+
+from tests.costs import costs_of, many_orders
+from tests.task_sizes import LARGE_TASKS, task_growth
+from tierflow.plans.quality.orders import profile_columns
 from tierflow.queries import quality
+from tierflow.session import sibling_session
+
+ORDERS = 24_000
 
 
 def test_more_values_make_more_tasks_instead_of_larger_ones(spark, tmp_path):
     assert task_growth(spark, tmp_path, quality.profile_columns) < 2
+
+
+@pytest.mark.parametrize("days", [1, 4])
+def test_one_large_row_group_is_counted_by_many_tasks(spark, tmp_path, monkeypatch, days):
+    monkeypatch.setattr("tierflow.sources.scratch.SMALL_TASK_BYTES", 2**16)
+    session, day = sibling_session(spark, LARGE_TASKS), F.expr(f"date_add(DATE '2025-01-01', int(row_id % {days}))")
+    stored = many_orders(session, ORDERS).withColumn("ingest_date", day)
+    stored.coalesce(1).write.parquet(f"{tmp_path}/bronze_orders.parquet")
+
+    profile = []
+    costs = costs_of(session, lambda: profile.extend(quality.profile_columns(session, str(tmp_path)).collect()))
+    assert costs.most_rows_in_a_task_that_holds_memory < ORDERS / 2
+    each = ORDERS // days
+    assert [row[2:] for row in profile if row.field == "id"] == [(each, 0, each, 1)] * days
+    assert [row[2:] for row in profile if row.field == "products[].quantity"] == [(3 * each, 0, 3, each)] * days
+
+
+def test_maps_and_the_load_day_itself_can_be_profiled(spark):
+    rows = spark.range(6).selectExpr("DATE '2025-01-01' AS ingest_date", "map('size', id % 2) AS `box.sides`")
+    profile = {row.field: row[2:] for row in profile_columns(rows, rows.columns).collect()}
+    assert profile == {"ingest_date": (6, 0, 1, 6), "box.sides": (6, 0, 2, 3)}

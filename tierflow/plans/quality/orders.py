@@ -11,7 +11,7 @@ from tierflow.functions.columns import count_where, is_finite, named, or_zero, t
 from tierflow.functions.orders import is_sale_quantity, order_day
 from tierflow.parallel import in_parallel
 from tierflow.sources.load_log import LoadReport
-from tierflow.sources.scratch import materialize, small_tasks
+from tierflow.sources.scratch import deal_out, materialize, small_tasks
 from tierflow.sources.tables import Table
 
 # The greatest lag, in days, that each band holds.
@@ -58,15 +58,16 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per load day and field: how many values there are, how many are null or different, and the top count.
 
     An array of structs is profiled by its elements' fields, as in ``products[].quantity``. Counts are exact;
-    equal values are combined before the shuffle, so a dominant value costs nothing extra. Ids hardly combine at
-    all, so the counting runs in small tasks, and its result is stored.
+    each task combines its equal values first, so a dominant value costs nothing extra. Ids hardly combine at
+    all, so the rows are dealt out to small tasks for the counting, and its result is stored.
     """
     scalars, parts = {}, []
     for name in columns:
         data_type = rows.schema[name].dataType
         if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
+            lists = deal_out(rows, "ingest_date", [name])
             # The outer explode keeps a day without any element in the profile, as a row that counts for nothing.
-            items = rows.select("ingest_date", F.posexplode_outer(named(name)).alias("place", "item"))
+            items = lists.select("ingest_date", F.posexplode_outer(named(name)).alias("place", "item"))
             fields = {
                 f"{name}[].{field.name}": _as_text(F.col("item")[field.name], field.dataType)
                 for field in data_type.elementType
@@ -75,7 +76,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         else:
             scalars[name] = _as_text(named(name), data_type)
     if scalars:
-        parts.append(_field_values(rows, scalars, F.lit(True)))
+        parts.append(_field_values(deal_out(rows, "ingest_date", list(scalars)), scalars, F.lit(True)))
 
     times, is_set = F.col("times"), F.col("value").isNotNull()
     profile = (

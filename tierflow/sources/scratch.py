@@ -1,7 +1,7 @@
 """Intermediate results that survive the loss of an executor, and do not outlast the run."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.errors import TierflowError
+from tierflow.functions.columns import named
 from tierflow.session import USE_ALL_CORES, default_settings, shuffle_partitions, size_setting
 from tierflow.sources.files import folder_for_this_run, input_bytes, own_folders, unique_name
 
@@ -109,3 +110,15 @@ def small_tasks(source: DataFrame) -> Iterator[None]:
     too_large = [key for key in _TASK_SIZES if size_setting(spark, key) > SMALL_TASK_BYTES]
     with default_settings(spark, settings, overrule=too_large):
         yield
+
+
+def deal_out(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` into tasks of even size, which a scan cannot do: it never splits a row group of its files.
+
+    Each ``group`` is cut by the content of ``columns`` into so many slices that one fits a small task even if the
+    group holds all rows. A task thus gets few groups, and what it counts per group combines well.
+    """
+    slices = 1 + input_bytes(rows) // SMALL_TASK_BYTES
+    # As text, values of any type can be hashed, maps included.
+    content = F.xxhash64(*(named(name).cast("string") for name in columns))
+    return rows.withColumn("_slice", F.pmod(content, slices)).hint("rebalance", group, "_slice").drop("_slice")
