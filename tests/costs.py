@@ -14,6 +14,7 @@ from tierflow.schemas import STORED_ORDER
 class Costs(NamedTuple):
     shuffled_rows: int
     shuffled_bytes: int
+    written_bytes: int
     most_rows_in_a_task: int
     most_memory_of_a_writer: int
     most_rows_in_a_task_that_holds_memory: int
@@ -39,6 +40,7 @@ def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
     return Costs(
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        sum(task["Output Metrics"]["Bytes Written"] for task in tasks),
         max(map(_rows_read, tasks)),
         max((task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"]), default=0),
         max((_rows_read(task) for task in tasks if task["Peak Execution Memory"]), default=0),

@@ -1,9 +1,13 @@
 """Erasure rewrites most of a table, so its rows should be neither shuffled nor sorted. All rows are made up."""
 
+import pytest
+
 from tests.builders import frame
 from tests.costs import costs_of, many_orders
+from tierflow.operators.skew import join_lookup
 from tierflow.plans.upkeep.erasure import erase_customers
 from tierflow.queries import upkeep
+from tierflow.session import sibling_session
 
 ORDERS = 8_000
 
@@ -27,3 +31,48 @@ def test_storing_and_erasing_every_layer_shuffles_the_orders_once(spark, tmp_pat
     few.selectExpr("string(userId) AS userId", "ingest_date").write.parquet(f"{tmp_path}/bronze_posts.parquet")
     few.selectExpr("userId AS customer_id").write.parquet(f"{tmp_path}/erasure_requests.parquet")
     assert costs_of(spark, lambda: upkeep.erase_customers(spark, str(tmp_path)).collect()).shuffled_rows < 1.5 * ORDERS
+
+
+def test_every_layer_is_written_compactly_unless_the_session_names_a_codec(spark, tmp_path):
+    stored = many_orders(spark, ORDERS).selectExpr("* EXCEPT (id)", "row_id AS id")
+    stored.write.parquet(f"{tmp_path}/bronze_orders.parquet")
+    few = stored.where("row_id < 20")
+    few.selectExpr("string(userId) AS userId", "ingest_date").write.parquet(f"{tmp_path}/bronze_posts.parquet")
+    few.selectExpr("userId AS customer_id").write.parquet(f"{tmp_path}/erasure_requests.parquet")
+    codec, accounts = "spark.sql.parquet.compression.codec", []
+
+    def written(session) -> int:
+        costs = costs_of(session, lambda: accounts.append(upkeep.erase_customers(session, str(tmp_path)).collect()))
+        return costs.written_bytes
+
+    assert written(spark) < 0.8 * written(sibling_session(spark, {codec: "snappy"}))
+    assert sorted(accounts[0]) == sorted(accounts[1])
+    assert spark.conf.get(codec, None) is None
+
+
+@pytest.fixture
+def small_broadcasts(monkeypatch):
+    """No more than 42 customers fit a broadcast."""
+    monkeypatch.setitem(join_lookup.__kwdefaults__, "broadcast_bytes", 2**10)
+    monkeypatch.setattr("tierflow.plans.upkeep.erasure.BROADCAST_BYTES", 2**10)
+
+
+def test_requests_of_customers_without_rows_do_not_make_the_table_shuffle(spark, lake, small_broadcasts):
+    table, stored = lake.table("orders"), many_orders(spark, ORDERS)
+    table.append(table.regroup(stored))
+    present = [row.userId for row in stored.take(20)]
+    requests = frame(spark, "customer_id long", *((customer,) for customer in [*present, *range(-50, 0)]))
+
+    assert costs_of(spark, lambda: erase_customers(table, "userId", requests)).shuffled_rows < ORDERS / 4
+    assert table.read().count() == stored.where(~stored.userId.isin(present)).count()
+
+
+def test_more_customers_than_fit_a_broadcast_are_all_erased(spark, lake, small_broadcasts):
+    stored = spark.range(1_000).selectExpr("id", "nullif(id % 200, 0) AS userId", "DATE '2025-01-01' AS ingest_date")
+    table = lake.table("orders")
+    table.append(stored)
+
+    report = erase_customers(table, "userId", spark.range(100).toDF("customer_id"))
+    assert (report.customers, report.left_to_delete) == ({"2025-01-01": 99}, [])
+    kept = [order for order in range(1_000) if not 0 < order % 200 < 100]
+    assert sorted(row.id for row in table.scan_storage().collect()) == kept

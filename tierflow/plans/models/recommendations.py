@@ -11,7 +11,7 @@ from tierflow.operators.pairs import SMALL_BASKET, count_pairs, look_up_both
 from tierflow.operators.sales import order_baskets
 from tierflow.operators.skew import join_lookup, number_rows
 from tierflow.plans.marts.baskets import pairable_baskets, products_with_twins
-from tierflow.session import default_settings, shuffle_partitions
+from tierflow.session import STORE_COMPACTLY, default_settings, shuffle_partitions
 from tierflow.sources.scratch import materialize, materialize_counting, small_tasks
 
 # A rule "who buys A also buys B" needs this many baskets with both, and this share of A's baskets.
@@ -24,8 +24,6 @@ MANY_PURCHASES = 5_000
 
 _PLACES_PER_ROW = 500
 _RULE_LISTS = ["also", "also_baskets", "together"]
-# The intermediate tables hold little but ids, which Spark's usual codec compresses poorly.
-_STORE_COMPACTLY = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def recommend_products(
@@ -41,7 +39,7 @@ def recommend_products(
     Every product's score is its share of all baskets, plus the confidence of the association rules leading to it from
     the customer's purchases. The share fills the list where the rules say too little.
     """
-    with small_tasks(orders), default_settings(orders.sparkSession, _STORE_COMPACTLY):
+    with small_tasks(orders), default_settings(orders.sparkSession, STORE_COMPACTLY):
         training = order_baskets(orders).where(F.col("ingest_date") < before).drop("ingest_date")
         baskets, basket_count = materialize_counting(training, "baskets")
         products = products_with_twins(baskets, min_support)

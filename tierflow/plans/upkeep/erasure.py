@@ -12,7 +12,9 @@ from tierflow.functions.json_values import keys_of, member, read_as
 from tierflow.operators.bounded import collect_bounded
 from tierflow.operators.skew import BROADCAST_BYTES, join_lookup, measure_bytes
 from tierflow.schemas import RESCUED
+from tierflow.session import STORE_COMPACTLY, default_settings
 from tierflow.sources.files import own_folders
+from tierflow.sources.load_log import Load
 from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Table
 
@@ -31,7 +33,8 @@ def erase_customers(table: Table, customer_column: str, requests: DataFrame) ->
     """Erase the rows whose ``customer_column`` is a ``customer_id`` of ``requests``, from every version.
 
     Only folders that hold such a row are rewritten. Their loads keep their place in history, so every version
-    stays readable, without the erased rows. Running the job again finds nothing to rewrite.
+    stays readable, without the erased rows. Running the job again finds nothing to rewrite. A few customers can
+    touch nearly every folder, so the new files are compressed with zstd, unless the session names a codec.
 
     The old folders, and those of failed loads, are deleted if this run wrote them. Others are reported, each
     time until they are gone, and the erasure is complete only once the storage's owner has removed them.
@@ -39,26 +42,17 @@ def erase_customers(table: Table, customer_column: str, requests: DataFrame) ->
     schema = table.schema()
     customer = _customer(schema, customer_column)
     leavers = requests.select(F.col("customer_id").cast(schema[customer_column].dataType).alias("_customer"))
-    leavers = leavers.dropna().distinct()
-    lookup_bytes = measure_bytes(leavers)
-
-    def matched(rows: DataFrame, how: str) -> DataFrame:
-        keyed = rows.withColumn("_customer", customer)
-        return join_lookup(keyed, leavers, ["_customer"], how, lookup_bytes=lookup_bytes)
-
-    hits = matched(table.scan_storage(), "left_semi")
-    with cached(hits.select(table.partition_value().alias("partition"), "write_id", "_customer").distinct()) as found:
-        tainted = set(map(tuple, collect_bounded(found.drop("_customer").distinct(), "folders")))
+    partition = table.partition_value().alias("partition")
+    stored = table.scan_storage().select(partition, "write_id", customer.alias("_customer"))
+    hits = join_lookup(stored, leavers.dropna().distinct(), ["_customer"], "left_semi", sieve=True)
+    with cached(hits.distinct()) as found:
+        tainted = set(map(tuple, collect_bounded(found.select("partition", "write_id").distinct(), "folders")))
         nearby = table.all_loads({partition for partition, _ in tainted}) if tainted else []
         loads = [load for load in nearby if (load.partition, load.write_id) in tainted]
         in_versions = found.where(is_one_of("write_id", {load.write_id for load in loads}))
         customers = collect_bounded(in_versions.groupBy("partition").agg(F.count_distinct("_customer")), "partitions")
-
-    moved = []
-    for stored_types, own in table.by_stored_types(loads, schema).items():
-        kept = matched(table.scan(own, stored_types), "left_anti").drop("_customer")
-        # Rows are read folder by folder, and get mixed only if there are too many leavers to broadcast.
-        moved += table.stage_move(kept if lookup_bytes <= BROADCAST_BYTES else table.regroup(kept), own)
+        # Requests pile up, but most were served by earlier runs. Only the customers who still have rows matter here.
+        moved = _stage_without(table, loads, customer, in_versions.select("_customer").distinct())
     table.log.commit(moved)
 
     left = own_folders.remove(table.spark, (table.folder(*place) for place in tainted))
@@ -67,6 +61,18 @@ def erase_customers(table: Table, customer_column: str, requests: DataFrame) ->
     return ErasureReport(dict(customers), left)
 
 
+def _stage_without(table: Table, loads: list[Load], customer: Column, leavers: DataFrame) -> list[Load]:
+    """Write ``loads`` anew without the rows whose ``customer`` is among ``leavers``."""
+    lookup_bytes, moved = measure_bytes(leavers), []
+    with default_settings(table.spark, STORE_COMPACTLY):
+        for stored_types, own in table.by_stored_types(loads, table.schema()).items():
+            rows = table.scan(own, stored_types).withColumn("_customer", customer)
+            kept = join_lookup(rows, leavers, ["_customer"], "left_anti", lookup_bytes=lookup_bytes).drop("_customer")
+            # Rows are read folder by folder, and get mixed only if there are too many leavers to broadcast.
+            moved += table.stage_move(kept if lookup_bytes <= BROADCAST_BYTES else table.regroup(kept), own)
+    return moved
+
+
 def _customer(schema: StructType, name: str) -> Column:
     """A row's customer, also where the id came as text and is only in the rescued record."""
     stored = named(name).cast(schema[name].dataType)

@@ -41,6 +41,7 @@ from tierflow.schemas import (
     SILVER_ORDERS,
     struct_of,
 )
+from tierflow.session import STORE_COMPACTLY, default_settings
 from tierflow.sources.files import read_dataset
 from tierflow.sources.landing import landed_responses
 from tierflow.sources.load_log import Load
@@ -244,7 +245,8 @@ def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, requests = new_lake(spark), read_dataset(spark, data_dir, "erasure_requests")
 
     def store(name: str, rows: DataFrame) -> list[Load]:
-        return [load for load in lake.table(name).append(rows).loads if load.row_count]
+        with default_settings(spark, STORE_COMPACTLY):
+            return [load for load in lake.table(name).append(rows).loads if load.row_count]
 
     orders = store(BRONZE_ORDERS, read_orders_by_day(spark, data_dir))
     # Stored bronze is grouped by day already, so its lines are written without another shuffle.

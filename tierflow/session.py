@@ -14,6 +14,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # spreading over all cores. Steps that fill the cores anyway are not affected.
 USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# For large writes of tables that hold little but ids, which Spark's usual codec compresses poorly.
+STORE_COMPACTLY = {"spark.sql.parquet.compression.codec": "zstd"}
+
 # Batch jobs want throughput from the collector. Without its native library, Hadoop also starts a process for every
 # local file that it creates, which is cheapest this way.
 LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m" + (
