@@ -15,6 +15,7 @@ from tierflow.plans.layers.silver import load_pending, silver_table
 from tierflow.queries import streams
 from tierflow.queries.workspace import folder_warehouse, read_orders
 from tierflow.schemas import REQUEST, RESPONSE, STORED_ORDER
+from tierflow.session import default_settings
 from tierflow.sources.load_log import LoadLog
 from tierflow.sources.tables import Lake
 from tierflow.streaming import feeds, layers
@@ -146,3 +147,15 @@ def test_a_polling_stream_works_off_a_backlog_in_bounded_batches(spark, lake):
         query.stop()
     assert [load.row_count for load in silver.all_loads()] == [1, 1]
     assert values(silver.read(), "order_id") == ["1", "2"]
+
+
+def test_a_replay_lands_each_row_once_even_if_files_are_split_differently_meanwhile(spark, tmp_path):
+    spark.range(0, 3_000, 1, 1).selectExpr("id % 1500 AS id").write.parquet(f"{tmp_path}/twice")
+    stored = spark.read.parquet(f"{tmp_path}/twice")
+    replay = Replay.shuffled(stored, stored.schema)
+
+    landed = replay.deliver()
+    assert spark.read.parquet(replay.folder).distinct().count() > landed / 2
+    with default_settings(spark, {"spark.sql.files.openCostInBytes": "1k"}):
+        assert replay.deliver() and replay.deliver()
+    assert values(spark.read.parquet(replay.folder), "id") == values(stored, "id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tierflow.functions.columns import file_position_hash
 from tierflow.session import SHUFFLE_PARTITIONS, shuffle_partitions, sibling_session
 from tierflow.sources.scratch import scratch_folder
 from tierflow.streaming.runner import read_folder
@@ -38,8 +39,12 @@ class Replay:
 
     @classmethod
     def shuffled(cls, rows: DataFrame, schema: StructType, deliveries: int = DELIVERIES, seed: int = 0) -> Replay:
-        """All ``rows``, dealt to the deliveries at random, so that many are late and copies arrive apart."""
-        return cls(rows.randomSplit([1.0] * deliveries, seed), schema)
+        """All ``rows`` of a Parquet table, dealt out at random, so that many are late and copies arrive apart.
+
+        A row's place in its file decides, since each delivery scans the files anew and may split them differently.
+        """
+        turn = F.pmod(F.xxhash64(file_position_hash(), F.lit(seed)), deliveries)
+        return cls([rows.where(turn == delivery) for delivery in range(deliveries)], schema)
 
     def deliver(self) -> int:
         """Land the next delivery, if one is left, and count its rows."""
