@@ -20,6 +20,8 @@ SMALL_TASK_BYTES = 8 * 2**20
 _UNKNOWN_BYTES = 2**63 - 1
 _TASK_SIZES = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
 _ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# To shuffle into more partitions, a task gathers its rows in memory. A rebalance splits large partitions anyway.
+_UNBUFFERED_PARTITIONS = 200
 
 _run_folders: dict[str, str] = {}
 
@@ -121,4 +123,5 @@ def deal_out(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     slices = 1 + input_bytes(rows) // SMALL_TASK_BYTES
     # As text, values of any type can be hashed, maps included.
     content = F.xxhash64(*(named(name).cast("string") for name in columns))
-    return rows.withColumn("_slice", F.pmod(content, slices)).hint("rebalance", group, "_slice").drop("_slice")
+    sliced = rows.withColumn("_slice", F.pmod(content, slices))
+    return sliced.hint("rebalance", _UNBUFFERED_PARTITIONS, group, "_slice").drop("_slice")
