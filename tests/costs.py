@@ -18,6 +18,8 @@ class Costs(NamedTuple):
     most_rows_in_a_task: int
     most_memory_of_a_writer: int
     most_rows_in_a_task_that_holds_memory: int
+    scanned_rows: int
+    stages_using_a_cache: int
 
 
 def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
@@ -35,8 +37,9 @@ def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
         finally:
             context.removeSparkListener(log)
             log.stop()
-        events = map(json.loads, Path(folder, "job").read_bytes().splitlines())
+        events = list(map(json.loads, Path(folder, "job").read_bytes().splitlines()))
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    stages = [event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageSubmitted"]
     return Costs(
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
@@ -44,6 +47,8 @@ def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
         max(map(_rows_read, tasks)),
         max((task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"]), default=0),
         max((_rows_read(task) for task in tasks if task["Peak Execution Memory"]), default=0),
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sum(any(rdd["Storage Level"]["Use Memory"] for rdd in stage["RDD Info"]) for stage in stages),
     )
 
 

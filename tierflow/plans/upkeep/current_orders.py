merge_order_lines: read and explode each delivery once

Symptom: Merging order lines scanned the new deliveries twice and exploded every order twice, and even a first load was cached and read back four times.
Evidence: At ten times sf0.1 it read 12,519,561 rows in 25 stages; one stage rescanned 977,625 bronze rows only for their keys, and two shuffled 4.5 million line keys only to find emptied orders.
Fix: Emptied orders are marked in the pass that builds the lines, so a first load needs no cache; changes are read again for their keys only when Spark can broadcast those. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1058 -> 980 s, shuffle 5.62 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 14.59 -> 5.17 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 940 -> 503 MB; at 6 GB of input CPU 5007 -> 4552 s, shuffle 34.84 -> 32.76 GB, spill 5.99 -> 5.59 GB, read 88.04 -> 31.45 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 1107 -> 1074 MB; with hot keys, at 1 GB of input CPU 1060 -> 888 s, shuffle 5.67 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 14.50 -> 5.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 940 -> 503 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
-from tierflow.functions.orders import ORDER_CONTENT, UNIT_PRICE
+from tierflow.functions.orders import ORDER_CONTENT, UNIT_PRICE, quantity_fits
 from tierflow.operators.conform import with_missing_columns
 from tierflow.operators.lines import as_lines, order_items
 from tierflow.operators.nested import stamp_ingest_date
@@ -16,7 +16,7 @@ from tierflow.operators.skew import HOT_KEY_ROWS, hot_key_blocks, scan_in_order
 from tierflow.parallel import in_parallel
 from tierflow.schemas import ORDER_RECORD, struct_of
 from tierflow.sources.load_log import LoadReport
-from tierflow.sources.merging import MergedTable, stage_upsert
+from tierflow.sources.merging import DELETED, MergedTable, stage_upsert
 from tierflow.sources.scratch import cached, materialize
 from tierflow.sources.tables import Lake, Table
 
@@ -81,7 +81,12 @@ def merge_order_lines(orders: DataFrame, lines: MergedTable, unit_price: float =
     """Replace all lines of each order that has a newer delivery among ``orders``, as one version."""
 
     def to_lines(newer: DataFrame) -> DataFrame:
-        return as_lines(order_items(newer, keep=["row_id"]), unit_price, keep=["line_number", "row_id"])
+        has_lines = F.exists("products", lambda item: quantity_fits(item["quantity"])).eqNullSafe(True)
+        # An order without lines gets one blank item, which becomes the row that marks it as deleted.
+        products = F.when(F.col(DELETED), F.array(F.lit(None))).otherwise(F.col("products"))
+        marked = newer.withColumn(DELETED, ~has_lines).withColumn("products", products)
+        items = order_items(marked, keep=["row_id", DELETED])
+        return as_lines(items, unit_price, keep=["line_number", "row_id", DELETED])
 
     identified = orders.where(F.col("id").isNotNull())
     return lines.merge(identified.withColumn("order_id", F.col("id").cast("string")), to_lines)

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -85,6 +85,12 @@ def size_setting(spark: SparkSession, key: str) -> int:
     return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key, None) or "0")
 
 
+def would_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, without running a job, takes ``rows`` to be within their session's limit for a broadcast join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 @contextmanager
 def adaptive_execution(spark: SparkSession) -> Iterator[None]:
     """Turn adaptive query execution on for the length of a block, in a session that no other thread uses."""

@@ -1,14 +1,17 @@
 """Updating and deleting by key: the touched partitions are written anew, without the old rows and with the new."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierflow.functions.columns import named
 from tierflow.operators.bounded import collect_bounded, distinct_values
 from tierflow.operators.skew import newest_per_key
 from tierflow.operators.versions import Version
+from tierflow.session import would_broadcast
 from tierflow.sources.load_log import Load, LoadReport
 from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Table
@@ -45,10 +48,15 @@ class MergedTable:
     def stage_merge(self, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> list[Load]:
         """Stage the changes that are news.
 
-        ``to_rows`` turns each into any number of rows with its key and version. Giving none deletes the key.
+        ``to_rows`` turns each into any number of rows with its key and version. Giving none deletes the key, which
+        takes a second pass and a join to notice. Rows with a column ``is_deleted`` need neither: every change must
+        then give a row, and a deletion just one, marked true.
         """
-        with cached(self.newer(changes)) as newer:
-            return self.stage_newer(newer, to_rows(newer))
+        newer = self.newer(changes)
+        rows = to_rows(newer)
+        is_read_once = self.table.version() is None and DELETED in rows.columns
+        with nullcontext() if is_read_once else cached(newer):
+            return self.stage_newer(newer, rows)
 
     def newer(self, changes: DataFrame, *recalled: str) -> DataFrame:
         """Each key's newest change if it beats the stored one, whose day and ``recalled`` columns are ``previous``."""
@@ -56,19 +64,35 @@ class MergedTable:
         previous = F.struct(self.version, "ingest_date", *recalled).alias("previous")
         if self.table.version() is None:
             return newest.withColumn("previous", F.when(F.lit(False), previous))
-        known = self.table.read().join(changes.select(self.key).distinct(), self.key, "left_semi")
+        known, keys = self.table.read(), changes.select(self.key).distinct()
+        # Reading the changes again for their keys pays only if that keeps the table's other keys out of the shuffle.
+        if would_broadcast(keys):
+            known = known.join(keys, self.key, "left_semi")
+        # Any one of a key's rows will do. A window picks it within the join's own sort, and builds no hash table.
+        is_first = F.lag(self.key).over(Window.partitionBy(self.key).orderBy(self.key)).isNull()
+        known = known.withColumn("_is_first", is_first).where("_is_first")
         beats_previous = F.col("previous").isNull() | (F.col(self.version) > F.col("previous")[self.version])
-        return newest.join(known.select(self.key, previous).distinct(), self.key, "left").where(beats_previous)
+        return newest.join(known.select(self.key, previous), self.key, "left").where(beats_previous)
 
     def stage_newer(self, newer: DataFrame, rows: DataFrame) -> list[Load]:
         """Stage ``rows`` in place of whatever is stored for the keys of :meth:`newer` changes."""
-        touched = collect_bounded(newer.select("previous.ingest_date").distinct(), "days")
-        if not touched and self.table.version() is not None:
-            return []
-        emptied = newer.select(self.key, self.version, "ingest_date").join(rows.select(self.key), self.key, "left_anti")
+        days = []
+        if self.table.version() is not None:
+            if not (touched := collect_bounded(newer.select("previous.ingest_date").distinct(), "days")):
+                return []
+            days = [day for (day,) in touched if day]
+        replaced = newer.where(F.col("previous").isNotNull()).select(self.key)
+        return _stage_rewrite(self.table, days, replaced, self._with_deletions(newer, rows))
+
+    def _with_deletions(self, newer: DataFrame, rows: DataFrame) -> DataFrame:
+        """``rows`` as they are stored: a deleted key has one, with nothing but its version and day."""
+        marker = [self.key, self.version, "ingest_date"]
+        if DELETED in rows.columns:
+            content = rows.drop(*marker, DELETED).columns
+            return rows.withColumns({name: F.when(~F.col(DELETED), named(name)) for name in content})
+        emptied = newer.select(*marker).join(rows.select(self.key), self.key, "left_anti")
         adding = rows.withColumn(DELETED, F.lit(False))
-        adding = adding.unionByName(emptied.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
-        return _stage_rewrite(self.table, [day for (day,) in touched if day], newer.select(self.key), adding)
+        return adding.unionByName(emptied.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
 
 
 def _stage_rewrite(table: Table, partitions: Sequence, without: DataFrame, adding: DataFrame) -> list[Load]:
