@@ -1,6 +1,7 @@
 """What a job's tasks cost, read from Spark's event log, and made-up orders to run it on."""
 
 import json
+from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
 from tempfile import TemporaryDirectory
@@ -20,6 +21,7 @@ class Costs(NamedTuple):
     most_rows_in_a_task_that_holds_memory: int
     scanned_rows: int
     stages_using_a_cache: int
+    operators: Counter[str]
 
 
 def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
@@ -40,6 +42,7 @@ def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
         events = list(map(json.loads, Path(folder, "job").read_bytes().splitlines()))
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     stages = [event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageSubmitted"]
+    scopes = {rdd["Scope"] for stage in stages for rdd in stage["RDD Info"] if "Scope" in rdd}
     return Costs(
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
@@ -49,6 +52,7 @@ def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
         max((_rows_read(task) for task in tasks if task["Peak Execution Memory"]), default=0),
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum(any(rdd["Storage Level"]["Use Memory"] for rdd in stage["RDD Info"]) for stage in stages),
+        Counter(json.loads(scope)["name"] for scope in scopes),
     )
 
 

@@ -3,13 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import BAR_CODE, DAY_1, DAY_2, bag, item, orders, rows
+from tests.builders import BAR_CODE, DAY_1, DAY_2, bag, item, orders, page, responses, rows
 from tests.costs import costs_of, many_orders
-from tierflow.plans.upkeep.current_orders import current_lines_table, merge_order_lines
+from tierflow.plans.upkeep.current_orders import (
+    current_lines_table,
+    current_orders_table,
+    merge_order_lines,
+    seed_current_orders,
+    upsert_orders,
+)
 from tierflow.session import default_settings
 from tierflow.sources.merging import DELETED, MergedTable
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+NO_BROADCASTS = {BROADCAST_LIMIT: -1}
 
 
 @pytest.fixture(params=[{}, NO_BROADCASTS], ids=["few changes", "many changes"])
@@ -70,3 +77,35 @@ def test_a_change_that_gives_no_rows_deletes_its_key(spark, lake, either_plan):
     for changes in (orders(spark, {}, {"userId": None}, {}), orders(spark, {"row_id": 9, "userId": None})):
         merged.merge(changes, lambda newer: newer.where(F.col("userId").isNotNull()).drop("previous"))
     assert rows(merged.table.read(), "id", "row_id", DELETED) == bag((1, 9, True), (2, 2, True), (3, 3, False))
+
+
+def test_seeding_picks_the_last_deliveries_once(spark, lake):
+    costs = costs_of(spark, lambda: seed_current_orders(many_orders(spark, 2_000), current_orders_table(lake)))
+    assert costs.stages_using_a_cache == 0
+    # One aggregation has a step before its shuffle and one after.
+    assert costs.operators["SortAggregate"] == 2
+
+
+def test_many_records_in_a_small_file_are_not_taken_for_few(spark, lake, tmp_path):
+    current = current_orders_table(lake)
+    seed_current_orders(orders(spark, {"id": -1}), current)
+    responses(spark, page(*({"id": n} for n in range(5_000)))).write.parquet(f"{tmp_path}/fetched")
+    fetched = spark.read.parquet(f"{tmp_path}/fetched")
+    with default_settings(spark, {BROADCAST_LIMIT: "10k"}):
+        costs = costs_of(spark, lambda: upsert_orders(fetched, current, lake.table("without_id")))
+    assert costs.shuffled_rows < 2 * 5_000 + 100
+    assert current.read().count() == 1 + 5_000
+
+
+def test_an_upsert_copes_with_copies_and_missing_values(spark, lake, either_plan):
+    current, without_id = current_orders_table(lake), lake.table("without_id")
+    stored = orders(spark, {}, {"id": 1, "userId": None, "products": None}, {}, {"id": None})
+    seed_current_orders(stored.union(stored), current)
+    records = page({"id": 3, "userId": 1}, {"id": 3, "products": []}, {"id": 5}, {"id": None}, {}, None, run_date=DAY_2)
+    fetched = responses(spark, records, {"body": None}, {"body": ""}, page())
+    assert upsert_orders(fetched.union(fetched), current, without_id).refused == {"missing_id": 2}
+    seed_current_orders(orders(spark, {}, {"id": 3}, {"id": 6}, {"id": 6, "userId": 9}), current)
+
+    expected = bag((1, None, "stored"), (3, None, "updated"), (5, None, "inserted"), (6, 9, "stored"))
+    assert rows(current.read(), "id", "userId", "origin") == expected
+    assert rows(without_id.read(), "position") == bag((3,), (4,))

upsert_orders: compute the starting orders and the fetched records once

Symptom: Seeding the current orders picked each order's last delivery twice and joined the result to itself, and the upsert parsed the same bodies in two stages.
Evidence: At ten times sf0.1 three stages raced to fill the seed's cache and two to fill that of the records, so 589 MB of shuffle were read for 510 MB written.
Fix: The seed is written straight from its one aggregation, upserted rows say that they delete nothing, which drops the self-join, and the records are cached by one job before the merge is planned. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1006 -> 1006 s, shuffle 5.10 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 20.63 -> 5.67 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 4486 -> 3877 s, shuffle 31.67 -> 30.42 GB, spill 7.20 -> 6.59 GB, read 108.79 -> 34.86 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1276 -> 866 s, shuffle 5.12 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 20.58 -> 5.69 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 570 -> 470 MB.

@@ -47,7 +47,8 @@ def current_orders_table(lake: Lake) -> MergedTable:
 
 def seed_current_orders(orders: DataFrame, current: MergedTable) -> LoadReport:
     """Start ``current`` from the last delivery of each order in bronze. Orders that it knows stay as they are."""
-    return current.merge(_deliveries(current_orders(orders)), partial(_with_origin, new="stored", known="stored"))
+    as_stored = partial(_with_origin, new="stored", known="stored")
+    return current.merge(_deliveries(current_orders(orders)), as_stored, one_per_key=True)
 
 
 def upsert_orders(responses: DataFrame, current: MergedTable, without_id: Table) -> LoadReport:
@@ -57,8 +58,10 @@ def upsert_orders(responses: DataFrame, current: MergedTable, without_id: Table)
     """
     answered = answered_responses(responses, "orders").select("response_id", "run_date", "body")
     with cached(stamp_ingest_date(parse_records(answered, ORDER_RECORD), F.col("run_date"))) as records:
-        merged = current.stage_merge(_deliveries(records), partial(_with_origin, new="inserted", known="updated"))
+        # This goes first because it fills the cache in a single job. The merge is then planned by the records' real
+        # size, and its branches do not each parse the bodies.
         set_aside = stage_upsert(without_id, records.where(F.col("id").isNull()), RECORD_KEY)
+        merged = current.stage_merge(_deliveries(records), partial(_with_origin, new="inserted", known="updated"))
     without_id.log.commit([*merged, *set_aside])
     return LoadReport(merged, {"missing_id": LoadReport(set_aside).row_count})
 
@@ -69,7 +72,8 @@ def _deliveries(orders: DataFrame) -> DataFrame:
 
 
 def _with_origin(changes: DataFrame, new: str, known: str) -> DataFrame:
-    return changes.withColumn("origin", F.when(F.col("previous").isNull(), new).otherwise(known)).drop("previous")
+    origin = F.when(F.col("previous").isNull(), new).otherwise(known)
+    return changes.withColumns({"origin": origin, DELETED: F.lit(False)}).drop("previous")
 
 
 def current_lines_table(lake: Lake) -> MergedTable:

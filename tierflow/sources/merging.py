@@ -18,6 +18,8 @@ from tierflow.sources.tables import Table
 
 DELETED = "is_deleted"
 
+ToRows = Callable[[DataFrame], DataFrame]
+
 
 def stage_upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> list[Load]:
     """Stage ``rows`` in place of the stored rows with the same ``key``, which must decide the partition."""
@@ -41,26 +43,26 @@ class MergedTable:
         """The rows that are not marked as deleted."""
         return self.table.read(as_of).where(~F.col(DELETED)).drop(DELETED)
 
-    def merge(self, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> LoadReport:
+    def merge(self, changes: DataFrame, to_rows: ToRows, *, one_per_key: bool = False) -> LoadReport:
         """Apply ``changes`` and commit their inserts, updates and deletes as one version."""
-        return self.table.log.commit(self.stage_merge(changes, to_rows))
+        return self.table.log.commit(self.stage_merge(changes, to_rows, one_per_key=one_per_key))
 
-    def stage_merge(self, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> list[Load]:
-        """Stage the changes that are news.
+    def stage_merge(self, changes: DataFrame, to_rows: ToRows, *, one_per_key: bool = False) -> list[Load]:
+        """Stage the changes that are news. With ``one_per_key``, the caller has already picked each key's newest.
 
         ``to_rows`` turns each into any number of rows with its key and version. Giving none deletes the key, which
         takes a second pass and a join to notice. Rows with a column ``is_deleted`` need neither: every change must
         then give a row, and a deletion just one, marked true.
         """
-        newer = self.newer(changes)
+        newer = self.newer(changes, one_per_key=one_per_key)
         rows = to_rows(newer)
         is_read_once = self.table.version() is None and DELETED in rows.columns
         with nullcontext() if is_read_once else cached(newer):
             return self.stage_newer(newer, rows)
 
-    def newer(self, changes: DataFrame, *recalled: str) -> DataFrame:
+    def newer(self, changes: DataFrame, *recalled: str, one_per_key: bool = False) -> DataFrame:
         """Each key's newest change if it beats the stored one, whose day and ``recalled`` columns are ``previous``."""
-        newest = newest_per_key(changes, [self.key], self.version)
+        newest = changes if one_per_key else newest_per_key(changes, [self.key], self.version)
         previous = F.struct(self.version, "ingest_date", *recalled).alias("previous")
         if self.table.version() is None:
             return newest.withColumn("previous", F.when(F.lit(False), previous))
