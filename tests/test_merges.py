@@ -1,10 +1,14 @@
 """Merges by key: how often they go over their input, and what they store for odd rows. All orders are made up."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import BAR_CODE, DAY_1, DAY_2, bag, item, orders, page, responses, rows
 from tests.costs import costs_of, many_orders
+from tests.test_streaming import play_with_replayed_batch
+from tierflow.operators.conform import with_missing_columns
 from tierflow.plans.upkeep.current_orders import (
     current_lines_table,
     current_orders_table,
@@ -12,8 +16,12 @@ from tierflow.plans.upkeep.current_orders import (
     seed_current_orders,
     upsert_orders,
 )
+from tierflow.schemas import STORED_ORDER
 from tierflow.session import default_settings
 from tierflow.sources.merging import DELETED, MergedTable
+from tierflow.streaming.orders import open_orders, start_open_orders
+from tierflow.streaming.replay import Replay, play
+from tierflow.streaming.runner import read_folder
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 NO_BROADCASTS = {BROADCAST_LIMIT: -1}
@@ -109,3 +117,41 @@ def test_an_upsert_copes_with_copies_and_missing_values(spark, lake, either_plan
     expected = bag((1, None, "stored"), (3, None, "updated"), (5, None, "inserted"), (6, 9, "stored"))
     assert rows(current.read(), "id", "userId", "origin") == expected
     assert rows(without_id.read(), "position") == bag((3,), (4,))
+
+
+def test_large_batches_of_orders_are_neither_cached_nor_joined_to_themselves(spark, lake):
+    start, replay = partial(start_open_orders, lake=lake), Replay([many_orders(spark, 1_000)], STORED_ORDER)
+    with default_settings(spark, NO_BROADCASTS):
+        assert costs_of(spark, lambda: play(start, replay)).stages_using_a_cache == 0
+        replay.waiting.append(many_orders(spark, 2_000))
+        # What is new in the batch is looked at for its days, and then written.
+        assert costs_of(spark, lambda: play(start, replay)).operators["InMemoryTableScan"] == 2
+    assert open_orders(lake).read().count() == 2_000
+
+
+@pytest.mark.parametrize("has_size", [True, False])
+def test_a_small_batch_does_not_shuffle_the_keys_of_all_open_orders(spark, lake, tmp_path, has_size):
+    open_orders(lake).merge(many_orders(spark, 2_000), lambda newer: newer.drop("previous"))
+    if has_size:
+        orders(spark, {}).write.parquet(f"{tmp_path}/landed")
+        stream = read_folder(spark, f"{tmp_path}/landed", STORED_ORDER)
+    else:
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        sparse = ticks.selectExpr("value AS id", "value AS row_id", f"DATE '{DAY_1}' AS ingest_date")
+        stream = with_missing_columns(sparse, STORED_ORDER)
+    assert costs_of(spark, lambda: start_open_orders(stream, lake).awaitTermination()).shuffled_rows < 20
+    assert open_orders(lake).table.read().count() == 2_001
+
+
+def test_open_orders_cope_with_odd_rows_and_a_replayed_batch(spark, lake, either_plan):
+    table, replay = open_orders(lake).table, Replay([orders(spark, {"id": None})], STORED_ORDER)
+    play(partial(start_open_orders, lake=lake), replay)
+    assert table.version() is None
+
+    first = orders(spark, {"row_id": 11, "products": []}, {"row_id": 12, "products": None}, {"row_id": 13})
+    later = orders(spark, {"row_id": 1}, {"row_id": 22, "products": [None]}, {"row_id": 23, "products": None})
+    replay.waiting += [first.union(first), later]
+    play_with_replayed_batch(start_open_orders, lake, replay)
+    expected = bag((1, 11, None, True), (2, 22, 7, False), (3, 23, None, True))
+    assert rows(table.read(), "id", "row_id", "userId", DELETED) == expected
+    assert [load.batch_tag.rpartition("/")[2] for load in table.all_loads()] == ["1", "2"]

stream_upsert_orders: go over each large batch once

Symptom: Every batch of orders was cached and counted before its merge, and the merged changes were joined to themselves to find emptied orders.
Evidence: At ten times sf0.1, 9 of 51 stages only cached and counted batches, three raced to fill the first batch's cache, and the plans held 29 cache scans.
Fix: Emptied orders are marked in place, and a batch that the merge reads once goes to it uncached; small batches, replayed ones and those of unknown size are cached as before. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 926 -> 836 s, shuffle 5.15 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 24.56 -> 8.52 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 4131 -> 3358 s, shuffle 32.16 -> 30.29 GB, spill 6.55 -> 2.79 GB, read 148.47 -> 52.12 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 875 -> 795 s, shuffle 5.12 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 24.48 -> 8.51 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -56,20 +56,26 @@ class MergedTable:
         """
         newer = self.newer(changes, one_per_key=one_per_key)
         rows = to_rows(newer)
-        is_read_once = self.table.version() is None and DELETED in rows.columns
-        with nullcontext() if is_read_once else cached(newer):
+        is_reused = self.table.version() is not None or DELETED not in rows.columns
+        with cached(newer) if is_reused else nullcontext():
             return self.stage_newer(newer, rows)
 
+    def reads_once(self, changes: DataFrame) -> bool:
+        """Whether a merge goes over ``changes`` a single time.
+
+        A second pass for their keys pays only if those are broadcast, and so keep the table's others out of a shuffle.
+        """
+        return self.table.version() is None or not would_broadcast(changes.select(self.key).distinct())
+
     def newer(self, changes: DataFrame, *recalled: str, one_per_key: bool = False) -> DataFrame:
         """Each key's newest change if it beats the stored one, whose day and ``recalled`` columns are ``previous``."""
         newest = changes if one_per_key else newest_per_key(changes, [self.key], self.version)
         previous = F.struct(self.version, "ingest_date", *recalled).alias("previous")
         if self.table.version() is None:
             return newest.withColumn("previous", F.when(F.lit(False), previous))
-        known, keys = self.table.read(), changes.select(self.key).distinct()
-        # Reading the changes again for their keys pays only if that keeps the table's other keys out of the shuffle.
-        if would_broadcast(keys):
-            known = known.join(keys, self.key, "left_semi")
+        known = self.table.read()
+        if not self.reads_once(changes):
+            known = known.join(changes.select(self.key).distinct(), self.key, "left_semi")
         # Any one of a key's rows will do. A window picks it within the join's own sort, and builds no hash table.
         is_first = F.lag(self.key).over(Window.partitionBy(self.key).orderBy(self.key)).isNull()
         known = known.withColumn("_is_first", is_first).where("_is_first")

@@ -1,7 +1,5 @@
 """Tables that follow the stream of bronze orders."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,10 +53,16 @@ def start_open_orders(orders: DataFrame, lake: Lake, *, every: str | None = None
     keyed = open_orders(lake)
 
     def still_open(newer: DataFrame) -> DataFrame:
-        return newer.where(F.array_size("products") > 0).select(STORED_ORDER.names)
+        has_products = (F.array_size("products") > 0).eqNullSafe(True)
+        return newer.select(STORED_ORDER.names).withColumn(DELETED, ~has_products)
+
+    def stage_batch(batch: DataFrame) -> list[Load]:
+        loads = keyed.stage_merge(batch, still_open)
+        # Even a deletion writes a row. A batch that wrote none was empty, and must not become the first version.
+        return loads if any(load.row_count for load in loads) else []
 
-    stage_batch = partial(keyed.stage_merge, to_rows=still_open)
-    return start_logged(orders.where(F.col("id").isNotNull()), lake, keyed.table.name, stage_batch, every=every)
+    identified = orders.where(F.col("id").isNotNull())
+    return start_logged(identified, lake, keyed.table.name, stage_batch, reads_once=keyed.reads_once, every=every)
 
 
 def start_daily_revenue(orders: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:

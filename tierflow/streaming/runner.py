@@ -1,6 +1,7 @@
 """Reading landing folders as streams, and committing each micro-batch to the load log exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from itertools import count
 
@@ -11,12 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierflow.session import USE_ALL_CORES, adaptive_execution, default_settings, shuffle_partitions
+from tierflow.sources.files import input_bytes
 from tierflow.sources.load_log import Load
 from tierflow.sources.scratch import cached
 from tierflow.sources.tables import Lake
 
 MAX_BATCH_BYTES = 64 * 2**30
 
+# If its source gives no size, Spark takes a batch to hold exabytes until it is cached.
+_PLAUSIBLE_BYTES = 2**50
+
 # No row may be dropped for lateness, so there are no watermarks and state lasts. These settings keep it on
 # disk rather than on the heap, and upload only each batch's changes. A session's own choices go first.
 _STATE_DEFAULTS = {
@@ -53,6 +58,7 @@ def start_logged(
     name: str,
     stage_batch: Callable[[DataFrame], Sequence[Load]],
     *,
+    reads_once: Callable[[DataFrame], bool] = lambda batch: False,
     after_batch: Callable[[], object] | None = None,
     output_mode: str = "append",
     every: str | None = None,
@@ -62,6 +68,9 @@ def start_logged(
     Spark replays a batch if it stopped before saving its progress. Every load is tagged with its batch, so a
     batch that had been committed is recognized and skipped. ``after_batch`` runs either way and must be safe to
     repeat. The stream polls ``every`` interval, or by default takes what has arrived and ends.
+
+    A batch is cached for ``stage_batch``, and skipped if it is empty. One of known size that ``stage_batch``
+    ``reads_once``, and to its end, is handed over as it is, even without rows.
     """
     # A stream fixes its number of partitions and, if it has state, turns adaptive execution off. Neither should
     # hold for the jobs that store a batch.
@@ -73,9 +82,15 @@ def start_logged(
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         may_be_replayed = next(batches_since_start) == 0
         tag = f"{name}/{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
-        with adaptive_execution(batch.sparkSession), default_settings(batch.sparkSession, as_batch_job), cached(batch):
+        is_new = not (may_be_replayed and lake.log.has_batch(tag))
+        as_it_is = is_new and reads_once(batch) and input_bytes(batch) < _PLAUSIBLE_BYTES
+        with (
+            adaptive_execution(batch.sparkSession),
+            default_settings(batch.sparkSession, as_batch_job),
+            nullcontext() if as_it_is else cached(batch),
+        ):
             # Counting runs the batch to its end, which its state stores need even if it is then skipped.
-            if batch.count() and not (may_be_replayed and lake.log.has_batch(tag)):
+            if as_it_is or (batch.count() and is_new):
                 lake.log.commit([replace(load, batch_tag=tag) for load in stage_batch(batch)])
         if after_batch is not None:
             after_batch()
